@@ -8,7 +8,7 @@ from tillstar.functions.money import or_zero, to_amount
 from tillstar.marts.totals import sales_totals
 from tillstar.operators.joins import lookup
 from tillstar.operators.ranking import running_totals
-from tillstar.operators.staging import stage, stage_and_measure
+from tillstar.operators.staging import stage_and_measure
 from tillstar.star.model import Star
 
 ACTIVITY_MEASURES = ("recency_days", "purchase_days", "revenue")
@@ -58,7 +58,7 @@ def rfm_scores(star: Star) -> DataFrame:
     )
     # Every measure has all customers, so the earlier ones add a known amount to the total.
     worse = F.col("through") - F.col("count") - F.col("measure").cast("long") * count
-    scores = stage(ladder.withColumn("score", (F.floor(5 * worse / count) + 1).cast("int")))
+    scores = ladder.withColumn("score", (F.floor(5 * worse / count) + 1).cast("int"))
     tables = {
         name: scores.where(F.col("measure") == measure).select(
             F.col("merit").alias(name), F.col("score").alias(f"{name}_score")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_start
 from tillstar.functions.hashing import business_key_text
+from tillstar.operators.frames import in_few_tasks, on_all_cores
 from tillstar.schema import ENTITIES
 from tillstar.star.model import Star
 from tillstar.star.records import type_records
@@ -22,12 +23,13 @@ _COUNTERS = 10_000
 
 def dimension_sizes(records: DataFrame) -> DataFrame:
     """About how many members each dimension would get from the records."""
-    texts = type_records(records).select(
-        [business_key_text(map(F.col, entity.attributes)).alias(entity.name) for entity in ENTITIES]
+    texts = type_records(on_all_cores(records)).select(
+        [business_key_text(entity.attributes).alias(entity.name) for entity in ENTITIES]
     )
     sizes = [F.hll_sketch_estimate(F.hll_sketch_agg(e, _HLL_BITS)).alias(e) for e in texts.columns]
     return (
-        texts.agg(F.count(F.lit(1)).alias("record_count"), *sizes)
+        in_few_tasks(texts)
+        .agg(F.count(F.lit(1)).alias("record_count"), *sizes)
         .unpivot("record_count", texts.columns, "entity", "member_estimate")
         .select("entity", "record_count", "member_estimate")
     )
@@ -44,7 +46,7 @@ def distinct_customers(star: Star) -> DataFrame:
             F.hll_sketch_agg("sale_customer_id", _HLL_BITS).alias("sketch"),
         )
     )
-    periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
+    periods = F.array(*(F.date_format("month", form) for form in ("yyyy-MM", "yyyy")), F.lit("all"))
     return (
         months.withColumn("period", F.explode(periods))
         .groupBy("store_key", "period")
@@ -73,7 +75,7 @@ def best_sellers(star: Star, min_share: float = 0.0015) -> DataFrame:
     most = F.lit(int(1 / min_share) + 1)
     leaders = F.call_function("approx_top_k", F.col("sale_product_id"), most, F.lit(_COUNTERS))
     return (
-        star.facts.dropna(subset="sale_product_id")
+        in_few_tasks(star.facts.dropna(subset="sale_product_id"))
         .agg(leaders.alias("leaders"), F.count(F.lit(1)).alias("total_orders"))
         .select(F.inline("leaders").alias("sale_product_id", "order_estimate"), "total_orders")
         .where(F.col("order_estimate") >= min_share * F.col("total_orders"))

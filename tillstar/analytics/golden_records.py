@@ -81,7 +81,8 @@ def _matches(clues: DataFrame) -> DataFrame:
     alike = ("clue", "name", "age")
     named = clues.dropna(subset="name")
     voices = stage(named.groupBy(*alike).agg(F.min("customer_key").alias("key")))
-    same = lookup(named, {alike: voices}, spread_by="customer_key").select("customer_key", "key")
+    spoken_for = lookup(named, {alike: voices}, spread_by="customer_key", match_nulls=True)
+    same = spoken_for.select("customer_key", "key")
 
     by_age = Window.partitionBy("clue", "name").orderBy("age")
     aged = voices.select(

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.money import to_cents
+from tillstar.functions.money import from_cents, to_cents
 from tillstar.marts.totals import sales_totals
 from tillstar.operators.baskets import Baskets
 from tillstar.operators.centrality import basket_pagerank
@@ -20,7 +20,7 @@ CLASS_LIMITS = {"A": 80, "B": 95}
 
 def abc_classes(star: Star) -> DataFrame:
     """Products with revenue, ranked, with their cumulative share and class A, B or C."""
-    cents = (to_cents("amount") * 100).cast("long").alias("cents")
+    cents = to_cents("amount").alias("cents")
     products = sales_totals(star.facts, "product_key").select("product_key", cents)
     ranked = running_totals(
         products.where(F.col("cents") > 0),
@@ -34,7 +34,7 @@ def abc_classes(star: Star) -> DataFrame:
     classes = [F.when(before * 100 < total * limit, name) for name, limit in CLASS_LIMITS.items()]
     return shares.select(
         "product_key",
-        (F.col("cents") / 100).alias("revenue"),
+        from_cents("cents").alias("revenue"),
         "revenue_rank",
         (F.col("through") / F.col("total")).alias("cumulative_share"),
         F.coalesce(*classes, F.lit("C")).alias("abc_class"),

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tillstar.functions.money import micros
 from tillstar.operators.joins import lookup
 from tillstar.operators.order_statistics import quartiles, stratified_sample
-from tillstar.operators.staging import stage
 from tillstar.schema import MEASURES
 from tillstar.star.model import Star
 
@@ -24,7 +23,7 @@ def check_outliers(star: Star) -> DataFrame:
     amount = micros("sale_total_price")
     side = F.when(amount > F.col("high"), "high").when(amount < F.col("low"), "low")
     return (
-        lookup(sales, {"store_key": stage(fences)}, spread_by="fact_sale_key")
+        lookup(sales, {"store_key": fences}, spread_by="fact_sale_key")
         .select(*sales.columns, "q1", "q3", side.alias("side"))
         .dropna(subset="side")
     )

@@ -8,11 +8,10 @@ from tillstar.functions.hashing import fingerprint
 from tillstar.functions.money import exact_sum, to_amount
 from tillstar.functions.parsing import PARSERS
 from tillstar.functions.text import clean
-from tillstar.operators.frames import union_all
+from tillstar.operators.frames import on_all_cores, union_all
 from tillstar.schema import ENTITIES, FIELD_NAMES, FIELDS
 from tillstar.star.dimensions import spellings
-from tillstar.star.raw import all_field_names
-from tillstar.star.records import typed
+from tillstar.star.records import all_field_names, typed
 
 
 def _fails_to_parse(field_name: Column, text: Column) -> Column:
@@ -31,7 +30,8 @@ def field_profile(records: DataFrame) -> DataFrame:
     """
     text = F.col("text")
     texts = (
-        records.unpivot([], list(FIELD_NAMES), "field_name", "raw")
+        on_all_cores(records)
+        .unpivot([], list(FIELD_NAMES), "field_name", "raw")
         .withColumn("text", clean("raw"))
         .groupBy("field_name", "text")
         .agg(F.count(F.lit(1)).alias("records"), F.count_if(text != F.col("raw")).alias("padded"))
@@ -88,11 +88,11 @@ def late_arrivals(records: DataFrame) -> DataFrame:
 
     It shows for how long the figures of a month keep changing after they are first published.
     """
-    return records.groupBy(
+    return records.withColumn("paid", typed("sale_total_price")).groupBy(
         month_start(typed("sale_date")).alias("sale_month"),
         month_start(utc_day("received_at")).alias("arrival_month"),
     ).agg(
         F.count(F.lit(1)).alias("record_count"),
-        to_amount(exact_sum(typed("sale_total_price"))).alias("revenue"),
+        to_amount(exact_sum("paid")).alias("revenue"),
         F.max(delay_days()).alias("max_delay_days"),
     )

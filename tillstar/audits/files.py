@@ -4,11 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.csv_text import split_values
+from tillstar.operators.frames import on_all_cores
 from tillstar.operators.joins import with_group_totals
 from tillstar.operators.staging import stage
 from tillstar.schema import FIELD_NAMES
 from tillstar.sources.csv_files import CsvFolder, records_from_texts
-from tillstar.star.raw import all_field_names, canonical_names
+from tillstar.star.raw import canonical_names
+from tillstar.star.records import all_field_names
 
 _WITHOUT_HEADER = {
     "record_count": 0,
@@ -29,7 +31,7 @@ def _header_shape(header: Column) -> Column:
 
 
 def _audit(digests: DataFrame, records: DataFrame) -> DataFrame:
-    surplus = F.size(split_values(F.col("record"))) - F.col("header.width")
+    surplus = F.size(split_values("record")) - F.col("header.width")
     shapes = (
         records.withColumn("surplus", surplus)
         .groupBy("file_path")
@@ -64,4 +66,5 @@ def audit_archive(files: DataFrame) -> DataFrame:
     """``audit_folder`` for files that are archived as rows of ``file_path`` and ``content``."""
     texts = files.where(F.col("file_path").rlike(r"(?i)\.csv\z"))
     digest = F.sha2(F.nullif("content", F.lit("")), 256).alias("digest")
-    return _audit(texts.select("file_path", digest), records_from_texts(texts, _header_shape))
+    records = records_from_texts(on_all_cores(texts), _header_shape)
+    return _audit(texts.select("file_path", digest), records)

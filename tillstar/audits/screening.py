@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.concurrency import run_together
+from tillstar.operators.frames import on_all_cores
 from tillstar.schema import PARSED_FIELDS, RAW_LAYER
 from tillstar.sources.warehouse import Warehouse
 from tillstar.star.records import record_fingerprint, type_records, unreadable_fields
@@ -20,11 +21,11 @@ def quarantine(records: DataFrame, warehouse: Warehouse) -> DataFrame:
     A record with an unreadable number or date is kept as it came, with the names of its
     ``failing_fields``, so that it can be repaired and sent again. The others are stored typed.
     """
-    judged = records.withColumn("failing_fields", unreadable_fields())
-    readable = F.size("failing_fields") == 0
+    readable = F.size(unreadable_fields()) == 0
+    rejected = records.where(~readable).withColumn("failing_fields", unreadable_fields())
     tables = {
-        ACCEPTED_TABLE: type_records(judged.where(readable).drop("failing_fields")),
-        QUARANTINE_TABLE: judged.where(~readable),
+        ACCEPTED_TABLE: type_records(on_all_cores(records.where(readable))),
+        QUARANTINE_TABLE: rejected,
     }
     steps = {name: partial(warehouse.store, RAW_LAYER, name, rows) for name, rows in tables.items()}
     return run_together(warehouse.spark, steps)[QUARANTINE_TABLE]
@@ -49,7 +50,8 @@ def first_copies(records: DataFrame) -> DataFrame:
     """
     first = F.min_by(F.struct(*records.columns), F.struct("received_at", "record_id"))
     return (
-        records.groupBy(record_fingerprint())
+        on_all_cores(records)
+        .groupBy(record_fingerprint())
         .agg(
             first.alias("first"),
             F.count(F.lit(1)).alias("copies"),

@@ -76,7 +76,8 @@ def sale_consistency(star: Star) -> DataFrame:
     sales = star.sales("sale_date", "product_price", "product_release_date", "product_expiry_date")
     quantity, day = F.col("sale_quantity"), F.col("sale_date")
     incomplete = F.isnull(quantity) | F.isnull("sale_total_price") | F.isnull("product_price")
-    gap = F.try_subtract(micros("sale_total_price"), F.try_multiply(micros("product_price"), quantity))
+    listed = F.try_multiply(micros("product_price"), quantity)
+    gap = F.try_subtract(micros("sale_total_price"), listed)
     # Without a gap the figures are too large to multiply, or not numbers at all.
     agrees = F.coalesce(gap.between(-_TOLERANCE_MICROS, _TOLERANCE_MICROS), F.lit(False))
     return sales.groupBy("store_key").agg(

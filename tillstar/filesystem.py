@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from itertools import count
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +12,11 @@ def _resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def _glob(spark: SparkSession, folder: str, pattern: str):
+    filesystem, path = _resolve(spark, f"{literal_path(folder)}/{pattern}")
+    return filesystem.globStatus(path) or []
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The absolute form of a location, with its scheme."""
     filesystem, path = _resolve(spark, location)
@@ -22,10 +28,25 @@ def literal_path(location: str) -> str:
     return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", location)
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at the location."""
+    filesystem, path = _resolve(spark, location)
+    return filesystem.exists(path)
+
+
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a glob pattern, sorted."""
-    filesystem, path = _resolve(spark, f"{literal_path(folder)}/{pattern}")
-    return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or [])
+    return sorted(status.getPath().toString() for status in _glob(spark, folder, pattern))
+
+
+def hidden_entries(spark: SparkSession, folder: str) -> tuple[list[str], list[str]]:
+    """The folders and the files, at any depth, whose own name starts with "_" or "."."""
+    folders, files = [], []
+    for depth in count():
+        if not _glob(spark, folder, "*/" * depth + "*"):
+            return folders, files
+        for status in _glob(spark, folder, "*/" * depth + "[._]*"):
+            (folders if status.isDirectory() else files).append(status.getPath().toString())
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -34,6 +55,14 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     filesystem.mkdirs(path)
 
 
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy one file to a place that is not taken yet."""
+    utilities = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    delete_source = overwrite = False
+    ends = (*_resolve(spark, source), *_resolve(spark, target))
+    utilities.copy(*ends, delete_source, overwrite, spark._jsc.hadoopConfiguration())
+
+
 class TemporaryFolder:
     """A new folder that this process owns. It is the only kind that the library ever removes."""
 

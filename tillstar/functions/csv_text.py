@@ -1,8 +1,8 @@
 """Cutting CSV text into records and values.
 
 The dialect: commas, LF or CRLF line ends, and ``"`` around values that hold a comma, a line
-break or a (doubled) quote. Backslashes are plain text, and so is a quote in the middle of an
-unquoted value. All repetitions are possessive, so matching takes linear time and no stack.
+break or a (doubled) quote. Backslashes are plain text, and so is a lone quote in the middle of an
+unquoted value. All repetitions are possessive, so a long value needs no stack.
 """
 
 from pyspark.sql import Column
@@ -12,10 +12,10 @@ _OPENING_QUOTE = r'(?<![^,\n])"'
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _QUOTED_VALUE = rf'{_OPENING_QUOTE}{_QUOTED_TEXT}"'
 _RECORD = rf'(?:[^"\r\n]++|{_QUOTED_VALUE}|"|\r(?!\n))++'
-_VALUE_AND_COMMA = rf'\G("{_QUOTED_TEXT}"|[^,]*+),'
+_VALUE_AND_COMMA = rf'\G"?((?<!")[^,]*+|(?<="){_QUOTED_TEXT}(?=",))"?,'
 _ENDS_IN_QUOTES = rf'\A(?:[^"]++|{_QUOTED_VALUE}|(?<=[^,])")*+{_OPENING_QUOTE}{_QUOTED_TEXT}\z'
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def without_byte_order_mark(text: Column) -> Column:
@@ -28,23 +28,22 @@ def split_records(text: Column) -> Column:
     return F.regexp_extract_all(without_byte_order_mark(text), F.lit(_RECORD), 0)
 
 
-def split_values(record: Column) -> Column:
-    """The values of a record as they are written, quotes included."""
+def split_values(record: Column | str) -> Column:
+    """The values of a record without their outer quotes. Inner ones are still doubled."""
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_VALUE_AND_COMMA), 1)
 
 
-def unquote(value: Column) -> Column:
-    """The text that a written value stands for."""
-    inner = value.substr(F.lit(2), F.length(value) - 2)
-    quoted = value.like('"%"')
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(value)
+def undouble_quotes(value: Column | str) -> Column:
+    """The text that one of the ``split_values`` stands for."""
+    return F.replace(value, F.lit('""'), F.lit('"'))
 
 
-def header_names(header: Column) -> Column:
+def header_names(header: Column | str) -> Column:
     """The column names that a header record announces."""
-    return F.transform(split_values(header), unquote)
+    return F.transform(split_values(header), undouble_quotes)
 
 
 def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
     """Whether a quoted value is still open at the end of a line."""
-    return (F.concat(F.lit('"'), line) if starts_in_quotes else line).rlike(_ENDS_IN_QUOTES)
+    from_start = F.concat(F.lit('"'), line) if starts_in_quotes else line
+    return F.when(line.contains('"'), from_start.rlike(_ENDS_IN_QUOTES)).otherwise(starts_in_quotes)

@@ -10,19 +10,19 @@ SEPARATOR = "||"
 NULL_MARKER = "__NULL__"
 
 
-def business_key_text(values: Iterable[Column]) -> Column:
-    """The values as text, joined by ``||``, with null written ``__NULL__``."""
-    marker = F.lit(NULL_MARKER)
-    return F.concat_ws(SEPARATOR, *(F.coalesce(value.cast("string"), marker) for value in values))
+def business_key_text(names: Iterable[str]) -> Column:
+    """The named columns as text, joined by ``||``, with null written ``__NULL__``."""
+    parts = ", ".join(f"coalesce(string({name}), '{NULL_MARKER}')" for name in names)
+    return F.expr(f"concat_ws('{SEPARATOR}', {parts})")
 
 
-def business_key(values: Iterable[Column]) -> Column:
+def business_key(names: Iterable[str]) -> Column:
     """Hex SHA-256 of ``business_key_text``.
 
     Values that contain the separator or the marker can make two different lists share a key.
     ``audits.feed.key_collisions`` finds them; ``fingerprint`` is free of the problem.
     """
-    return F.sha2(business_key_text(values), 256)
+    return F.sha2(business_key_text(names), 256)
 
 
 def fingerprint(values: Iterable[Column | str]) -> Column:

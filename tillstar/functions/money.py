@@ -1,75 +1,81 @@
 """Exact arithmetic on amounts that are stored as doubles.
 
 A sum of doubles depends on the order of its terms, so a total near a half cent could round
-differently from run to run and swap two ranks. Amounts are therefore taken at six decimals,
-added exactly, and rounded once, halves away from zero. NaN, infinities and amounts of 10^12 or
-more count as missing.
+differently from run to run and swap two ranks. Money therefore passes through three forms:
+
+* a *total* is an exact decimal sum of amounts taken at six places;
+* *cents* are a total rounded once, halves away from zero, as a whole number;
+* an *amount* is a double, as facts hold it and as reports publish it.
+
+NaN, infinities and amounts of 10^12 or more count as missing.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MICROS_PER_UNIT = 1_000_000
 _LOW_BITS = 20
 _TOTAL_TYPE = "decimal(28,6)"
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
+def exact(amount: str) -> Column:
+    """The named amount as a decimal with six places."""
+    return F.expr(f"try_cast({amount} AS decimal(18,6))")
 
-def exact(amount: Column | str) -> Column:
-    """The amount as a decimal with six places."""
-    return _column(amount).try_cast("decimal(18,6)")
 
+def _micros_sql(amount: str) -> str:
+    # The decimal cast prints the double first, which is slow. It is skipped for ordinary amounts,
+    # those that survive being scaled to an integer and back.
+    scaled = f"rint({amount} * 1e6)"
+    return f"""if(
+        abs({amount}) < 1e9 AND {scaled} / 1e6 = {amount},
+        bigint({scaled}),
+        bigint(try_cast({amount} AS decimal(18,6)) * 1000000)
+    )"""
 
-def micros(amount: Column | str) -> Column:
-    """``exact(amount)`` as a whole number of millionths.
 
-    The decimal cast prints the double first, which is slow. It is skipped for ordinary amounts,
-    those that survive being scaled to an integer and back.
-    """
-    amount = _column(amount)
-    scaled = F.rint(amount * _MICROS_PER_UNIT)
-    ordinary = (F.abs(amount) < 1e9) & (scaled / _MICROS_PER_UNIT == amount)
-    return F.when(ordinary, scaled.cast("long")).otherwise(
-        (exact(amount) * _MICROS_PER_UNIT).cast("long")
-    )
+def micros(amount: str) -> Column:
+    """``exact(amount)`` as a whole number of millionths."""
+    return F.expr(_micros_sql(amount))
 
 
-def exact_sum(amount: Column | str) -> Column:
-    """Aggregate: the unrounded decimal total of the amounts, null if there are none.
+def exact_sum(amount: str) -> Column:
+    """Aggregate: the total of the named amounts, null if there are none.
 
     The high and low bits of the millionths are added separately. Two 64-bit sums are several
     times faster than one decimal sum and, unlike one 64-bit sum, have room for 8 * 10^12 rows.
     """
-    value = micros(amount)
-    high = F.sum(F.shiftright(value, _LOW_BITS)).cast("decimal(19,0)")
-    low = F.sum(value.bitwiseAND(2**_LOW_BITS - 1))
-    return ((high * 2**_LOW_BITS + low) / _MICROS_PER_UNIT).cast(_TOTAL_TYPE)
+    value, unit = _micros_sql(amount), 2**_LOW_BITS
+    high = f"CAST(sum(shiftright({value}, {_LOW_BITS})) AS decimal(19,0))"
+    low = f"sum({value} & {unit - 1})"
+    return F.expr(f"CAST(({high} * {unit} + {low}) * 0.000001 AS {_TOTAL_TYPE})")
 
 
 def to_cents(total: Column | str) -> Column:
-    """A decimal total rounded to two places. It stays a decimal, so it can be added up again."""
-    return F.round(total, 2)
+    """A total rounded to whole cents, which can be compared and added up exactly."""
+    return (F.round(total, 2) * 100).cast("long")
+
+
+def from_cents(cents: Column | str) -> Column:
+    """Whole cents as an amount."""
+    return F.try_divide(cents, F.lit(100))
 
 
 def to_amount(total: Column | str) -> Column:
-    """A decimal total as reports publish it: rounded to two places, as a double."""
-    return to_cents(total).cast("double")
+    """A total as reports publish it: rounded to two places, as a double."""
+    return F.round(total, 2).cast("double")
 
 
-def or_zero(total: Column | str) -> Column:
-    """The total, or 0 where there was nothing to add."""
-    return F.coalesce(total, F.lit(0))
+def or_zero(value: Column | str) -> Column:
+    """The value, or 0 where there was nothing to add."""
+    return F.coalesce(value, F.lit(0))
 
 
-def mean_amount(total: Column | str, count: Column | str) -> Column:
-    """The published mean of ``count`` amounts with the given decimal total; null if none."""
+def mean_amount(total: str, count: str) -> Column:
+    """The published mean of ``count`` amounts with the given total; null if there are none."""
     # A narrow dividend leaves the quotient sixteen decimals, so it is not rounded twice.
-    return to_amount(F.try_divide(_column(total).cast(_TOTAL_TYPE), count))
+    return to_amount(F.expr(f"try_divide(CAST({total} AS {_TOTAL_TYPE}), {count})"))
 
 
-def published_sum(amount: Column | str) -> Column:
-    """Aggregate: the exact decimal total of figures that a report has already rounded."""
-    return F.sum(_column(amount).cast("decimal(26,2)"))
+def published_sum(amount: str) -> Column:
+    """Aggregate: the total of figures that a report has already rounded."""
+    return F.expr(f"sum(CAST({amount} AS decimal(26,2)))")

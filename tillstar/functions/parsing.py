@@ -7,19 +7,19 @@ Each parser checks the spelling before it casts. Spark's casts accept more than
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DATE_FORMAT = "M/d/yyyy"
-
 _DIGITS_FIRST = r"\d++(?:\.\d*+)?"
 _POINT_FIRST = r"\.\d++"
 _DOUBLE = rf"(?:{_DIGITS_FIRST}|{_POINT_FIRST})(?:[eE][+-]?\d++)?|NaN|Infinity"
-_DATE = r"\A\d\d?/\d\d?/(?!0000)\d{4}\z"
+
+# Exports write dates as M/d/yyyy.
+_DATE = r"\A *+\d\d?/\d\d?/(?!0000)\d{4} *+\z"
 
 
-def _is_number(text: Column, spelling: str) -> Column:
-    return text.rlike(rf"\A\s*+[+-]?(?:{spelling})\s*+\z")
+def _is_number(text: Column | str, spelling: str) -> Column:
+    return F.rlike(text, F.lit(rf"\A\s*+[+-]?(?:{spelling})\s*+\z"))
 
 
-def parse_int(text: Column) -> Column:
+def parse_int(text: Column | str) -> Column:
     """A 32-bit integer. A fraction is cut off (``-12.7`` is -12); exponents are not read."""
     whole_part = F.substring_index(text, ".", 1).try_cast("int")
     return F.when(_is_number(text, _DIGITS_FIRST), whole_part).when(
@@ -27,14 +27,21 @@ def parse_int(text: Column) -> Column:
     )
 
 
-def parse_double(text: Column) -> Column:
+def parse_double(text: Column | str) -> Column:
     """A decimal number with an optional exponent, ``NaN`` or ``Infinity``."""
-    return F.when(_is_number(text, _DOUBLE), text.try_cast("double"))
+    return F.when(_is_number(text, _DOUBLE), F.trim(text).try_cast("double"))
+
 
+def parse_date(text: Column | str) -> Column:
+    """A real calendar day written month/day/year, the year with four digits.
 
-def parse_date(text: Column) -> Column:
-    """A real calendar day written month/day/year, the year with four digits."""
-    return F.when(text.rlike(_DATE), F.try_to_date(text, DATE_FORMAT))
+    The parts are put in ISO order and cast. ``to_date`` would go by way of a timestamp, which is
+    slower and depends on the session's time zone and parser policy.
+    """
+    year = F.substring_index(F.trim(text), "/", -1)
+    month_and_day = F.replace(F.substring_index(F.trim(text), "/", 2), F.lit("/"), F.lit("-"))
+    day = F.concat_ws("-", year, month_and_day).try_cast("date")
+    return F.when(F.rlike(text, F.lit(_DATE)), day)
 
 
 PARSERS = {"int": parse_int, "double": parse_double, "date": parse_date}

@@ -7,13 +7,15 @@ a reader can check them against the report itself. Ties go to the lowest key.
 With ``top``, a report holds only its first rows. Group totals still cover all members.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.money import exact, mean_amount, to_amount, to_cents
+from tillstar.functions.money import exact, from_cents, mean_amount, to_amount, to_cents
 from tillstar.functions.text import full_name
 from tillstar.marts.totals import TOTALS, sales_totals
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import Key, lookup
 from tillstar.operators.ranking import Order, number_rows, top_rows
 from tillstar.operators.staging import stage
 from tillstar.schema import CUSTOMER, PRODUCT, SELLER, STORE, Entity
@@ -21,8 +23,8 @@ from tillstar.star.model import Star
 
 
 def member_totals(star: Star, entity: Entity) -> DataFrame:
-    """Per key in the facts: its ``sales_totals``, its rounded ``revenue`` and its attributes."""
-    totals = sales_totals(star.facts, entity.key).withColumn("revenue", to_cents("amount"))
+    """Per key in the facts: its ``sales_totals``, its revenue in ``cents`` and its attributes."""
+    totals = sales_totals(star.facts, entity.key).withColumn("cents", to_cents("amount"))
     return star.describe(totals, *entity.attributes)
 
 
@@ -37,7 +39,7 @@ def product_totals(star: Star) -> DataFrame:
         "product_name",
         "product_category",
         "total_units_sold",
-        "revenue",
+        "cents",
         "order_count",
         to_amount(exact("product_rating")).alias("avg_rating"),
         (F.col("product_reviews") * F.col("order_count")).alias("total_reviews"),
@@ -47,7 +49,7 @@ def product_totals(star: Star) -> DataFrame:
 def group_revenue(members: DataFrame, name: str, *group_by: str, **more: Column) -> DataFrame:
     """Per group, the sum of its members' rounded revenues, and any further aggregates."""
     others = [aggregate.alias(alias) for alias, aggregate in more.items()]
-    return members.groupBy(*group_by).agg(*others, to_amount(F.sum("revenue")).alias(name))
+    return members.groupBy(*group_by).agg(*others, from_cents(F.sum("cents")).alias(name))
 
 
 def customer_countries(customers: DataFrame) -> DataFrame:
@@ -69,8 +71,13 @@ def _ranked(
     return top_rows(staged, order_by, top, name), staged
 
 
+def _with_groups(shown: DataFrame, groups: Mapping[Key, DataFrame]) -> DataFrame:
+    """Add the totals of each member's groups. A window would put a whole country in one task."""
+    return lookup(shown, groups, spread_by=shown.columns[0], match_nulls=True)
+
+
 def _by_revenue(key: str) -> Order:
-    return [F.desc_nulls_last("revenue"), key]
+    return [F.desc_nulls_last("cents"), key]
 
 
 def _avg_check() -> Column:
@@ -80,14 +87,19 @@ def _avg_check() -> Column:
 def product_sales(star: Star, top: int | None = None) -> DataFrame:
     """Units, revenue, rating and reviews per product, ranked by units, then revenue."""
     order = [F.desc_nulls_last("total_units_sold"), *_by_revenue("product_key")]
-    shown, products = _ranked(product_totals(star), order, "sales_rank", top)
+    # The quality report starts from the same totals.
+    products = star.staged(product_totals)
+    if top is None:
+        shown = number_rows(products, order, "sales_rank")
+    else:
+        shown = top_rows(products, order, top, "sales_rank")
     categories = group_revenue(products, "category_revenue", "product_category")
-    return lookup(shown, {"product_category": categories}, spread_by="product_key").select(
+    return _with_groups(shown, {"product_category": categories}).select(
         "product_key",
         "product_name",
         "product_category",
         "total_units_sold",
-        to_amount("revenue").alias("total_revenue"),
+        from_cents("cents").alias("total_revenue"),
         "order_count",
         "sales_rank",
         "category_revenue",
@@ -103,18 +115,18 @@ def customer_sales(star: Star, top: int | None = None) -> DataFrame:
         full_name("customer_first_name", "customer_last_name").alias("customer_full_name"),
         "customer_email",
         "customer_country",
-        "revenue",
+        "cents",
         "order_count",
         _avg_check(),
     )
     shown, customers = _ranked(totals, _by_revenue("customer_key"), "spending_rank", top)
     countries = customer_countries(customers)
-    return lookup(shown, {"customer_country": countries}, spread_by="customer_key").select(
+    return _with_groups(shown, {"customer_country": countries}).select(
         "customer_key",
         "customer_full_name",
         "customer_email",
         "customer_country",
-        to_amount("revenue").alias("total_spent"),
+        from_cents("cents").alias("total_spent"),
         "order_count",
         "avg_check",
         "spending_rank",
@@ -129,17 +141,17 @@ def seller_sales(star: Star, top: int | None = None) -> DataFrame:
         "seller_key",
         full_name("seller_first_name", "seller_last_name").alias("seller_full_name"),
         "seller_country",
-        "revenue",
+        "cents",
         "order_count",
         _avg_check(),
     )
     shown, sellers = _ranked(totals, _by_revenue("seller_key"), "revenue_rank", top)
     countries = group_revenue(sellers, "country_revenue", "seller_country")
-    return lookup(shown, {"seller_country": countries}, spread_by="seller_key").select(
+    return _with_groups(shown, {"seller_country": countries}).select(
         "seller_key",
         "seller_full_name",
         "seller_country",
-        to_amount("revenue").alias("total_revenue"),
+        from_cents("cents").alias("total_revenue"),
         "order_count",
         "avg_check",
         "revenue_rank",
@@ -151,18 +163,18 @@ def store_sales(star: Star, top: int | None = None) -> DataFrame:
     """Revenue, orders and average check per store, with the revenue of its city and country."""
     city = ("store_city", "store_country")
     totals = member_totals(star, STORE).select(
-        "store_key", "store_name", *city, "revenue", "order_count", _avg_check()
+        "store_key", "store_name", *city, "cents", "order_count", _avg_check()
     )
     shown, stores = _ranked(totals, _by_revenue("store_key"), "revenue_rank", top)
     places = {
         city: group_revenue(stores, "city_revenue", *city),
         "store_country": group_revenue(stores, "country_revenue", "store_country"),
     }
-    return lookup(shown, places, spread_by="store_key").select(
+    return _with_groups(shown, places).select(
         "store_key",
         "store_name",
         *city,
-        to_amount("revenue").alias("total_revenue"),
+        from_cents("cents").alias("total_revenue"),
         "order_count",
         "avg_check",
         "revenue_rank",
@@ -174,14 +186,17 @@ def store_sales(star: Star, top: int | None = None) -> DataFrame:
 def _supplier_totals(star: Star) -> DataFrame:
     supplied = sales_totals(star.facts, "supplier_key", "product_key")
     price, orders = exact("product_price"), F.col("order_count")
-    mean_price = mean_amount(F.sum(price * orders), F.sum(F.when(price.isNotNull(), orders)))
     totals = (
         star.describe(supplied, "product_price")
         .groupBy("supplier_key")
-        .agg(*(F.sum(name).alias(name) for name in TOTALS), mean_price.alias("avg_product_price"))
+        .agg(
+            *(F.sum(name).alias(name) for name in TOTALS),
+            F.sum(price * orders).alias("list_prices"),
+            F.sum(F.when(price.isNotNull(), orders)).alias("listed_orders"),
+        )
     )
     return star.describe(totals, "supplier_name", "supplier_country").withColumn(
-        "revenue", to_cents("amount")
+        "cents", to_cents("amount")
     )
 
 
@@ -193,13 +208,13 @@ def supplier_sales(star: Star, top: int | None = None) -> DataFrame:
     order = _by_revenue("supplier_key")
     shown, suppliers = _ranked(_supplier_totals(star), order, "revenue_rank", top)
     countries = group_revenue(suppliers, "supplier_country_revenue", "supplier_country")
-    return lookup(shown, {"supplier_country": countries}, spread_by="supplier_key").select(
+    return _with_groups(shown, {"supplier_country": countries}).select(
         "supplier_key",
         "supplier_name",
         "supplier_country",
-        to_amount("revenue").alias("total_revenue"),
+        from_cents("cents").alias("total_revenue"),
         "total_units_sold",
-        "avg_product_price",
+        mean_amount("list_prices", "listed_orders").alias("avg_product_price"),
         "order_count",
         "revenue_rank",
         "supplier_country_revenue",

@@ -6,11 +6,10 @@ A slice is computed straight from the star and skips whatever it does not show.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.money import to_amount
+from tillstar.functions.money import from_cents
 from tillstar.marts import entities, months, quality, trends
 from tillstar.marts.catalog import REVENUE_REPORTS, build_reports
 from tillstar.marts.views import MEASURE_VIEWS, publish_views, published_measures
-from tillstar.operators.ranking import top_rows
 from tillstar.schema import CUSTOMER, PRODUCT, STORE, SUPPLIER
 from tillstar.sources.dataset import read_records
 from tillstar.sources.warehouse import Warehouse
@@ -90,14 +89,12 @@ def highest_rated_products(spark: SparkSession, dataset: str) -> DataFrame:
 
 def lowest_rated_products(spark: SparkSession, dataset: str) -> DataFrame:
     """The ten products at the bottom of the rating order, unrated ones first."""
-    products = quality.rated_products(Star.from_dataset(spark, dataset))
-    return top_rows(products, quality.worst_first(), 10, "lowest_rating_rank")
+    return quality.lowest_rated(Star.from_dataset(spark, dataset), 10)
 
 
 def most_reviewed_products(spark: SparkSession, dataset: str) -> DataFrame:
     """The ten products with the highest review count in the quality report."""
-    products = quality.rated_products(Star.from_dataset(spark, dataset))
-    return top_rows(products, quality.most_reviewed_first(), 10, "review_rank")
+    return quality.most_reviewed(Star.from_dataset(spark, dataset), 10)
 
 
 def category_revenue(spark: SparkSession, dataset: str) -> DataFrame:
@@ -115,10 +112,10 @@ def customer_country_distribution(spark: SparkSession, dataset: str) -> DataFram
 def store_city_distribution(spark: SparkSession, dataset: str) -> DataFrame:
     """Revenue per city beside that of its country, as the store report has them."""
     stores = entities.member_totals(Star.from_dataset(spark, dataset), STORE)
-    city = F.sum("revenue")
+    city = F.sum("cents")
     country = F.sum(city).over(Window.partitionBy("store_country"))
     return stores.groupBy("store_city", "store_country").agg(
-        to_amount(city).alias("city_revenue"), to_amount(country).alias("country_revenue")
+        from_cents(city).alias("city_revenue"), from_cents(country).alias("country_revenue")
     )
 
 

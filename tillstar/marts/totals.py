@@ -4,6 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import exact_sum
+from tillstar.operators.joins import fits_broadcast
+from tillstar.schema import PRODUCT
+from tillstar.star.model import Star
 
 TOTALS = ("amount", "priced_orders", "order_count", "total_units_sold")
 
@@ -26,3 +29,15 @@ def sales_totals(sales: DataFrame, *keys: Column | str) -> DataFrame:
 def roll_up(totals: DataFrame, *keys: Column | str) -> DataFrame:
     """Add ``sales_totals`` up to coarser keys. Nothing has been rounded, so nothing is lost."""
     return totals.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in TOTALS))
+
+
+def category_totals(star: Star, sales: DataFrame, *keys: str) -> DataFrame:
+    """``sales_totals`` per coarse keys, such as month and country, and ``product_category``.
+
+    If the products are too many to broadcast, their totals are joined instead of the sales.
+    """
+    categories = star.dimension(PRODUCT).select("product_key", "product_category")
+    if fits_broadcast(categories):
+        return sales_totals(sales.join(categories, "product_key", "left"), *keys, "product_category")
+    products = sales_totals(sales, *keys, "product_key")
+    return roll_up(products.join(categories, "product_key", "left"), *keys, "product_category")

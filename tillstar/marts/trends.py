@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_start
-from tillstar.functions.money import or_zero, to_amount, to_cents
-from tillstar.marts.totals import sales_totals
+from tillstar.functions.money import from_cents, or_zero, to_amount, to_cents
+from tillstar.marts.totals import category_totals, sales_totals
 from tillstar.operators.joins import left_join
 from tillstar.operators.ranking import top_rows_per_group
 from tillstar.operators.staging import stage_and_measure
@@ -21,9 +21,9 @@ def revenue_cube(star: Star) -> DataFrame:
     """
     axes = ("year_number", "store_country", "product_category")
     sales = star.sales("sale_date", "store_country", "product_category")
-    cells = sales_totals(sales.withColumn("year_number", F.year("sale_date")), *axes, "customer_key")
     return (
-        cells.cube(*axes)
+        sales_totals(sales.withColumn("year_number", F.year("sale_date")), *axes, "customer_key")
+        .cube(*axes)
         .agg(
             F.grouping_id().cast("int").alias("rolled_up"),
             F.sum("order_count").alias("order_count"),
@@ -37,9 +37,9 @@ def revenue_cube(star: Star) -> DataFrame:
 def best_sellers(totals: DataFrame, group_by: list[str], product: str, count: int) -> DataFrame:
     """From ``sales_totals`` per group and product, each group's leaders by units, then revenue."""
     order = [F.desc_nulls_last("total_units_sold"), F.desc_nulls_last("cents"), product]
-    rounded = totals.select(*group_by, product, "total_units_sold", to_cents("amount").alias("cents"))
+    rounded = totals.withColumn("cents", to_cents("amount"))
     return top_rows_per_group(rounded, group_by, order, count, "sales_rank").select(
-        *group_by, "sales_rank", product, "total_units_sold", to_amount("cents").alias("revenue")
+        *group_by, "sales_rank", product, "total_units_sold", from_cents("cents").alias("revenue")
     )
 
 
@@ -48,7 +48,8 @@ def top_products_by_country_month(star: Star, count: int = 10) -> DataFrame:
     group = ["store_country", "month_start"]
     sales = star.sales("sale_date", "store_country")
     monthly = sales.withColumn("month_start", month_start("sale_date"))
-    leaders = best_sellers(sales_totals(monthly, *group, "product_key"), group, "product_key", count)
+    totals = sales_totals(monthly, *group, "product_key")
+    leaders = best_sellers(totals, group, "product_key", count)
     return star.describe(leaders, "product_name").select(
         *group, "sales_rank", "product_key", "product_name", "total_units_sold", "revenue"
     )
@@ -61,9 +62,9 @@ def category_month_growth(star: Star) -> DataFrame:
     always with the true month before. Growth from nothing is null.
     """
     keys = ("product_category", "month_start")
-    sales = star.dated_sales("product_category").withColumn("month_start", month_start("sale_date"))
+    sales = star.dated_sales().withColumn("month_start", month_start("sale_date"))
     totals, span = stage_and_measure(
-        sales_totals(sales, *keys).select(*keys, to_cents("amount").alias("cents")),
+        category_totals(star, sales, "month_start").withColumn("cents", to_cents("amount")),
         first=F.min("month_start"),
         last=F.max("month_start"),
     )
@@ -77,9 +78,9 @@ def category_month_growth(star: Star) -> DataFrame:
         earlier = F.lag(revenue, months_back).over(timeline)
         return F.try_divide((revenue - earlier).cast("double"), earlier.cast("double"))
 
-    return left_join(calendar, totals, keys).select(
+    return left_join(calendar, totals, keys, match_nulls=True).select(
         *keys,
-        to_amount(revenue).alias("revenue"),
+        from_cents(revenue).alias("revenue"),
         growth(1).alias("month_growth"),
         growth(12).alias("year_growth"),
     )
@@ -99,8 +100,8 @@ def product_rolling_revenue(star: Star) -> DataFrame:
     return days.select(
         "sale_product_id",
         "sale_date",
-        to_amount("cents").alias("revenue"),
-        to_amount(F.sum("cents").over(timeline.rangeBetween(-6, 0))).alias("revenue_7d"),
-        to_amount(F.sum("cents").over(timeline.rangeBetween(-27, 0))).alias("revenue_28d"),
-        to_amount(F.sum("cents").over(this_year)).alias("revenue_ytd"),
+        from_cents("cents").alias("revenue"),
+        from_cents(F.sum("cents").over(timeline.rangeBetween(-6, 0))).alias("revenue_7d"),
+        from_cents(F.sum("cents").over(timeline.rangeBetween(-27, 0))).alias("revenue_28d"),
+        from_cents(F.sum("cents").over(this_year)).alias("revenue_ytd"),
     )

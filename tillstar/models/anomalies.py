@@ -4,14 +4,21 @@ A day's expected orders are the store's level times factors for the weekday, the
 year. The factors are learned from the whole chain first and then, as far as a store has the
 orders to support it, from the store itself. The fit is made twice, the second time without the
 days that the first found odd, so that a long outage does not pass for a quiet season.
+
+The facts are reduced to one row per store and day, so the calendar bounds every later group.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillstar.functions.money import exact_sum, or_zero, to_amount
 from tillstar.operators.joins import lookup
-from tillstar.operators.staging import stage, stage_and_measure
+from tillstar.operators.staging import stage_and_measure
 from tillstar.schema import MEASURES
 from tillstar.star.model import Star
 
@@ -25,9 +32,12 @@ DOUBLED_LINES = 3
 # A store that stays silent for longer than this after its last sale has closed.
 CLOSED_AFTER_DAYS = 28
 
+SEASONS = ("dayofweek", "month", "year")
+
 
-def _store_days(star: Star) -> DataFrame:
-    """Each store's orders on every calendar day while it is open, those without sales included."""
+def _sold_days(star: Star) -> tuple[DataFrame, DataFrame]:
+    """The totals of each store's days with sales; and all days while it is open, with its mean
+    orders per day as ``level``."""
     line = ["sale_customer_id", "customer_key", "seller_key", "product_key", *MEASURES]
     sold, seen = stage_and_measure(
         star.dated_sales()
@@ -40,84 +50,82 @@ def _store_days(star: Star) -> DataFrame:
         today=F.max("sale_date"),
     )
     end = F.least(F.date_add(F.max("sale_date"), CLOSED_AFTER_DAYS), F.lit(seen["today"]))
+    open_days = F.sequence(F.min("sale_date"), end)
     calendar = sold.groupBy("store_key").agg(
-        F.explode(F.sequence(F.min("sale_date"), end)).alias("sale_date")
+        F.explode(open_days).alias("sale_date"),
+        (F.sum("order_count") / F.size(open_days)).alias("level"),
     )
-    return calendar.join(sold, ["store_key", "sale_date"], "left").fillna(0)
-
-
-def _seasons() -> list[Column]:
-    return [F.dayofweek("sale_date"), F.month("sale_date"), F.year("sale_date")]
+    return sold, calendar
 
 
-def _rescaled(days: DataFrame, prior: float, *group: Column | str) -> DataFrame:
-    """Scale ``expected`` so that, over the trusted days of each group, it meets the orders."""
-
-    def total(name: str) -> Column:
-        return or_zero(F.sum(F.when(F.col("trusted"), F.col(name))).over(Window.partitionBy(*group)))
-
-    factor = (total("order_count") + prior) / (total("expected") + prior)
-    return days.withColumn("expected", F.col("expected") * factor)
-
-
-def _with_chain_pattern(days: DataFrame) -> DataFrame:
-    """Add ``baseline``: the store's mean day, shaped by the pattern of the whole chain."""
-    levelled = stage(days.withColumn("level", F.avg("order_count").over(Window.partitionBy("store_key"))))
-    chain = levelled.groupBy("sale_date").agg(
-        F.sum("order_count").alias("order_count"),
-        F.sum("level").alias("flat"),
-        F.sum("level").alias("expected"),
+def _chain_pattern(sold: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per day: its ``SEASONS``, and the ``pattern`` by which they raise or lower the chain's trade."""
+    chain = (
+        calendar.groupBy("sale_date")
+        .agg(F.sum("level").alias("level"))
+        .join(sold.groupBy("sale_date").agg(F.sum("order_count").alias("orders")), "sale_date", "left")
+        .selectExpr("*", *(f"{season}(sale_date) AS {season}" for season in SEASONS), "1D AS pattern")
     )
     # A week without any sale is an outage. A weekday on which all stores close is a pattern.
     in_week = Window.partitionBy(F.trunc("sale_date", "week"))
-    chain = chain.withColumn("trusted", F.sum("order_count").over(in_week) > 0)
-    for season in _seasons():
-        chain = _rescaled(chain, 1, season)
-    pattern = chain.select("sale_date", (F.col("expected") / F.col("flat")).alias("pattern"))
-    shaped = lookup(levelled, {"sale_date": stage(pattern)}, spread_by="store_key")
-    return shaped.withColumn("baseline", F.col("level") * F.col("pattern"))
-
-
-def _scored(days: DataFrame) -> DataFrame:
-    """Fit each store to its ``trusted`` days, and add ``expected`` and ``score`` to all days.
-
-    All windows are within one store's days, so the calendar bounds them.
-    """
-    store = Window.partitionBy("store_key")
-    days = _rescaled(days.withColumn("expected", F.col("baseline")), 1, "store_key")
-    for season in _seasons():
-        days = _rescaled(days, PRIOR_ORDERS, "store_key", season)
-
-    orders, expected = F.col("order_count"), F.col("expected")
-    # Orders come in visits of several lines, so they vary more than a Poisson count.
-    misfit = F.sum(F.when(F.col("trusted"), (orders - expected) ** 2)).over(store)
-    poisson = F.sum(F.when(F.col("trusted"), expected)).over(store)
-    dispersion = F.greatest(F.try_divide(misfit, poisson), F.lit(1.0))
-    # One empty day means little in a small store, so a run of them is judged as a whole.
-    days = days.withColumn("run", F.count_if(orders > 0).over(store.orderBy("sale_date")))
-    missed = F.sum(F.when(orders == 0, expected)).over(Window.partitionBy("store_key", "run"))
-    deviance = F.when(orders == 0, missed).otherwise(
-        orders * F.ln(orders / expected) - (orders - expected)
-    )
-    score = F.signum(orders - expected) * F.sqrt(2 * F.abs(deviance) / dispersion)
-    return days.withColumn("score", score)
+    chain = chain.withColumn("level", F.when(F.sum("orders").over(in_week) > 0, F.col("level")))
+    for season in SEASONS:
+        orders, expected = (
+            or_zero(F.sum(value).over(Window.partitionBy(season))) + 1
+            for value in (F.col("orders"), F.col("level") * F.col("pattern"))
+        )
+        chain = chain.withColumn("pattern", F.col("pattern") * orders / expected)
+    return chain.select("sale_date", *SEASONS, "pattern")
+
+
+def _odd_days(alert_score: float) -> Callable[[pa.Table], pa.Table]:
+    """The function that fits one store and keeps its odd days. As a closure it is sent to the
+    executors whole, so these need not have the library installed."""
+
+    def fit(days: dict[str, np.ndarray], trusted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        orders, pattern = days["order_count"], days["pattern"]
+        expected = pattern * (orders[trusted].sum() + 1) / (pattern[trusted].sum() + 1)
+        for season in (days[name] for name in SEASONS):
+            sold = np.bincount(season, orders * trusted) + PRIOR_ORDERS
+            foreseen = np.bincount(season, expected * trusted) + PRIOR_ORDERS
+            expected = expected * (sold / foreseen)[season]
+        # Orders come in visits of several lines, so they vary more than a Poisson count.
+        misfit = ((orders - expected) ** 2)[trusted].sum()
+        dispersion = max(misfit / (expected[trusted].sum() + 1), 1.0)
+        # One empty day means little in a small store, so a run of them is judged as a whole.
+        run = np.cumsum(orders > 0)
+        missed = np.bincount(run, expected * (orders == 0))[run]
+        surprise = orders * np.log(np.maximum(orders, 1) / expected) - (orders - expected)
+        deviance = 2 * np.abs(np.where(orders == 0, missed, surprise))
+        return expected, np.sign(orders - expected) * np.sqrt(deviance / dispersion)
+
+    def odd_days(store: pa.Table) -> pa.Table:
+        store = store.sort_by("sale_date")
+        days = {name: store[name].to_numpy() for name in store.column_names}
+        orders, repeated = days["order_count"], days["repeated_orders"]
+        doubled = (repeated >= DOUBLED_LINES) & (repeated >= DOUBLED_SHARE * orders)
+        _, score = fit(days, ~doubled)
+        expected, score = fit(days, ~doubled & (np.abs(score) < alert_score))
+        alert = np.select([doubled, score > 0, orders == 0], ["doubled", "spike", "missing"], "drop")
+        for name, values in {"alert": alert, "expected": expected, "score": score}.items():
+            store = store.append_column(name, pa.array(values))
+        return store.filter(doubled | (np.abs(score) >= alert_score))
+
+    return odd_days
 
 
 def store_alerts(star: Star, alert_score: float = ALERT_SCORE) -> DataFrame:
     """The odd days, each with its ``alert``: 'missing' (no sales), 'drop', 'spike' or 'doubled'
     (the lines come twice), and a ``score`` of how far it is from what was expected."""
-    orders, repeated, score = F.col("order_count"), F.col("repeated_orders"), F.col("score")
-    doubled = (repeated >= DOUBLED_LINES) & (repeated >= DOUBLED_SHARE * orders)
-    alert = (
-        F.when(doubled, "doubled")
-        .when(score >= alert_score, "spike")
-        .when(score <= -alert_score, F.when(orders == 0, "missing").otherwise("drop"))
+    sold, calendar = _sold_days(star)
+    shaped = lookup(calendar, {"sale_date": _chain_pattern(sold, calendar)}, spread_by="store_key")
+    days = shaped.join(sold, ["store_key", "sale_date"], "left").fillna(0)
+    added = StructType.fromDDL("alert string, expected double, score double")
+    alerts = days.groupBy("store_key").applyInArrow(
+        _odd_days(alert_score), StructType([*days.schema.toNullable(), *added])
     )
-    first_fit = _scored(_with_chain_pattern(_store_days(star)).withColumn("trusted", ~doubled))
-    second_fit = _scored(first_fit.withColumn("trusted", alert.isNull()))
-    alerts = stage(second_fit.withColumn("alert", alert).dropna(subset="alert"))
     store = ("store_name", "store_city", "store_country")
-    return star.describe(alerts, *store, spread_by="sale_date").select(
+    return star.describe(alerts, *store).select(
         "store_key",
         *store,
         "sale_date",
@@ -126,5 +134,5 @@ def store_alerts(star: Star, alert_score: float = ALERT_SCORE) -> DataFrame:
         F.round("expected", 2).alias("expected_orders"),
         "repeated_orders",
         "revenue",
-        F.round(score, 2).alias("score"),
+        F.round("score", 2).alias("score"),
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_index
 from tillstar.functions.money import or_zero, to_amount
-from tillstar.marts.totals import sales_totals
+from tillstar.marts.totals import category_totals
 from tillstar.operators.joins import left_join
 from tillstar.operators.staging import stage
 from tillstar.star.model import Star
@@ -35,7 +35,8 @@ def forecast_total(history: Mapping[int, float], month: int) -> float:
     """
     trading = {past: total for past, total in history.items() if total > 0}
     matched = [past for past in trading if past - 12 in trading and month - past <= 12 * YEARS_BACK]
-    growth = sum(trading[m] for m in matched) / sum(trading[m - 12] for m in matched) if matched else 1
+    year_before = sum(trading[past - 12] for past in matched)
+    growth = sum(trading[past] for past in matched) / year_before if matched else 1
     growth = min(max(growth, GROWTH_LIMITS[0]), GROWTH_LIMITS[1])
     same_months = [
         trading[month - 12 * years] * growth**years
@@ -52,9 +53,9 @@ def _ratio(numerator: Column, denominator: Column, default: float) -> Column:
 def revenue_forecast(star: Star, test_months: int = 6) -> DataFrame:
     """A backtest: the ``forecast`` of each series for the last months, made from the months
     before them, beside the actual ``revenue``."""
-    sales = star.dated_sales(*SERIES).withColumn("month", month_index("sale_date"))
+    sales = star.dated_sales("store_country").withColumn("month", month_index("sale_date"))
     actual = stage(
-        sales_totals(sales, *SERIES, "month").select(
+        category_totals(star, sales, "store_country", "month").select(
             *SERIES, "month", to_amount(or_zero("amount")).alias("revenue"), "order_count"
         )
     )
@@ -74,7 +75,7 @@ def revenue_forecast(star: Star, test_months: int = 6) -> DataFrame:
         .groupBy(*SERIES)
         .agg(F.explode(F.sequence(F.min(month), F.lit(last))).alias("month"))
     )
-    months = left_join(calendar, actual, [*SERIES, "month"]).withColumns(
+    months = left_join(calendar, actual, [*SERIES, "month"], match_nulls=True).withColumns(
         {"revenue": or_zero("revenue"), "chain": F.get(F.lit(chain), month - first)}
     )
 

@@ -45,17 +45,17 @@ def _history(star: Star, holdout_days: int) -> DataFrame:
 
 def _with_taste_groups(customers: DataFrame, history: DataFrame, groups: int) -> DataFrame:
     if groups < 2:
-        return customers.withColumn("group", F.lit(0))
+        return customers.withColumn("taste_group", F.lit(0))
     # ALS takes 32-bit ids. Two customers whose hashes collide merely share a taste.
-    ratings = history.select(F.hash(CUSTOMER_ID).alias("user"), F.hash(PRODUCT_ID).alias("item"))
+    ratings = history.select(F.hash(CUSTOMER_ID), F.hash(PRODUCT_ID), F.lit(1.0))
     blocks = shuffle_partitions(history.sparkSession)
-    als = ALS(rank=FACTORS, maxIter=5, implicitPrefs=True, alpha=10.0, ratingCol="", seed=SEED)
-    factors = als.setNumBlocks(blocks).fit(ratings).userFactors
+    als = ALS(rank=FACTORS, maxIter=5, implicitPrefs=True, alpha=10.0, seed=SEED)
+    factors = als.setNumBlocks(blocks).fit(ratings.toDF("user", "item", "rating")).userFactors
     tastes = Normalizer(inputCol="vector", outputCol="taste").transform(
         factors.select("id", array_to_vector("features").alias("vector"))
     )
-    kmeans = KMeans(k=groups, featuresCol="taste", predictionCol="group", maxIter=10, seed=SEED)
-    grouped = kmeans.fit(tastes).transform(tastes).select("id", "group")
+    kmeans = KMeans(k=groups, featuresCol="taste", predictionCol="taste_group", maxIter=10, seed=SEED)
+    grouped = kmeans.fit(tastes).transform(tastes).select("id", "taste_group")
     return stage(customers.join(grouped, F.hash(CUSTOMER_ID) == F.col("id")).drop("id"))
 
 
@@ -63,20 +63,20 @@ def _group_lists(customers: DataFrame, count: int, history: DataFrame, groups: i
     """Every product's ``place`` in every group. Its ``score`` is the share of the group who
     bought it."""
     bought = lookup(history, {CUSTOMER_ID: customers}, spread_by=PRODUCT_ID)
-    buyers = stage(bought.groupBy("group", PRODUCT_ID).agg(F.count(F.lit(1)).alias("buyers")))
+    buyers = stage(bought.groupBy("taste_group", PRODUCT_ID).agg(F.count(F.lit(1)).alias("buyers")))
     catalogue, products = stage_and_count(
         buyers.groupBy(PRODUCT_ID).agg((F.sum("buyers") / count).alias("overall"))
     )
-    sizes = customers.groupBy("group").agg(F.count(F.lit(1)).alias("size"))
+    sizes = customers.groupBy("taste_group").agg(F.count(F.lit(1)).alias("size"))
     blended = F.coalesce("buyers", F.lit(0)) + PRIOR_CUSTOMERS * F.col("overall")
     scored = (
-        catalogue.withColumn("group", F.explode(F.lit(list(range(groups)))))
-        .join(buyers, ["group", PRODUCT_ID], "left")
-        .join(F.broadcast(sizes), "group")
-        .select("group", PRODUCT_ID, (blended / (F.col("size") + PRIOR_CUSTOMERS)).alias("score"))
+        catalogue.withColumn("taste_group", F.explode(F.lit(list(range(groups)))))
+        .join(buyers, ["taste_group", PRODUCT_ID], "left")
+        .join(F.broadcast(sizes), "taste_group")
+        .select("taste_group", PRODUCT_ID, (blended / (F.col("size") + PRIOR_CUSTOMERS)).alias("score"))
     )
     # Every group lists all products, so a place follows from the row number.
-    numbered = number_rows(scored, ["group", F.desc("score"), PRODUCT_ID], "row")
+    numbered = number_rows(scored, ["taste_group", F.desc("score"), PRODUCT_ID], "row")
     return numbered.withColumn("place", (F.col("row") - 1) % products + 1).drop("row")
 
 
@@ -95,7 +95,7 @@ def recommend(star: Star, count: int = 10, holdout_days: int = 180) -> DataFrame
 
     # Whatever a customer owns, their best new products lie within this many places.
     places = F.explode(F.sequence(F.lit(1), F.col("owned") + count))
-    offers = lookup(customers.withColumn("place", places), {("group", "place"): lists}, CUSTOMER_ID)
+    offers = lookup(customers.withColumn("place", places), {("taste_group", "place"): lists}, CUSTOMER_ID)
     new = offers.dropna(subset=PRODUCT_ID).join(history, list(PURCHASE), "left_anti")
     return top_rows_per_group(new, [CUSTOMER_ID], ["place"], count, "position").select(
         CUSTOMER_ID, F.col("position").cast("int"), PRODUCT_ID, "score"

@@ -31,12 +31,24 @@ def _snapshots(days: DataFrame, cutoffs: list[int], horizon: int) -> DataFrame:
     )
 
 
-def _features() -> Column:
+def _features() -> list[Column]:
     recency, tenure, visits = F.col("recency_days"), F.col("tenure"), F.col("visits")
     # How many visits the customer's own pace would have brought since the last one.
     overdue = recency * visits / (tenure - recency + _RECENT_DAYS[0])
     counts = [recency, tenure, visits, overdue, *(f"visits_{span}" for span in _RECENT_DAYS)]
-    return array_to_vector(F.array(*map(F.log1p, counts), F.sqrt(recency)))
+    return [*map(F.log1p, counts), F.sqrt(recency)]
+
+
+def _learn_probability(cases: DataFrame) -> Column:
+    """Fit a logistic regression, and return it as an expression that Spark can compile."""
+    features = _features()
+    examples = cases.select(
+        array_to_vector(F.array(*features)).alias("features"),
+        F.col("bought_again").cast("double").alias("label"),
+    )
+    model = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(examples)
+    terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
+    return 1 / (1 + F.exp(-sum(terms, model.intercept)))
 
 
 def repeat_purchase(star: Star, horizon_days: int = 180) -> DataFrame:
@@ -46,10 +58,8 @@ def repeat_purchase(star: Star, horizon_days: int = 180) -> DataFrame:
     The model learns from two earlier snapshots whose outcomes were known by then: the latest
     possible one, and the one a year back, which was followed by the same season.
     """
-    days, seen = stage_and_measure(
-        identified_sales(star).select("sale_customer_id", F.unix_date("sale_date").alias("day")).distinct(),
-        last=F.max("day"),
-    )
+    sales = identified_sales(star).select("sale_customer_id", F.unix_date("sale_date").alias("day"))
+    days, seen = stage_and_measure(sales.distinct(), last=F.max("day"))
     cutoff = (seen["last"] or 0) - horizon_days
     cutoffs = sorted({cutoff, cutoff - horizon_days, cutoff - max(horizon_days, _YEAR_DAYS)})
     is_past = F.col("cutoff") < cutoff
@@ -58,16 +68,11 @@ def repeat_purchase(star: Star, horizon_days: int = 180) -> DataFrame:
         cases=F.count_if(is_past),
         returned=F.count_if(is_past & F.col("bought_again")),
     )
-    cases = snapshots.withColumns(
-        {"features": _features(), "label": F.col("bought_again").cast("double")}
-    )
-    present = cases.where(~is_past)
     if 0 < past["returned"] < past["cases"]:
-        model = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(cases.where(is_past))
-        present, probability = model.transform(present), vector_to_array("probability")[1]
+        probability = _learn_probability(snapshots.where(is_past))
     else:
         # With one outcome or none there is only a base rate to learn (Laplace's rule).
         probability = F.lit((past["returned"] + 1) / (past["cases"] + 2))
-    return present.select(
+    return snapshots.where(~is_past).select(
         "sale_customer_id", "recency_days", "bought_again", probability.alias("probability")
     )

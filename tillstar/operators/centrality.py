@@ -4,23 +4,22 @@ A set-aside basket links all its items with each other. What flows along those l
 one sum per basket, so they are never listed.
 """
 
-from functools import reduce
-from operator import add
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.baskets import Baskets, shared_bits
-from tillstar.operators.staging import stage, stage_and_measure
+from tillstar.operators.frames import shuffle_partitions
+from tillstar.operators.joins import broadcast_limit, lookup
+from tillstar.operators.staging import stage_and_measure, stage_as_table
 
 # So few that there are at most 255 different masks.
 _SET_ASIDE = 8
-
-
-def _over_own_baskets(values: dict[int, Column]) -> Column:
-    """The sum of the values of the set-aside baskets that an item's mask names."""
-    terms = (F.getbit("mask", F.lit(bit)) * value for bit, value in values.items())
-    return reduce(add, terms, F.lit(0))
+# An item's links are kept in rows of about this many, so that a hub is shared among tasks.
+_LINKS_PER_ROW = 4096
+_RATE_ROW_BYTES = 24
+_MAX_STEPS = 100
 
 
 def _nodes(links: DataFrame, masks: DataFrame, items_by_mask: dict[int, int]) -> DataFrame:
@@ -45,20 +44,40 @@ def _nodes(links: DataFrame, masks: DataFrame, items_by_mask: dict[int, int]) ->
             F.sum("weight").alias("total_weight"),
             F.sum("neighbours").alias("neighbour_count"),
         )
-        .where(F.col("total_weight") > 0)
+        .where("total_weight > 0")
     )
 
 
+def _link_lists(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Rows of an ``item`` and some of its ``links``. No item has enough rows to be a hot key."""
+    counted = lookup(links, {"item": nodes.select("item", "neighbour_count")}, spread_by="target")
+    part = F.pmod(F.xxhash64("target"), F.ceil(F.col("neighbour_count") / _LINKS_PER_ROW))
+    listed = F.collect_list(F.struct("target", "weight")).alias("links")
+    return counted.groupBy("item", part.alias("part")).agg(listed)
+
+
+def _chebyshev_weights(damping: float) -> Iterator[float]:
+    """How far each step overshoots. On a symmetric graph this needs a quarter of the steps."""
+    yield 1.0
+    weight = 2.0
+    for _ in range(_MAX_STEPS):
+        weight = 1 / (1 - damping**2 * weight / 4)
+        yield weight
+
+
 def basket_pagerank(baskets: Baskets, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Each linked ``item`` with its ``neighbour_count`` and ``score``; the scores add up to 1.
 
-    The iteration ends when no score moves by more than ``tolerance`` times the share that every
-    item gets for free. That proves each score to be within ``tolerance`` of its true value.
+    The iteration ends when no equation is off by more than ``tolerance`` times the share that
+    every item gets for free. That proves each score to be within ``tolerance`` of its true value.
     """
     pairs, masks = baskets.pairs_and_masks(_SET_ASIDE)
+    spark = pairs.sparkSession
     ends = [F.struct(F.col(x).alias("item"), F.col(y).alias("target")) for x, y in ("ab", "ba")]
     only_here = (shared_bits("mask_a", "mask_b") == 0).cast("int").alias("neighbours")
-    links = stage(pairs.select(F.inline(F.array(*ends)), F.col("baskets").alias("weight"), only_here))
+    links = stage_as_table(
+        pairs.select(F.inline(F.array(*ends)), F.col("baskets").alias("weight"), only_here)
+    )
     items_by_mask = dict(masks.groupBy("mask").count().collect())
     nodes, graph = stage_and_measure(
         _nodes(links, masks, items_by_mask), size=F.count(F.lit(1)), weight=F.sum("total_weight")
@@ -66,28 +85,48 @@ def basket_pagerank(baskets: Baskets, damping: float = 0.85, tolerance: float =
     if not graph["size"]:
         return nodes.select("item", "neighbour_count", F.lit(0.0).alias("score"))
 
+    few_items = graph["size"] * _RATE_ROW_BYTES <= broadcast_limit(spark)
+    lists = None if few_items else stage_as_table(_link_lists(links, nodes))
+
+    def inflows(scores: DataFrame) -> DataFrame:
+        if few_items:
+            sent = links.join(F.broadcast(scores.select("item", "rate")), "item")
+        else:
+            parts = f"explode(sequence(0, ceil(neighbour_count / {_LINKS_PER_ROW}) - 1)) AS part"
+            sent = (
+                lists.repartition(shuffle_partitions(spark), "item", "part")
+                .join(scores.selectExpr("item", "rate", parts), ["item", "part"])
+                .selectExpr("rate", "inline(links)")
+            )
+        return sent.selectExpr("target AS item", "rate * weight AS inflow")
+
     free = (1 - damping) / graph["size"]
-    per_weight = F.col("score") / F.col("total_weight")
     bits = range(max(items_by_mask, default=0).bit_length())
-    sums = {f"sum_{bit}": F.sum(F.getbit("mask", F.lit(bit)) * per_weight) for bit in bits}
+    measures = {f"sum_{bit}": F.expr(f"sum(getbit(mask, {bit}) * rate)") for bit in bits}
+    measures["error"] = F.expr("max(abs(settled - previous))")
+    state = [*nodes.columns, "score", "previous", "rate"]
+    gathered = [F.sum(name).alias(name) for name in (*state[1:], "inflow")]
+
     # On a symmetric graph, a node's share of the weight is already close to its score.
     guess = free + damping * F.col("total_weight") / graph["weight"]
-    scores = nodes.withColumns({"score": guess, "change": F.lit(1.0)})
-    while True:
-        scores, seen = stage_and_measure(scores, change=F.max("change"), **sums)
-        if seen["change"] <= tolerance * free:
-            return scores.select("item", "neighbour_count", "score")
-        sent = links.join(scores.select("item", per_weight.alias("rate")), "item").select(
-            F.col("target").alias("item"), (F.col("rate") * F.col("weight")).alias("inflow")
-        )
-        kept = [F.max(name).alias(name) for name in (*nodes.columns[1:], "score")]
-        inflow = F.coalesce("inflow", F.lit(0.0)) + _over_own_baskets(
-            {bit: seen[f"sum_{bit}"] - per_weight for bit in bits}
-        )
-        score = free + damping * inflow
+    scores = nodes.withColumns({"score": guess, "previous": F.lit(0.0), "settled": guess})
+    for overshoot in _chebyshev_weights(damping):
+        rated = scores.selectExpr("*", "score / total_weight AS rate")
+        scores, seen = stage_and_measure(rated, **measures)
+        if seen["error"] <= tolerance * free:
+            return scores.selectExpr("item", "neighbour_count", "settled AS score")
+        in_own_baskets = [f"getbit(mask, {bit}) * ({seen[f'sum_{bit}']}D - rate)" for bit in bits]
+        settled = f"{free}D + {damping}D * ({' + '.join(['ifnull(inflow, 0)', *in_own_baskets])})"
         scores = (
-            scores.unionByName(sent, allowMissingColumns=True)
+            scores.selectExpr(*state)
+            .unionByName(inflows(scores), allowMissingColumns=True)
             .groupBy("item")
-            .agg(*kept, F.sum("inflow").alias("inflow"))
-            .withColumns({"score": score, "change": F.abs(score - F.col("score"))})
+            .agg(*gathered)
+            .selectExpr(
+                *nodes.columns,
+                f"previous + {overshoot}D * ({settled} - previous) AS score",
+                "score AS previous",
+                f"{settled} AS settled",
+            )
         )
+    raise ArithmeticError(f"The scores did not settle within {_MAX_STEPS} steps")

@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import lookup, with_group_totals
-from tillstar.operators.staging import stage, stage_and_count
+from tillstar.operators.staging import stage, stage_and_count, stage_as_table
 
 
 def _distinct_edges(edges: DataFrame, one: str, other: str) -> tuple[DataFrame, int]:
     ordered = edges.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
-    return stage_and_count(ordered.where(F.col("a") != F.col("b")).distinct())
+    return stage_and_count(ordered.where("a != b").distinct())
 
 
 def _priority(node: str, step: int) -> Column:
@@ -22,10 +22,12 @@ def _priority(node: str, step: int) -> Column:
 
 
 def _merges(edges: DataFrame, step: int) -> DataFrame:
-    """For every ``node``, the first of its neighbours and itself, which it goes ``into``."""
+    """For every ``node``, the first of its neighbours and itself: its new ``label``."""
     first = F.when(_priority("a", step) <= _priority("b", step), F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first.alias("into"))
-    return stage(offers.groupBy("node").agg(F.min_by("into", _priority("into", step)).alias("into")))
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first.alias("label"))
+    chosen = F.min_by("label", _priority("label", step)).alias("label")
+    # A checkpoint would inherit Spark's size estimate, which every step here raises to the cube.
+    return stage_as_table(offers.groupBy("node").agg(chosen))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -46,11 +48,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     roots = merges.pop()
     for merge in reversed(merges):
-        followed = lookup(merge, {"into": roots.toDF("into", "root")}, spread_by="node")
-        roots = stage(followed.select("node", F.coalesce("root", "into").alias("into")))
+        followed = lookup(merge, {"label": roots.toDF("label", "root")}, spread_by="node")
+        roots = followed.select("node", F.coalesce("root", "label").alias("label"))
     return with_group_totals(
-        roots, "into", "node", component=F.min("node"), component_size=F.count(F.lit(1))
-    ).drop("into")
+        stage(roots), "label", "node", component=F.min("node"), component_size=F.count(F.lit(1))
+    ).drop("label")
 
 
 def edges_of_groups(members: DataFrame, group: tuple[str, ...], node: str) -> DataFrame:

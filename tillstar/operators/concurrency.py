@@ -20,7 +20,9 @@ def run_together(
     The steps inherit the caller's job group and scratch scope. A failure is raised once all
     steps have ended, so that nothing is still writing when the caller handles it.
     """
-    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
+    if len(steps) < 2:
+        return {name: step() for name, step in steps.items()}
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
         futures = {
             name: pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
             for name, step in steps.items()

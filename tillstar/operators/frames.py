@@ -1,10 +1,14 @@
-"""Small conveniences for reshaping DataFrames."""
+"""The size of DataFrames, and how their rows are shared among tasks."""
 
 from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Compressed input per core: less is not worth a task, and more is split by Spark's own scan.
+_WORTH_A_TASK = 256 * 2**10
+_SPLIT_BY_SCAN = 8 * 2**20
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, with columns matched by name."""
@@ -14,3 +18,29 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session is set up to shuffle into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with. It follows the files read, and is far too high for joins."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out a few small files by their first column, ahead of costly work on every row.
+
+    Spark would read each of them in a single task. A large input is returned as it is.
+    """
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
+    tasks = min(cores, size // _WORTH_A_TASK)
+    if size > cores * _SPLIT_BY_SCAN or tasks < 2 * max(len(rows.inputFiles()), 1):
+        return rows
+    return rows.repartition(tasks, rows.columns[0])
+
+
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Ahead of a sketch of the whole table: one partial sketch per core, not one per file split.
+
+    The single task that merges them then has a load that does not grow with the data.
+    """
+    spark = rows.sparkSession
+    return rows.coalesce(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))

@@ -1,23 +1,43 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators.frames import shuffle_partitions
+from tillstar.operators.concurrency import run_together
+from tillstar.operators.frames import estimated_bytes, in_few_tasks, shuffle_partitions
+from tillstar.operators.staging import stage_and_measure
 
 Key = str | tuple[str, ...]
 
 # A key with this share of the rows is salted. Milder skew is left to adaptive execution.
 HOT_SHARE = 0.005
 
+_VARIABLE_WIDTH = ("string", "binary", "array", "struct", "map")
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are turned off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(size)) <= limit
+    """Whether Spark's estimate of the table's size is within the ``broadcast_limit``."""
+    return estimated_bytes(table) <= broadcast_limit(table.sparkSession)
+
+
+def _measured(table: DataFrame) -> tuple[DataFrame, bool]:
+    """The table staged, and whether its actual size is within the ``broadcast_limit``."""
+    widths = [
+        f"ifnull(octet_length(string({name})), 0)"
+        for name, type_ in table.dtypes
+        if type_.startswith(_VARIABLE_WIDTH)
+    ]
+    row_bytes = " + ".join([f"8L * {len(table.columns) + 1}", *widths])
+    staged, seen = stage_and_measure(table, size=F.expr(f"ifnull(sum({row_bytes}), 0)"))
+    return staged, seen["size"] <= broadcast_limit(table.sparkSession)
 
 
 def _names(key: Key) -> tuple[str, ...]:
@@ -35,54 +55,67 @@ def _hot_hashes(rows: DataFrame, keys: Sequence[Key]) -> dict[Key, list[int]]:
         return {}
     most = F.lit(int(1 / HOT_SHARE))
     sketches = [F.call_function("approx_top_k", _key_hash(rows, key), most) for key in keys]
-    total, *commonest = rows.agg(F.count(F.lit(1)), *sketches).first()
+    total, *commonest = in_few_tasks(rows).agg(F.count(F.lit(1)), *sketches).first()
     return {
         key: [value for value, count in counts if count >= HOT_SHARE * total]
         for key, counts in zip(keys, commonest)
     }
 
 
-def left_join(rows: DataFrame, table: DataFrame, names: Sequence[str]) -> DataFrame:
-    """A plain left join on columns of the same names, in which null matches null."""
+def left_join(
+    rows: DataFrame, table: DataFrame, names: Sequence[str], match_nulls: bool = False
+) -> DataFrame:
+    """A plain left join on columns of the same names, in which null may match null."""
+    if not match_nulls:
+        return rows.join(table, list(names), "left")
     renamed = {name: f"_found_{name}" for name in names}
-    same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
+    same_key = F.expr(" AND ".join(f"{name} <=> {other}" for name, other in renamed.items()))
     return rows.join(table.withColumnsRenamed(renamed), same_key, "left").drop(*renamed.values())
 
 
-def lookup(rows: DataFrame, tables: Mapping[Key, DataFrame], spread_by: Key) -> DataFrame:
+def lookup(
+    rows: DataFrame, tables: Mapping[Key, DataFrame], spread_by: Key, match_nulls: bool = False
+) -> DataFrame:
     """Add to every row the columns of its match in each table, or nulls where it has none.
 
-    ``tables`` maps key columns of ``rows`` to a table that holds each key at most once. A null
-    key matches a null key.
+    ``tables`` maps key columns of ``rows`` to a table that holds each key at most once.
 
-    A table that passes the size check is broadcast. For the others, one extra pass over the key
-    columns finds the hot keys: their rows are dealt out over all tasks by the ``spread_by``
-    columns, and only their table rows are copied to meet them. The salt is a hash, not a random
-    number, so a task that is run again sends its rows to the same places.
+    A table is broadcast if its estimated size, or else its measured size, is within the limit.
+    For the others, one extra pass over the key columns finds the hot keys: their rows are dealt
+    out over all tasks by the ``spread_by`` columns, and only their table rows are copied to meet
+    them. The salt is a hash, so a task that is run again sends its rows to the same places.
     """
-    large = [key for key, table in tables.items() if not fits_broadcast(table)]
+    spark = rows.sparkSession
+    unsure = [key for key, table in tables.items() if not fits_broadcast(table)]
+    sized = {key: (table, True) for key, table in tables.items()}
+    sized |= run_together(spark, {key: partial(_measured, tables[key]) for key in unsure})
+    large = {key: table for key, (table, is_small) in sized.items() if not is_small}
+
     joined = rows
-    for key, hot in _hot_hashes(rows, large).items():
+    for key, hot in _hot_hashes(rows, list(large)).items():
         if not hot:
-            joined = left_join(joined, tables[key], _names(key))
+            joined = left_join(joined, large[key], _names(key), match_nulls)
             continue
         is_hot = _key_hash(rows, key).isin(hot)
-        salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1).cast("long")
+        salts = F.when(is_hot, shuffle_partitions(spark)).otherwise(1).cast("long")
         dealt = joined.withColumn("_salt", F.pmod(F.xxhash64(*_names(spread_by)), salts))
-        copied = tables[key].withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        joined = left_join(dealt, copied, [*_names(key), "_salt"]).drop("_salt")
+        copied = large[key].withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        joined = left_join(dealt, copied, [*_names(key), "_salt"], match_nulls).drop("_salt")
     # Broadcast tables come last, so that their columns are not carried through the shuffles.
-    for key, table in tables.items():
-        if key not in large:
-            joined = left_join(joined, F.broadcast(table), _names(key))
+    for key, (table, is_small) in sized.items():
+        if is_small:
+            joined = left_join(joined, F.broadcast(table), _names(key), match_nulls)
     added = [name for key in tables for name in tables[key].columns if name not in _names(key)]
     return joined.selectExpr(*rows.columns, *added)
 
 
-def with_group_totals(rows: DataFrame, group_by: Key, spread_by: Key, **totals: Column) -> DataFrame:
+def with_group_totals(
+    rows: DataFrame, group_by: Key, spread_by: Key, **totals: Column
+) -> DataFrame:
     """Add aggregates over each row's group: a window over whole groups, without the big task.
 
-    ``rows`` is read more than once, so it should be stored or staged.
+    Null is a group. ``rows`` is read more than once, so it should be stored or staged.
     """
     named = [total.alias(name) for name, total in totals.items()]
-    return lookup(rows, {group_by: rows.groupBy(*_names(group_by)).agg(*named)}, spread_by)
+    groups = rows.groupBy(*_names(group_by)).agg(*named)
+    return lookup(rows, {group_by: groups}, spread_by, match_nulls=True)

@@ -18,7 +18,7 @@ def quartiles(rows: DataFrame, group: str, value: str) -> DataFrame:
     Equal values are counted before the shuffle; positions follow from a running total of counts.
     """
     counts = rows.dropna(subset=value).groupBy(group, value).count()
-    ordered = stage(running_totals(counts, [group, value], through=F.col("count")))
+    ordered = running_totals(counts, [group, value], through=F.col("count"))
     placed = with_group_totals(
         ordered, group, value, size=F.sum("count"), start=F.min(F.col("through") - F.col("count"))
     )

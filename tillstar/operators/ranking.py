@@ -4,66 +4,86 @@ A window without ``partitionBy`` sends every row through one task. Here the rows
 sorted ranges instead; each range is worked on alone and then shifted by the total of the ranges
 before it. ``order_by`` must leave no ties: ending it with a unique key makes results repeatable
 and lets a range boundary fall inside a run of equal values.
+
+The results of the first three functions are staged, so they can be read often at no further cost.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.operators.staging import stage
+from tillstar.operators.frames import shuffle_partitions
+from tillstar.operators.staging import stage_and_measure
 
 Order = Sequence[Column | str]
 
 # monotonically_increasing_id() keeps the position within a partition in this many low bits.
 _POSITION_BITS = 33
+# Ranges of hashes reach their tasks at random. Several per task even that out.
+_HASH_RANGES_PER_TASK = 8
 
 
-def _sorted_ranges(rows: DataFrame, order_by: Order) -> DataFrame:
-    # Range boundaries come from a sample. Staging pins them for everything that follows.
-    position = F.monotonically_increasing_id().bitwiseAND(2**_POSITION_BITS - 1)
-    return stage(
-        rows.repartitionByRange(*order_by)
-        .sortWithinPartitions(*order_by)
-        .withColumns({"_range": F.spark_partition_id(), "_position": position})
-    )
+def _sampled_ranges(rows: DataFrame, order_by: Order) -> DataFrame:
+    return rows.repartitionByRange(*order_by).withColumn("_range", F.spark_partition_id())
+
+
+def _across_ranges(rows: DataFrame, steps: dict[str, Column], after: int = 0) -> DataFrame:
+    """Turn columns that add up ``steps`` within each ``_range`` into sums over all rows so far."""
+    ranges, seen = stage_and_measure(rows, last=F.max("_range"))
+    totals = {}
+    if seen["last"]:
+        # The number of ranges follows the session's shuffle partitions, not the data.
+        sums = ranges.groupBy("_range").agg(*(F.sum(step).alias(n) for n, step in steps.items()))
+        totals = {row["_range"]: row for row in sums.collect()}
 
+    def shifted(name: str) -> Column:
+        sizes = (totals[index][name] if index in totals else 0 for index in range(seen["last"] or 0))
+        offsets = ",".join(map(str, accumulate(sizes, initial=after)))
+        return F.expr(f"{name} + CAST(split('{offsets}', ',') AS array<bigint>)[_range]")
 
-def _total_of_earlier_ranges(ranges: DataFrame, value: Column) -> Column:
-    if len(ranges.inputFiles()) <= 1:
-        return F.lit(0)
-    # One row per shuffle partition, however many rows there are.
-    totals = dict(ranges.groupBy("_range").agg(F.sum(value)).collect())
-    offsets = [0]
-    for index in range(max(totals, default=0)):
-        offsets.append(offsets[-1] + (totals.get(index) or 0))
-    literals = ", ".join(f"{offset}L" for offset in offsets)
-    return F.expr(f"array({literals})[_range]")
+    return ranges.withColumns({name: shifted(name) for name in steps}).drop("_range")
 
 
 def number_rows(rows: DataFrame, order_by: Order, name: str, after: int = 0) -> DataFrame:
-    """Add a column that numbers the rows in order, without gaps, from ``after + 1``.
+    """Add a column that numbers the rows in order, without gaps, from ``after + 1``."""
+    position = F.expr(f"(monotonically_increasing_id() & {2**_POSITION_BITS - 1}) + 1")
+    ranges = _sampled_ranges(rows, order_by).sortWithinPartitions(*order_by)
+    return _across_ranges(ranges.withColumn(name, position), {name: F.lit(1)}, after)
 
-    The result is staged, so it can be read several times at no further cost.
+
+def number_hashes(
+    rows: DataFrame, hex_hash: str, name: str, after: int = 0, keep_first: Order = ()
+) -> DataFrame:
+    """One row per hash, the first by ``keep_first``, numbered in hash order from ``after + 1``.
+
+    Hashes are uniform, so their leading digits give even ranges without a sample, and a single
+    shuffle both brings equal hashes together and sorts them.
     """
-    ranges = _sorted_ranges(rows, order_by)
-    number = _total_of_earlier_ranges(ranges, F.lit(1)) + F.col("_position") + (after + 1)
-    return ranges.withColumn(name, number).drop("_range", "_position")
+    count = shuffle_partitions(rows.sparkSession) * _HASH_RANGES_PER_TASK
+    range_ = F.expr(f"int(shiftright(bigint(conv(left({hex_hash}, 8), 16, 10)) * {count}, 32))")
+    in_range = Window.partitionBy("_range").orderBy(hex_hash, *keep_first)
+    is_first = ~F.lag(hex_hash).over(in_range).eqNullSafe(F.col(hex_hash))
+    numbered = (
+        rows.withColumn("_range", range_)
+        .withColumn("_is_first", is_first)
+        .where("_is_first")
+        .withColumn(name, F.row_number().over(in_range))
+        .drop("_is_first")
+    )
+    return _across_ranges(numbered, {name: F.lit(1)}, after)
 
 
-def running_totals(rows: DataFrame, order_by: Order, **values: Column) -> DataFrame:
-    """Add, for each named integer value, its sum over this row and all rows before it."""
-    ranges = _sorted_ranges(rows, order_by)
+def running_totals(rows: DataFrame, order_by: Order, **steps: Column) -> DataFrame:
+    """Add, for each named non-null integer, its sum over this row and all rows before it."""
     so_far = (
         Window.partitionBy("_range")
-        .orderBy("_position")
+        .orderBy(*order_by)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    totals = {
-        name: _total_of_earlier_ranges(ranges, value) + F.sum(value).over(so_far)
-        for name, value in values.items()
-    }
-    return ranges.withColumns(totals).drop("_range", "_position")
+    sums = {name: F.sum(step).over(so_far) for name, step in steps.items()}
+    return _across_ranges(_sampled_ranges(rows, order_by).withColumns(sums), steps)
 
 
 def top_rows(rows: DataFrame, order_by: Order, count: int, name: str) -> DataFrame:

@@ -1,7 +1,6 @@
-"""Intermediate results, kept as Parquet in the cluster's shared checkpoint folder.
+"""Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names.
 
-A staged result is computed once, outlives the loss of any executor, and has a known size, so
-Spark can tell whether it may be broadcast.
+A staged result is computed once and outlives the loss of any executor.
 """
 
 import tempfile
@@ -9,6 +8,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillstar.filesystem import TemporaryFolder, literal_path
 
 _application_folders: dict[str, str] = {}
+_first_use = Lock()
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -35,13 +36,18 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
 
 
-def _current_folder(spark: SparkSession) -> str:
+def _application_folder(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
-    if application not in _application_folders:
-        folder = TemporaryFolder(spark, shared_folder(spark), "tillstar")
-        folder.remove_at_exit()
-        _application_folders[application] = folder.location
-    return _scope_folder.get() or _application_folders[application]
+    with _first_use:
+        if application not in _application_folders:
+            folder = TemporaryFolder(spark, shared_folder(spark), "tillstar")
+            folder.remove_at_exit()
+            _application_folders[application] = folder.location
+    return _application_folders[application]
+
+
+def _current_folder(spark: SparkSession) -> str:
+    return _scope_folder.get() or _application_folder(spark)
 
 
 def scratch_location(spark: SparkSession, purpose: str) -> str:
@@ -51,7 +57,7 @@ def scratch_location(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove what is staged inside the block when it ends, so long-lived jobs don't pile up."""
+    """Remove the block's scratch locations when it ends, so that long jobs don't pile them up."""
     folder = TemporaryFolder(spark, _current_folder(spark), "scope")
     token = _scope_folder.set(folder.location)
     try:
@@ -62,7 +68,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and return them without their lineage."""
+    """Compute the rows now and return them without their lineage, as a reliable checkpoint."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(_application_folder(rows.sparkSession))
+    return rows.checkpoint()
+
+
+def stage_as_table(rows: DataFrame) -> DataFrame:
+    """Like ``stage``, but as Parquet: dearer to write, read by column, and of a known size."""
     spark = rows.sparkSession
     location = scratch_location(spark, "stage")
     rows.write.parquet(location)

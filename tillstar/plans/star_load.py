@@ -6,7 +6,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillstar.operators.staging import stage
+from tillstar.operators.joins import fits_broadcast
+from tillstar.operators.staging import stage_as_table
 from tillstar.plans.steps import new_run_id, row_counts, write_tables
 from tillstar.schema import DATE_TABLE, ENTITIES, FACT_TABLE, RAW_LAYER, RAW_TABLE, STAR_LAYER
 from tillstar.sources.csv_files import CsvFolder
@@ -46,7 +47,10 @@ def load_star(
     dimensions = write_tables(target, STAR_LAYER, builders, run_id)
 
     def facts() -> DataFrame:
-        sales = stage(hashed_sales(raw, "raw_sale_key"))
+        sales = hashed_sales(raw, "raw_sale_key")
+        if not all(map(fits_broadcast, dimensions.values())):
+            # The search for hot keys would otherwise hash every record a second time.
+            sales = stage_as_table(sales)
         return build_facts(sales, {e: dimensions[e.table] for e in ENTITIES}, loaded_at)
 
     fact_table = write_tables(target, STAR_LAYER, {FACT_TABLE: facts}, run_id)

@@ -116,6 +116,8 @@ PRODUCT = Entity("product")
 STORE = Entity("store")
 SUPPLIER = Entity("supplier")
 ENTITIES = (CUSTOMER, SELLER, PRODUCT, STORE, SUPPLIER)
+MEMBER_KEYS = tuple(entity.key for entity in ENTITIES)
+BUSINESS_KEYS = tuple(entity.business_key for entity in ENTITIES)
 
 # Fields that a fact carries itself.
 SOURCE_IDS = ("source_row_id", "sale_customer_id", "sale_seller_id", "sale_product_id")

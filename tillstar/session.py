@@ -11,6 +11,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM does not compile longer methods, and one for all 50 fields of a sale would be longer.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Lets Spark remove the checkpoints of staged results that nothing uses any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The streams accept records however late, so their state must be free to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillstar.filesystem import literal_path
 from tillstar.functions.csv_text import ends_in_quotes, without_byte_order_mark
 from tillstar.operators.joins import lookup
-from tillstar.operators.staging import stage
+from tillstar.operators.staging import stage_as_table
 
 # The quote state before a line or block. Arrays of two values are indexed by it.
 _OUTSIDE, _INSIDE = _STATES = (0, 1)
@@ -57,7 +57,8 @@ def _chain_states(steps: DataFrame, window: WindowSpec) -> DataFrame:
 
 
 def _follow_quotes(lines: DataFrame) -> DataFrame:
-    """Add ``after`` and ``records_begun`` in the block so far, by the block's starting state."""
+    """Add ``before``, ``after`` and the ``records_begun`` in the block so far, each of them by the
+    block's starting state."""
     in_block = Window.partitionBy("file_path", "block").orderBy("position")
     line = F.col("line")
     opens_file = (F.col("block") == 0) & (F.row_number().over(in_block) == 1)
@@ -66,14 +67,10 @@ def _follow_quotes(lines: DataFrame) -> DataFrame:
         "line", F.when(opens_file, without_byte_order_mark(line)).otherwise(line)
     ).withColumn("step", step)
     begun = [
-        F.count_if((F.col("before")[start] == _OUTSIDE) & ~line.isin("", "\r"))
-        for start in _STATES
+        F.count_if((F.col("before")[start] == _OUTSIDE) & ~line.isin("", "\r")) for start in _STATES
     ]
-    return (
-        _chain_states(steps, in_block)
-        .withColumn("records_begun", F.array(*(count.over(_so_far(in_block)) for count in begun)))
-        .drop("before")
-    )
+    so_far = F.array(*(count.over(_so_far(in_block)) for count in begun))
+    return _chain_states(steps, in_block).withColumn("records_begun", so_far)
 
 
 def _block_starts(lines: DataFrame) -> DataFrame:
@@ -93,18 +90,28 @@ def _block_starts(lines: DataFrame) -> DataFrame:
     )
 
 
-def records_from_lines(lines: DataFrame) -> DataFrame:
-    """``file_path``, ``record_number`` and ``record`` from the rows of ``read_lines``."""
-    followed = stage(_follow_quotes(lines))
-    starts = {("file_path", "block"): stage(_block_starts(followed))}
-    number = F.col("earlier_records") + F.get("records_begun", F.col("start")) - 1
-    in_order = F.array_sort(F.collect_list(F.struct("block", "position", "line")))
-    # Empty lines after a record fall to it, and are cut off with its line end.
-    record = F.rtrim(F.array_join(in_order["line"], "\n"), F.lit("\r\n"))
-    return (
-        lookup(followed, starts, spread_by="position")
-        .withColumn("record_number", number)
-        .where(F.col("record_number") >= 0)
-        .groupBy("file_path", "record_number")
-        .agg(record.alias("record"))
+def place_lines(lines: DataFrame) -> DataFrame:
+    """Add to the rows of ``read_lines`` their ``record_number``, and whether a line ``is_whole``:
+    a record all by itself. Empty lines between records are left out."""
+    followed = stage_as_table(_follow_quotes(lines))
+    starts = {("file_path", "block"): _block_starts(followed)}
+    placed = lookup(followed, starts, spread_by="position").selectExpr(
+        *lines.columns,
+        "earlier_records + records_begun[start] - 1 AS record_number",
+        f"before[start] = {_OUTSIDE} AND after[start] = {_OUTSIDE} AS is_whole",
     )
+    return placed.where(~(F.col("is_whole") & F.col("line").isin("", "\r")))
+
+
+def records_from_lines(placed: DataFrame) -> DataFrame:
+    """``file_path``, ``record_number`` and ``record`` from the rows of ``place_lines``.
+
+    Only the lines of records that span several are shuffled.
+    """
+    record = ["file_path", "record_number"]
+    in_order = F.array_sort(F.collect_list(F.struct("block", "position", "line")))
+    joined = placed.where("NOT is_whole").groupBy(*record).agg(F.array_join(in_order["line"], "\n"))
+    texts = placed.where("is_whole").select(*record, "line").union(joined)
+    line = F.col("line")
+    without_line_end = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return texts.select(*record, without_line_end.alias("record"))

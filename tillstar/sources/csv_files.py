@@ -16,18 +16,22 @@ from urllib.parse import unquote, urlsplit
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.filesystem import literal_path, matching_paths, qualified
+from tillstar.filesystem import copy_file, exists, hidden_entries, literal_path, qualified
 from tillstar.functions.csv_text import header_names, split_records
 from tillstar.operators.joins import lookup
-from tillstar.operators.staging import stage
-from tillstar.sources.csv_blocks import read_lines, records_from_lines
+from tillstar.operators.staging import scratch_location, stage
+from tillstar.sources.csv_blocks import place_lines, read_lines, records_from_lines
 
-# Options of a file source that finds CSV files in any case and at any depth. Like all of Spark's
-# sources it passes over names that start with "_" or ".", the mark of unfinished uploads.
+# Options of a file source that finds CSV files in any case and at any depth.
 LISTING_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[cC][sS][vV]"}
 
 WHOLE_FILE_BYTES = 16 * 2**20
 
+# Spark's sources pass over names that start with "_" or ".". A folder with such a name is read
+# when it is asked for by name. A file is read from a copy, ``<scratch>/<its path>/copy.csv``.
+_HIDDEN_STARTS = ("_", ".")
+_COPY = "/copy.csv"
+
 HeaderSummary = Callable[[Column], Column]
 
 
@@ -48,7 +52,7 @@ def records_from_texts(texts: DataFrame, summarise_header: HeaderSummary) -> Dat
     return (
         files.withColumn("header", header)
         .select("file_path", "header", records)
-        .where(F.col("record").isNotNull())
+        .where(F.isnotnull("record"))
         .withColumn("record_number", F.col("record_number").cast("long"))
     )
 
@@ -56,7 +60,8 @@ def records_from_texts(texts: DataFrame, summarise_header: HeaderSummary) -> Dat
 class CsvFolder:
     """The CSV files below a folder, as listed when it is first used.
 
-    Files are named by their path below the folder. ``only`` restricts it to some full paths.
+    Files are named by their path below the folder. ``only`` restricts it to some of its files and
+    subfolders, given in full. Files of more than ``whole_file_bytes`` are shared among tasks.
     """
 
     def __init__(
@@ -69,73 +74,91 @@ class CsvFolder:
         self.spark = spark
         self.folder = qualified(spark, str(folder)).rstrip("/")
         self._only = only
-        self._is_large = F.col("length") > whole_file_bytes
+        self._whole_file_bytes = whole_file_bytes
+        self._copies = qualified(spark, scratch_location(spark, "copies"))
+
+    def hidden_locations(self) -> list[str]:
+        """The subfolders and CSV files that Spark's own listing would pass over."""
+        folders, files = hidden_entries(self.spark, self.folder)
+        return folders + [path for path in files if path.lower().endswith(".csv")]
 
     @cached_property
     def files(self) -> DataFrame:
         """``file_path``, ``length``, ``modificationTime`` and ``content`` of non-empty files."""
-        wanted = [self.folder] if self._only is None else self._only
-        locations = [literal_path(path) for path in wanted]
+        wanted = [self.folder, *self.hidden_locations()] if self._only is None else self._only
+        locations = [literal_path(self._readable(path)) for path in wanted]
         found = self.spark.read.format("binaryFile").options(**LISTING_OPTIONS).load(locations)
-        return found.withColumn("file_path", F.substr("path", F.lit(len(self.folder) + 2)))
+        return found.withColumn("file_path", self._name("path"))
 
     def paths(self) -> list[str]:
         """The sorted names of all files, empty ones included. Raises if there are none."""
-        found = self.files.inputFiles() if matching_paths(self.spark, self.folder, "") else []
+        found = self.files.inputFiles() if exists(self.spark, self.folder) else []
         if not found:
             raise NoCsvFilesError(f"No CSV file below {self.folder}")
-        depth = _folder_depth(self.folder)
-        return sorted(unquote(urlsplit(uri).path.split("/", depth + 1)[-1]) for uri in found)
+        copies = self._copies.rpartition("/")[2]
+        depth = self.folder.replace("://", ":", 1).count("/")
+        return sorted(
+            path.partition(f"/{copies}/")[2].removesuffix(_COPY) or path.split("/", depth + 1)[-1]
+            for path in (unquote(urlsplit(uri).path) for uri in found)
+        )
 
     def records(self, summarise_header: HeaderSummary) -> DataFrame:
         """The records of all files, as ``records_from_texts`` describes them."""
         whole = records_from_texts(self._texts, summarise_header)
-        if self._block_records is None:
+        if self._lines is None:
             return whole
-        headers = self._block_records.where(F.col("record_number") == 0).select(
-            "file_path", summarise_header(header_names(F.col("record"))).alias("header")
-        )
-        return whole.unionByName(
-            lookup(self._block_records, {"file_path": stage(headers)}, spread_by="record_number")
+        headers = records_from_lines(self._lines.where("record_number = 0")).select(
+            "file_path", summarise_header(header_names("record")).alias("header")
         )
+        large = lookup(records_from_lines(self._lines), {"file_path": headers}, "record_number")
+        return whole.unionByName(large)
 
     def record_counts(self) -> DataFrame:
-        """``file_path`` and ``record_count`` of the files that have a header."""
+        """``file_path`` and ``record_count`` of the files that have a header, staged."""
         count = F.greatest(F.size(split_records(F.col("content"))) - 1, F.lit(0))
-        whole = self._texts.select("file_path", count.cast("long").alias("record_count"))
-        if self._block_records is None:
-            return whole
-        last = F.max("record_number").alias("record_count")
-        return whole.unionByName(self._block_records.groupBy("file_path").agg(last))
+        counts = self._texts.select("file_path", count.cast("long").alias("record_count"))
+        if self._lines is not None:
+            counts = counts.union(self._lines.groupBy("file_path").agg(F.max("record_number")))
+        return stage(counts)
 
     def digests(self) -> DataFrame:
         """``file_path`` and ``digest`` of non-empty files; files with equal content share it."""
-        whole = self._texts.select("file_path", F.sha2("content", 256).alias("digest"))
-        if self._block_records is None:
-            return whole
+        digests = self._texts.select("file_path", F.sha2("content", 256).alias("digest"))
+        if self._lines is None:
+            return digests
         # A sum over numbered records can be taken in any order, and so by many tasks.
         sums = [
             F.sum(F.xxhash64(F.lit(seed), "record_number", "record").cast("decimal(20,0)"))
             for seed in (1, 2)
         ]
-        digest = F.concat_ws(":", *sums).alias("digest")
-        return whole.unionByName(self._block_records.groupBy("file_path").agg(digest))
+        by_file = records_from_lines(self._lines).groupBy("file_path")
+        return digests.union(by_file.agg(F.concat_ws(":", *sums)))
+
+    def _readable(self, location: str) -> str:
+        name = location.rpartition("/")[2]
+        if not (name.startswith(_HIDDEN_STARTS) and name.lower().endswith(".csv")):
+            return location
+        copy = self._copies + location.removeprefix(self.folder) + _COPY
+        copy_file(self.spark, location, copy)
+        return copy
+
+    def _name(self, location: str) -> Column:
+        """The path below the folder of a file that was read from the named location."""
+        in_folder = F.substr(location, F.lit(len(self.folder) + 2))
+        in_copies = F.substr(location, F.lit(len(self._copies) + 2))
+        is_copy = F.startswith(location, F.lit(self._copies))
+        return F.when(is_copy, F.regexp_replace(in_copies, r"/[^/]*\z", "")).otherwise(in_folder)
 
     @property
     def _texts(self) -> DataFrame:
-        small = self.files.where(~self._is_large)
-        return small.select("file_path", F.col("content").cast("string"))
+        small = self.files.where(f"length <= {self._whole_file_bytes}")
+        return small.selectExpr("file_path", "string(content) AS content")
 
     @cached_property
-    def _block_records(self) -> DataFrame | None:
-        large = [row.path for row in self.files.where(self._is_large).select("path").collect()]
+    def _lines(self) -> DataFrame | None:
+        """The lines of the large files, each placed in its record; None without such files."""
+        large = self.files.where(f"length > {self._whole_file_bytes}").select("path").collect()
         if not large:
             return None
-        lines = read_lines(self.spark, large)
-        named = lines.withColumn("file_path", F.substr("file_path", F.lit(len(self.folder) + 2)))
-        return stage(records_from_lines(named))
-
-
-def _folder_depth(folder: str) -> int:
-    """The number of names in the path of a location such as ``hdfs://host/a/b``."""
-    return folder.replace("://", ":", 1).count("/")
+        lines = read_lines(self.spark, [row.path for row in large])
+        return place_lines(lines.withColumn("file_path", self._name("file_path")))

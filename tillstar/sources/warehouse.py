@@ -18,7 +18,7 @@ from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillstar.filesystem import literal_path, make_folder, matching_paths
 from tillstar.operators.staging import scratch_location
@@ -72,7 +72,19 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as they are now; later writes don't change the result."""
-        return self._read_writes().drop("write")
+        return self._read(self.current_writes()).drop("write")
+
+    def schema(self) -> StructType:
+        """The columns of the newest write. Older ones read null for those they lack."""
+        return self._schema_of(self.current_writes())
+
+    def highest(self, key: str) -> int | None:
+        """The largest value of a key that rises from write to write; None if there is none."""
+        for write in reversed(self.current_writes()):
+            found = self._read([write]).select(key).orderBy(F.desc(key)).first()
+            if found:
+                return found[key]
+        return None
 
     def superseded(self) -> list[str]:
         """Folders that no new reader needs: replaced writes, and those that were abandoned."""
@@ -99,16 +111,17 @@ class Table:
             raise RuntimeError(f"The output committer left no _SUCCESS in {self.location}/{name}")
         self._schemas = {finished[0].folder: rows.schema}
 
-    def _read_writes(self) -> DataFrame:
-        """The rows of all current writes, with the name of their folder in a ``write`` column."""
-        current = [write.folder for write in self.current_writes()]
-        if not current:
+    def _schema_of(self, writes: Sequence[Write]) -> StructType:
+        if not writes:
             raise MissingTableError(f"No finished table at {self.location}")
-        # The newest write decides the columns; older ones read null for those they lack.
-        newest = current[-1]
-        schema = self._schemas.get(newest) or self.spark.read.parquet(literal_path(newest)).schema
+        newest = writes[-1].folder
+        return self._schemas.get(newest) or self.spark.read.parquet(literal_path(newest)).schema
+
+    def _read(self, writes: Sequence[Write]) -> DataFrame:
+        """The rows of the writes, with the name of their folder in a ``write`` column."""
+        schema = StructType([*self._schema_of(writes), StructField("write", StringType())])
         reader = self.spark.read.schema(schema).option("basePath", self.location)
-        return reader.parquet(*map(literal_path, current))
+        return reader.parquet(*(literal_path(write.folder) for write in writes))
 
 
 class KeyedTable(Table):
@@ -128,11 +141,12 @@ class KeyedTable(Table):
             self.replace(self.read(), label)
 
     def read(self) -> DataFrame:
-        rows = self._read_writes()
-        if len(self.current_writes()) == 1:
+        writes = self.current_writes()
+        rows = self._read(writes)
+        if len(writes) == 1:
             return rows.drop("write")
         age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("write")))
-        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", "write")
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age", "write")
 
 
 class ReplaceableTable(Protocol):

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import date_key
-from tillstar.operators.ranking import number_rows
+from tillstar.operators.joins import lookup
+from tillstar.operators.ranking import number_hashes
 from tillstar.schema import Entity
 from tillstar.star.records import type_records, typed, with_business_keys
 
@@ -16,39 +17,31 @@ def spellings(records: DataFrame, entity: Entity, id_column: str = "record_id")
     Equal texts are combined before the shuffle, so a best seller costs one row per task and is
     parsed and hashed once.
     """
-    distinct = records.groupBy(*entity.attributes).agg(
+    texts = [F.trim(name).alias(name) for name in entity.attributes]
+    distinct = records.groupBy(*texts).agg(
         F.min(id_column).alias("first_id"), F.count(F.lit(1)).alias("record_count")
     )
     return with_business_keys(type_records(distinct), entity)
 
 
-def members(records: DataFrame, entity: Entity, id_column: str = "record_id") -> DataFrame:
-    """One row per business key, with the attributes of the first record that has it."""
-    first = F.min_by(F.struct(*entity.attributes), "first_id").alias("first")
-    return (
-        spellings(records, entity, id_column)
-        .groupBy(entity.business_key)
-        .agg(first)
-        .select("first.*", entity.business_key)
-    )
-
-
-def assign_keys(distinct_members: DataFrame, entity: Entity, after: int = 0) -> DataFrame:
-    """Put a surrogate key in front of each member: consecutive, in business key order."""
-    numbered = number_rows(distinct_members, [entity.business_key], entity.key, after)
-    return numbered.select(entity.key, *distinct_members.columns)
+def members_of(spelled: DataFrame, entity: Entity, after: int = 0) -> DataFrame:
+    """Dimension rows from ``spellings``: one per business key, with the attributes of its first
+    record, and surrogate keys that follow ``after`` in business key order."""
+    numbered = number_hashes(spelled, entity.business_key, entity.key, after, ["first_id"])
+    return numbered.select(entity.key, *entity.attributes, entity.business_key)
 
 
 def build_dimension(records: DataFrame, entity: Entity, id_column: str = "record_id") -> DataFrame:
     """The entity's dimension: surrogate key 1..N, typed attributes, business key."""
-    return assign_keys(members(records, entity, id_column), entity)
+    return members_of(spellings(records, entity, id_column), entity)
 
 
 def build_date_dimension(records: DataFrame) -> DataFrame:
     """One row per day on which something was sold, keyed by the number yyyyMMdd."""
     written = records.select("sale_date").distinct()
-    days = written.select(typed("sale_date").alias("sale_date")).dropna().distinct()
-    return days.select(
+    # A filter would be moved into the scan, where it parses the date of every record.
+    day = F.explode(F.array_compact(F.array(typed("sale_date"))))
+    return written.select(day.alias("sale_date")).distinct().select(
         date_key("sale_date").alias("date_key"),
         "sale_date",
         F.dayofmonth("sale_date").alias("day_of_month"),
@@ -70,19 +63,17 @@ def rebuilt_keys(dimension: DataFrame, records: DataFrame, entity: Entity) -> Da
     stored = with_business_keys(dimension, entity).select(hash_, F.col(entity.key).alias(old))
     hashes = (
         spellings(records, entity)
-        .select(hash_, "record_count")
-        .unionByName(stored.select(hash_, F.lit(0).alias("record_count")))
+        .select(hash_, "record_count", F.lit(False).alias("is_stored"))
+        .union(stored.select(hash_, F.lit(0), F.lit(True)))
         .groupBy(hash_)
-        .agg(F.sum("record_count").alias("record_count"), F.min("record_count").alias("fewest"))
+        .agg(F.sum("record_count").alias("record_count"), F.bool_or("is_stored").alias("is_stored"))
     )
-    rebuilt = number_rows(hashes, [hash_], new)
-    # Only stored rows come with a count of 0.
-    only_in_records = rebuilt.where(F.col("fewest") > 0)
+    rebuilt = number_hashes(hashes, hash_, new)
     status = (
-        F.when(F.col(old).isNull(), "new").when(F.col(old) == F.col(new), "same").otherwise("moved")
+        F.when(F.isnull(old), "new").when(F.col(old) == F.col(new), "same").otherwise("moved")
     )
     return (
-        lookup(stored, {hash_: rebuilt}, spread_by=old)
-        .unionByName(only_in_records, allowMissingColumns=True)
+        lookup(stored, {hash_: rebuilt.where("is_stored")}, spread_by=old)
+        .unionByName(rebuilt.where("NOT is_stored"), allowMissingColumns=True)
         .select(hash_, old, new, status.alias("status"), "record_count")
     )

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tillstar.filesystem import matching_paths
 from tillstar.functions.money import exact_sum, to_amount
+from tillstar.operators.joins import fits_broadcast
 from tillstar.sources.warehouse import Table
-from tillstar.star.model import Star
+from tillstar.star.model import DATE_ATTRIBUTES, WIDE_ATTRIBUTES, WIDE_ENTITIES, Star
 
 MONTH_COLUMNS = ("year_number", "month_number")
 
@@ -18,9 +19,21 @@ def _in_month(year: int | None, month: int | None) -> Column:
     return F.col("year_number").eqNullSafe(year) & F.col("month_number").eqNullSafe(month)
 
 
-def _balanced(sales: DataFrame) -> DataFrame:
-    # Gathers each month into few files, yet splits a large month over as many tasks as it needs.
-    return sales.hint("rebalance", *MONTH_COLUMNS)
+def _with_month(dated: DataFrame) -> DataFrame:
+    return dated.withColumns(dict(zip(MONTH_COLUMNS, (F.year("sale_date"), F.month("sale_date")))))
+
+
+def _widened_by_month(star: Star, dated: DataFrame) -> DataFrame:
+    """Add the other dimensions to dated facts, and gather each month into few files.
+
+    A large month is still split over as many tasks as it needs. Dimensions that can be broadcast
+    are joined after that shuffle, so that it does not carry their text.
+    """
+    late = [n for e in WIDE_ENTITIES if fits_broadcast(star.dimension(e)) for n in e.attributes]
+    early = [name for name in WIDE_ATTRIBUTES if name not in (*late, *dated.columns)]
+    gathered = star.describe(dated, *early, spread_by="fact_sale_key")
+    wide = star.describe(gathered.hint("rebalance", *MONTH_COLUMNS), *late)
+    return wide.selectExpr(*star.facts.columns, *WIDE_ATTRIBUTES)
 
 
 class MonthlyExport(Table):
@@ -33,12 +46,19 @@ class MonthlyExport(Table):
         super().__init__(spark, location, MONTH_COLUMNS)
 
     def write_all(self, star: Star) -> None:
-        self.replace(_balanced(star.wide_sales()))
+        """Replace all months."""
+        self.replace(_widened_by_month(star, _with_month(star.sales(*DATE_ATTRIBUTES))))
 
     def rewrite_month(self, star: Star, year: int | None, month: int | None) -> None:
         """Write one month again from the star. The files of other months are not touched."""
+        sales = _with_month(star.sales(*DATE_ATTRIBUTES)).where(_in_month(year, month))
+        if year is not None:
+            # A range of date keys reaches the scan of the facts, which a joined month cannot.
+            days = _with_month(star.dates).where(_in_month(year, month))
+            low, high = days.agg(F.min("date_key"), F.max("date_key")).first()
+            sales = sales.where(F.col("date_key").between(low, high))
         label = ".".join(_NULL_FOLDER if part is None else str(part) for part in (year, month))
-        self.append(_balanced(star.wide_sales().where(_in_month(year, month))), label)
+        self.append(_widened_by_month(star, sales), label)
 
     def month_folders(self) -> dict[str, str]:
         """The folder that now holds each month, under the name ``<year>.<month>``."""
@@ -53,18 +73,19 @@ class MonthlyExport(Table):
 
     def read(self) -> DataFrame:
         """All months. A filter on year and month reads only their folders."""
-        rows = self._read_writes()
-        rewrites = {w.label: w for w in self.current_writes() if w.kind == "delta"}
-        if rewrites and "write" in rows.columns:
+        writes = self.current_writes()
+        rows = self._read(writes)
+        rewrites = {write.label: write.number for write in writes if write.kind == "delta"}
+        if rewrites:
             parts = (F.col(name).cast("string") for name in MONTH_COLUMNS)
             month = F.concat_ws(".", *(F.coalesce(part, F.lit(_NULL_FOLDER)) for part in parts))
-            numbers = [write.number for write in rewrites.values()]
-            rewritten_by = F.map_from_arrays(F.lit(list(rewrites)), F.lit(numbers))
+            latest = F.create_map(*(F.lit(part) for pair in rewrites.items() for part in pair))
             number = F.substring_index("write", "-", 1).cast("int")
-            rows = rows.where(number >= F.coalesce(F.try_element_at(rewritten_by, month), F.lit(0)))
+            rows = rows.where(number >= F.coalesce(F.try_element_at(latest, month), F.lit(0)))
         return rows.drop("write")
 
     def read_month(self, year: int | None, month: int | None) -> DataFrame:
+        """The sales of one month, read from its folder alone."""
         return self.read().where(_in_month(year, month))
 
     def totals(self) -> DataFrame:

@@ -9,60 +9,61 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import date_key
 from tillstar.operators.concurrency import run_together
+from tillstar.operators.frames import on_all_cores
 from tillstar.operators.joins import lookup
-from tillstar.operators.ranking import number_rows
-from tillstar.operators.staging import stage
-from tillstar.schema import ENTITIES, MEASURES, SOURCE_IDS, Entity
-from tillstar.star.dimensions import assign_keys
+from tillstar.operators.ranking import number_hashes, number_rows
+from tillstar.operators.staging import stage_as_table
+from tillstar.schema import BUSINESS_KEYS, ENTITIES, MEASURES, MEMBER_KEYS, SOURCE_IDS, Entity
 from tillstar.star.records import type_records, with_business_keys
 
 
 def hashed_sales(records: DataFrame, id_column: str = "record_id") -> DataFrame:
     """What a fact needs of each record. Five hashes stand for its 43 attributes in the joins."""
-    return with_business_keys(type_records(records), *ENTITIES).select(
-        id_column,
-        *SOURCE_IDS,
-        *(entity.business_key for entity in ENTITIES),
-        date_key("sale_date").alias("date_key"),
-        *MEASURES,
+    return with_business_keys(type_records(on_all_cores(records)), *ENTITIES).select(
+        id_column, *SOURCE_IDS, *BUSINESS_KEYS, date_key("sale_date").alias("date_key"), *MEASURES
     )
 
 
-def number_sales(sales: DataFrame, after: int = 0) -> DataFrame:
-    """Give sales from the record feed a ``raw_sale_key``: consecutive, by ``record_id``."""
-    return number_rows(sales, ["record_id"], "raw_sale_key", after)
-
-
 def build_facts(
-    sales: DataFrame, dimensions: Mapping[Entity, DataFrame], loaded_at: datetime | None = None
+    sales: DataFrame,
+    dimensions: Mapping[Entity, DataFrame],
+    loaded_at: datetime | None = None,
+    after: int = 0,
 ) -> DataFrame:
-    """Facts from numbered ``hashed_sales`` and dimensions that hold each business key once.
+    """Facts from ``hashed_sales`` and dimensions that hold each business key once.
 
-    A fact takes the number of its raw row, which is dense already, and its date key follows from
-    the date; neither needs a sort or a join. ``record_id`` is kept last where the sales have it.
+    A sale from the raw table keeps its number, which is dense already. Sales from the record feed
+    are numbered by ``record_id`` from ``after + 1``, and keep that id as their last column. The
+    date key follows from the date and needs no join.
     """
+    id_column = sales.columns[0]
     keys = {
         entity.business_key: dimension.select(entity.business_key, entity.key)
         for entity, dimension in dimensions.items()
     }
-    return lookup(sales, keys, spread_by="raw_sale_key").select(
+    keyed = lookup(sales, keys, spread_by=id_column).drop(*BUSINESS_KEYS)
+    feed_id = [] if id_column == "raw_sale_key" else [id_column]
+    if feed_id:
+        keyed = number_rows(keyed, feed_id, "raw_sale_key", after)
+    return keyed.select(
         F.col("raw_sale_key").alias("fact_sale_key"),
         "raw_sale_key",
         *SOURCE_IDS,
-        *(entity.key for entity in ENTITIES),
+        *MEMBER_KEYS,
         "date_key",
         *MEASURES,
         F.lit(loaded_at or datetime.now(UTC)).alias("loaded_at"),
-        *(["record_id"] if "record_id" in sales.columns else []),
+        *feed_id,
     )
 
 
 def facts_from_records(records: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
     """The fact table alone, with the keys that a full build of the dimensions would give."""
-    sales = stage(hashed_sales(records))
-    steps = {
-        entity: partial(assign_keys, sales.select(entity.business_key).distinct(), entity)
-        for entity in ENTITIES
-    }
-    built = run_together(records.sparkSession, {**steps, "sales": partial(number_sales, sales)})
-    return build_facts(built.pop("sales"), built, loaded_at).drop("record_id")
+    sales = stage_as_table(hashed_sales(records))
+
+    def keys(entity: Entity) -> DataFrame:
+        hashes = sales.select(entity.business_key).distinct()
+        return number_hashes(hashes, entity.business_key, entity.key)
+
+    dimensions = run_together(records.sparkSession, {e: partial(keys, e) for e in ENTITIES})
+    return build_facts(sales, dimensions, loaded_at).drop("record_id")

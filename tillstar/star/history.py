@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.operators.staging import scratch_scope, stage
+from tillstar.operators.staging import scratch_scope, stage_as_table
 from tillstar.schema import CUSTOMER, PRODUCT, STAR_LAYER
 from tillstar.sources.warehouse import KeyedTable, Warehouse
 from tillstar.star.records import type_records
@@ -35,7 +35,7 @@ def merge_products(table: KeyedTable, records: DataFrame, label: str) -> None:
     latest = _latest_products(type_records(records).dropna(subset="sale_product_id"))
     with scratch_scope(table.spark):
         if table.exists():
-            offered = stage(latest)
+            offered = stage_as_table(latest)
             stored = table.read().join(offered, "sale_product_id", "left_semi")
             latest = _latest_products(stored.unionByName(offered))
         table.upsert(latest, label)

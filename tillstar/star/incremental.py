@@ -2,6 +2,9 @@
 
 Members are appended before the facts that use them, and each append is all or nothing. A load
 that stops in between finds its members stored when it runs again, and gives the same keys.
+
+The cost follows the delivery, not the star: no stored table is shuffled or rewritten, and of the
+stored facts only the latest write is read.
 """
 
 from functools import partial
@@ -10,71 +13,92 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.concurrency import run_together
-from tillstar.operators.staging import scratch_scope, stage
-from tillstar.schema import DATE_TABLE, ENTITIES, FACT_TABLE, STAR_LAYER, STAR_TABLES, Entity
+from tillstar.operators.joins import fits_broadcast
+from tillstar.operators.staging import scratch_scope, stage, stage_as_table
+from tillstar.schema import (
+    DATE_TABLE,
+    ENTITIES,
+    FACT_TABLE,
+    MEMBER_KEYS,
+    STAR_LAYER,
+    STAR_TABLES,
+    Entity,
+)
 from tillstar.sources.warehouse import Table, Warehouse
-from tillstar.star.dimensions import assign_keys, build_date_dimension, members
-from tillstar.star.facts import build_facts, hashed_sales, number_sales
+from tillstar.star.dimensions import build_date_dimension, members_of, spellings
+from tillstar.star.facts import build_facts, hashed_sales
 from tillstar.star.model import Star, require_finished_load
 from tillstar.star.records import with_business_keys
 
+_IMPORT = "import"
+# One row: the highest keys that imported facts use, whether or not these find a member.
+_RESERVED_TABLE = "reserved_keys"
+
 
 def import_star(star: Star, warehouse: Warehouse) -> None:
     """Copy a star that was built elsewhere into the warehouse, ready to be extended."""
+    reserved = star.facts.agg(*(F.max(key).alias(key) for key in MEMBER_KEYS))
+    warehouse.table(STAR_LAYER, _RESERVED_TABLE).replace(reserved, _IMPORT)
     tables = {name: star.table(name) for name in STAR_TABLES}
     for entity in ENTITIES:
         tables[entity.table] = with_business_keys(tables[entity.table], entity)
     run_together(
         warehouse.spark,
         {
-            name: partial(warehouse.table(STAR_LAYER, name).replace, rows, "import")
+            name: partial(warehouse.table(STAR_LAYER, name).replace, rows, _IMPORT)
             for name, rows in tables.items()
         },
     )
 
 
-def highest_values(table: Table, *columns: str) -> dict[str, int | None]:
-    """The largest stored value of each column; None where nothing is stored."""
-    if not table.exists():
-        return dict.fromkeys(columns)
-    return dict(zip(columns, table.read().agg(*map(F.max, columns)).first()))
-
-
-def _highest(*keys: int | None) -> int:
-    return max((key for key in keys if key is not None), default=0)
-
-
-def _unseen(rows: DataFrame, table: Table, column: str) -> DataFrame:
-    """The rows whose value in the column is not stored yet."""
-    if not table.exists() or column not in (stored := table.read()).columns:
-        return rows
-    return rows.join(stored.select(column), column, "left_anti").select(*rows.columns)
+def _reserved_keys(warehouse: Warehouse) -> dict[str, int | None]:
+    if not warehouse.table(STAR_LAYER, FACT_TABLE).holds(_IMPORT):
+        return {}
+    return warehouse.table(STAR_LAYER, _RESERVED_TABLE).read().first().asDict()
 
 
 def _append(table: Table, rows: DataFrame, label: str) -> None:
     """Append in the column types that the table has; an imported star may use wider ones."""
     if table.exists():
-        stored = dict(table.read().dtypes)
+        stored = {field.name: field.dataType.simpleString() for field in table.schema()}
         differing = [name for name, type_ in rows.dtypes if stored.get(name, type_) != type_]
         rows = rows.withColumns({name: F.col(name).cast(stored[name]) for name in differing})
     table.append(rows, label)
 
 
 def extend_dimension(
-    table: Table, entity: Entity, records: DataFrame, label: str, used_key: int | None = None
-) -> None:
+    table: Table, entity: Entity, records: DataFrame, label: str, reserved: int | None = None
+) -> DataFrame:
     """Append the members of the records that are not stored yet, in business key order.
 
-    Their keys follow the highest stored key, or ``used_key`` if that is higher.
+    Their keys follow the highest stored key, or ``reserved`` if that is higher. Returns each
+    business key of the records with its surrogate key; the lowest, if an import brought several.
     """
-    unseen = _unseen(members(records, entity), table, entity.business_key)
-    after = _highest(highest_values(table, entity.key)[entity.key], used_key)
-    _append(table, assign_keys(unseen, entity, after), label)
+    hash_, key = entity.business_key, entity.key
+    offered = spellings(records, entity)
+    after = max((used for used in (table.highest(key), reserved) if used is not None), default=0)
+    if not table.exists():
+        table.append(members_of(offered, entity, after), label)
+        return table.read()
+
+    known = table.read().select(hash_, key)
+    if not fits_broadcast(known):
+        offered = stage_as_table(offered)
+        known = stage_as_table(known.join(offered, hash_, "left_semi"))
+    added = members_of(offered.join(known, hash_, "left_anti"), entity, after)
+    if not added.isEmpty():
+        _append(table, added, label)
+    return known.groupBy(hash_).agg(F.min(key).alias(key)).union(added.select(hash_, key))
 
 
 def extend_dates(table: Table, records: DataFrame, label: str) -> None:
     """Append the days of the records that are not stored yet."""
-    _append(table, _unseen(build_date_dimension(records), table, "date_key"), label)
+    days = build_date_dimension(records)
+    if table.exists():
+        days = stage(days.join(table.read(), "date_key", "left_anti"))
+        if days.isEmpty():
+            return
+    _append(table, days, label)
 
 
 def append_to_star(warehouse: Warehouse, records: DataFrame, label: str) -> None:
@@ -85,29 +109,19 @@ def append_to_star(warehouse: Warehouse, records: DataFrame, label: str) -> None
     """
     require_finished_load(warehouse)
     table = partial(warehouse.table, STAR_LAYER)
-    keys = [entity.key for entity in ENTITIES]
-    used = highest_values(table(FACT_TABLE), "fact_sale_key", *keys)
-
-    def extended(entity: Entity) -> DataFrame:
-        dimension = table(entity.table)
-        extend_dimension(dimension, entity, records, label, used[entity.key])
-        # An imported dimension may hold one business key several times.
-        lowest = F.min(entity.key).alias(entity.key)
-        return dimension.read().groupBy(entity.business_key).agg(lowest)
-
-    def numbered_sales() -> DataFrame:
-        return number_sales(stage(hashed_sales(records)), _highest(used["fact_sale_key"]))
-
+    reserved = _reserved_keys(warehouse)
+    steps = {
+        "sales": lambda: stage(hashed_sales(records)),
+        "last_fact": partial(table(FACT_TABLE).highest, "fact_sale_key"),
+        "dates": partial(extend_dates, table(DATE_TABLE), records, label),
+    }
+    for entity in ENTITIES:
+        dimension, floor = table(entity.table), reserved.get(entity.key)
+        steps[entity] = partial(extend_dimension, dimension, entity, records, label, floor)
     with scratch_scope(warehouse.spark):
-        built = run_together(
-            warehouse.spark,
-            {
-                **{entity: partial(extended, entity) for entity in ENTITIES},
-                "dates": partial(extend_dates, table(DATE_TABLE), records, label),
-                "sales": numbered_sales,
-            },
-        )
-        facts = build_facts(built["sales"], {entity: built[entity] for entity in ENTITIES})
+        done = run_together(warehouse.spark, steps)
+        keys = {entity: done[entity] for entity in ENTITIES}
+        facts = build_facts(done["sales"], keys, after=done["last_fact"] or 0)
         _append(table(FACT_TABLE), facts, label)
 
 
@@ -115,7 +129,13 @@ def load_new_records(warehouse: Warehouse, records: DataFrame, label: str = "inc
     """Add the records that the star does not hold yet, going by ``record_id``.
 
     Repeating a load, or giving it a delivery that overlaps an earlier one, adds nothing twice.
+    Files of facts whose ids lie outside the delivery's range are passed over by the scan.
     """
-    fresh = _unseen(records, warehouse.table(STAR_LAYER, FACT_TABLE), "record_id")
+    facts = warehouse.table(STAR_LAYER, FACT_TABLE)
     with scratch_scope(warehouse.spark):
-        append_to_star(warehouse, records if fresh is records else stage(fresh), label)
+        if facts.exists() and "record_id" in facts.schema().names:
+            low, high = records.agg(F.min("record_id"), F.max("record_id")).first()
+            loaded = facts.read().select("record_id").where(F.col("record_id").between(low, high))
+            if not loaded.isEmpty():
+                records = stage_as_table(records.join(loaded, "record_id", "left_anti"))
+        append_to_star(warehouse, records, label)

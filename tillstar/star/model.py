@@ -2,11 +2,14 @@
 
 from collections.abc import Callable
 from functools import cache
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.operators.frames import on_all_cores
 from tillstar.operators.joins import Key, lookup
+from tillstar.operators.staging import stage
 from tillstar.schema import (
     CUSTOMER,
     DATE_TABLE,
@@ -32,6 +35,10 @@ DATE_ATTRIBUTES = (
     "week_of_year",
 )
 
+# What the wide sales table adds to a fact. The seller is not part of it.
+WIDE_ENTITIES = (CUSTOMER, PRODUCT, STORE, SUPPLIER)
+WIDE_ATTRIBUTES = (*DATE_ATTRIBUTES, *(name for e in WIDE_ENTITIES for name in e.attributes))
+
 # Each attribute's dimension table, and the key that leads to it.
 _HOME = {
     **{name: (DATE_TABLE, "date_key") for name in DATE_ATTRIBUTES},
@@ -65,6 +72,8 @@ class Star:
     def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
         self.spark = spark
         self.table = cache(open_table)
+        self._staged = cache(lambda compute: stage(compute(self)))
+        self._staging = Lock()
 
     @classmethod
     def from_dataset(cls, spark: SparkSession, dataset: str) -> "Star":
@@ -89,7 +98,14 @@ class Star:
     def dimension(self, entity: Entity) -> DataFrame:
         return self.table(entity.table)
 
-    def describe(self, rows: DataFrame, *attributes: str, spread_by: Key | None = None) -> DataFrame:
+    def staged(self, compute: Callable[["Star"], DataFrame]) -> DataFrame:
+        """The staged result of ``compute(star)``, worked out once for all reports that need it."""
+        with self._staging:
+            return self._staged(compute)
+
+    def describe(
+        self, rows: DataFrame, *attributes: str, spread_by: Key | None = None
+    ) -> DataFrame:
         """Add dimension attributes to rows that hold the keys; null where a key finds no row.
 
         Only the dimensions that the attributes come from are joined. Where many rows may share a
@@ -113,9 +129,8 @@ class Star:
 
     def dated_sales(self, *attributes: str) -> DataFrame:
         """The facts whose date key finds a day, with ``sale_date`` and the named attributes."""
-        return self.sales("sale_date", *attributes).where(F.col("sale_date").isNotNull())
+        return self.sales("sale_date", *attributes).where(F.isnotnull("sale_date"))
 
     def wide_sales(self) -> DataFrame:
         """Every fact with all attributes of its date, customer, product, store and supplier."""
-        entities = (CUSTOMER, PRODUCT, STORE, SUPPLIER)
-        return self.sales(*DATE_ATTRIBUTES, *(name for e in entities for name in e.attributes))
+        return self.describe(on_all_cores(self.facts), *WIDE_ATTRIBUTES, spread_by="fact_sale_key")

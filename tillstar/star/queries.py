@@ -7,12 +7,14 @@ keep the tables, call the underlying functions, or the command line, with a ware
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.operators.frames import on_all_cores
 from tillstar.schema import (
+    BUSINESS_KEYS,
     CUSTOMER,
     DATE_TABLE,
-    ENTITIES,
     FACT_TABLE,
     MEASURES,
+    MEMBER_KEYS,
     PRODUCT,
     SELLER,
     STAR_LAYER,
@@ -26,25 +28,19 @@ from tillstar.star.dimensions import build_date_dimension, build_dimension, rebu
 from tillstar.star.export import MonthlyExport
 from tillstar.star.facts import facts_from_records, hashed_sales
 from tillstar.star.history import customer_versions
-from tillstar.star.incremental import (
-    extend_dimension,
-    highest_values,
-    import_star,
-    load_new_records,
-)
+from tillstar.star.incremental import extend_dimension, import_star, load_new_records
 from tillstar.star.model import Star
 from tillstar.star.records import type_records, with_business_keys
 
 
 def type_sale_records(spark: SparkSession, dataset: str) -> DataFrame:
     """Every record with its 50 fields cleaned and typed; unreadable values are null."""
-    return type_records(read_records(spark, dataset)).drop("received_at")
+    return type_records(on_all_cores(read_records(spark, dataset))).drop("received_at")
 
 
 def business_keys(spark: SparkSession, dataset: str) -> DataFrame:
     """Every record with the hashes of its customer, seller, product, store and supplier."""
-    hashes = [entity.business_key for entity in ENTITIES]
-    return hashed_sales(read_records(spark, dataset)).select("record_id", *hashes)
+    return hashed_sales(read_records(spark, dataset)).select("record_id", *BUSINESS_KEYS)
 
 
 def _stored(name: str, rows: DataFrame) -> DataFrame:
@@ -100,7 +96,7 @@ def upsert_dim_customer(spark: SparkSession, dataset: str) -> DataFrame:
     table = Warehouse.temporary(spark).table(STAR_LAYER, CUSTOMER.table)
     customers = Star.from_dataset(spark, dataset).dimension(CUSTOMER)
     table.replace(with_business_keys(customers, CUSTOMER))
-    last_old_key = highest_values(table, CUSTOMER.key)[CUSTOMER.key]
+    last_old_key = table.highest(CUSTOMER.key)
     extend_dimension(table, CUSTOMER, read_records(spark, dataset), "merge")
     is_new = F.lit(True) if last_old_key is None else F.col(CUSTOMER.key) > last_old_key
     return table.read().withColumn("is_new", is_new)
@@ -112,8 +108,7 @@ def incremental_star_load(spark: SparkSession, dataset: str) -> DataFrame:
     import_star(Star.from_dataset(spark, dataset), warehouse)
     load_new_records(warehouse, read_records(spark, dataset))
     appended = Star.stored_in(warehouse).facts.where(F.col("record_id").isNotNull())
-    keys = [entity.key for entity in ENTITIES]
-    return appended.select("fact_sale_key", "record_id", *keys, "date_key", *MEASURES)
+    return appended.select("fact_sale_key", "record_id", *MEMBER_KEYS, "date_key", *MEASURES)
 
 
 def customer_history(spark: SparkSession, dataset: str) -> DataFrame:

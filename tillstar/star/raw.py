@@ -1,15 +1,14 @@
 """The raw table: every record of every export, as 50 cleaned text fields."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.csv_text import split_values, unquote
+from tillstar.functions.csv_text import split_values, undouble_quotes
+from tillstar.operators.joins import lookup
 from tillstar.operators.ranking import running_totals
 from tillstar.schema import FIELD_NAMES, HEADER_ALIASES
 from tillstar.sources.csv_files import CsvFolder
-from tillstar.star.records import clean_records
+from tillstar.star.records import all_field_names, clean_records
 
 
 def canonical_names(header: Column) -> Column:
@@ -18,40 +17,27 @@ def canonical_names(header: Column) -> Column:
     return F.transform(header, lambda name: F.coalesce(F.try_element_at(aliases, name), name))
 
 
-@cache
-def all_field_names() -> Column:
-    return F.lit(list(FIELD_NAMES))
-
-
 def _field_places(header: Column) -> Column:
     """For each of the 50 fields, its index among the header's names, or -1."""
-    names = canonical_names(header)
-    places = F.transform(all_field_names(), lambda field: F.array_position(names, field) - 1)
+    # Repeating the names has them worked out once, not once for every field.
+    copies = F.array_repeat(canonical_names(header), len(FIELD_NAMES))
+    places = F.zip_with(copies, all_field_names(), lambda names, f: F.array_position(names, f) - 1)
     return places.cast("array<int>")
 
 
-@cache
-def _unquoted_fields() -> dict[str, Column]:
-    return {name: unquote(F.col(name)) for name in FIELD_NAMES}
-
-
 def sales_in_files(folder: CsvFolder) -> DataFrame:
     """``file_path``, ``record_number`` and the 50 cleaned fields of every record.
 
     Each file's own header binds its values. Fields that the header or a short record lacks are
     null; unknown columns and surplus values are dropped.
     """
-    written = (
-        folder.records(_field_places)
-        .where(F.col("record_number") > 0)
-        .withColumn("values", split_values(F.col("record")))
-        .selectExpr(
-            "file_path",
-            "record_number",
-            *(f"get(values, header[{place}]) AS {name}" for place, name in enumerate(FIELD_NAMES)),
-        )
-    )
-    return clean_records(written.withColumns(_unquoted_fields()))
+    fields = [
+        undouble_quotes(F.expr(f"get(values, header[{place}])")).alias(name)
+        for place, name in enumerate(FIELD_NAMES)
+    ]
+    records = folder.records(_field_places).where("record_number > 0")
+    values = records.withColumn("values", split_values("record"))
+    return clean_records(values.select("file_path", "record_number", *fields))
 
 
 def raw_sales(folder: CsvFolder) -> DataFrame:
@@ -61,6 +47,6 @@ def raw_sales(folder: CsvFolder) -> DataFrame:
     read, as long as the list of files can be broadcast.
     """
     counts = running_totals(folder.record_counts(), ["file_path"], through=F.col("record_count"))
-    offsets = counts.select("file_path", (F.col("through") - F.col("record_count")).alias("offset"))
-    key = (F.col("offset") + F.col("record_number")).alias("raw_sale_key")
-    return sales_in_files(folder).join(offsets, "file_path", "left").select(key, *FIELD_NAMES)
+    offsets = counts.selectExpr("file_path", "through - record_count AS earlier_records")
+    placed = lookup(sales_in_files(folder), {"file_path": offsets}, spread_by="record_number")
+    return placed.selectExpr("earlier_records + record_number AS raw_sale_key", *FIELD_NAMES)

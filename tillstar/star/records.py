@@ -14,6 +14,12 @@ from tillstar.schema import FIELD_NAMES, FIELD_TYPES, PARSED_FIELDS, Entity
 # micro-batch asks for them again. They are immutable, so each is built once.
 
 
+@cache
+def all_field_names() -> Column:
+    """The names of the 50 fields as an array."""
+    return F.lit(list(FIELD_NAMES))
+
+
 @cache
 def cleaned(name: str) -> Column:
     """The named field without outer spaces, null if that leaves nothing."""
@@ -24,13 +30,13 @@ def cleaned(name: str) -> Column:
 def typed(name: str) -> Column:
     """The named field cleaned and converted to its type, null if it cannot be read."""
     parse = PARSERS.get(FIELD_TYPES[name])
-    return parse(F.trim(name)) if parse else cleaned(name)
+    return parse(name) if parse else cleaned(name)
 
 
 @cache
 def is_unreadable(name: str) -> Column:
     """Whether the named field holds text that does not convert to its type."""
-    return cleaned(name).isNotNull() & typed(name).isNull()
+    return F.isnull(typed(name)) & F.isnotnull(cleaned(name))
 
 
 @cache
@@ -42,7 +48,7 @@ def unreadable_fields() -> Column:
 @cache
 def entity_hash(entity: Entity) -> Column:
     """The business key of an entity, from attributes that are already typed."""
-    return business_key(F.col(name) for name in entity.attributes)
+    return business_key(entity.attributes)
 
 
 @cache

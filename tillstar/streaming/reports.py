@@ -87,7 +87,7 @@ class LiveStoreRevenue(StreamJob):
     def transform(self, source: DataFrame) -> DataFrame:
         keys = self.stores.groupBy(*STORE.attributes).agg(F.min("store_key").alias("store_key"))
         return (
-            left_join(type_records(source), keys, STORE.attributes)
+            left_join(type_records(source), keys, STORE.attributes, match_nulls=True)
             .groupBy("store_key", "sale_date")
             .agg(
                 F.count(F.lit(1)).alias("order_count"),
