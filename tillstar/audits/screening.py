@@ -9,7 +9,12 @@ from tillstar.operators.concurrency import run_together
 from tillstar.operators.frames import on_all_cores
 from tillstar.schema import PARSED_FIELDS, RAW_LAYER
 from tillstar.sources.warehouse import Warehouse
-from tillstar.star.records import record_fingerprint, type_records, unreadable_fields
+from tillstar.star.records import (
+    has_unreadable_field,
+    record_fingerprint,
+    type_records,
+    unreadable_fields,
+)
 
 ACCEPTED_TABLE = "accepted_records"
 QUARANTINE_TABLE = "quarantined_records"
@@ -21,11 +26,10 @@ def quarantine(records: DataFrame, warehouse: Warehouse) -> DataFrame:
     A record with an unreadable number or date is kept as it came, with the names of its
     ``failing_fields``, so that it can be repaired and sent again. The others are stored typed.
     """
-    readable = F.size(unreadable_fields()) == 0
-    rejected = records.where(~readable).withColumn("failing_fields", unreadable_fields())
+    fails = has_unreadable_field()
     tables = {
-        ACCEPTED_TABLE: type_records(on_all_cores(records.where(readable))),
-        QUARANTINE_TABLE: rejected,
+        ACCEPTED_TABLE: type_records(on_all_cores(records.where(~fails))),
+        QUARANTINE_TABLE: records.where(fails).withColumn("failing_fields", unreadable_fields()),
     }
     steps = {name: partial(warehouse.store, RAW_LAYER, name, rows) for name, rows in tables.items()}
     return run_together(warehouse.spark, steps)[QUARANTINE_TABLE]

@@ -5,9 +5,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import with_group_totals
+from tillstar.operators.joins import lookup, with_group_totals
 from tillstar.operators.ranking import running_totals
-from tillstar.operators.staging import stage
 
 _PREFIX_DIGITS = 4
 
@@ -43,19 +42,19 @@ def stratified_sample(rows: DataFrame, group: str, key: str, one_in: int) -> Dat
     hashed = rows.withColumn("_hash", F.sha2(F.col(key).cast("string"), 256)).withColumn(
         "_bucket", F.least(F.substring("_hash", 1, _PREFIX_DIGITS), F.lit(last_bucket))
     )
-    in_group = Window.partitionBy(group)
+    cell, in_group = (group, "_bucket"), Window.partitionBy(group)
     size = F.sum("count").over(in_group)
-    buckets = hashed.groupBy(group, "_bucket").count()
-    buckets = buckets.select(
-        F.struct(group, "_bucket").alias("_cell"),
+    buckets = hashed.groupBy(*cell).count()
+    reached = buckets.select(
+        *cell,
         size.alias("_size"),
         F.ceil(size / one_in).alias("_quota"),
         (F.sum("count").over(in_group.orderBy("_bucket")) - F.col("count")).alias("_before"),
-    )
-    reached = stage(buckets.where(F.col("_before") < F.col("_quota")))
-    place = F.col("_before") + F.row_number().over(Window.partitionBy("_cell").orderBy("_hash"))
+    ).where(F.col("_before") < F.col("_quota"))
+    place = F.col("_before") + F.row_number().over(Window.partitionBy(*cell).orderBy("_hash"))
     return (
-        hashed.join(reached, F.struct(group, "_bucket") == F.col("_cell"))
+        lookup(hashed, {cell: reached}, spread_by=key, match_nulls=True)
+        .where(F.isnotnull("_quota"))
         .withColumn("_place", place)
         .where(F.col("_place") <= F.col("_quota"))
         .select(*rows.columns, (F.col("_size") / F.col("_quota")).alias("weight"))

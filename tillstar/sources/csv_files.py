@@ -5,7 +5,7 @@ a file with reordered columns loads with its values swapped; it does not tell a
 its file; and once values may span lines, it reads each file in a single task, however large.
 
 This reader returns *records*: ``file_path``, ``record_number`` (0 for the header, then from 1)
-and ``record``, the text. Ordinary files are cut up where they are read, without a shuffle. Large
+and ``record``, the text. Ordinary files are cut up whole, each by one task. Large
 ones are read as blocks of lines by many tasks (see ``csv_blocks``).
 """
 
@@ -13,11 +13,12 @@ from collections.abc import Callable, Sequence
 from functools import cached_property
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.filesystem import copy_file, exists, hidden_entries, literal_path, qualified
 from tillstar.functions.csv_text import header_names, split_records
+from tillstar.operators.frames import in_few_tasks
 from tillstar.operators.joins import lookup
 from tillstar.operators.staging import scratch_location, stage
 from tillstar.sources.csv_blocks import place_lines, read_lines, records_from_lines
@@ -26,6 +27,8 @@ from tillstar.sources.csv_blocks import place_lines, read_lines, records_from_li
 LISTING_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[cC][sS][vV]"}
 
 WHOLE_FILE_BYTES = 16 * 2**20
+_TINY_FILE_BYTES = 2**20
+_TASK_BYTES = 128 * 2**20
 
 # Spark's sources pass over names that start with "_" or ".". A folder with such a name is read
 # when it is asked for by name. A file is read from a copy, ``<scratch>/<its path>/copy.csv``.
@@ -104,7 +107,7 @@ class CsvFolder:
 
     def records(self, summarise_header: HeaderSummary) -> DataFrame:
         """The records of all files, as ``records_from_texts`` describes them."""
-        whole = records_from_texts(self._texts, summarise_header)
+        whole = records_from_texts(self._packed(self._texts), summarise_header)
         if self._lines is None:
             return whole
         headers = records_from_lines(self._lines.where("record_number = 0")).select(
@@ -119,7 +122,7 @@ class CsvFolder:
         counts = self._texts.select("file_path", count.cast("long").alias("record_count"))
         if self._lines is not None:
             counts = counts.union(self._lines.groupBy("file_path").agg(F.max("record_number")))
-        return stage(counts)
+        return stage(counts.hint("rebalance"))
 
     def digests(self) -> DataFrame:
         """``file_path`` and ``digest`` of non-empty files; files with equal content share it."""
@@ -149,16 +152,41 @@ class CsvFolder:
         is_copy = F.startswith(location, F.lit(self._copies))
         return F.when(is_copy, F.regexp_replace(in_copies, r"/[^/]*\z", "")).otherwise(in_folder)
 
+    @cached_property
+    def _sizes(self) -> Row:
+        """The ``large_paths``, and the ``count`` and ``bytes`` of the others. No file is opened."""
+        is_large = F.col("length") > self._whole_file_bytes
+        return (
+            in_few_tasks(self.files)
+            .agg(
+                F.collect_list(F.when(is_large, F.col("path"))).alias("large_paths"),
+                F.count_if(~is_large).alias("count"),
+                F.sum(F.when(~is_large, F.col("length"))).alias("bytes"),
+            )
+            .first()
+        )
+
     @property
     def _texts(self) -> DataFrame:
-        small = self.files.where(f"length <= {self._whole_file_bytes}")
-        return small.selectExpr("file_path", "string(content) AS content")
+        """``file_path`` and ``content`` of the files that are read whole."""
+        small = self.files.where(F.col("length") <= self._whole_file_bytes)
+        return small.select("file_path", F.col("content").cast("string"))
+
+    def _packed(self, texts: DataFrame) -> DataFrame:
+        """Gather tiny files into tasks of a useful size.
+
+        Spark gives a task at most 32 files, and each task leaves a file in the table it writes.
+        """
+        count, size = self._sizes["count"], self._sizes["bytes"] or 0
+        if size >= count * _TINY_FILE_BYTES:
+            return texts
+        cores = self.spark.sparkContext.defaultParallelism
+        return texts.repartition(max(cores, size // _TASK_BYTES), "file_path")
 
     @cached_property
     def _lines(self) -> DataFrame | None:
         """The lines of the large files, each placed in its record; None without such files."""
-        large = self.files.where(f"length > {self._whole_file_bytes}").select("path").collect()
-        if not large:
+        if not self._sizes["large_paths"]:
             return None
-        lines = read_lines(self.spark, [row.path for row in large])
+        lines = read_lines(self.spark, self._sizes["large_paths"])
         return place_lines(lines.withColumn("file_path", self._name("file_path")))

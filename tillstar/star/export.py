@@ -26,14 +26,19 @@ def _with_month(dated: DataFrame) -> DataFrame:
 def _widened_by_month(star: Star, dated: DataFrame) -> DataFrame:
     """Add the other dimensions to dated facts, and gather each month into few files.
 
-    A large month is still split over as many tasks as it needs. Dimensions that can be broadcast
-    are joined after that shuffle, so that it does not carry their text.
+    Tasks get equal ranges of rows, so a busy month is shared among as many as it needs.
+    Dimensions that can be broadcast are joined last: their text is neither shuffled nor sorted.
     """
-    late = [n for e in WIDE_ENTITIES if fits_broadcast(star.dimension(e)) for n in e.attributes]
+    small = [entity for entity in WIDE_ENTITIES if fits_broadcast(star.dimension(entity))]
+    late = [name for entity in small for name in entity.attributes]
     early = [name for name in WIDE_ATTRIBUTES if name not in (*late, *dated.columns)]
-    gathered = star.describe(dated, *early, spread_by="fact_sale_key")
-    wide = star.describe(gathered.hint("rebalance", *MONTH_COLUMNS), *late)
-    return wide.selectExpr(*star.facts.columns, *WIDE_ATTRIBUTES)
+    order = (*MONTH_COLUMNS, "product_key", "fact_sale_key")
+    gathered = (
+        star.describe(dated, *early, spread_by="fact_sale_key")
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+    )
+    return star.describe(gathered, *late).selectExpr(*star.facts.columns, *WIDE_ATTRIBUTES)
 
 
 class MonthlyExport(Table):

@@ -1,14 +1,17 @@
 """The raw table: every record of every export, as 50 cleaned text fields."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.csv_text import split_values, undouble_quotes
+from tillstar.functions.text import clean
 from tillstar.operators.joins import lookup
 from tillstar.operators.ranking import running_totals
 from tillstar.schema import FIELD_NAMES, HEADER_ALIASES
 from tillstar.sources.csv_files import CsvFolder
-from tillstar.star.records import all_field_names, clean_records
+from tillstar.star.records import all_field_names
 
 
 def canonical_names(header: Column) -> Column:
@@ -17,12 +20,21 @@ def canonical_names(header: Column) -> Column:
     return F.transform(header, lambda name: F.coalesce(F.try_element_at(aliases, name), name))
 
 
+def _for_each_field(
+    shared: Column, per_field: Column, combine: Callable[[Column, Column], Column]
+) -> Column:
+    """An array of ``combine(shared, item)`` for the 50 items. Inside a plain ``transform``,
+    ``shared`` would be worked out again for every item."""
+    return F.zip_with(F.array_repeat(shared, len(FIELD_NAMES)), per_field, combine)
+
+
 def _field_places(header: Column) -> Column:
     """For each of the 50 fields, its index among the header's names, or -1."""
-    # Repeating the names has them worked out once, not once for every field.
-    copies = F.array_repeat(canonical_names(header), len(FIELD_NAMES))
-    places = F.zip_with(copies, all_field_names(), lambda names, f: F.array_position(names, f) - 1)
-    return places.cast("array<int>")
+    return _for_each_field(
+        canonical_names(header),
+        all_field_names(),
+        lambda names, field: (F.array_position(names, field) - 1).cast("int"),
+    )
 
 
 def sales_in_files(folder: CsvFolder) -> DataFrame:
@@ -31,13 +43,14 @@ def sales_in_files(folder: CsvFolder) -> DataFrame:
     Each file's own header binds its values. Fields that the header or a short record lacks are
     null; unknown columns and surplus values are dropped.
     """
-    fields = [
-        undouble_quotes(F.expr(f"get(values, header[{place}])")).alias(name)
-        for place, name in enumerate(FIELD_NAMES)
-    ]
+    bound = _for_each_field(
+        split_values("record"),
+        F.col("header"),
+        lambda values, place: clean(undouble_quotes(F.get(values, place))),
+    )
+    fields = [f"get(bound, {place}) AS {name}" for place, name in enumerate(FIELD_NAMES)]
     records = folder.records(_field_places).where("record_number > 0")
-    values = records.withColumn("values", split_values("record"))
-    return clean_records(values.select("file_path", "record_number", *fields))
+    return records.withColumn("bound", bound).selectExpr("file_path", "record_number", *fields)
 
 
 def raw_sales(folder: CsvFolder) -> DataFrame:

@@ -1,6 +1,7 @@
 """Cleaning and typing the 50 text fields of a sale. No record is lost to a bad value."""
 
-from functools import cache
+from functools import cache, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +40,12 @@ def is_unreadable(name: str) -> Column:
     return F.isnull(typed(name)) & F.isnotnull(cleaned(name))
 
 
+@cache
+def has_unreadable_field() -> Column:
+    """Whether any number or date of a record is unreadable."""
+    return reduce(or_, map(is_unreadable, PARSED_FIELDS))
+
+
 @cache
 def unreadable_fields() -> Column:
     """The names of a record's unreadable fields."""

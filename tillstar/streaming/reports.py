@@ -13,7 +13,7 @@ from tillstar.operators.joins import left_join
 from tillstar.operators.staging import stage_and_measure
 from tillstar.schema import REPORT_LAYER, STORE
 from tillstar.sources.warehouse import KeyedTable, Table, Warehouse
-from tillstar.star.records import type_records, unreadable_fields
+from tillstar.star.records import has_unreadable_field, type_records
 from tillstar.streaming.job import StreamJob
 
 
@@ -113,12 +113,12 @@ class FeedHealth(StreamJob):
     def transform(self, source: DataFrame) -> DataFrame:
         arrivals = source.select(
             utc_hour("received_at").alias("hour_start"),
-            F.size(unreadable_fields()).alias("failures"),
+            has_unreadable_field().alias("failed"),
             delay_days().alias("delay"),
         )
         return arrivals.groupBy("hour_start").agg(
             F.count(F.lit(1)).alias("record_count"),
-            F.count_if(F.col("failures") > 0).alias("failed_records"),
+            F.count_if("failed").alias("failed_records"),
             F.count_if(F.isnull("delay")).alias("undated_records"),
             F.count_if(F.col("delay") > 1).alias("late_records"),
         )
