@@ -20,6 +20,7 @@ _SPARK_TYPES = {
 def connect(dataset: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB in which each table of the dataset is a view."""
     connection = duckdb.connect()
+    connection.sql("SET TimeZone = 'UTC'")
     for name in TABLE_DDL:
         path = Path(dataset, f"{name}.parquet")
         connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)

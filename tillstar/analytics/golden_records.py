@@ -19,7 +19,7 @@ from tillstar.analytics.identity import ADDRESS, accounts, groups_of
 from tillstar.functions.money import exact_sum, or_zero, to_amount
 from tillstar.functions.text import fold
 from tillstar.operators.frames import union_all
-from tillstar.operators.joins import lookup, with_group_totals
+from tillstar.operators.joins import broadcast_if_small, lookup, with_group_totals
 from tillstar.operators.similarity import similar_texts
 from tillstar.operators.staging import stage
 from tillstar.schema import CUSTOMER
@@ -72,7 +72,7 @@ def _clues(star: Star) -> DataFrame:
         .agg(F.count_distinct("first").alias("users"))
         .where(F.col("users") > HOUSEHOLD_SIZE)
     )
-    return stage(clues.join(stage(placeholders), "clue", "left_anti"))
+    return stage(clues.join(broadcast_if_small(placeholders), "clue", "left_anti"))
 
 
 def _matches(clues: DataFrame) -> DataFrame:

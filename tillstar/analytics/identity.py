@@ -3,36 +3,50 @@
 Any change of an attribute makes a new member, so one person is often several rows of a report.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.text import clean
 from tillstar.operators.components import connected_components, edges_of_groups
+from tillstar.operators.frames import shuffle_partitions
+from tillstar.operators.joins import broadcast_if_small
 from tillstar.operators.similarity import similar_texts
+from tillstar.operators.staging import stage
 from tillstar.schema import CUSTOMER
 from tillstar.star.model import Star
 
 ADDRESS = ["customer_country", "customer_postal_code"]
 
 
-def similar_pairs(customers: DataFrame) -> DataFrame:
+def similar_pairs(customers: DataFrame, tile_size: int = 1000) -> DataFrame:
     """Pairs of members at one postal code whose names, in lower case, are within two edits.
 
-    Members with equal names are compared as one, and listed pair by pair only in the result.
+    Members with equal names are compared as one, and listed pair by pair only in the result. For
+    that, those of a very common name are cut into tiles, which different tasks work on.
     """
     name = F.lower(F.concat("customer_first_name", F.lit(" "), "customer_last_name"))
-    named = customers.select(*ADDRESS, name.alias("name"), "customer_key").dropna()
-    repeated = named.groupBy(*ADDRESS, "name").count().where(F.col("count") > 1)
-    matches = similar_texts(named, ADDRESS, "name").union(
-        repeated.select(*ADDRESS, "name", "name", F.lit(0))
+    named = customers.select(*ADDRESS, name.alias("text_b"), "customer_key").dropna()
+    namesakes = (*ADDRESS, "text_b")
+    repeated = stage(named.groupBy(*namesakes).count().where(F.col("count") > 1))
+    matches = similar_texts(named, ADDRESS, "text_b").union(
+        repeated.select(*ADDRESS, "text_b", "text_b", F.lit(0))
     )
+    ones = matches.join(named.toDF(*ADDRESS, "text_a", "one"), [*ADDRESS, "text_a"])
+
+    crowded = broadcast_if_small(repeated.where(F.col("count") > tile_size))
+    tiles = F.coalesce(F.ceil(F.col("count") / tile_size), F.lit(1))
+
+    def tiled(rows: DataFrame, tile: Column) -> DataFrame:
+        placed = rows.join(crowded, list(namesakes), "left").withColumn("tile", tile)
+        return placed.repartition(shuffle_partitions(rows.sparkSession), *namesakes, "tile")
+
     return (
-        matches.join(named.toDF(*ADDRESS, "text_a", "one"), [*ADDRESS, "text_a"])
-        .join(named.toDF(*ADDRESS, "text_b", "other"), [*ADDRESS, "text_b"])
-        .where((F.col("distance") > 0) | (F.col("one") < F.col("other")))
+        tiled(ones, F.explode(F.sequence(F.lit(0), tiles - 1)))
+        .join(tiled(named, F.pmod(F.xxhash64("customer_key"), tiles)), [*namesakes, "tile"])
+        .where((F.col("distance") > 0) | (F.col("one") < F.col("customer_key")))
         .select(
-            F.least("one", "other").alias("key_a"),
-            F.greatest("one", "other").alias("key_b"),
+            F.least("one", "customer_key").alias("key_a"),
+            F.greatest("one", "customer_key").alias("key_b"),
             F.col("distance").alias("name_distance"),
         )
     )

@@ -11,62 +11,62 @@ from tillstar.star.model import Star
 
 def product_abc_classes(spark: SparkSession, dataset: str) -> DataFrame:
     """Products classed A, B or C by their place in cumulative revenue."""
-    return products.abc_classes(Star.from_dataset(spark, dataset))
+    return products.abc_classes(Star.at(spark, dataset))
 
 
 def products_bought_together(spark: SparkSession, dataset: str) -> DataFrame:
     """Pairs of products that share at least three visits, with their lift."""
-    return products.bought_together(Star.from_dataset(spark, dataset))
+    return products.bought_together(Star.at(spark, dataset))
 
 
 def frequent_product_sets(spark: SparkSession, dataset: str) -> DataFrame:
     """Sets of products of any size that are often bought in one visit."""
-    return products.frequent_sets(Star.from_dataset(spark, dataset))
+    return products.frequent_sets(Star.at(spark, dataset))
 
 
 def product_centrality(spark: SparkSession, dataset: str) -> DataFrame:
     """Each product's PageRank among the products bought with it."""
-    return products.centrality(Star.from_dataset(spark, dataset))
+    return products.centrality(Star.at(spark, dataset))
 
 
 def customer_rfm_scores(spark: SparkSession, dataset: str) -> DataFrame:
     """Each customer's scores from 1 to 5 for recency, frequency and spending."""
-    return customers.rfm_scores(Star.from_dataset(spark, dataset))
+    return customers.rfm_scores(Star.at(spark, dataset))
 
 
 def cohort_retention(spark: SparkSession, dataset: str) -> DataFrame:
     """How many of each month's new customers buy again in every later month."""
-    return customers.cohort_retention(Star.from_dataset(spark, dataset))
+    return customers.cohort_retention(Star.at(spark, dataset))
 
 
 def similar_customer_pairs(spark: SparkSession, dataset: str) -> DataFrame:
     """Customer members at one postal code with the same or nearly the same name."""
-    return identity.similar_pairs(Star.from_dataset(spark, dataset).dimension(CUSTOMER))
+    return identity.similar_pairs(Star.at(spark, dataset).dimension(CUSTOMER))
 
 
 def customer_identity_groups(spark: SparkSession, dataset: str) -> DataFrame:
     """Customer members grouped by chains of shared source ids and emails."""
-    return identity.identity_groups(Star.from_dataset(spark, dataset))
+    return identity.identity_groups(Star.at(spark, dataset))
 
 
 def customer_golden_records(spark: SparkSession, dataset: str) -> DataFrame:
     """One best record per person, merged from the members that are probably theirs."""
-    return People(Star.from_dataset(spark, dataset)).golden_records()
+    return People(Star.at(spark, dataset)).golden_records()
 
 
 def customer_golden_links(spark: SparkSession, dataset: str) -> DataFrame:
     """The golden record that each customer member belongs to."""
-    return People(Star.from_dataset(spark, dataset)).links()
+    return People(Star.at(spark, dataset)).links()
 
 
 def store_check_outliers(spark: SparkSession, dataset: str) -> DataFrame:
     """Sales whose amount is far outside the usual range of their store."""
-    return stores.check_outliers(Star.from_dataset(spark, dataset))
+    return stores.check_outliers(Star.at(spark, dataset))
 
 
 def stratified_fact_sample(spark: SparkSession, dataset: str) -> DataFrame:
     """A repeatable, weighted 1% sample of the facts that covers every store."""
-    return stores.fact_sample(Star.from_dataset(spark, dataset))
+    return stores.fact_sample(Star.at(spark, dataset))
 
 
 def approx_dimension_sizes(spark: SparkSession, dataset: str) -> DataFrame:
@@ -76,14 +76,14 @@ def approx_dimension_sizes(spark: SparkSession, dataset: str) -> DataFrame:
 
 def approx_distinct_customers(spark: SparkSession, dataset: str) -> DataFrame:
     """About how many different customers each store has by month, by year and in all."""
-    return estimates.distinct_customers(Star.from_dataset(spark, dataset))
+    return estimates.distinct_customers(Star.at(spark, dataset))
 
 
 def approx_check_quantiles(spark: SparkSession, dataset: str) -> DataFrame:
     """About the median, 90th and 99th percentile of each store's amounts."""
-    return estimates.check_quantiles(Star.from_dataset(spark, dataset))
+    return estimates.check_quantiles(Star.at(spark, dataset))
 
 
 def approx_best_sellers(spark: SparkSession, dataset: str) -> DataFrame:
     """The products with a large share of all orders, and about how many they have."""
-    return estimates.best_sellers(Star.from_dataset(spark, dataset))
+    return estimates.best_sellers(Star.at(spark, dataset))

@@ -45,25 +45,25 @@ def drop_resent_records(spark: SparkSession, dataset: str) -> DataFrame:
 
 def star_integrity_audit(spark: SparkSession, dataset: str) -> DataFrame:
     """Per dimension: facts whose key doesn't resolve, and members that no fact uses."""
-    return star.integrity(Star.from_dataset(spark, dataset))
+    return star.integrity(Star.at(spark, dataset))
 
 
 def source_id_fragmentation(spark: SparkSession, dataset: str) -> DataFrame:
     """Source ids whose sales are split over several dimension members."""
-    return star.source_id_fragmentation(Star.from_dataset(spark, dataset))
+    return star.source_id_fragmentation(Star.at(spark, dataset))
 
 
 def sale_consistency_audit(spark: SparkSession, dataset: str) -> DataFrame:
     """Per store: sales that contradict their product's price or dates."""
-    return star.sale_consistency(Star.from_dataset(spark, dataset))
+    return star.sale_consistency(Star.at(spark, dataset))
 
 
 def report_null_violations(spark: SparkSession, dataset: str) -> DataFrame:
     """The nulls in every column of the six reports, against what is declared."""
-    return reports.null_violations(build_reports(Star.from_dataset(spark, dataset)))
+    return reports.null_violations(build_reports(Star.at(spark, dataset)))
 
 
 def report_reconciliation(spark: SparkSession, dataset: str) -> DataFrame:
     """Whether the five revenue reports add up to the fact table."""
-    stored = Star.from_dataset(spark, dataset)
+    stored = Star.at(spark, dataset)
     return reports.reconciliation(build_reports(stored, REVENUE_REPORTS), stored.facts)

@@ -18,100 +18,100 @@ from tillstar.star.model import Star
 
 def report_product_sales(spark: SparkSession, dataset: str) -> DataFrame:
     """Units, revenue, rating and reviews per product, with its rank and category revenue."""
-    return entities.product_sales(Star.from_dataset(spark, dataset))
+    return entities.product_sales(Star.at(spark, dataset))
 
 
 def report_customer_sales(spark: SparkSession, dataset: str) -> DataFrame:
     """Spending per customer, with their rank and the totals of their country."""
-    return entities.customer_sales(Star.from_dataset(spark, dataset))
+    return entities.customer_sales(Star.at(spark, dataset))
 
 
 def report_time_sales(spark: SparkSession, dataset: str) -> DataFrame:
     """Revenue per month, beside its year, the month before and the year before."""
-    return months.time_sales(Star.from_dataset(spark, dataset))
+    return months.time_sales(Star.at(spark, dataset))
 
 
 def report_store_sales(spark: SparkSession, dataset: str) -> DataFrame:
     """Revenue per store, with its rank and the revenue of its city and country."""
-    return entities.store_sales(Star.from_dataset(spark, dataset))
+    return entities.store_sales(Star.at(spark, dataset))
 
 
 def report_supplier_sales(spark: SparkSession, dataset: str) -> DataFrame:
     """Revenue, units and mean list price per supplier, with its rank and country revenue."""
-    return entities.supplier_sales(Star.from_dataset(spark, dataset))
+    return entities.supplier_sales(Star.at(spark, dataset))
 
 
 def report_product_quality(spark: SparkSession, dataset: str) -> DataFrame:
     """Products ranked by rating from both ends, with the correlation of rating and units."""
-    return quality.product_quality(Star.from_dataset(spark, dataset))
+    return quality.product_quality(Star.at(spark, dataset))
 
 
 def report_seller_sales(spark: SparkSession, dataset: str) -> DataFrame:
     """Revenue per shop assistant, with their rank and the revenue of their country."""
-    return entities.seller_sales(Star.from_dataset(spark, dataset))
+    return entities.seller_sales(Star.at(spark, dataset))
 
 
 def report_views(spark: SparkSession, dataset: str) -> DataFrame:
     """Publish the seven measure views in the session and return them as one long table."""
-    publish_views(build_reports(Star.from_dataset(spark, dataset), REVENUE_REPORTS), MEASURE_VIEWS)
+    publish_views(build_reports(Star.at(spark, dataset), REVENUE_REPORTS), MEASURE_VIEWS)
     return published_measures(spark)
 
 
 def top_products(spark: SparkSession, dataset: str) -> DataFrame:
     """The ten products that sold most units."""
-    return entities.product_sales(Star.from_dataset(spark, dataset), top=10)
+    return entities.product_sales(Star.at(spark, dataset), top=10)
 
 
 def top_customers(spark: SparkSession, dataset: str) -> DataFrame:
     """The ten customers who spent most."""
-    return entities.customer_sales(Star.from_dataset(spark, dataset), top=10)
+    return entities.customer_sales(Star.at(spark, dataset), top=10)
 
 
 def first_months(spark: SparkSession, dataset: str) -> DataFrame:
     """The first ten rows of the time report, that of undated sales leading."""
-    return months.time_sales(Star.from_dataset(spark, dataset)).limit(10)
+    return months.time_sales(Star.at(spark, dataset)).limit(10)
 
 
 def top_stores(spark: SparkSession, dataset: str) -> DataFrame:
     """The five stores with the highest revenue."""
-    return entities.store_sales(Star.from_dataset(spark, dataset), top=5)
+    return entities.store_sales(Star.at(spark, dataset), top=5)
 
 
 def top_suppliers(spark: SparkSession, dataset: str) -> DataFrame:
     """The five suppliers with the highest revenue."""
-    return entities.supplier_sales(Star.from_dataset(spark, dataset), top=5)
+    return entities.supplier_sales(Star.at(spark, dataset), top=5)
 
 
 def highest_rated_products(spark: SparkSession, dataset: str) -> DataFrame:
     """The first ten rows of the quality report."""
-    return quality.product_quality(Star.from_dataset(spark, dataset), top=10)
+    return quality.product_quality(Star.at(spark, dataset), top=10)
 
 
 def lowest_rated_products(spark: SparkSession, dataset: str) -> DataFrame:
     """The ten products at the bottom of the rating order, unrated ones first."""
-    return quality.lowest_rated(Star.from_dataset(spark, dataset), 10)
+    return quality.lowest_rated(Star.at(spark, dataset), 10)
 
 
 def most_reviewed_products(spark: SparkSession, dataset: str) -> DataFrame:
     """The ten products with the highest review count in the quality report."""
-    return quality.most_reviewed(Star.from_dataset(spark, dataset), 10)
+    return quality.most_reviewed(Star.at(spark, dataset), 10)
 
 
 def category_revenue(spark: SparkSession, dataset: str) -> DataFrame:
     """Revenue per product category, as the product report has it."""
-    products = entities.member_totals(Star.from_dataset(spark, dataset), PRODUCT)
+    products = entities.member_totals(Star.at(spark, dataset), PRODUCT)
     return entities.group_revenue(products, "category_revenue", "product_category")
 
 
 def customer_country_distribution(spark: SparkSession, dataset: str) -> DataFrame:
     """Buying customers and their spending per country, as the customer report has them."""
-    customers = entities.member_totals(Star.from_dataset(spark, dataset), CUSTOMER)
+    customers = entities.member_totals(Star.at(spark, dataset), CUSTOMER)
     return entities.customer_countries(customers)
 
 
 def store_city_distribution(spark: SparkSession, dataset: str) -> DataFrame:
     """Revenue per city beside that of its country, as the store report has them."""
-    stores = entities.member_totals(Star.from_dataset(spark, dataset), STORE)
+    stores = entities.member_totals(Star.at(spark, dataset), STORE)
     city = F.sum("cents")
     country = F.sum(city).over(Window.partitionBy("store_country"))
     return stores.groupBy("store_city", "store_country").agg(
@@ -121,38 +121,38 @@ def store_city_distribution(spark: SparkSession, dataset: str) -> DataFrame:
 
 def supplier_country_distribution(spark: SparkSession, dataset: str) -> DataFrame:
     """Revenue per supplier country, as the supplier report has it."""
-    suppliers = entities.member_totals(Star.from_dataset(spark, dataset), SUPPLIER)
+    suppliers = entities.member_totals(Star.at(spark, dataset), SUPPLIER)
     return entities.group_revenue(suppliers, "supplier_country_revenue", "supplier_country")
 
 
 def rating_sales_correlation(spark: SparkSession, dataset: str) -> DataFrame:
     """Whether better-rated products sell more units, overall and per category."""
-    return quality.rating_correlations(Star.from_dataset(spark, dataset))
+    return quality.rating_correlations(Star.at(spark, dataset))
 
 
 def revenue_cube(spark: SparkSession, dataset: str) -> DataFrame:
     """Revenue by year, store country and product category, with all subtotals."""
-    return trends.revenue_cube(Star.from_dataset(spark, dataset))
+    return trends.revenue_cube(Star.at(spark, dataset))
 
 
 def top_products_by_country_month(spark: SparkSession, dataset: str) -> DataFrame:
     """The ten best sellers of each store country and month."""
-    return trends.top_products_by_country_month(Star.from_dataset(spark, dataset))
+    return trends.top_products_by_country_month(Star.at(spark, dataset))
 
 
 def category_month_growth(spark: SparkSession, dataset: str) -> DataFrame:
     """Monthly and yearly growth of each category over an unbroken calendar."""
-    return trends.category_month_growth(Star.from_dataset(spark, dataset))
+    return trends.category_month_growth(Star.at(spark, dataset))
 
 
 def product_rolling_revenue(spark: SparkSession, dataset: str) -> DataFrame:
     """Daily revenue per source product with its trailing and year-to-date totals."""
-    return trends.product_rolling_revenue(Star.from_dataset(spark, dataset))
+    return trends.product_rolling_revenue(Star.at(spark, dataset))
 
 
 def refresh_time_report(spark: SparkSession, dataset: str) -> DataFrame:
     """Store the time report of the star, then bring it up to date with the records."""
     report = months.RefreshableTimeReport(Warehouse.temporary(spark))
-    report.rebuild(Star.from_dataset(spark, dataset))
+    report.rebuild(Star.at(spark, dataset))
     report.refresh(read_records(spark, dataset), "sale_records")
     return report.read()

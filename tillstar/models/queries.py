@@ -17,34 +17,34 @@ from tillstar.star.model import Star
 
 def product_demand_model(spark: SparkSession, dataset: str) -> DataFrame:
     """Per category, how units sold depend on price and rating."""
-    return demand.demand_by_category(Star.from_dataset(spark, dataset))
+    return demand.demand_by_category(Star.at(spark, dataset))
 
 
 def customer_segments(spark: SparkSession, dataset: str) -> DataFrame:
     """Customers in five segments by recency, frequency and spending."""
-    return segments.customer_segments(Star.from_dataset(spark, dataset))
+    return segments.customer_segments(Star.at(spark, dataset))
 
 
 def repeat_purchase_model(spark: SparkSession, dataset: str) -> DataFrame:
     """Who was likely to buy again in the last 180 days, and who did."""
-    return repeat_purchase.repeat_purchase(Star.from_dataset(spark, dataset))
+    return repeat_purchase.repeat_purchase(Star.at(spark, dataset))
 
 
 def monthly_revenue_forecast(spark: SparkSession, dataset: str) -> DataFrame:
     """Forecast and actual revenue of the last six months, per store country and category."""
-    return forecast.revenue_forecast(Star.from_dataset(spark, dataset))
+    return forecast.revenue_forecast(Star.at(spark, dataset))
 
 
 def product_category_model(spark: SparkSession, dataset: str) -> DataFrame:
     """The category that each product's name and description suggest."""
-    return categories.suggest_categories(Star.from_dataset(spark, dataset).dimension(PRODUCT))
+    return categories.suggest_categories(Star.at(spark, dataset).dimension(PRODUCT))
 
 
 def product_recommendations(spark: SparkSession, dataset: str) -> DataFrame:
     """Ten new products for each customer, learned from all but the last 180 days."""
-    return recommendations.recommend(Star.from_dataset(spark, dataset))
+    return recommendations.recommend(Star.at(spark, dataset))
 
 
 def store_anomaly_alerts(spark: SparkSession, dataset: str) -> DataFrame:
     """Store days whose sales look missing, doubled or otherwise out of pattern."""
-    return anomalies.store_alerts(Star.from_dataset(spark, dataset))
+    return anomalies.store_alerts(Star.at(spark, dataset))

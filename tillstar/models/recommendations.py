@@ -5,7 +5,6 @@ customers by what they buy, k-means gathers them into a few groups of like taste
 ranks the catalogue once. A customer gets the best of their group's list that they don't have.
 """
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS
@@ -54,8 +53,7 @@ def _with_taste_groups(customers: DataFrame, history: DataFrame, groups: int) ->
     tastes = Normalizer(inputCol="vector", outputCol="taste").transform(
         factors.select("id", array_to_vector("features").alias("vector"))
     )
-    kmeans = KMeans(k=groups, featuresCol="taste", predictionCol="taste_group", maxIter=10, seed=SEED)
-    grouped = kmeans.fit(tastes).transform(tastes).select("id", "taste_group")
+    grouped = with_clusters(tastes, "taste", "taste_group", groups, steps=10).drop("vector", "taste")
     return stage(customers.join(grouped, F.hash(CUSTOMER_ID) == F.col("id")).drop("id"))
 
 

@@ -1,16 +1,12 @@
 """Customer segments by recency, frequency and spending."""
 
-from functools import partial
-
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.analytics.customers import ACTIVITY_MEASURES, customer_activity
 from tillstar.functions.statistics import varies
-from tillstar.models import SEED
-from tillstar.operators.concurrency import run_together
+from tillstar.models.clustering import with_clusters
 from tillstar.star.model import Star
 
 
@@ -28,20 +24,8 @@ def _with_points(customers: DataFrame) -> DataFrame:
     return customers.withColumn("point", array_to_vector(F.array(*scaled)))
 
 
-def customer_segments(star: Star, segments: int = 5, starts: int = 3) -> DataFrame:
-    """Each customer's activity and ``segment``, numbered from 0 by rising spending.
-
-    K-means can settle in a poor optimum, so it starts several times and keeps the tightest fit.
-    """
-    customers, count = customer_activity(star)
-    if count < 2:
-        return customers.withColumn("segment", F.lit(0))
+def customer_segments(star: Star, segments: int = 5) -> DataFrame:
+    """Each customer's activity and ``segment``, numbered from 0 by rising spending."""
+    customers, _ = customer_activity(star)
     points = _with_points(customers)
-    kmeans = partial(KMeans, k=segments, featuresCol="point", maxIter=50, tol=0.005)
-    fits = {start: partial(kmeans(seed=SEED + start).fit, points) for start in range(starts)}
-    model = min(run_together(star.spark, fits).values(), key=lambda fit: fit.summary.trainingCost)
-
-    centres = model.clusterCenters()
-    by_spending = sorted(range(len(centres)), key=lambda cluster: tuple(centres[cluster][::-1]))
-    segment = F.array_position(F.lit(by_spending), F.col("prediction")) - 1
-    return model.transform(points).select(*customers.columns, segment.cast("int").alias("segment"))
+    return with_clusters(points, "point", "segment", segments, steps=50, starts=3).drop("point")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.frames import shuffle_partitions, union_all
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import broadcast_if_small, lookup
 from tillstar.operators.ranking import top_rows
 from tillstar.operators.staging import stage, stage_and_count
 
@@ -51,9 +51,9 @@ class Baskets:
     ):
         self._tile_size = tile_size
         lines = lines.dropna(subset=[*basket, item]).withColumn("item", F.col(item).cast("long"))
-        long_ones, self._large_count = stage_and_count(
-            lines.groupBy(*basket).count().where(F.col("count") > small_basket)
-        )
+        line_counts = lines.groupBy(*basket).count()
+        long_ones = broadcast_if_small(line_counts.where(F.col("count") > small_basket))
+        self._large_count = long_ones.count()
         self._small, small_count = stage_and_count(
             lines.join(long_ones, list(basket), "left_anti")
             .groupBy(*basket)
@@ -125,7 +125,7 @@ class Baskets:
         pairs = stage(self.frequent_pairs(min_count))
         yield pairs.select(F.array("a", "b").alias("items"), "baskets")
         # No list here is longer than the number of frequent items: all lines over min_count.
-        partners = stage(
+        partners = broadcast_if_small(
             pairs.groupBy(F.col("a").alias("item")).agg(
                 F.sort_array(F.collect_list("b")).alias("partners")
             )
@@ -156,7 +156,7 @@ class Baskets:
             if found < 2:
                 return
             prefixes = frequent.select(F.slice("items", 1, F.size("items") - 1).alias("prefix"))
-            growing = growing.join(prefixes, "prefix", "left_semi")
+            growing = growing.join(broadcast_if_small(prefixes), "prefix", "left_semi")
 
     def _partners_in_large_baskets(self, pairs: DataFrame) -> DataFrame:
         """Goes from the frequent pairs to the baskets, so that these are not expanded."""
@@ -173,18 +173,23 @@ class Baskets:
         tiles = members.groupBy(
             "basket", "size", F.pmod(F.xxhash64("item"), tile_count).alias("tile")
         ).agg(F.collect_list("item").alias("items"))
-        copies = tiles.withColumn("other", F.explode(F.sequence(F.lit(0), tile_count - 1)))
-        meeting = ["basket", F.least("tile", "other"), F.greatest("tile", "other")]
+        copies = tiles.withColumn("other", F.explode(F.sequence(F.lit(0), tile_count - 1))).select(
+            "basket",
+            F.least("tile", "other").alias("low"),
+            F.greatest("tile", "other").alias("high"),
+            "items",
+        )
+        meeting, within_tile = ("basket", "low", "high"), F.col("low") == F.col("high")
         # A fixed number of tasks: adaptive execution sees few bytes here and would use only one.
         meetings = (
             copies.repartition(shuffle_partitions(members.sparkSession), *meeting)
             .groupBy(*meeting)
             .agg(F.collect_list("items").alias("tiles"))
+            .where(within_tile | (F.size("tiles") == 2))
         )
-        within_tile = (F.size("tiles") == 1).alias("within_tile")
         return (
-            meetings.select(within_tile, "tiles", F.explode(F.element_at("tiles", 1)).alias("x"))
-            .select("within_tile", "x", F.explode(F.element_at("tiles", -1)).alias("y"))
-            .where(~F.col("within_tile") | (F.col("x") < F.col("y")))
+            meetings.withColumn("x", F.explode(F.element_at("tiles", 1)))
+            .withColumn("y", F.explode(F.element_at("tiles", -1)))
+            .where(~within_tile | (F.col("x") < F.col("y")))
             .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
         )

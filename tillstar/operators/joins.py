@@ -40,6 +40,15 @@ def _measured(table: DataFrame) -> tuple[DataFrame, bool]:
     return staged, seen["size"] <= broadcast_limit(table.sparkSession)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """The table staged, and marked for broadcast if its measured size is within the limit.
+
+    Adaptive execution would come to the same choice, but only after shuffling the other side.
+    """
+    staged, is_small = _measured(table)
+    return F.broadcast(staged) if is_small else staged
+
+
 def _names(key: Key) -> tuple[str, ...]:
     return (key,) if isinstance(key, str) else key
 

@@ -12,7 +12,7 @@ from tillstar.star.model import Star
 
 def report_marts_job(spark: SparkSession, dataset: str) -> DataFrame:
     """Publish the six reports to a temporary warehouse and return their row counts."""
-    return publish_reports(Star.from_dataset(spark, dataset), Warehouse.temporary(spark))
+    return publish_reports(Star.at(spark, dataset), Warehouse.temporary(spark))
 
 
 def database_star_transfer(spark: SparkSession, dataset: str) -> DataFrame:
@@ -21,7 +21,7 @@ def database_star_transfer(spark: SparkSession, dataset: str) -> DataFrame:
     Returns every fact with one attribute of each dimension, to compare with the original.
     """
     database = Database(spark, ConnectionSettings.from_environment())
-    received = transfer_star(Star.from_dataset(spark, dataset), database)
+    received = transfer_star(Star.at(spark, dataset), database)
     attributes = (
         "sale_date",
         "customer_last_name",

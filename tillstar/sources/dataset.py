@@ -2,7 +2,8 @@
 
 It holds any of ``landing_files`` (archived exports, one file per row), ``sale_records`` (the
 record feed) and ``dwh_*`` (an extract of an existing star). The ready-made queries in the
-``queries`` module of each package read from it.
+``queries`` module of each package read from it. Those that need only a star also take the root
+of a warehouse in its place.
 """
 
 from pyspark.sql import DataFrame, SparkSession

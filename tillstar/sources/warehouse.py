@@ -49,9 +49,9 @@ class Table:
         self.partition_by = list(partition_by)
         self._schemas: dict[str, StructType] = {}
 
-    def replace(self, rows: DataFrame, label: str = "load") -> None:
+    def replace(self, rows: DataFrame, label: str = "load", sort_by: str | None = None) -> None:
         """Make the rows the table's whole contents. They may be computed from the table."""
-        self._write(rows, "full", label)
+        self._write(rows.orderBy(sort_by) if sort_by else rows, "full", label)
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add the rows. Ask ``holds(label)`` first where they might have been added before."""
@@ -152,7 +152,7 @@ class KeyedTable(Table):
 class ReplaceableTable(Protocol):
     """What the full loads need from a table."""
 
-    def replace(self, rows: DataFrame, label: str = ...) -> None: ...
+    def replace(self, rows: DataFrame, label: str = ..., sort_by: str | None = ...) -> None: ...
 
     def holds(self, label: str) -> bool: ...
 

@@ -1,12 +1,15 @@
 """The wide sales table in one folder per month, so that a month can be read or rewritten alone."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from tillstar.filesystem import matching_paths
+from tillstar.filesystem import literal_path, matching_paths
 from tillstar.functions.money import exact_sum, to_amount
 from tillstar.operators.joins import fits_broadcast
-from tillstar.sources.warehouse import Table
+from tillstar.sources.warehouse import Table, Write
 from tillstar.star.model import DATE_ATTRIBUTES, WIDE_ATTRIBUTES, WIDE_ENTITIES, Star
 
 MONTH_COLUMNS = ("year_number", "month_number")
@@ -104,3 +107,11 @@ class MonthlyExport(Table):
                 to_amount(exact_sum("sale_total_price")).alias("revenue"),
             )
         )
+
+    def _schema_of(self, writes: Sequence[Write]) -> StructType:
+        """Taken from one month, since the newest write may have no files at all."""
+        folder = next(iter(self.month_folders().values()), None)
+        if folder is None:
+            return super()._schema_of(writes)
+        stored = self.spark.read.parquet(literal_path(folder)).schema
+        return StructType([*stored, *(StructField(name, IntegerType()) for name in MONTH_COLUMNS)])

@@ -7,6 +7,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.filesystem import exists
 from tillstar.operators.frames import on_all_cores
 from tillstar.operators.joins import Key, lookup
 from tillstar.operators.staging import stage
@@ -76,9 +77,12 @@ class Star:
         self._staging = Lock()
 
     @classmethod
-    def from_dataset(cls, spark: SparkSession, dataset: str) -> "Star":
-        """The star in the ``dwh_*`` tables of a dataset."""
-        return cls(spark, lambda name: read_table(spark, dataset, _DATASET_NAMES[name]))
+    def at(cls, spark: SparkSession, folder: str) -> "Star":
+        """The star in a folder: that of a warehouse, or the ``dwh_*`` tables of a dataset."""
+        warehouse = Warehouse(spark, folder)
+        if exists(spark, warehouse.location(STAR_LAYER, FACT_TABLE)):
+            return cls.stored_in(warehouse)
+        return cls(spark, lambda name: read_table(spark, folder, _DATASET_NAMES[name]))
 
     @classmethod
     def stored_in(cls, target: Target) -> "Star":

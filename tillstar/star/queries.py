@@ -88,13 +88,13 @@ def build_fact_sales(spark: SparkSession, dataset: str) -> DataFrame:
 
 def star_join(spark: SparkSession, dataset: str) -> DataFrame:
     """The wide sales table: each fact with its date, customer, product, store and supplier."""
-    return Star.from_dataset(spark, dataset).wide_sales()
+    return Star.at(spark, dataset).wide_sales()
 
 
 def upsert_dim_customer(spark: SparkSession, dataset: str) -> DataFrame:
     """A copy of the customer dimension after merging in the records; ``is_new`` marks additions."""
     table = Warehouse.temporary(spark).table(STAR_LAYER, CUSTOMER.table)
-    customers = Star.from_dataset(spark, dataset).dimension(CUSTOMER)
+    customers = Star.at(spark, dataset).dimension(CUSTOMER)
     table.replace(with_business_keys(customers, CUSTOMER))
     last_old_key = table.highest(CUSTOMER.key)
     extend_dimension(table, CUSTOMER, read_records(spark, dataset), "merge")
@@ -105,7 +105,7 @@ def upsert_dim_customer(spark: SparkSession, dataset: str) -> DataFrame:
 def incremental_star_load(spark: SparkSession, dataset: str) -> DataFrame:
     """The facts that loading the records appends to a copy of the star."""
     warehouse = Warehouse.temporary(spark)
-    import_star(Star.from_dataset(spark, dataset), warehouse)
+    import_star(Star.at(spark, dataset), warehouse)
     load_new_records(warehouse, read_records(spark, dataset))
     appended = Star.stored_in(warehouse).facts.where(F.col("record_id").isNotNull())
     return appended.select("fact_sale_key", "record_id", *MEMBER_KEYS, "date_key", *MEASURES)
@@ -118,7 +118,7 @@ def customer_history(spark: SparkSession, dataset: str) -> DataFrame:
 
 def rebuild_key_map(spark: SparkSession, dataset: str) -> DataFrame:
     """Stored product keys beside those that a rebuild together with the records would give."""
-    products = Star.from_dataset(spark, dataset).dimension(PRODUCT)
+    products = Star.at(spark, dataset).dimension(PRODUCT)
     return rebuilt_keys(products, read_records(spark, dataset), PRODUCT)
 
 
@@ -127,7 +127,7 @@ def export_sales_by_month(spark: SparkSession, dataset: str) -> DataFrame:
 
     The latest month is the one that is still open, and so the one that a daily run rewrites.
     """
-    star = Star.from_dataset(spark, dataset)
+    star = Star.at(spark, dataset)
     export = MonthlyExport(spark, Warehouse.temporary(spark).location("exports", "sales_by_month"))
     export.write_all(star)
     latest_day = star.dates.agg(F.max("sale_date")).first()[0]

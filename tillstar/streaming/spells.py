@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.money import to_amount
 from tillstar.marts.totals import sales_totals
+from tillstar.operators.joins import broadcast_if_small
 from tillstar.operators.staging import stage
 from tillstar.schema import MEASURES, REPORT_LAYER
 from tillstar.sources.warehouse import KeyedTable
@@ -59,7 +60,9 @@ class CustomerSpells(StreamJob):
         )
         if self.table.exists():
             days = stage(spells)
-            spells = self.table.read().join(days, "sale_customer_id", "left_semi").unionByName(days)
+            buyers = broadcast_if_small(days.select("sale_customer_id"))
+            stored = self.table.read().join(buyers, "sale_customer_id", "left_semi")
+            spells = stored.unionByName(days)
         self.table.upsert(merge_spells(spells, self.longest_gap_days), label)
 
     def read(self) -> DataFrame:
