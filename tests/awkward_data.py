@@ -14,7 +14,7 @@ from tillstar.sources.dataset import TABLE_DDL
 
 _MEMBERS = {"customer": 150, "seller": 12, "product": 120, "store": 9, "supplier": 8}
 _VALUES = {
-    "string": [None, "Anna", "anna", "Anne", "Zoë", "Zoë", 'a "b", c\r\nd\\'],
+    "string": [None, "Anna", "anna", "Anne", "Zoë", "Zoe\u0308", 'a "b", c\r\nd\\'],
     "int": [None, 0, -3, 7, 41, 2_000_000_000],
     "double": [None, 1.005, 2.675, 3.0, 4.25, 4.25, -1.5, 12_500_000.0, 0.0005],
     "date": [None, date(2020, 2, 29), date(2021, 1, 3)],

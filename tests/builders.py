@@ -79,7 +79,10 @@ def small_star(spark: SparkSession, facts: Sequence[Mapping], **members: Sequenc
         for number, fact in enumerate(facts, 1)
     ]
     days = {date.fromisoformat(str(fact["date_key"])) for fact in facts if fact.get("date_key")}
-    tables = {FACT_TABLE: ("dwh_fact", keyed_facts), DATE_TABLE: ("dwh_date", [*map(date_row, days)])}
+    tables = {
+        FACT_TABLE: ("dwh_fact", keyed_facts),
+        DATE_TABLE: ("dwh_date", [date_row(day) for day in days]),
+    }
     for entity in ENTITIES:
         numbered = enumerate(members.get(entity.name, ()), 1)
         tables[entity.table] = f"dwh_{entity.name}", [{entity.key: n, **row} for n, row in numbered]
@@ -111,6 +114,7 @@ def stopped_at(table_name: str, after_writing: bool = False) -> Iterator[None]:
         if is_hit:
             raise InterruptedError("stopped by the test")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Table, "_write", interrupted)
-        yield
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield

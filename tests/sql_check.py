@@ -2,7 +2,6 @@
 
 import math
 from datetime import datetime
-from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -22,8 +21,7 @@ def connect(dataset: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     connection.sql("SET TimeZone = 'UTC'")
     for name in TABLE_DDL:
-        path = Path(dataset, f"{name}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        connection.read_parquet(f"{dataset}/{name}.parquet").create_view(name)
     return connection
 
 

@@ -64,7 +64,8 @@ def test_whatever_a_csv_writer_writes_is_read_back(open_folder, tmp_path):
     random = Random(1)
     pieces = ['"', '""', ",", "\n", "\r\n", "\\", " ", "a", "猫"]
     rows = [
-        ["".join(random.choices(pieces, k=random.randrange(6))) for _ in COLUMNS] for _ in range(300)
+        ["".join(random.choices(pieces, k=random.randrange(6))) for _ in COLUMNS]
+        for _ in range(300)
     ]
     rows.append(["long", 'a "line",\n' * 400, "x" * 3000])
     files = {

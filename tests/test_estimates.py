@@ -24,8 +24,8 @@ def test_dimension_sizes(spark, dataset, exact):
     ((total, *sizes),) = exact(
         f"SELECT count(*), {counts} FROM ({sql_definitions()['hashed_records']})"
     )
-    found = {row.entity: row[1:] for row in queries.approx_dimension_sizes(spark, dataset).collect()}
-    assert found == {
+    found = queries.approx_dimension_sizes(spark, dataset).collect()
+    assert {row.entity: row[1:] for row in found} == {
         entity.name: (total, pytest.approx(size, rel=0.03)) for entity, size in zip(ENTITIES, sizes)
     }
 

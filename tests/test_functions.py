@@ -17,11 +17,12 @@ from tillstar.functions.parsing import parse_date, parse_double, parse_int
 from tillstar.functions.statistics import correlation
 from tillstar.functions.text import clean, fold, full_name
 
-CLEANED = {"  x ": "x", "\tx ": "\tx", "a  b": "a  b", " ": " ", "": None, "  ": None}
+# Each text with what it should become. The badly written ones are made up for the test.
+CLEANED = {"  x ": "x", "\tx ": "\tx", "a  b": "a  b", "\xa0": "\xa0", "": None, "  ": None}
 INTS = {
     **{"12": 12, "+5": 5, "0012": 12, "-12.7": -12, "5.": 5, ".5": 0, "-.5": 0, "\t7\n": 7},
     **{"2147483647.9": 2**31 - 1, "-2147483648": -(2**31), "0" * 50 + "1": 1},
-    **dict.fromkeys(["2147483648", "1e3", "1,000", "abc", ".", "-", "", "1 2", "٣", " 7"]),
+    **dict.fromkeys(["2147483648", "1e3", "1,000", "abc", ".", "-", "", "1 2", "٣", "\xa07"]),
 }
 DOUBLES = {
     **{"12.50": 12.5, "5.": 5.0, ".5": 0.5, "-1e3": -1000.0, " 2\t": 2.0, "-Infinity": -math.inf},
@@ -30,15 +31,22 @@ DOUBLES = {
 DATES = {
     **dict.fromkeys(["1/2/2021", "01/02/2021", " 1/2/2021 "], date(2021, 1, 2)),
     "2/29/2020": date(2020, 2, 29),
-    **dict.fromkeys(["2/29/2021", "13/1/2021", "0/1/2021", "2021-01-02", "1/2/21", "1/2/2021 9:00"]),
+    **dict.fromkeys(["2/29/2021", "13/1/2021", "0/1/2021"]),
+    **dict.fromkeys(["2021-01-02", "1/2/21", "1/2/2021 9:00"]),
 }
-FOLDED = {"Zoë": "zoe", "Zoë": "zoe", " O'Neil-2 ": "oneil2", "--": None}
+FOLDED = {"Zoë": "zoe", "Zoe\N{COMBINING DIAERESIS}": "zoe", " O'Neil-2 ": "oneil2", "--": None}
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 @pytest.mark.parametrize(
     ("convert", "expected"),
-    [(clean, CLEANED), (parse_int, INTS), (parse_double, DOUBLES), (parse_date, DATES), (fold, FOLDED)],
+    [
+        (clean, CLEANED),
+        (parse_int, INTS),
+        (parse_double, DOUBLES),
+        (parse_date, DATES),
+        (fold, FOLDED),
+    ],
 )
 def test_text_is_converted_alike_with_and_without_ansi_mode(spark, ansi, convert, expected):
     session = spark.newSession()

@@ -154,4 +154,5 @@ def test_a_copied_star_can_be_appended_to_and_exported(spark, command, loaded, t
 
 def test_a_stream_can_be_caught_up(command, landing, tmp_path):
     landed = command("stream", "csv_ingest", landing, tmp_path)
-    assert rows_of(landed, "file_path", "record_number") == [(f, n) for f in EXPORTS for n in (1, 2)]
+    expected = [(path, number) for path in EXPORTS for number in (1, 2)]
+    assert rows_of(landed, "file_path", "record_number") == expected

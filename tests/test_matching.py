@@ -31,7 +31,8 @@ def edit_distance(one, other):
     for row, letter in enumerate(one, 1):
         above, costs = costs, [row]
         for place, wanted in enumerate(other):
-            costs.append(min(above[place + 1] + 1, costs[-1] + 1, above[place] + (letter != wanted)))
+            replaced = above[place] + (letter != wanted)
+            costs.append(min(above[place + 1] + 1, costs[-1] + 1, replaced))
     return costs[-1]
 
 

@@ -33,7 +33,8 @@ def tables(dataset):
 @pytest.fixture(scope="module")
 def tiny_star(spark):
     """Two customers with the same history, of whom the first comes back a year later."""
-    sales = [(1, 10, 20220105), (2, 20, 20220105), (1, 20, 20230105), (None, 30, 20220105), (3, 40, None)]
+    sales = [(1, 10, 20220105), (2, 20, 20220105), (1, 20, 20230105)]
+    sales += [(None, 30, 20220105), (3, 40, None)]
     facts = [
         {"sale_customer_id": c, "sale_product_id": p, "date_key": day, "sale_total_price": 5.0}
         for c, p, day in sales
@@ -62,7 +63,8 @@ def test_repeat_purchase_beats_recency_and_the_base_rate(spark, dataset):
     customers = queries.repeat_purchase_model(spark, dataset).toPandas()
     outcome, probability = customers.bought_again, customers.probability
     assert probability.between(0, 1).all()
-    assert area_under_curve(probability, outcome) > area_under_curve(-customers.recency_days, outcome)
+    by_recency = area_under_curve(-customers.recency_days, outcome)
+    assert area_under_curve(probability, outcome) > by_recency
     assert ((probability - outcome) ** 2).mean() <= 0.8 * outcome.var(ddof=0)
 
 
@@ -71,7 +73,9 @@ def test_the_forecast_beats_the_mean_of_the_year_before(spark, dataset, tables):
     months, error, plain_error = tables.sql("""
         WITH plain AS (
             SELECT [store_country, product_category] AS series, sum(sale_total_price) / 12 AS guess
-            FROM dated LEFT JOIN dwh_store USING (store_key) LEFT JOIN dwh_product USING (product_key)
+            FROM dated
+            LEFT JOIN dwh_store USING (store_key)
+            LEFT JOIN dwh_product USING (product_key)
             WHERE date_diff('month', sale_date, (SELECT min(month_start) FROM forecasts))
                 BETWEEN 1 AND 12
             GROUP BY ALL
@@ -80,7 +84,8 @@ def test_the_forecast_beats_the_mean_of_the_year_before(spark, dataset, tables):
             count(DISTINCT month_start),
             sum(abs(forecast - revenue)),
             sum(abs(coalesce(guess, 0) - revenue))
-        FROM forecasts LEFT JOIN plain ON series IS NOT DISTINCT FROM [store_country, product_category]
+        FROM forecasts
+        LEFT JOIN plain ON series IS NOT DISTINCT FROM [store_country, product_category]
     """).fetchall()[0]
     assert months == 6
     assert error <= 0.9 * plain_error
@@ -97,7 +102,8 @@ def test_the_forecast_does_not_see_the_months_it_is_tested_on(spark):
 
 
 def test_a_total_follows_season_and_growth_and_ignores_a_closure():
-    history = {month: (200.0 if month % 12 == 0 else 100.0) * 1.5 ** (month // 12) for month in range(24)}
+    first_year = [200.0] + [100.0] * 11
+    history = dict(enumerate(first_year + [total * 1.5 for total in first_year]))
     history[15] = 0.0
     assert forecast_total(history, 24) == pytest.approx(450)
     assert forecast_total(history, 27) == pytest.approx(225)

@@ -19,7 +19,7 @@ from tillstar.operators.ranking import (
 
 random = Random(1)
 SCORES = [(key, random.choice([None, 5, 5, 5, random.randrange(-50, 50)])) for key in range(900)]
-BEST_FIRST = [key for key, score in sorted(SCORES, key=lambda row: (row[1] is None, -(row[1] or 0)))]
+BEST_FIRST = [key for key, _ in sorted(SCORES, key=lambda row: (row[1] is None, -(row[1] or 0)))]
 
 
 def sha256(value):
@@ -68,7 +68,8 @@ def test_top_rows_overall_and_per_group(cluster):
     assert rows_of(overall, "rank", "key") == list(enumerate(BEST_FIRST[:4], 1))
 
     halves = scores(cluster).withColumn("half", F.col("key") % 2)
-    assert rows_of(top_rows_per_group(halves, ["half"], best_first(), 2, "n"), "half", "n", "key") == [
+    leaders = top_rows_per_group(halves, ["half"], best_first(), 2, "rank")
+    assert rows_of(leaders, "half", "rank", "key") == [
         (half, place, key)
         for half in (0, 1)
         for place, key in enumerate([key for key in BEST_FIRST if key % 2 == half][:2], 1)
@@ -77,7 +78,8 @@ def test_top_rows_overall_and_per_group(cluster):
 
 def test_quartiles_are_values_at_exact_positions(cluster):
     random = Random(2)
-    groups = {n: sorted(random.randrange(-9, 30) / 2 for _ in range(n)) for n in (1, 2, 3, 4, 5, 400)}
+    sizes = (1, 2, 3, 4, 5, 400)
+    groups = {n: sorted(random.randrange(-9, 30) / 2 for _ in range(n)) for n in sizes}
     rows = [(size, value) for size, values in groups.items() for value in (*values, None)]
     found = quartiles(frame(cluster, "shop int, paid double", [*rows, (0, None)]), "shop", "paid")
     assert rows_of(found) == [

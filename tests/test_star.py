@@ -38,7 +38,8 @@ def test_merging_the_same_members_again_adds_nothing(spark, tmp_path):
 
 def test_a_stopped_or_overlapping_increment_appends_each_record_once(spark, tmp_path):
     facts = [{"fact_sale_key": 40, "date_key": 20230101}, {"store_key": 9}]
-    import_star(small_star(spark, facts, store=[{"store_name": "Old"}] * 2), Warehouse(spark, tmp_path))
+    old_star = small_star(spark, facts, store=[{"store_name": "Old"}] * 2)
+    import_star(old_star, Warehouse(spark, tmp_path))
     sales = [
         {"store_name": " Old", "sale_date": "1/1/2023"},
         {"store_name": "New", "sale_date": "1/2/2023"},
@@ -50,7 +51,8 @@ def test_a_stopped_or_overlapping_increment_appends_each_record_once(spark, tmp_
         load_new_records(Warehouse(spark, tmp_path), records(spark, *delivery))
 
     star = Star.at(spark, tmp_path)
-    assert rows_of(star.sales("store_name"), "fact_sale_key", "record_id", "store_key", "store_name") == [
+    columns = ("fact_sale_key", "record_id", "store_key", "store_name")
+    assert rows_of(star.sales("store_name"), *columns) == [
         (2, None, 9, None),
         (40, None, 1, "Old"),
         (41, 1, 1, "Old"),
@@ -98,7 +100,8 @@ def test_a_late_batch_does_not_overwrite_a_newer_product(spark, tmp_path, order)
 
 def test_rewriting_a_month_leaves_the_others_alone(spark, tmp_path):
     def star(*sales):
-        return small_star(spark, [{"date_key": day, "sale_total_price": paid} for day, paid in sales])
+        facts = [{"date_key": day, "sale_total_price": paid} for day, paid in sales]
+        return small_star(spark, facts)
 
     export = MonthlyExport(spark, str(tmp_path))
     export.write_all(star((None, 1.0), (20230105, 2.0), (20230205, 3.0), (20230305, 4.0)))

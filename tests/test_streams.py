@@ -93,7 +93,8 @@ def test_members_keep_their_keys_when_the_star_load_is_stopped_before_its_facts(
         (102, 1, 1, None),
     ]
     star = Star.at(spark, tmp_path)
-    assert rows_of(star.table("dim_store"), "store_key", "store_name") == [(1, "Paws"), (2, "Tails")]
+    stores = rows_of(star.table("dim_store"), "store_key", "store_name")
+    assert stores == [(1, "Paws"), (2, "Tails")]
     assert star.dates.count() == 1
 
 

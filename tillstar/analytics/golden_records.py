@@ -19,8 +19,9 @@ from tillstar.analytics.identity import ADDRESS, accounts, groups_of
 from tillstar.functions.money import exact_sum, or_zero, to_amount
 from tillstar.functions.text import fold
 from tillstar.operators.frames import union_all
-from tillstar.operators.joins import broadcast_if_small, lookup, with_group_totals
+from tillstar.operators.joins import lookup, with_group_totals
 from tillstar.operators.similarity import similar_texts
+from tillstar.operators.sizing import broadcast_if_small
 from tillstar.operators.staging import stage
 from tillstar.schema import CUSTOMER
 from tillstar.star.model import Star
@@ -58,11 +59,10 @@ def _clues(star: Star) -> DataFrame:
         ).alias("clues"),
     )
     account = _clue("account", F.col("sale_customer_id").cast("string"))
+    account_clues = accounts(star).select("customer_key", account.alias("clue"))
     clues = stage(
         people.withColumn("clue", F.explode(F.array_compact("clues")))
-        .unionByName(
-            people.join(accounts(star).select("customer_key", account.alias("clue")), "customer_key")
-        )
+        .unionByName(people.join(account_clues, "customer_key"))
         .withColumn("name", F.concat("first", F.lit(" "), "last"))
         .drop("clues")
     )
@@ -155,10 +155,10 @@ class People:
                 F.max("sale_date").alias("last_date"),
             )
         )
-        trusted = self._clues.where(F.col("clue").startswith("email:")).select("customer_key", "clue")
+        trusted = self._clues.where(F.col("clue").startswith("email:"))
         members = (
             self._members.join(purchases, "customer_key", "left")
-            .join(trusted, "customer_key", "left")
+            .join(trusted.select("customer_key", "clue"), "customer_key", "left")
             .withColumn("customer_email", F.when(F.col("clue").isNotNull(), _email()))
         )
 

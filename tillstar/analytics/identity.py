@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tillstar.functions.text import clean
 from tillstar.operators.components import connected_components, edges_of_groups
 from tillstar.operators.frames import shuffle_partitions
-from tillstar.operators.joins import broadcast_if_small
 from tillstar.operators.similarity import similar_texts
+from tillstar.operators.sizing import broadcast_if_small
 from tillstar.operators.staging import stage
 from tillstar.schema import CUSTOMER
 from tillstar.star.model import Star

@@ -82,7 +82,7 @@ _ARGUMENTS = {
     "stream": {"help": "one of: %(choices)s", "choices": list(STREAMS), "metavar": "stream"},
     "source": {"help": "folder to watch: CSV exports for csv_ingest, else Parquet records"},
     "--run-id": {"help": "names the run; give the same name again to resume it"},
-    "--strict": {"help": "publish nothing if a never-null column has nulls", "action": "store_true"},
+    "--strict": {"help": "refuse nulls in never-null columns", "action": "store_true"},
     "--month": {
         "help": "write only this month (yyyy-MM) again",
         "type": lambda text: datetime.strptime(text, "%Y-%m"),

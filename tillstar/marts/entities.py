@@ -7,17 +7,15 @@ a reader can check them against the report itself. Ties go to the lowest key.
 With ``top``, a report holds only its first rows. Group totals still cover all members.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import exact, from_cents, mean_amount, to_amount, to_cents
 from tillstar.functions.text import full_name
 from tillstar.marts.totals import TOTALS, sales_totals
-from tillstar.operators.joins import Key, lookup
-from tillstar.operators.ranking import Order, number_rows, top_rows
-from tillstar.operators.staging import stage
+from tillstar.operators.league_table import league_table
+from tillstar.operators.ranking import Order
+from tillstar.operators.sizing import stage_and_size
 from tillstar.schema import CUSTOMER, PRODUCT, SELLER, STORE, Entity
 from tillstar.star.model import Star
 
@@ -46,36 +44,6 @@ def product_totals(star: Star) -> DataFrame:
     )
 
 
-def group_revenue(members: DataFrame, name: str, *group_by: str, **more: Column) -> DataFrame:
-    """Per group, the sum of its members' rounded revenues, and any further aggregates."""
-    others = [aggregate.alias(alias) for alias, aggregate in more.items()]
-    return members.groupBy(*group_by).agg(*others, from_cents(F.sum("cents")).alias(name))
-
-
-def customer_countries(customers: DataFrame) -> DataFrame:
-    """The number of buying customers and their spending per country."""
-    count = F.count(F.lit(1))
-    return group_revenue(
-        customers, "country_total_spent", "customer_country", country_customer_count=count
-    )
-
-
-def _ranked(
-    members: DataFrame, order_by: Order, name: str, top: int | None
-) -> tuple[DataFrame, DataFrame]:
-    """The ranked rows to show, and all members for the group totals. Both share one fact scan."""
-    if top is None:
-        ranked = number_rows(members, order_by, name)
-        return ranked, ranked
-    staged = stage(members)
-    return top_rows(staged, order_by, top, name), staged
-
-
-def _with_groups(shown: DataFrame, groups: Mapping[Key, DataFrame]) -> DataFrame:
-    """Add the totals of each member's groups. A window would put a whole country in one task."""
-    return lookup(shown, groups, spread_by=shown.columns[0], match_nulls=True)
-
-
 def _by_revenue(key: str) -> Order:
     return [F.desc_nulls_last("cents"), key]
 
@@ -86,15 +54,10 @@ def _avg_check() -> Column:
 
 def product_sales(star: Star, top: int | None = None) -> DataFrame:
     """Units, revenue, rating and reviews per product, ranked by units, then revenue."""
-    order = [F.desc_nulls_last("total_units_sold"), *_by_revenue("product_key")]
+    ranks = {"sales_rank": [F.desc_nulls_last("total_units_sold"), *_by_revenue("product_key")]}
+    groups = {("product_category",): {"category_cents": F.sum("cents")}}
     # The quality report starts from the same totals.
-    products = star.staged(product_totals)
-    if top is None:
-        shown = number_rows(products, order, "sales_rank")
-    else:
-        shown = top_rows(products, order, top, "sales_rank")
-    categories = group_revenue(products, "category_revenue", "product_category")
-    return _with_groups(shown, {"product_category": categories}).select(
+    return league_table(star.staged(product_totals), ranks, groups, top).select(
         "product_key",
         "product_name",
         "product_category",
@@ -102,7 +65,7 @@ def product_sales(star: Star, top: int | None = None) -> DataFrame:
         from_cents("cents").alias("total_revenue"),
         "order_count",
         "sales_rank",
-        "category_revenue",
+        from_cents("category_cents").alias("category_revenue"),
         "avg_rating",
         "total_reviews",
     )
@@ -110,7 +73,7 @@ def product_sales(star: Star, top: int | None = None) -> DataFrame:
 
 def customer_sales(star: Star, top: int | None = None) -> DataFrame:
     """Spending, orders and average check per customer, with the totals of their country."""
-    totals = member_totals(star, CUSTOMER).select(
+    customers = member_totals(star, CUSTOMER).select(
         "customer_key",
         full_name("customer_first_name", "customer_last_name").alias("customer_full_name"),
         "customer_email",
@@ -119,9 +82,10 @@ def customer_sales(star: Star, top: int | None = None) -> DataFrame:
         "order_count",
         _avg_check(),
     )
-    shown, customers = _ranked(totals, _by_revenue("customer_key"), "spending_rank", top)
-    countries = customer_countries(customers)
-    return _with_groups(shown, {"customer_country": countries}).select(
+    ranks = {"spending_rank": _by_revenue("customer_key")}
+    country = {"country_customer_count": F.count("customer_key"), "country_cents": F.sum("cents")}
+    groups = {("customer_country",): country}
+    return league_table(stage_and_size(customers), ranks, groups, top).select(
         "customer_key",
         "customer_full_name",
         "customer_email",
@@ -131,13 +95,13 @@ def customer_sales(star: Star, top: int | None = None) -> DataFrame:
         "avg_check",
         "spending_rank",
         "country_customer_count",
-        "country_total_spent",
+        from_cents("country_cents").alias("country_total_spent"),
     )
 
 
 def seller_sales(star: Star, top: int | None = None) -> DataFrame:
     """Revenue, orders and average check per shop assistant, with their country's revenue."""
-    totals = member_totals(star, SELLER).select(
+    sellers = member_totals(star, SELLER).select(
         "seller_key",
         full_name("seller_first_name", "seller_last_name").alias("seller_full_name"),
         "seller_country",
@@ -145,9 +109,9 @@ def seller_sales(star: Star, top: int | None = None) -> DataFrame:
         "order_count",
         _avg_check(),
     )
-    shown, sellers = _ranked(totals, _by_revenue("seller_key"), "revenue_rank", top)
-    countries = group_revenue(sellers, "country_revenue", "seller_country")
-    return _with_groups(shown, {"seller_country": countries}).select(
+    ranks = {"revenue_rank": _by_revenue("seller_key")}
+    groups = {("seller_country",): {"country_cents": F.sum("cents")}}
+    return league_table(stage_and_size(sellers), ranks, groups, top).select(
         "seller_key",
         "seller_full_name",
         "seller_country",
@@ -155,22 +119,22 @@ def seller_sales(star: Star, top: int | None = None) -> DataFrame:
         "order_count",
         "avg_check",
         "revenue_rank",
-        "country_revenue",
+        from_cents("country_cents").alias("country_revenue"),
     )
 
 
 def store_sales(star: Star, top: int | None = None) -> DataFrame:
     """Revenue, orders and average check per store, with the revenue of its city and country."""
     city = ("store_city", "store_country")
-    totals = member_totals(star, STORE).select(
+    stores = member_totals(star, STORE).select(
         "store_key", "store_name", *city, "cents", "order_count", _avg_check()
     )
-    shown, stores = _ranked(totals, _by_revenue("store_key"), "revenue_rank", top)
-    places = {
-        city: group_revenue(stores, "city_revenue", *city),
-        "store_country": group_revenue(stores, "country_revenue", "store_country"),
+    ranks = {"revenue_rank": _by_revenue("store_key")}
+    groups = {
+        city: {"city_cents": F.sum("cents")},
+        ("store_country",): {"country_cents": F.sum("cents")},
     }
-    return _with_groups(shown, places).select(
+    return league_table(stage_and_size(stores), ranks, groups, top).select(
         "store_key",
         "store_name",
         *city,
@@ -178,8 +142,8 @@ def store_sales(star: Star, top: int | None = None) -> DataFrame:
         "order_count",
         "avg_check",
         "revenue_rank",
-        "city_revenue",
-        "country_revenue",
+        from_cents("city_cents").alias("city_revenue"),
+        from_cents("country_cents").alias("country_revenue"),
     )
 
 
@@ -205,10 +169,9 @@ def supplier_sales(star: Star, top: int | None = None) -> DataFrame:
 
     The mean counts a product's price once per sale, whatever the quantity.
     """
-    order = _by_revenue("supplier_key")
-    shown, suppliers = _ranked(_supplier_totals(star), order, "revenue_rank", top)
-    countries = group_revenue(suppliers, "supplier_country_revenue", "supplier_country")
-    return _with_groups(shown, {"supplier_country": countries}).select(
+    ranks = {"revenue_rank": _by_revenue("supplier_key")}
+    groups = {("supplier_country",): {"country_cents": F.sum("cents")}}
+    return league_table(stage_and_size(_supplier_totals(star)), ranks, groups, top).select(
         "supplier_key",
         "supplier_name",
         "supplier_country",
@@ -217,5 +180,5 @@ def supplier_sales(star: Star, top: int | None = None) -> DataFrame:
         mean_amount("list_prices", "listed_orders").alias("avg_product_price"),
         "order_count",
         "revenue_rank",
-        "supplier_country_revenue",
+        from_cents("country_cents").alias("supplier_country_revenue"),
     )

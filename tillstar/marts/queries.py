@@ -3,14 +3,11 @@
 A slice is computed straight from the star and skips whatever it does not show.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.functions.money import from_cents
-from tillstar.marts import entities, months, quality, trends
+from tillstar.marts import distributions, entities, months, quality, trends
 from tillstar.marts.catalog import REVENUE_REPORTS, build_reports
 from tillstar.marts.views import MEASURE_VIEWS, publish_views, published_measures
-from tillstar.schema import CUSTOMER, PRODUCT, STORE, SUPPLIER
 from tillstar.sources.dataset import read_records
 from tillstar.sources.warehouse import Warehouse
 from tillstar.star.model import Star
@@ -99,30 +96,22 @@ def most_reviewed_products(spark: SparkSession, dataset: str) -> DataFrame:
 
 def category_revenue(spark: SparkSession, dataset: str) -> DataFrame:
     """Revenue per product category, as the product report has it."""
-    products = entities.member_totals(Star.at(spark, dataset), PRODUCT)
-    return entities.group_revenue(products, "category_revenue", "product_category")
+    return distributions.product_categories(Star.at(spark, dataset))
 
 
 def customer_country_distribution(spark: SparkSession, dataset: str) -> DataFrame:
     """Buying customers and their spending per country, as the customer report has them."""
-    customers = entities.member_totals(Star.at(spark, dataset), CUSTOMER)
-    return entities.customer_countries(customers)
+    return distributions.customer_countries(Star.at(spark, dataset))
 
 
 def store_city_distribution(spark: SparkSession, dataset: str) -> DataFrame:
     """Revenue per city beside that of its country, as the store report has them."""
-    stores = entities.member_totals(Star.at(spark, dataset), STORE)
-    city = F.sum("cents")
-    country = F.sum(city).over(Window.partitionBy("store_country"))
-    return stores.groupBy("store_city", "store_country").agg(
-        from_cents(city).alias("city_revenue"), from_cents(country).alias("country_revenue")
-    )
+    return distributions.store_cities(Star.at(spark, dataset))
 
 
 def supplier_country_distribution(spark: SparkSession, dataset: str) -> DataFrame:
     """Revenue per supplier country, as the supplier report has it."""
-    suppliers = entities.member_totals(Star.at(spark, dataset), SUPPLIER)
-    return entities.group_revenue(suppliers, "supplier_country_revenue", "supplier_country")
+    return distributions.supplier_countries(Star.at(spark, dataset))
 
 
 def rating_sales_correlation(spark: SparkSession, dataset: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import exact_sum
-from tillstar.operators.joins import fits_broadcast
+from tillstar.operators.sizing import fits_broadcast
 from tillstar.schema import PRODUCT
 from tillstar.star.model import Star
 
@@ -37,7 +37,8 @@ def category_totals(star: Star, sales: DataFrame, *keys: str) -> DataFrame:
     If the products are too many to broadcast, their totals are joined instead of the sales.
     """
     categories = star.dimension(PRODUCT).select("product_key", "product_category")
+    cell = (*keys, "product_category")
     if fits_broadcast(categories):
-        return sales_totals(sales.join(categories, "product_key", "left"), *keys, "product_category")
+        return sales_totals(sales.join(categories, "product_key", "left"), *cell)
     products = sales_totals(sales, *keys, "product_key")
-    return roll_up(products.join(categories, "product_key", "left"), *keys, "product_category")
+    return roll_up(products.join(categories, "product_key", "left"), *cell)

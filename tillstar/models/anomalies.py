@@ -59,12 +59,14 @@ def _sold_days(star: Star) -> tuple[DataFrame, DataFrame]:
 
 
 def _chain_pattern(sold: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Per day: its ``SEASONS``, and the ``pattern`` by which they raise or lower the chain's trade."""
+    """Per day: its ``SEASONS``, and the ``pattern`` by which they raise or lower all trade."""
+    all_orders = sold.groupBy("sale_date").agg(F.sum("order_count").alias("orders"))
     chain = (
         calendar.groupBy("sale_date")
         .agg(F.sum("level").alias("level"))
-        .join(sold.groupBy("sale_date").agg(F.sum("order_count").alias("orders")), "sale_date", "left")
-        .selectExpr("*", *(f"{season}(sale_date) AS {season}" for season in SEASONS), "1D AS pattern")
+        .join(all_orders, "sale_date", "left")
+        .withColumns({season: F.expr(f"{season}(sale_date)") for season in SEASONS})
+        .withColumn("pattern", F.lit(1.0))
     )
     # A week without any sale is an outage. A weekday on which all stores close is a pattern.
     in_week = Window.partitionBy(F.trunc("sale_date", "week"))
@@ -106,7 +108,8 @@ def _odd_days(alert_score: float) -> Callable[[pa.Table], pa.Table]:
         doubled = (repeated >= DOUBLED_LINES) & (repeated >= DOUBLED_SHARE * orders)
         _, score = fit(days, ~doubled)
         expected, score = fit(days, ~doubled & (np.abs(score) < alert_score))
-        alert = np.select([doubled, score > 0, orders == 0], ["doubled", "spike", "missing"], "drop")
+        kinds = {"doubled": doubled, "spike": score > 0, "missing": orders == 0}
+        alert = np.select(list(kinds.values()), list(kinds), "drop")
         for name, values in {"alert": alert, "expected": expected, "score": score}.items():
             store = store.append_column(name, pa.array(values))
         return store.filter(doubled | (np.abs(score) >= alert_score))

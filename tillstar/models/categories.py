@@ -56,7 +56,9 @@ def suggest_categories(products: DataFrame) -> DataFrame:
         CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE),
         NaiveBayes(smoothing=0.5),
     ]
-    labels, vectorizer, classifier = Pipeline(stages=steps).fit(examples).stages
-    names = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labels)
+    indexer, vectorizer, classifier = Pipeline(stages=steps).fit(examples).stages
+    names = IndexToString(
+        inputCol="prediction", outputCol="predicted_category", labels=indexer.labels
+    )
     predicted = names.transform(classifier.transform(vectorizer.transform(texts)))
     return predicted.select(*shown, "predicted_category")

@@ -16,7 +16,7 @@ _PLENTY = 20
 def with_clusters(
     rows: DataFrame, point: str, name: str, most: int, steps: int, starts: int = 1
 ) -> DataFrame:
-    """Add the cluster of each row's ``point``, numbered from 0 by the last coordinate of its centre.
+    """Add the cluster of each ``point``, numbered from 0 by the last coordinate of its centre.
 
     K-means can settle in a poor optimum, so of several ``starts`` the tightest fit is kept.
     """

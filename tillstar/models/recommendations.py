@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillstar.analytics.customers import identified_sales
 from tillstar.models import SEED
+from tillstar.models.clustering import with_clusters
 from tillstar.operators.frames import shuffle_partitions
 from tillstar.operators.joins import lookup
 from tillstar.operators.ranking import number_rows, top_rows_per_group
@@ -53,8 +54,9 @@ def _with_taste_groups(customers: DataFrame, history: DataFrame, groups: int) ->
     tastes = Normalizer(inputCol="vector", outputCol="taste").transform(
         factors.select("id", array_to_vector("features").alias("vector"))
     )
-    grouped = with_clusters(tastes, "taste", "taste_group", groups, steps=10).drop("vector", "taste")
-    return stage(customers.join(grouped, F.hash(CUSTOMER_ID) == F.col("id")).drop("id"))
+    grouped = with_clusters(tastes, "taste", "taste_group", groups, steps=10)
+    joined = customers.join(grouped, F.hash(CUSTOMER_ID) == F.col("id"))
+    return stage(joined.select(*customers.columns, "taste_group"))
 
 
 def _group_lists(customers: DataFrame, count: int, history: DataFrame, groups: int) -> DataFrame:
@@ -67,11 +69,12 @@ def _group_lists(customers: DataFrame, count: int, history: DataFrame, groups: i
     )
     sizes = customers.groupBy("taste_group").agg(F.count(F.lit(1)).alias("size"))
     blended = F.coalesce("buyers", F.lit(0)) + PRIOR_CUSTOMERS * F.col("overall")
+    score = blended / (F.col("size") + PRIOR_CUSTOMERS)
     scored = (
         catalogue.withColumn("taste_group", F.explode(F.lit(list(range(groups)))))
         .join(buyers, ["taste_group", PRODUCT_ID], "left")
         .join(F.broadcast(sizes), "taste_group")
-        .select("taste_group", PRODUCT_ID, (blended / (F.col("size") + PRIOR_CUSTOMERS)).alias("score"))
+        .select("taste_group", PRODUCT_ID, score.alias("score"))
     )
     # Every group lists all products, so a place follows from the row number.
     numbered = number_rows(scored, ["taste_group", F.desc("score"), PRODUCT_ID], "row")
@@ -93,7 +96,8 @@ def recommend(star: Star, count: int = 10, holdout_days: int = 180) -> DataFrame
 
     # Whatever a customer owns, their best new products lie within this many places.
     places = F.explode(F.sequence(F.lit(1), F.col("owned") + count))
-    offers = lookup(customers.withColumn("place", places), {("taste_group", "place"): lists}, CUSTOMER_ID)
+    wanted = customers.withColumn("place", places)
+    offers = lookup(wanted, {("taste_group", "place"): lists}, spread_by=CUSTOMER_ID)
     new = offers.dropna(subset=PRODUCT_ID).join(history, list(PURCHASE), "left_anti")
     return top_rows_per_group(new, [CUSTOMER_ID], ["place"], count, "position").select(
         CUSTOMER_ID, F.col("position").cast("int"), PRODUCT_ID, "score"

@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.frames import shuffle_partitions, union_all
-from tillstar.operators.joins import broadcast_if_small, lookup
+from tillstar.operators.joins import lookup
 from tillstar.operators.ranking import top_rows
+from tillstar.operators.sizing import broadcast_if_small
 from tillstar.operators.staging import stage, stage_and_count
 
 SMALL_BASKET = 64

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.baskets import Baskets, shared_bits
 from tillstar.operators.frames import shuffle_partitions
-from tillstar.operators.joins import broadcast_limit, lookup
+from tillstar.operators.joins import lookup
+from tillstar.operators.sizing import broadcast_limit
 from tillstar.operators.staging import stage_and_measure, stage_as_table
 
 # So few that there are at most 255 different masks.

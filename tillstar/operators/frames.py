@@ -1,10 +1,12 @@
-"""The size of DataFrames, and how their rows are shared among tasks."""
+"""How the rows of a DataFrame are shared among tasks."""
 
 from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.operators.sizing import estimated_bytes
+
 # Compressed input per core: less is not worth a task, and more is split by Spark's own scan.
 _WORTH_A_TASK = 256 * 2**10
 _SPLIT_BY_SCAN = 8 * 2**20
@@ -20,11 +22,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that Spark plans with. It follows the files read, and is far too high for joins."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out a few small files by their first column, ahead of costly work on every row.
 

@@ -3,51 +3,18 @@
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.concurrency import run_together
-from tillstar.operators.frames import estimated_bytes, in_few_tasks, shuffle_partitions
-from tillstar.operators.staging import stage_and_measure
+from tillstar.operators.frames import in_few_tasks, shuffle_partitions
+from tillstar.operators.sizing import Sized, fits_broadcast, stage_and_size
 
 Key = str | tuple[str, ...]
 
 # A key with this share of the rows is salted. Milder skew is left to adaptive execution.
 HOT_SHARE = 0.005
 
-_VARIABLE_WIDTH = ("string", "binary", "array", "struct", "map")
-
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are turned off."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's estimate of the table's size is within the ``broadcast_limit``."""
-    return estimated_bytes(table) <= broadcast_limit(table.sparkSession)
-
-
-def _measured(table: DataFrame) -> tuple[DataFrame, bool]:
-    """The table staged, and whether its actual size is within the ``broadcast_limit``."""
-    widths = [
-        f"ifnull(octet_length(string({name})), 0)"
-        for name, type_ in table.dtypes
-        if type_.startswith(_VARIABLE_WIDTH)
-    ]
-    row_bytes = " + ".join([f"8L * {len(table.columns) + 1}", *widths])
-    staged, seen = stage_and_measure(table, size=F.expr(f"ifnull(sum({row_bytes}), 0)"))
-    return staged, seen["size"] <= broadcast_limit(table.sparkSession)
-
-
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """The table staged, and marked for broadcast if its measured size is within the limit.
-
-    Adaptive execution would come to the same choice, but only after shuffling the other side.
-    """
-    staged, is_small = _measured(table)
-    return F.broadcast(staged) if is_small else staged
-
 
 def _names(key: Key) -> tuple[str, ...]:
     return (key,) if isinstance(key, str) else key
@@ -96,8 +63,8 @@ def lookup(
     """
     spark = rows.sparkSession
     unsure = [key for key, table in tables.items() if not fits_broadcast(table)]
-    sized = {key: (table, True) for key, table in tables.items()}
-    sized |= run_together(spark, {key: partial(_measured, tables[key]) for key in unsure})
+    sized = {key: Sized(table, is_small=True) for key, table in tables.items()}
+    sized |= run_together(spark, {key: partial(stage_and_size, tables[key]) for key in unsure})
     large = {key: table for key, (table, is_small) in sized.items() if not is_small}
 
     joined = rows

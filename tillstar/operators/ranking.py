@@ -5,13 +5,13 @@ sorted ranges instead; each range is worked on alone and then shifted by the tot
 before it. ``order_by`` must leave no ties: ending it with a unique key makes results repeatable
 and lets a range boundary fall inside a run of equal values.
 
-The results of the first three functions are staged, so they can be read often at no further cost.
+Numbered rows and running totals are staged, so they can be read often at no further cost.
 """
 
-from collections.abc import Sequence
-from itertools import accumulate
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import accumulate, starmap
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillstar.operators.frames import shuffle_partitions
@@ -29,28 +29,45 @@ def _sampled_ranges(rows: DataFrame, order_by: Order) -> DataFrame:
     return rows.repartitionByRange(*order_by).withColumn("_range", F.spark_partition_id())
 
 
-def _across_ranges(rows: DataFrame, steps: dict[str, Column], after: int = 0) -> DataFrame:
-    """Turn columns that add up ``steps`` within each ``_range`` into sums over all rows so far."""
-    ranges, seen = stage_and_measure(rows, last=F.max("_range"))
-    totals = {}
-    if seen["last"]:
-        # The number of ranges follows the session's shuffle partitions, not the data.
-        sums = ranges.groupBy("_range").agg(*(F.sum(step).alias(n) for n, step in steps.items()))
-        totals = {row["_range"]: row for row in sums.collect()}
+def _shifted(
+    ranges: DataFrame, ends: Iterable[Row], names: Iterable[str], after: int = 0
+) -> DataFrame:
+    """Turn sums within each ``_range`` into sums over all rows so far. ``ends`` has the final
+    sums of the ranges, whose number follows the session's shuffle partitions, not the data."""
+    totals = {end["_range"]: end for end in ends}
+    indexes = range(max(totals, default=0))
 
     def shifted(name: str) -> Column:
-        sizes = (totals[index][name] if index in totals else 0 for index in range(seen["last"] or 0))
+        sizes = (totals[index][name] if index in totals else 0 for index in indexes)
+        # As one text, which Spark folds into a constant, rather than thousands of literals.
         offsets = ",".join(map(str, accumulate(sizes, initial=after)))
         return F.expr(f"{name} + CAST(split('{offsets}', ',') AS array<bigint>)[_range]")
 
-    return ranges.withColumns({name: shifted(name) for name in steps}).drop("_range")
+    return ranges.withColumns({name: shifted(name) for name in names}).drop("_range")
+
+
+def _sum_across_ranges(
+    rows: DataFrame, order_by: Order, steps: Mapping[str, Column], after: int = 0
+) -> DataFrame:
+    """Running totals of rows that have a ``_range``. One pass stages them and finds the ends."""
+    in_range = Window.partitionBy("_range").orderBy(*order_by)
+    so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = {name: F.sum(step).over(so_far) for name, step in steps.items()}
+    ranges, seen = stage_and_measure(
+        rows.withColumns({**sums, "_is_end": F.isnull(F.lead("_range").over(in_range))}),
+        ends=F.collect_list(F.when(F.col("_is_end"), F.array("_range", *steps))),
+    )
+    ends = starmap(Row("_range", *steps), seen["ends"])
+    return _shifted(ranges.drop("_is_end"), ends, steps, after)
 
 
 def number_rows(rows: DataFrame, order_by: Order, name: str, after: int = 0) -> DataFrame:
     """Add a column that numbers the rows in order, without gaps, from ``after + 1``."""
     position = F.expr(f"(monotonically_increasing_id() & {2**_POSITION_BITS - 1}) + 1")
-    ranges = _sampled_ranges(rows, order_by).sortWithinPartitions(*order_by)
-    return _across_ranges(ranges.withColumn(name, position), {name: F.lit(1)}, after)
+    in_order = _sampled_ranges(rows, order_by).sortWithinPartitions(*order_by)
+    ranges, seen = stage_and_measure(in_order.withColumn(name, position), last=F.max("_range"))
+    ends = ranges.groupBy("_range").agg(F.max(name).alias(name)).collect() if seen["last"] else []
+    return _shifted(ranges, ends, [name], after)
 
 
 def number_hashes(
@@ -63,27 +80,20 @@ def number_hashes(
     """
     count = shuffle_partitions(rows.sparkSession) * _HASH_RANGES_PER_TASK
     range_ = F.expr(f"int(shiftright(bigint(conv(left({hex_hash}, 8), 16, 10)) * {count}, 32))")
-    in_range = Window.partitionBy("_range").orderBy(hex_hash, *keep_first)
-    is_first = ~F.lag(hex_hash).over(in_range).eqNullSafe(F.col(hex_hash))
-    numbered = (
+    order_by = [hex_hash, *keep_first]
+    previous = F.lag(hex_hash).over(Window.partitionBy("_range").orderBy(*order_by))
+    firsts = (
         rows.withColumn("_range", range_)
-        .withColumn("_is_first", is_first)
+        .withColumn("_is_first", ~previous.eqNullSafe(F.col(hex_hash)))
         .where("_is_first")
-        .withColumn(name, F.row_number().over(in_range))
         .drop("_is_first")
     )
-    return _across_ranges(numbered, {name: F.lit(1)}, after)
+    return _sum_across_ranges(firsts, order_by, {name: F.lit(1)}, after)
 
 
 def running_totals(rows: DataFrame, order_by: Order, **steps: Column) -> DataFrame:
     """Add, for each named non-null integer, its sum over this row and all rows before it."""
-    so_far = (
-        Window.partitionBy("_range")
-        .orderBy(*order_by)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    sums = {name: F.sum(step).over(so_far) for name, step in steps.items()}
-    return _across_ranges(_sampled_ranges(rows, order_by).withColumns(sums), steps)
+    return _sum_across_ranges(_sampled_ranges(rows, order_by), order_by, steps)
 
 
 def top_rows(rows: DataFrame, order_by: Order, count: int, name: str) -> DataFrame:

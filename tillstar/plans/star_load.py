@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillstar.operators.joins import fits_broadcast
+from tillstar.operators.sizing import fits_broadcast
 from tillstar.operators.staging import stage_as_table
 from tillstar.plans.steps import new_run_id, row_counts, write_tables
 from tillstar.schema import DATE_TABLE, ENTITIES, FACT_TABLE, RAW_LAYER, RAW_TABLE, STAR_LAYER

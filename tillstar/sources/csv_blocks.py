@@ -7,7 +7,7 @@ chained to learn which case holds, and that places every line in its record.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillstar.filesystem import literal_path

@@ -8,7 +8,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tillstar.filesystem import literal_path, matching_paths
 from tillstar.functions.money import exact_sum, to_amount
-from tillstar.operators.joins import fits_broadcast
+from tillstar.operators.sizing import fits_broadcast
 from tillstar.sources.warehouse import Table, Write
 from tillstar.star.model import DATE_ATTRIBUTES, WIDE_ATTRIBUTES, WIDE_ENTITIES, Star
 

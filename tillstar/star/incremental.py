@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.concurrency import run_together
-from tillstar.operators.joins import fits_broadcast
+from tillstar.operators.sizing import fits_broadcast
 from tillstar.operators.staging import scratch_scope, stage, stage_as_table
 from tillstar.schema import (
     DATE_TABLE,

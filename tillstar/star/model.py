@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillstar.filesystem import exists
 from tillstar.operators.frames import on_all_cores
 from tillstar.operators.joins import Key, lookup
-from tillstar.operators.staging import stage
+from tillstar.operators.sizing import Sized, stage_and_size
 from tillstar.schema import (
     CUSTOMER,
     DATE_TABLE,
@@ -73,7 +73,7 @@ class Star:
     def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
         self.spark = spark
         self.table = cache(open_table)
-        self._staged = cache(lambda compute: stage(compute(self)))
+        self._staged = cache(lambda compute: stage_and_size(compute(self)))
         self._staging = Lock()
 
     @classmethod
@@ -102,7 +102,7 @@ class Star:
     def dimension(self, entity: Entity) -> DataFrame:
         return self.table(entity.table)
 
-    def staged(self, compute: Callable[["Star"], DataFrame]) -> DataFrame:
+    def staged(self, compute: Callable[["Star"], DataFrame]) -> Sized:
         """The staged result of ``compute(star)``, worked out once for all reports that need it."""
         with self._staging:
             return self._staged(compute)

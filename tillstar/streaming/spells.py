@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.money import to_amount
 from tillstar.marts.totals import sales_totals
-from tillstar.operators.joins import broadcast_if_small
+from tillstar.operators.sizing import broadcast_if_small
 from tillstar.operators.staging import stage
 from tillstar.schema import MEASURES, REPORT_LAYER
 from tillstar.sources.warehouse import KeyedTable
