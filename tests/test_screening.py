@@ -1,8 +1,10 @@
-"""Taking unreadable and resent records out of the feed. The bad values are made up."""
+"""Finding unreadable, resent and misspelt records in the feed. The bad values are made up."""
 
 from datetime import timedelta
+from hashlib import sha256
 
 from tests.builders import ARRIVAL, records, rows_of
+from tillstar.audits.feed import spelling_variants
 from tillstar.audits.screening import ACCEPTED_TABLE, failures, first_copies, quarantine
 from tillstar.schema import RAW_LAYER
 from tillstar.sources.warehouse import Warehouse
@@ -43,3 +45,10 @@ def test_the_copy_that_arrived_first_is_kept_and_lookalikes_are_no_copies(spark)
         (4, "__NULL__", 1),
         (5, "", 2),
     ]
+
+
+def test_members_that_differ_only_in_spelling_are_listed_under_the_usual_one(spark):
+    names = ["Café Paws", " Café Paws", "CAFE PAWS", "\tCafé\xa0Paws", "Café Claws"]
+    feed = records(spark, *({"store_name": name} for name in names))
+    usual = sha256("||".join(["Café Paws", *["__NULL__"] * 6]).encode()).hexdigest()
+    assert rows_of(spelling_variants(feed)) == [("store", usual, 3, 4, 2)]

@@ -7,9 +7,9 @@ from tillstar.functions.dates import month_start, utc_day
 from tillstar.functions.hashing import fingerprint
 from tillstar.functions.money import exact_sum, to_amount
 from tillstar.functions.parsing import PARSERS
-from tillstar.functions.text import clean
+from tillstar.functions.text import clean, fold
 from tillstar.operators.frames import on_all_cores, union_all
-from tillstar.schema import ENTITIES, FIELD_NAMES, FIELDS
+from tillstar.schema import ENTITIES, FIELD_NAMES, FIELD_TYPES, FIELDS, Entity
 from tillstar.star.dimensions import spellings
 from tillstar.star.records import all_field_names, typed
 
@@ -78,6 +78,43 @@ def key_collisions(records: DataFrame) -> DataFrame:
     )
 
 
+def spelling_variants(records: DataFrame) -> DataFrame:
+    """The opposite of ``key_collisions``: members that a load would keep apart although their
+    texts differ only in case, accents, white space or punctuation.
+
+    One row per such set, under the ``business_key`` that most of its records have.
+    ``stray_records`` counts the others, which end up in report rows of their own.
+    """
+
+    def members(entity: Entity) -> DataFrame:
+        loose = (
+            fold(name).alias(name) if FIELD_TYPES[name] == "string" else name
+            for name in entity.attributes
+        )
+        return spellings(records, entity).select(
+            F.lit(entity.name).alias("entity"),
+            F.col(entity.business_key).alias("member"),
+            fingerprint(loose).alias("likeness"),
+            "record_count",
+        )
+
+    uses = F.col("uses")
+    return (
+        union_all(map(members, ENTITIES))
+        .groupBy("entity", "likeness", "member")
+        .agg(F.sum("record_count").alias("uses"))
+        .groupBy("entity", "likeness")
+        .agg(
+            F.min_by("member", F.struct(-uses, "member")).alias("business_key"),
+            F.count(F.lit(1)).alias("member_count"),
+            F.sum(uses).alias("record_count"),
+            (F.sum(uses) - F.max(uses)).alias("stray_records"),
+        )
+        .where(F.col("member_count") > 1)
+        .drop("likeness")
+    )
+
+
 def delay_days() -> Column:
     """The days from a record's sale to its arrival; negative if it came early, null if undated."""
     return F.datediff(utc_day("received_at"), typed("sale_date"))

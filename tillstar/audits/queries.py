@@ -25,6 +25,11 @@ def business_key_collisions(spark: SparkSession, dataset: str) -> DataFrame:
     return feed.key_collisions(read_records(spark, dataset))
 
 
+def spelling_variants_audit(spark: SparkSession, dataset: str) -> DataFrame:
+    """Members that a load would keep apart only because of case, accents or white space."""
+    return feed.spelling_variants(read_records(spark, dataset))
+
+
 def late_arrival_report(spark: SparkSession, dataset: str) -> DataFrame:
     """How much of each month's revenue arrives in which month."""
     return feed.late_arrivals(read_records(spark, dataset))
@@ -53,6 +58,11 @@ def source_id_fragmentation(spark: SparkSession, dataset: str) -> DataFrame:
     return star.source_id_fragmentation(Star.at(spark, dataset))
 
 
+def repeated_facts_audit(spark: SparkSession, dataset: str) -> DataFrame:
+    """Sales that are in the star more than once, with the revenue that this adds."""
+    return star.repeated_facts(Star.at(spark, dataset))
+
+
 def sale_consistency_audit(spark: SparkSession, dataset: str) -> DataFrame:
     """Per store: sales that contradict their product's price or dates."""
     return star.sale_consistency(Star.at(spark, dataset))

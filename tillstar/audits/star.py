@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.money import micros, or_zero, to_amount
+from tillstar.functions.money import exact, micros, or_zero, to_amount
 from tillstar.marts.totals import sales_totals
 from tillstar.operators.frames import union_all
-from tillstar.schema import CUSTOMER, ENTITIES, PRODUCT, SELLER
+from tillstar.schema import CUSTOMER, ENTITIES, MEASURES, MEMBER_KEYS, PRODUCT, SELLER, SOURCE_IDS
 from tillstar.star.model import Star
 
 # How far a total may lie from price times quantity: one cent, in millionths.
@@ -70,6 +70,24 @@ def source_id_fragmentation(star: Star) -> DataFrame:
     )
 
 
+def repeated_facts(star: Star) -> DataFrame:
+    """Sales that were loaded more than once, with the revenue that the reports count too often.
+
+    Facts are copies if they agree in everything but their own numbers and load time.
+    """
+    surplus = F.count(F.lit(1)) - 1
+    return (
+        star.facts.groupBy(*SOURCE_IDS, *MEMBER_KEYS, "date_key", *MEASURES)
+        .agg(
+            F.min("fact_sale_key").alias("first_fact_key"),
+            surplus.alias("surplus_copies"),
+            to_amount(exact("sale_total_price") * surplus).alias("surplus_revenue"),
+        )
+        .where(F.col("surplus_copies") > 0)
+        .select("first_fact_key", "store_key", "date_key", "surplus_copies", "surplus_revenue")
+    )
+
+
 def sale_consistency(star: Star) -> DataFrame:
     """Per store: sales whose total is not price times quantity, returns, and sales outside the
     product's release and expiry dates."""

@@ -139,6 +139,11 @@ def product_rolling_revenue(spark: SparkSession, dataset: str) -> DataFrame:
     return trends.product_rolling_revenue(Star.at(spark, dataset))
 
 
+def revenue_bridge(spark: SparkSession, dataset: str) -> DataFrame:
+    """Each month's sales at list price, and what discounts and returns take from them."""
+    return trends.revenue_bridge(Star.at(spark, dataset))
+
+
 def refresh_time_report(spark: SparkSession, dataset: str) -> DataFrame:
     """Store the time report of the star, then bring it up to date with the records."""
     report = months.RefreshableTimeReport(Warehouse.temporary(spark))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_start
-from tillstar.functions.money import from_cents, or_zero, to_amount, to_cents
+from tillstar.functions.money import exact, exact_sum, from_cents, or_zero, to_amount, to_cents
 from tillstar.marts.totals import category_totals, sales_totals
 from tillstar.operators.joins import left_join
 from tillstar.operators.ranking import top_rows_per_group
@@ -105,3 +105,27 @@ def product_rolling_revenue(star: Star) -> DataFrame:
         from_cents(F.sum("cents").over(timeline.rangeBetween(-27, 0))).alias("revenue_28d"),
         from_cents(F.sum("cents").over(this_year)).alias("revenue_ytd"),
     )
+
+
+def revenue_bridge(star: Star) -> DataFrame:
+    """Per month, how ``revenue`` comes about: ``list_value`` less ``discounts`` less ``returns``.
+
+    A line with a negative quantity is a return. One without a quantity or a list price counts at
+    what was paid. ``discounts`` is the remainder, so that the rounded figures add up exactly.
+    """
+    paid, is_return = F.col("sale_total_price"), or_zero("sale_quantity") < 0
+    listed = F.coalesce(exact("product_price") * F.col("sale_quantity"), exact("sale_total_price"))
+    sales = star.sales("sale_date", "product_price").where(paid.isNotNull())
+    totals = {
+        "list_value": F.sum(F.when(~is_return, listed)),
+        "returns": -exact_sum("refunded"),
+        "revenue": exact_sum("sale_total_price"),
+    }
+    months = (
+        sales.withColumn("refunded", F.when(is_return, paid))
+        .groupBy(month_start("sale_date").alias("month_start"))
+        .agg(*(or_zero(to_cents(total)).alias(name) for name, total in totals.items()))
+        .withColumn("discounts", F.col("list_value") - F.col("returns") - F.col("revenue"))
+    )
+    shown = ("list_value", "discounts", "returns", "revenue")
+    return months.select("month_start", *(from_cents(name).alias(name) for name in shown))

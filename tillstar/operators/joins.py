@@ -49,38 +49,48 @@ def left_join(
     return rows.join(table.withColumnsRenamed(renamed), same_key, "left").drop(*renamed.values())
 
 
+def _salted_join(
+    rows: DataFrame, table: DataFrame, key: Key, hot: list[int], spread_by: Key, match_nulls: bool
+) -> DataFrame:
+    """Rows with a hot key are dealt out over all tasks, and only their table rows are copied to
+    meet them. The salt is a hash, so a task that is run again sends its rows to the same places."""
+    salts = F.when(_key_hash(rows, key).isin(hot), shuffle_partitions(rows.sparkSession))
+    salts = salts.otherwise(1).cast("long")
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*_names(spread_by)), salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return left_join(dealt, copied, [*_names(key), "_salt"], match_nulls).drop("_salt")
+
+
 def lookup(
-    rows: DataFrame, tables: Mapping[Key, DataFrame], spread_by: Key, match_nulls: bool = False
+    rows: DataFrame,
+    tables: Mapping[Key, DataFrame],
+    spread_by: Key,
+    match_nulls: bool = False,
+    small_first: bool = False,
 ) -> DataFrame:
     """Add to every row the columns of its match in each table, or nulls where it has none.
 
     ``tables`` maps key columns of ``rows`` to a table that holds each key at most once.
 
-    A table is broadcast if its estimated size, or else its measured size, is within the limit.
-    For the others, one extra pass over the key columns finds the hot keys: their rows are dealt
-    out over all tasks by the ``spread_by`` columns, and only their table rows are copied to meet
-    them. The salt is a hash, so a task that is run again sends its rows to the same places.
+    A table is broadcast if it is small by its estimated size, or else by its measured one. For
+    the others, one extra pass over the key columns finds the hot keys, which are salted by the
+    ``spread_by`` columns. Small tables are joined last, so that no shuffle carries their columns;
+    ``small_first`` is for tables whose keys are wider than what they add.
     """
-    spark = rows.sparkSession
     unsure = [key for key, table in tables.items() if not fits_broadcast(table)]
+    measurements = {key: partial(stage_and_size, tables[key]) for key in unsure}
     sized = {key: Sized(table, is_small=True) for key, table in tables.items()}
-    sized |= run_together(spark, {key: partial(stage_and_size, tables[key]) for key in unsure})
-    large = {key: table for key, (table, is_small) in sized.items() if not is_small}
+    sized |= run_together(rows.sparkSession, measurements)
+    hot = _hot_hashes(rows, [key for key in sized if not sized[key].is_small])
 
     joined = rows
-    for key, hot in _hot_hashes(rows, list(large)).items():
-        if not hot:
-            joined = left_join(joined, large[key], _names(key), match_nulls)
-            continue
-        is_hot = _key_hash(rows, key).isin(hot)
-        salts = F.when(is_hot, shuffle_partitions(spark)).otherwise(1).cast("long")
-        dealt = joined.withColumn("_salt", F.pmod(F.xxhash64(*_names(spread_by)), salts))
-        copied = large[key].withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        joined = left_join(dealt, copied, [*_names(key), "_salt"], match_nulls).drop("_salt")
-    # Broadcast tables come last, so that their columns are not carried through the shuffles.
-    for key, (table, is_small) in sized.items():
-        if is_small:
-            joined = left_join(joined, F.broadcast(table), _names(key), match_nulls)
+    for key in sorted(sized, key=lambda key: sized[key].is_small, reverse=small_first):
+        table, is_small = sized[key]
+        if hot.get(key):
+            joined = _salted_join(joined, table, key, hot[key], spread_by, match_nulls)
+        else:
+            side = F.broadcast(table) if is_small else table
+            joined = left_join(joined, side, _names(key), match_nulls)
     added = [name for key in tables for name in tables[key].columns if name not in _names(key)]
     return joined.selectExpr(*rows.columns, *added)
 

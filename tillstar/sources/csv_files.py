@@ -95,14 +95,13 @@ class CsvFolder:
 
     def paths(self) -> list[str]:
         """The sorted names of all files, empty ones included. Raises if there are none."""
-        found = self.files.inputFiles() if exists(self.spark, self.folder) else []
-        if not found:
+        if not self._uris:
             raise NoCsvFilesError(f"No CSV file below {self.folder}")
         copies = self._copies.rpartition("/")[2]
         depth = self.folder.replace("://", ":", 1).count("/")
         return sorted(
             path.partition(f"/{copies}/")[2].removesuffix(_COPY) or path.split("/", depth + 1)[-1]
-            for path in (unquote(urlsplit(uri).path) for uri in found)
+            for path in (unquote(urlsplit(uri).path) for uri in self._uris)
         )
 
     def records(self, summarise_header: HeaderSummary) -> DataFrame:
@@ -137,6 +136,10 @@ class CsvFolder:
         by_file = records_from_lines(self._lines).groupBy("file_path")
         return digests.union(by_file.agg(F.concat_ws(":", *sums)))
 
+    @cached_property
+    def _uris(self) -> list[str]:
+        return self.files.inputFiles() if exists(self.spark, self.folder) else []
+
     def _readable(self, location: str) -> str:
         name = location.rpartition("/")[2]
         if not (name.startswith(_HIDDEN_STARTS) and name.lower().endswith(".csv")):

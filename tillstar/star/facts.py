@@ -24,6 +24,11 @@ def hashed_sales(records: DataFrame, id_column: str = "record_id") -> DataFrame:
     )
 
 
+def _with_short_hashes(rows: DataFrame) -> DataFrame:
+    """Business keys as 32 bytes instead of 64 digits. They are most of what the joins shuffle."""
+    return rows.withColumns({name: F.unhex(name) for name in BUSINESS_KEYS if name in rows.columns})
+
+
 def build_facts(
     sales: DataFrame,
     dimensions: Mapping[Entity, DataFrame],
@@ -38,10 +43,11 @@ def build_facts(
     """
     id_column = sales.columns[0]
     keys = {
-        entity.business_key: dimension.select(entity.business_key, entity.key)
+        entity.business_key: _with_short_hashes(dimension.select(entity.business_key, entity.key))
         for entity, dimension in dimensions.items()
     }
-    keyed = lookup(sales, keys, spread_by=id_column).drop(*BUSINESS_KEYS)
+    keyed = lookup(_with_short_hashes(sales), keys, spread_by=id_column, small_first=True)
+    keyed = keyed.drop(*BUSINESS_KEYS)
     feed_id = [] if id_column == "raw_sale_key" else [id_column]
     if feed_id:
         keyed = number_rows(keyed, feed_id, "raw_sale_key", after)

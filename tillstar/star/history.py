@@ -4,7 +4,7 @@ The dimensions treat every change of an attribute as a new member. These tables
 system's ids instead: one keeps only the current state, the other every state with its period.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillstar.operators.staging import scratch_scope, stage_as_table
 from tillstar.schema import CUSTOMER, PRODUCT, STAR_LAYER
 from tillstar.sources.warehouse import KeyedTable, Warehouse
-from tillstar.star.records import type_records
+from tillstar.star.records import type_records, typed
 
 
 def current_products_table(warehouse: Warehouse) -> KeyedTable:
@@ -48,26 +48,26 @@ def merge_product_batches(table: KeyedTable, batches: Mapping[str, DataFrame]) -
             merge_products(table, records, label)
 
 
-def customer_versions(records: DataFrame) -> DataFrame:
-    """Each source customer's states, valid from ``valid_from`` until just before ``valid_to``.
+def versions(records: DataFrame, source_id: str, attributes: Sequence[str]) -> DataFrame:
+    """Each source id's states, valid from ``valid_from`` until just before ``valid_to``.
 
     The state on a day is that of the day's last record. Reducing to days comes first, so the
-    windows hold at most one row per calendar day, however often a customer buys.
+    windows hold at most one row per calendar day, however often an id occurs.
     """
     days = (
         type_records(records)
-        .dropna(subset=["sale_customer_id", "sale_date"])
-        .groupBy("sale_customer_id", F.col("sale_date").alias("valid_from"))
-        .agg(F.max_by(F.struct(*CUSTOMER.attributes), "record_id").alias("state"))
+        .dropna(subset=[source_id, "sale_date"])
+        .groupBy(source_id, F.col("sale_date").alias("valid_from"))
+        .agg(F.max_by(F.struct(*attributes), "record_id").alias("state"))
     )
-    timeline = Window.partitionBy("sale_customer_id").orderBy("valid_from")
+    timeline = Window.partitionBy(source_id).orderBy("valid_from")
     changed = ~F.col("state").eqNullSafe(F.lag("state").over(timeline))
     valid_to = F.lead("valid_from").over(timeline)
     return (
         days.withColumn("changed", changed)
         .where("changed")
         .select(
-            "sale_customer_id",
+            source_id,
             F.row_number().over(timeline).alias("version"),
             "valid_from",
             valid_to.alias("valid_to"),
@@ -75,3 +75,17 @@ def customer_versions(records: DataFrame) -> DataFrame:
             "state.*",
         )
     )
+
+
+def customer_versions(records: DataFrame) -> DataFrame:
+    """The ``versions`` of each source customer's attributes."""
+    return versions(records, "sale_customer_id", CUSTOMER.attributes)
+
+
+def price_periods(records: DataFrame) -> DataFrame:
+    """The ``versions`` of each source product's list price, with the relative ``price_change``
+    from the one before. A record without a readable price changes nothing."""
+    priced = records.where(F.isnotnull(typed("product_price")))
+    timeline = Window.partitionBy("sale_product_id").orderBy("valid_from")
+    change = F.try_divide("product_price", F.lag("product_price").over(timeline)) - 1
+    return versions(priced, "sale_product_id", ["product_price"]).withColumn("price_change", change)

@@ -27,7 +27,7 @@ from tillstar.sources.warehouse import Warehouse
 from tillstar.star.dimensions import build_date_dimension, build_dimension, rebuilt_keys
 from tillstar.star.export import MonthlyExport
 from tillstar.star.facts import facts_from_records, hashed_sales
-from tillstar.star.history import customer_versions
+from tillstar.star.history import customer_versions, price_periods
 from tillstar.star.incremental import extend_dimension, import_star, load_new_records
 from tillstar.star.model import Star
 from tillstar.star.records import type_records, with_business_keys
@@ -116,6 +116,11 @@ def customer_history(spark: SparkSession, dataset: str) -> DataFrame:
     return _stored("customer_history", customer_versions(read_records(spark, dataset)))
 
 
+def product_price_history(spark: SparkSession, dataset: str) -> DataFrame:
+    """The periods in which each source product had one list price, and how much it changed."""
+    return price_periods(read_records(spark, dataset))
+
+
 def rebuild_key_map(spark: SparkSession, dataset: str) -> DataFrame:
     """Stored product keys beside those that a rebuild together with the records would give."""
     products = Star.at(spark, dataset).dimension(PRODUCT)
