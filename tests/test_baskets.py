@@ -48,7 +48,7 @@ def baskets(spark):
 def test_baskets_and_items_are_counted_once(baskets):
     assert baskets.count == len(CONTENTS)
     expected = {item: count for (item,), count in count_sets(CONTENTS, [1]).items()}
-    assert dict(baskets.item_counts().collect()) == expected
+    assert dict(baskets.item_counts.collect()) == expected
 
 
 @pytest.mark.parametrize("min_count", [1, 4])

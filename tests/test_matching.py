@@ -79,7 +79,7 @@ def test_identity_groups_follow_chains_of_ids_and_emails(cluster, data_dir):
     assert rows_of(customer_identity_groups(cluster, str(dataset))) == groups_by_search(keys, edges)
 
 
-# Made-up people for the test: each one's members, as name, age, email, country and postal code.
+# Made-up people for the test: each one's members, as name, age, email, address and pet.
 PEOPLE = {
     "misspelt, then moved": [
         ("Marianne", "Duval", 30, "md@example.com", "FR", "100"),
@@ -94,6 +94,16 @@ PEOPLE = {
         ("Tomas", "Berg", 50, "tb@example.com", "SE", "300"),
         ("Tomas", None, None, "tb@example.com", None, None),
     ],
+    "a rare name, twice": [
+        ("Isolde", "Quill", 20, None, "NO", None, "dog", "Rex", "Pug"),
+        ("Isolde", "Quill", 21, None, "NO", None, "dog", "Bo", "Pug"),
+    ],
+    "a common name, known by the pet": [
+        ("Sam", "Smith", 20, None, "UK", None, "dog", "Rex", "Pug"),
+        ("Sam", "Smith", 20, None, "UK", "400", "dog", "REX", "Pug"),
+    ],
+    "the common name with that breed": [("Sam", "Smith", 20, None, "UK", None, "dog", "Bo", "Pug")],
+    "the common name with a cat": [("Sam", "Smith", 20, None, "UK", None, "cat", "Bo", "Manx")],
     "nothing known": [(None,) * 6],
     **{name: [(name, "Roe", 40, "none@example.com", "US", name)] for name in "ABCD"},
 }

@@ -5,24 +5,30 @@ account, and strangers share a name. So two members match only if all of these h
 
 * their names are the same but for case, accents and a typo or two;
 * their ages, where both are known, fit one person over the years of the data;
-* they share a *clue*: an account, an email, an address, or a pet of one breed in one country.
+* they share a *clue*: an account, an email, an address, or a pet's name and type in one country.
 
 Someone who moves keeps the other clues, and matches chain. An account or email that is used
-under many first names is a placeholder, and no clue. A member whose name is incomplete joins
-through an account or email, provided that only one person uses it.
+under many first names is a placeholder, and no clue. Two cases need less:
+
+* A member whose name is incomplete joins through an account or email that only one person uses.
+* A name is a clue by itself if, in its country, it only ever comes with one age and one breed.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.analytics.identity import ADDRESS, accounts, groups_of
 from tillstar.functions.money import exact_sum, or_zero, to_amount
+from tillstar.functions.statistics import varies
 from tillstar.functions.text import fold
-from tillstar.operators.frames import union_all
+from tillstar.operators.concurrency import run_together
+from tillstar.operators.frames import on_all_cores, union_all
 from tillstar.operators.joins import lookup, with_group_totals
 from tillstar.operators.similarity import similar_texts
 from tillstar.operators.sizing import broadcast_if_small
-from tillstar.operators.staging import stage
+from tillstar.operators.staging import stage, stage_as_table
 from tillstar.schema import CUSTOMER
 from tillstar.star.model import Star
 
@@ -44,27 +50,34 @@ def _clue(kind: str, *parts: Column) -> Column:
     return F.concat(F.lit(kind), *(piece for part in parts for piece in (F.lit(":"), part)))
 
 
-def _clues(star: Star) -> DataFrame:
-    """One row per member and trusted ``clue``, with the member's folded names and age."""
-    country = fold("customer_country")
-    people = star.dimension(CUSTOMER).select(
+def _profiles(star: Star) -> DataFrame:
+    """What is compared of each member: folded texts, the age, and the ``clues`` among them."""
+    country = F.col("country")
+    members = on_all_cores(star.dimension(CUSTOMER)).withColumn("country", fold("customer_country"))
+    profiles = members.select(
         "customer_key",
+        "country",
         fold("customer_first_name").alias("first"),
         fold("customer_last_name").alias("last"),
+        fold("customer_pet_breed").alias("breed"),
         F.col("customer_age").cast("long").alias("age"),
         F.array(
             _clue("email", _email()),
             _clue("address", country, fold("customer_postal_code")),
-            _clue("pet", country, fold("customer_pet_type"), fold("customer_pet_breed")),
+            _clue("pet", country, fold("customer_pet_type"), fold("customer_pet_name")),
         ).alias("clues"),
     )
+    return stage_as_table(profiles.withColumn("name", F.concat("first", F.lit(" "), "last")))
+
+
+def _clues(star: Star, profiles: DataFrame) -> DataFrame:
+    """One row per member and trusted ``clue``, with the member's folded names and age."""
     account = _clue("account", F.col("sale_customer_id").cast("string"))
     account_clues = accounts(star).select("customer_key", account.alias("clue"))
     clues = stage(
-        people.withColumn("clue", F.explode(F.array_compact("clues")))
-        .unionByName(people.join(account_clues, "customer_key"))
-        .withColumn("name", F.concat("first", F.lit(" "), "last"))
-        .drop("clues")
+        profiles.withColumn("clue", F.explode(F.array_compact("clues")))
+        .unionByName(profiles.join(account_clues, "customer_key"))
+        .drop("clues", "country", "breed")
     )
     placeholders = (
         clues.where(F.col("clue").rlike(_PERSONAL_CLUE))
@@ -111,8 +124,8 @@ def _incomplete_name_matches(clues: DataFrame) -> DataFrame:
         "clue",
         "customer_key",
         owner=F.min_by("customer_key", F.struct(F.isnull("name"), "customer_key")),
-        shared=(F.min("first") < F.max("first")).eqNullSafe(True)
-        | (F.min("last") < F.max("last")).eqNullSafe(True)
+        shared=varies("first")
+        | varies("last")
         | (or_zero(F.max("age") - F.min("age")) > MAX_AGE_GAP),
     )
     return (
@@ -123,13 +136,32 @@ def _incomplete_name_matches(clues: DataFrame) -> DataFrame:
     )
 
 
+def _rare_name_matches(profiles: DataFrame) -> DataFrame:
+    """Edges among the members of a name that nothing suggests two people of its country bear."""
+    namesakes = with_group_totals(
+        profiles.dropna(subset=["country", "name", "breed", "age"]),
+        ("country", "name"),
+        "customer_key",
+        owner=F.min("customer_key"),
+        is_rare=~varies("breed") & (F.max("age") - F.min("age") <= MAX_AGE_GAP),
+    )
+    return namesakes.where("is_rare").select("customer_key", "owner")
+
+
 class People:
     """The customer members of a star, matched into people."""
 
     def __init__(self, star: Star):
         self._star = star
-        self._clues = _clues(star)
-        edges = _matches(self._clues).union(_incomplete_name_matches(self._clues))
+        profiles = _profiles(star)
+        self._clues = _clues(star, profiles)
+        rules = {
+            "whole names": partial(_matches, self._clues),
+            "incomplete names": partial(_incomplete_name_matches, self._clues),
+            "rare names": partial(_rare_name_matches, profiles),
+        }
+        matches = run_together(star.spark, rules).values()
+        edges = union_all(found.toDF("one", "other") for found in matches)
         self._members = groups_of(star.dimension(CUSTOMER), edges).withColumnsRenamed(
             {"group_key": "golden_key", "group_size": "member_count"}
         )

@@ -49,8 +49,7 @@ def visit_baskets(star: Star) -> Baskets:
 def bought_together(star: Star, min_baskets: int = 3) -> DataFrame:
     """Pairs of products that share visits. ``lift`` is how many times more often than by chance."""
     baskets = visit_baskets(star)
-    counts = stage(baskets.item_counts())
-    ends = {end: counts.toDF(end, f"baskets_{end}") for end in ("a", "b")}
+    ends = {end: baskets.item_counts.toDF(end, f"baskets_{end}") for end in ("a", "b")}
     expected = F.col("baskets_a").cast("double") * F.col("baskets_b")
     return lookup(stage(baskets.frequent_pairs(min_baskets)), ends, spread_by=("a", "b")).select(
         F.col("a").alias("product_a"),

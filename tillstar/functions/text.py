@@ -28,6 +28,9 @@ def _accented_letters() -> dict[str, str]:
 
 def fold(text: Column | str) -> Column:
     """The text for loose comparison: lower-case letters without accents and digits, or null."""
-    letters = _accented_letters()
-    plain = F.translate(F.lower(text), "".join(letters), "".join(letters.values()))
+    letters, lower = _accented_letters(), F.lower(text)
+    # translate looks up every character on its own, so ASCII text is spared it.
+    plain = F.when(F.length(text) == F.octet_length(text), lower).otherwise(
+        F.translate(lower, "".join(letters), "".join(letters.values()))
+    )
     return F.nullif(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", ""), F.lit(""))

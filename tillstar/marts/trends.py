@@ -5,32 +5,50 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_start
 from tillstar.functions.money import exact, exact_sum, from_cents, or_zero, to_amount, to_cents
-from tillstar.marts.totals import category_totals, sales_totals
+from tillstar.marts.totals import category_totals, roll_up, sales_totals
 from tillstar.operators.joins import left_join
 from tillstar.operators.ranking import top_rows_per_group
 from tillstar.operators.staging import stage_and_measure
 from tillstar.star.model import Star
 
+# What each axis adds to ``rolled_up`` where it is summed over. This tells a subtotal's nulls from
+# real ones.
+CUBE_AXES = {"year_number": 4, "store_country": 2, "product_category": 1}
+
+
+def _once_per_subtotal(rows: DataFrame) -> DataFrame:
+    """A copy of each row for every subset of the cube's axes, with the other axes set to null."""
+    copies = rows.withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(CUBE_AXES))))))
+    return copies.withColumns(
+        {
+            axis: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(axis))
+            for axis, bit in CUBE_AXES.items()
+        }
+    )
+
 
 def revenue_cube(star: Star) -> DataFrame:
     """Orders, distinct customers and revenue by year, store country and category, with subtotals.
 
-    ``rolled_up`` tells a subtotal's nulls from real ones: it adds 4 if the year is summed over,
-    2 for the country and 1 for the category. Sales are totalled per customer and cell before the
-    cube copies them eight times.
+    For the distinct count, ``DataFrame.cube`` would shuffle all eight copies of every row. Here a
+    customer's rows, at most one per cell, are brought together first and copied afterwards.
     """
-    axes = ("year_number", "store_country", "product_category")
-    sales = star.sales("sale_date", "store_country", "product_category")
-    return (
-        sales_totals(sales.withColumn("year_number", F.year("sale_date")), *axes, "customer_key")
-        .cube(*axes)
-        .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            F.sum("order_count").alias("order_count"),
-            F.count_distinct("customer_key").alias("customer_count"),
-            to_amount(F.sum("amount")).alias("revenue"),
-        )
-        .select("rolled_up", *axes, "order_count", "customer_count", "revenue")
+    cell = ("rolled_up", *CUBE_AXES)
+    sales = star.sales("sale_date", "store_country").withColumn("year_number", F.year("sale_date"))
+    finest = category_totals(star, sales, "year_number", "store_country")
+    totals = roll_up(_once_per_subtotal(finest), *cell)
+    by_customer = (
+        star.describe(sales, "product_category", spread_by="fact_sale_key")
+        .select("customer_key", *CUBE_AXES)
+        .distinct()
+        .repartition("customer_key")
+    )
+    buyers = _once_per_subtotal(by_customer).distinct().groupBy(*cell).count()
+    return left_join(totals, buyers, cell, match_nulls=True).select(
+        *cell,
+        "order_count",
+        F.col("count").alias("customer_count"),
+        to_amount("amount").alias("revenue"),
     )
 
 

@@ -6,9 +6,12 @@ A basket of n items holds n^2 / 2 pairs, so baskets are treated by size, and alw
 * The very largest are *set aside* and never expanded. Each item carries a bit mask of those it
   is in, from which their share of any pair's count can be read.
 * Other *large* ones are cut into tiles, and pairs of tiles are dealt out to different tasks.
+
+Spark's FP-growth is not used because it needs every basket whole in one row.
 """
 
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 from tillstar.operators.frames import shuffle_partitions, union_all
 from tillstar.operators.joins import lookup
 from tillstar.operators.ranking import top_rows
-from tillstar.operators.sizing import broadcast_if_small
+from tillstar.operators.sizing import broadcast_if_small, stage_and_size
 from tillstar.operators.staging import stage, stage_and_count
 
 SMALL_BASKET = 64
@@ -67,11 +70,12 @@ class Baskets:
         # Catalyst drops every branch of a plan that starts from an empty limit.
         self._large = stage(large) if self._large_count else large.limit(0)
 
+    @cached_property
     def item_counts(self) -> DataFrame:
         """Each ``item`` with the number of ``baskets`` that hold it."""
         items = self._small.select(F.explode("items").alias("item"))
         every = items.unionByName(self._large.select("item"))
-        return every.groupBy("item").agg(F.count(F.lit(1)).alias("baskets"))
+        return stage(every.groupBy("item").agg(F.count(F.lit(1)).alias("baskets")))
 
     def pairs_and_masks(
         self, set_aside: int, min_item_count: int = 1
@@ -83,24 +87,25 @@ class Baskets:
         * Each ``item`` of a set-aside basket with its ``mask``.
         """
         large = self._large
+        small_pairs = _each_with_later_items(self._small, "items").select(
+            F.col("item").alias("a"), F.explode("later").alias("b")
+        )
         if min_item_count > 1:
-            common = self.item_counts().where(F.col("baskets") >= min_item_count)
+            often = self.item_counts.where(F.col("baskets") >= min_item_count)
+            common, are_few = stage_and_size(often.select("item"))
             large = large.join(common, "item", "left_semi")
-        sizes = large.groupBy("basket").agg(F.count(F.lit(1)).alias("size"))
-        places = top_rows(sizes, [F.desc("size"), "basket"], min(set_aside, _MASK_BITS), "place")
-        members = large.join(sizes.join(places.drop("size"), "basket", "left"), "basket")
-        members = stage(members) if self._large_count else members
+            # Rare items are cut from small baskets only where that takes no shuffle.
+            for end in ("a", "b") if are_few else ():
+                small_pairs = small_pairs.join(F.broadcast(common.toDF(end)), end, "left_semi")
 
+        members = self._with_size_and_place(large, set_aside)
         masks = (
             members.dropna(subset="place")
             .groupBy("item")
             .agg(F.bit_or(F.expr("shiftleft(1L, int(place) - 1)")).alias("mask"))
         )
-        in_small = _each_with_later_items(self._small, "items").select(
-            F.col("item").alias("a"), F.explode("later").alias("b")
-        )
         counts = (
-            in_small.unionByName(self._tiled_pairs(members.where(F.isnull("place"))))
+            small_pairs.unionByName(self._tiled_pairs(members.where(F.isnull("place"))))
             .groupBy("a", "b")
             .agg(F.count(F.lit(1)).alias("baskets"))
         )
@@ -159,6 +164,14 @@ class Baskets:
             prefixes = frequent.select(F.slice("items", 1, F.size("items") - 1).alias("prefix"))
             growing = growing.join(broadcast_if_small(prefixes), "prefix", "left_semi")
 
+    def _with_size_and_place(self, large: DataFrame, set_aside: int) -> DataFrame:
+        """Add each basket's ``size`` and, if it is among the very largest, its ``place``."""
+        sizes = large.groupBy("basket").agg(F.count(F.lit(1)).alias("size"))
+        places = top_rows(sizes, [F.desc("size"), "basket"], min(set_aside, _MASK_BITS), "place")
+        described = sizes.join(places.drop("size"), "basket", "left")
+        members = lookup(large, {"basket": described}, spread_by="item")
+        return stage(members) if self._large_count else members
+
     def _partners_in_large_baskets(self, pairs: DataFrame) -> DataFrame:
         """Goes from the frequent pairs to the baskets, so that these are not expanded."""
         return (

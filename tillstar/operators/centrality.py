@@ -4,9 +4,10 @@ A set-aside basket links all its items with each other. What flows along those l
 one sum per basket, so they are never listed.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.baskets import Baskets, shared_bits
@@ -21,6 +22,7 @@ _SET_ASIDE = 8
 _LINKS_PER_ROW = 4096
 _RATE_ROW_BYTES = 24
 _MAX_STEPS = 100
+_LINK = "struct<item: bigint, target: bigint>"
 
 
 def _nodes(links: DataFrame, masks: DataFrame, items_by_mask: dict[int, int]) -> DataFrame:
@@ -49,12 +51,64 @@ def _nodes(links: DataFrame, masks: DataFrame, items_by_mask: dict[int, int]) ->
     )
 
 
-def _link_lists(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Rows of an ``item`` and some of its ``links``. No item has enough rows to be a hot key."""
-    counted = lookup(links, {"item": nodes.select("item", "neighbour_count")}, spread_by="target")
-    part = F.pmod(F.xxhash64("target"), F.ceil(F.col("neighbour_count") / _LINKS_PER_ROW))
-    listed = F.collect_list(F.struct("target", "weight")).alias("links")
-    return counted.groupBy("item", part.alias("part")).agg(listed)
+class _Graph:
+    """The staged nodes and links, and what flows along the links in one step.
+
+    Each node sends its ``rate``, the score per unit of weight, once for every shared basket.
+    """
+
+    def __init__(self, baskets: Baskets):
+        pairs, masks = baskets.pairs_and_masks(_SET_ASIDE)
+        both_ways = F.array(*(F.struct(x, y).cast(_LINK) for x, y in ("ab", "ba")))
+        only_here = (shared_bits("mask_a", "mask_b") == 0).cast("int").alias("neighbours")
+        self._links = stage_as_table(
+            pairs.select(F.inline(both_ways), F.col("baskets").alias("weight"), only_here)
+        )
+        items_by_mask = dict(masks.groupBy("mask").count().collect())
+        self._bits = range(max(items_by_mask, default=0).bit_length())
+        self.nodes, totals = stage_and_measure(
+            _nodes(self._links, masks, items_by_mask),
+            size=F.count(F.lit(1)),
+            weight=F.sum("total_weight"),
+        )
+        self.size, self.weight = totals["size"], totals["weight"]
+
+    def listed_inflows(self, scores: DataFrame) -> DataFrame:
+        """One ``item`` and ``inflow`` per listed link."""
+        spark = scores.sparkSession
+        if self.size * _RATE_ROW_BYTES <= broadcast_limit(spark):
+            sent = self._links.join(F.broadcast(scores.select("item", "rate")), "item")
+        else:
+            parts = F.explode(F.sequence(F.lit(0), _part_count() - 1)).alias("part")
+            sent = (
+                self._link_lists.repartition(shuffle_partitions(spark), "item", "part")
+                .join(scores.select("item", "rate", parts), ["item", "part"])
+                .select("rate", F.inline("links"))
+            )
+        return sent.selectExpr("target AS item", "rate * weight AS inflow")
+
+    def basket_rates(self) -> dict[str, Column]:
+        """Aggregates over the scores: the sum of the rates in each set-aside basket."""
+        return {f"rates_{bit}": F.expr(f"sum(getbit(mask, {bit}) * rate)") for bit in self._bits}
+
+    def set_aside_inflow(self, rates: Mapping[str, float]) -> Column:
+        """What an item gets from the others in its set-aside baskets, given ``basket_rates``."""
+        terms = (f"getbit(mask, {bit}) * ({rates[f'rates_{bit}']}D - rate)" for bit in self._bits)
+        return F.expr(" + ".join(terms) or "0")
+
+    @cached_property
+    def _link_lists(self) -> DataFrame:
+        """Rows of an ``item`` and some of its ``links``. No item has enough rows to be hot."""
+        counts = self.nodes.select("item", "neighbour_count")
+        return stage_as_table(
+            lookup(self._links, {"item": counts}, spread_by="target")
+            .groupBy("item", F.pmod(F.xxhash64("target"), _part_count()).alias("part"))
+            .agg(F.collect_list(F.struct("target", "weight")).alias("links"))
+        )
+
+
+def _part_count() -> Column:
+    return F.ceil(F.col("neighbour_count") / _LINKS_PER_ROW)
 
 
 def _chebyshev_weights(damping: float) -> Iterator[float]:
@@ -72,62 +126,35 @@ def basket_pagerank(baskets: Baskets, damping: float = 0.85, tolerance: float =
     The iteration ends when no equation is off by more than ``tolerance`` times the share that
     every item gets for free. That proves each score to be within ``tolerance`` of its true value.
     """
-    pairs, masks = baskets.pairs_and_masks(_SET_ASIDE)
-    spark = pairs.sparkSession
-    ends = [F.struct(F.col(x).alias("item"), F.col(y).alias("target")) for x, y in ("ab", "ba")]
-    only_here = (shared_bits("mask_a", "mask_b") == 0).cast("int").alias("neighbours")
-    links = stage_as_table(
-        pairs.select(F.inline(F.array(*ends)), F.col("baskets").alias("weight"), only_here)
-    )
-    items_by_mask = dict(masks.groupBy("mask").count().collect())
-    nodes, graph = stage_and_measure(
-        _nodes(links, masks, items_by_mask), size=F.count(F.lit(1)), weight=F.sum("total_weight")
-    )
-    if not graph["size"]:
-        return nodes.select("item", "neighbour_count", F.lit(0.0).alias("score"))
-
-    few_items = graph["size"] * _RATE_ROW_BYTES <= broadcast_limit(spark)
-    lists = None if few_items else stage_as_table(_link_lists(links, nodes))
-
-    def inflows(scores: DataFrame) -> DataFrame:
-        if few_items:
-            sent = links.join(F.broadcast(scores.select("item", "rate")), "item")
-        else:
-            parts = f"explode(sequence(0, ceil(neighbour_count / {_LINKS_PER_ROW}) - 1)) AS part"
-            sent = (
-                lists.repartition(shuffle_partitions(spark), "item", "part")
-                .join(scores.selectExpr("item", "rate", parts), ["item", "part"])
-                .selectExpr("rate", "inline(links)")
-            )
-        return sent.selectExpr("target AS item", "rate * weight AS inflow")
+    graph = _Graph(baskets)
+    if not graph.size:
+        return graph.nodes.select("item", "neighbour_count", F.lit(0.0).alias("score"))
 
-    free = (1 - damping) / graph["size"]
-    bits = range(max(items_by_mask, default=0).bit_length())
-    measures = {f"sum_{bit}": F.expr(f"sum(getbit(mask, {bit}) * rate)") for bit in bits}
-    measures["error"] = F.expr("max(abs(settled - previous))")
-    state = [*nodes.columns, "score", "previous", "rate"]
-    gathered = [F.sum(name).alias(name) for name in (*state[1:], "inflow")]
+    free = (1 - damping) / graph.size
+    previous = F.col("previous")
+    measures = {"error": F.max(F.abs(F.col("settled") - previous)), **graph.basket_rates()}
+    # Only an item's own row has these columns, so their sums carry them to the next step.
+    carried = [*graph.nodes.columns[1:], "score", "previous", "rate"]
+    sums = [F.sum(name).alias(name) for name in (*carried, "inflow")]
 
     # On a symmetric graph, a node's share of the weight is already close to its score.
-    guess = free + damping * F.col("total_weight") / graph["weight"]
-    scores = nodes.withColumns({"score": guess, "previous": F.lit(0.0), "settled": guess})
+    guess = free + damping * F.col("total_weight") / graph.weight
+    scores = graph.nodes.withColumns({"score": guess, "previous": F.lit(0.0), "settled": guess})
     for overshoot in _chebyshev_weights(damping):
-        rated = scores.selectExpr("*", "score / total_weight AS rate")
+        rated = scores.withColumn("rate", F.expr("score / total_weight"))
         scores, seen = stage_and_measure(rated, **measures)
         if seen["error"] <= tolerance * free:
             return scores.selectExpr("item", "neighbour_count", "settled AS score")
-        in_own_baskets = [f"getbit(mask, {bit}) * ({seen[f'sum_{bit}']}D - rate)" for bit in bits]
-        settled = f"{free}D + {damping}D * ({' + '.join(['ifnull(inflow, 0)', *in_own_baskets])})"
+        settled = free + damping * (F.zeroifnull("inflow") + graph.set_aside_inflow(seen))
         scores = (
-            scores.selectExpr(*state)
-            .unionByName(inflows(scores), allowMissingColumns=True)
+            scores.unionByName(graph.listed_inflows(scores), allowMissingColumns=True)
             .groupBy("item")
-            .agg(*gathered)
-            .selectExpr(
-                *nodes.columns,
-                f"previous + {overshoot}D * ({settled} - previous) AS score",
-                "score AS previous",
-                f"{settled} AS settled",
+            .agg(*sums)
+            .select(
+                *graph.nodes.columns,
+                (previous + overshoot * (settled - previous)).alias("score"),
+                F.col("score").alias("previous"),
+                settled.alias("settled"),
             )
         )
     raise ArithmeticError(f"The scores did not settle within {_MAX_STEPS} steps")
