@@ -43,7 +43,10 @@ def shared_bits(one: str, other: str) -> Column:
 
 
 class Baskets:
-    """The sets of distinct ``item`` values of the lines that share the ``basket`` columns."""
+    """The sets of distinct ``item`` values of the lines that share the ``basket`` columns.
+
+    The first column of ``lines`` should tell them apart; a hot basket is salted by it.
+    """
 
     def __init__(
         self,
@@ -55,20 +58,20 @@ class Baskets:
     ):
         self._tile_size = tile_size
         lines = lines.dropna(subset=[*basket, item]).withColumn("item", F.col(item).cast("long"))
-        line_counts = lines.groupBy(*basket).count()
-        long_ones = broadcast_if_small(line_counts.where(F.col("count") > small_basket))
-        self._large_count = long_ones.count()
+        long_ones, self._large_count = stage_and_count(
+            lines.groupBy(*basket).count().where(F.col("count") > small_basket)
+        )
+        marked = lookup(lines, {tuple(basket): long_ones}, spread_by=lines.columns[0])
         self._small, small_count = stage_and_count(
-            lines.join(long_ones, list(basket), "left_anti")
+            marked.where(F.isnull("count"))
             .groupBy(*basket)
             .agg(F.sort_array(F.collect_set("item")).alias("items"))
             .select("items")
         )
         self.count = small_count + self._large_count
-        large = lines.join(long_ones, list(basket), "left_semi")
-        large = large.select(F.struct(*basket).alias("basket"), "item").distinct()
+        large = marked.dropna(subset="count").select(F.struct(*basket).alias("basket"), "item")
         # Catalyst drops every branch of a plan that starts from an empty limit.
-        self._large = stage(large) if self._large_count else large.limit(0)
+        self._large = stage(large.distinct()) if self._large_count else large.limit(0)
 
     @cached_property
     def item_counts(self) -> DataFrame:

@@ -20,21 +20,21 @@ def league_table(
 
     Null is a group. ``top`` keeps only the leaders by the first rank, with unchanged figures.
     """
-    build = _with_windows if members.is_small else _with_ranges_and_joins
+    build = _in_one_task if members.is_small else _with_ranges_and_joins
     return build(members.rows, ranks, groups, top)
 
 
-def _with_windows(
+def _in_one_task(
     members: DataFrame, ranks: Mapping[str, Order], groups: GroupTotals, top: int | None
 ) -> DataFrame:
     """For a few members, such as stores, one task is done before a shuffle would have begun."""
-    added = {
-        name: F.row_number().over(Window.orderBy(*order)).cast("long")
-        for name, order in ranks.items()
-    }
+    table = members.coalesce(1)
     for group, totals in groups.items():
-        added |= {name: total.over(Window.partitionBy(*group)) for name, total in totals.items()}
-    table = members.coalesce(1).withColumns(added)
+        in_group = Window.partitionBy(*group)
+        table = table.withColumns({name: total.over(in_group) for name, total in totals.items()})
+    position = F.monotonically_increasing_id() + 1
+    for name, order in reversed(ranks.items()):
+        table = table.sortWithinPartitions(*order).withColumn(name, position)
     return table if top is None else table.where(F.col(next(iter(ranks))) <= top)
 
 
