@@ -87,7 +87,7 @@ def test_a_stopped_nightly_run_resumes_without_redoing_tables(spark, landing, lo
     with stopped_at(FACT_TABLE):
         run()
     with pytest.raises(UnfinishedLoadError):
-        Star.stored_in(Warehouse(spark, tmp_path))
+        Star.at(spark, tmp_path)
     with stopped_at("report_store_sales"):
         run()
     summary = {row.table_name: row[1:4] for row in run().collect()}

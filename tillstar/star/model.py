@@ -79,9 +79,8 @@ class Star:
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> "Star":
         """The star in a folder: that of a warehouse, or the ``dwh_*`` tables of a dataset."""
-        warehouse = Warehouse(spark, folder)
-        if exists(spark, warehouse.location(STAR_LAYER, FACT_TABLE)):
-            return cls.stored_in(warehouse)
+        if exists(spark, f"{folder}/{STAR_LAYER}"):
+            return cls.stored_in(Warehouse(spark, folder))
         return cls(spark, lambda name: read_table(spark, folder, _DATASET_NAMES[name]))
 
     @classmethod
