@@ -20,6 +20,8 @@ CONTENTS = [sorted(random.sample(range(22), size)) for size in SIZES] + [[99], [
 def baskets_of(spark):
     """Baskets of more than five lines count as large here, and are cut into tiles of three."""
     lines = [(visit, item) for visit, items in enumerate(CONTENTS) for item in (*items, items[0])]
+    # Many lines of one product make a large basket that links nothing.
+    lines += [(CONTENTS.index([99]), 99)] * 5
     rows = frame(spark, "visit int, product int", [*lines, (None, 1), (1, None)])
     return Baskets(rows, ["visit"], "product", small_basket=5, tile_size=3)
 
@@ -69,6 +71,15 @@ def test_pagerank_solves_its_equations(request, session):
     assert_is_pagerank(basket_pagerank(baskets_of(request.getfixturevalue(session))), CONTENTS)
 
 
+def test_centrality_of_a_star_with_only_small_baskets(spark):
+    facts = [
+        {"sale_customer_id": customer, "date_key": 20230101, "sale_product_id": product}
+        for customer, products in enumerate(CONTENTS)
+        for product in products
+    ]
+    assert_is_pagerank(centrality(small_star(spark, facts)), CONTENTS)
+
+
 def test_products_that_share_no_visit_have_no_centrality(spark):
     visit = {"sale_customer_id": 1, "store_key": 1, "date_key": 20230101}
     changes = [{}, {"sale_customer_id": 2}, {"store_key": 2}, {"date_key": 20230102}]

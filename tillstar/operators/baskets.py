@@ -46,6 +46,7 @@ class Baskets:
     """The sets of distinct ``item`` values of the lines that share the ``basket`` columns.
 
     The first column of ``lines`` should tell them apart; a hot basket is salted by it.
+    ``large`` has one row per ``basket`` and ``item`` of the ``large_count`` large baskets.
     """
 
     def __init__(
@@ -58,7 +59,7 @@ class Baskets:
     ):
         self._tile_size = tile_size
         lines = lines.dropna(subset=[*basket, item]).withColumn("item", F.col(item).cast("long"))
-        long_ones, self._large_count = stage_and_count(
+        long_ones, self.large_count = stage_and_count(
             lines.groupBy(*basket).count().where(F.col("count") > small_basket)
         )
         marked = lookup(lines, {tuple(basket): long_ones}, spread_by=lines.columns[0])
@@ -68,18 +69,23 @@ class Baskets:
             .agg(F.sort_array(F.collect_set("item")).alias("items"))
             .select("items")
         )
-        self.count = small_count + self._large_count
+        self.count = small_count + self.large_count
         large = marked.dropna(subset="count").select(F.struct(*basket).alias("basket"), "item")
         # Catalyst drops every branch of a plan that starts from an empty limit.
-        self._large = stage(large.distinct()) if self._large_count else large.limit(0)
+        self.large = stage(large.distinct()) if self.large_count else large.limit(0)
 
     @cached_property
     def item_counts(self) -> DataFrame:
         """Each ``item`` with the number of ``baskets`` that hold it."""
         items = self._small.select(F.explode("items").alias("item"))
-        every = items.unionByName(self._large.select("item"))
+        every = items.unionByName(self.large.select("item"))
         return stage(every.groupBy("item").agg(F.count(F.lit(1)).alias("baskets")))
 
+    def small_pairs(self) -> DataFrame:
+        """Items ``a`` below ``b``, once for every small basket that holds both."""
+        firsts = _each_with_later_items(self._small, "items")
+        return firsts.select(F.col("item").alias("a"), F.explode("later").alias("b"))
+
     def pairs_and_masks(
         self, set_aside: int, min_item_count: int = 1
     ) -> tuple[DataFrame, DataFrame]:
@@ -89,10 +95,7 @@ class Baskets:
           ``mask_a`` and ``mask_b``. Counts are whole for items in ``min_item_count`` baskets.
         * Each ``item`` of a set-aside basket with its ``mask``.
         """
-        large = self._large
-        small_pairs = _each_with_later_items(self._small, "items").select(
-            F.col("item").alias("a"), F.explode("later").alias("b")
-        )
+        large, small_pairs = self.large, self.small_pairs()
         if min_item_count > 1:
             often = self.item_counts.where(F.col("baskets") >= min_item_count)
             common, are_few = stage_and_size(often.select("item"))
@@ -173,13 +176,13 @@ class Baskets:
         places = top_rows(sizes, [F.desc("size"), "basket"], min(set_aside, _MASK_BITS), "place")
         described = sizes.join(places.drop("size"), "basket", "left")
         members = lookup(large, {"basket": described}, spread_by="item")
-        return stage(members) if self._large_count else members
+        return stage(members) if self.large_count else members
 
     def _partners_in_large_baskets(self, pairs: DataFrame) -> DataFrame:
         """Goes from the frequent pairs to the baskets, so that these are not expanded."""
         return (
-            pairs.join(self._large.withColumnRenamed("item", "a"), "a")
-            .join(self._large.withColumnRenamed("item", "b"), ["basket", "b"], "left_semi")
+            pairs.join(self.large.withColumnRenamed("item", "a"), "a")
+            .join(self.large.withColumnRenamed("item", "b"), ["basket", "b"], "left_semi")
             .groupBy("basket", F.array("a").alias("prefix"))
             .agg(F.sort_array(F.collect_list("b")).alias("next"))
             .drop("basket")

@@ -1,10 +1,11 @@
 """PageRank on the graph in which two items are linked once for every basket that holds both.
 
-A set-aside basket links all its items with each other. What flows along those links follows from
-one sum per basket, so they are never listed.
+In a step, each item sends its *rate*, the score per unit of weight, along all its links. Only the
+links of small baskets are listed. In a large basket an item gets the sum of all rates but its own,
+so a step costs as much as the basket has items, not pairs.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.baskets import Baskets, shared_bits
 from tillstar.operators.frames import shuffle_partitions
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import lookup, with_group_totals
 from tillstar.operators.sizing import broadcast_limit
 from tillstar.operators.staging import stage_and_measure, stage_as_table
 
@@ -20,81 +21,93 @@ from tillstar.operators.staging import stage_and_measure, stage_as_table
 _SET_ASIDE = 8
 # An item's links are kept in rows of about this many, so that a hub is shared among tasks.
 _LINKS_PER_ROW = 4096
-_RATE_ROW_BYTES = 24
+# The size of an item or basket with its rate.
+_RATE_ROW_BYTES = 64
 _MAX_STEPS = 100
-_LINK = "struct<item: bigint, target: bigint>"
-
-
-def _nodes(links: DataFrame, masks: DataFrame, items_by_mask: dict[int, int]) -> DataFrame:
-    """Each linked ``item`` with its ``mask``, ``total_weight`` and ``neighbour_count``."""
-    weights, neighbours = [0], [0]
-    for mask in range(1, max(items_by_mask, default=0) + 1):
-        overlaps = [((mask & other).bit_count(), items) for other, items in items_by_mask.items()]
-        weights.append(sum(shared * items for shared, items in overlaps) - mask.bit_count())
-        neighbours.append(sum(items for shared, items in overlaps if shared) - 1)
-    set_aside = masks.select(
-        "item",
-        "mask",
-        F.get(F.lit(weights), F.col("mask").cast("int")).alias("weight"),
-        F.get(F.lit(neighbours), F.col("mask").cast("int")).alias("neighbours"),
-    )
+# A checkpoint inherits Spark's size estimate, which a step may square. A table starts afresh.
+_STEPS_PER_TABLE = 5
+
+
+def _neighbours(baskets: Baskets) -> DataFrame:
+    """Rows of ``item`` and ``neighbours`` that add up to the number of items it is linked to."""
+    pairs, masks = baskets.pairs_and_masks(_SET_ASIDE)
+    items_by_mask = dict(masks.groupBy("mask").count().collect())
+    by_mask = [
+        sum(items for other, items in items_by_mask.items() if mask & other) - 1
+        for mask in range(max(items_by_mask, default=0) + 1)
+    ]
+    in_set_aside = masks.select("item", F.get(F.lit(by_mask), F.col("mask").cast("int")))
     return (
-        links.select("item", F.lit(0).alias("mask"), "weight", "neighbours")
-        .unionByName(set_aside)
-        .groupBy("item")
-        .agg(
-            F.max("mask").alias("mask"),
-            F.sum("weight").alias("total_weight"),
-            F.sum("neighbours").alias("neighbour_count"),
-        )
-        .where("total_weight > 0")
+        pairs.where(shared_bits("mask_a", "mask_b") == 0)
+        .select(F.explode(F.array("a", "b")).alias("item"), F.lit(1).alias("neighbours"))
+        .union(in_set_aside)
     )
 
 
-class _Graph:
-    """The staged nodes and links, and what flows along the links in one step.
+def _part_count() -> Column:
+    return F.ceil(F.col("neighbour_count") / _LINKS_PER_ROW)
 
-    Each node sends its ``rate``, the score per unit of weight, once for every shared basket.
-    """
+
+class _Graph:
+    """The ``nodes``, each an ``item`` with its ``total_weight`` and ``neighbour_count``, and what
+    flows between them in one step."""
 
     def __init__(self, baskets: Baskets):
-        pairs, masks = baskets.pairs_and_masks(_SET_ASIDE)
-        both_ways = F.array(*(F.struct(x, y).cast(_LINK) for x, y in ("ab", "ba")))
-        only_here = (shared_bits("mask_a", "mask_b") == 0).cast("int").alias("neighbours")
+        self._baskets = baskets
+        self._spark = baskets.large.sparkSession
+        pairs = baskets.small_pairs().groupBy("a", "b").count()
+        ends = [F.struct(F.col(x).alias("item"), F.col(y).alias("target")) for x, y in ("ab", "ba")]
         self._links = stage_as_table(
-            pairs.select(F.inline(both_ways), F.col("baskets").alias("weight"), only_here)
+            pairs.select(F.inline(F.array(*ends)), F.col("count").alias("weight"))
         )
-        items_by_mask = dict(masks.groupBy("mask").count().collect())
-        self._bits = range(max(items_by_mask, default=0).bit_length())
         self.nodes, totals = stage_and_measure(
-            _nodes(self._links, masks, items_by_mask),
-            size=F.count(F.lit(1)),
-            weight=F.sum("total_weight"),
+            self._linked_items(), size=F.count(F.lit(1)), weight=F.sum("total_weight")
         )
         self.size, self.weight = totals["size"], totals["weight"]
 
-    def listed_inflows(self, scores: DataFrame) -> DataFrame:
-        """One ``item`` and ``inflow`` per listed link."""
-        spark = scores.sparkSession
-        if self.size * _RATE_ROW_BYTES <= broadcast_limit(spark):
+    def inflows(self, scores: DataFrame) -> DataFrame:
+        """Rows of ``item`` and ``inflow`` that add up to what the nodes' rates bring it."""
+        listed = self._along_links(scores)
+        return listed.union(self._in_large_baskets(scores)) if self._baskets.large_count else listed
+
+    def _linked_items(self) -> DataFrame:
+        shares = self._links.select("item", "weight")
+        if self._baskets.large_count:
+            members = with_group_totals(
+                self._baskets.large, "basket", "item", weight=F.count(F.lit(1)) - 1
+            )
+            shares = shares.union(members.select("item", "weight"))
+            shares = shares.unionByName(_neighbours(self._baskets), allowMissingColumns=True)
+        else:
+            shares = shares.withColumn("neighbours", F.lit(1))
+        sums = F.sum("weight").alias("total_weight"), F.sum("neighbours").alias("neighbour_count")
+        return shares.groupBy("item").agg(*sums).where("total_weight > 0")
+
+    def _are_few(self, rows: int) -> bool:
+        return rows * _RATE_ROW_BYTES <= broadcast_limit(self._spark)
+
+    def _along_links(self, scores: DataFrame) -> DataFrame:
+        if self._are_few(self.size):
             sent = self._links.join(F.broadcast(scores.select("item", "rate")), "item")
         else:
             parts = F.explode(F.sequence(F.lit(0), _part_count() - 1)).alias("part")
             sent = (
-                self._link_lists.repartition(shuffle_partitions(spark), "item", "part")
+                self._link_lists.repartition(shuffle_partitions(self._spark), "item", "part")
                 .join(scores.select("item", "rate", parts), ["item", "part"])
                 .select("rate", F.inline("links"))
             )
         return sent.selectExpr("target AS item", "rate * weight AS inflow")
 
-    def basket_rates(self) -> dict[str, Column]:
-        """Aggregates over the scores: the sum of the rates in each set-aside basket."""
-        return {f"rates_{bit}": F.expr(f"sum(getbit(mask, {bit}) * rate)") for bit in self._bits}
+    def _in_large_baskets(self, scores: DataFrame) -> DataFrame:
+        def joined(members: DataFrame, key: str, table: DataFrame, table_rows: int) -> DataFrame:
+            if self._are_few(table_rows):
+                return members.join(F.broadcast(table), key)
+            return lookup(members, {key: table}, spread_by=("basket", "item")).dropna()
 
-    def set_aside_inflow(self, rates: Mapping[str, float]) -> Column:
-        """What an item gets from the others in its set-aside baskets, given ``basket_rates``."""
-        terms = (f"getbit(mask, {bit}) * ({rates[f'rates_{bit}']}D - rate)" for bit in self._bits)
-        return F.expr(" + ".join(terms) or "0")
+        rated = joined(self._baskets.large, "item", scores.select("item", "rate"), self.size)
+        sums = rated.groupBy("basket").agg(F.sum("rate").alias("all_rates"))
+        summed = joined(rated, "basket", sums, self._baskets.large_count)
+        return summed.selectExpr("item", "all_rates - rate AS inflow")
 
     @cached_property
     def _link_lists(self) -> DataFrame:
@@ -107,10 +120,6 @@ class _Graph:
         )
 
 
-def _part_count() -> Column:
-    return F.ceil(F.col("neighbour_count") / _LINKS_PER_ROW)
-
-
 def _chebyshev_weights(damping: float) -> Iterator[float]:
     """How far each step overshoots. On a symmetric graph this needs a quarter of the steps."""
     yield 1.0
@@ -130,24 +139,24 @@ def basket_pagerank(baskets: Baskets, damping: float = 0.85, tolerance: float =
     if not graph.size:
         return graph.nodes.select("item", "neighbour_count", F.lit(0.0).alias("score"))
 
-    free = (1 - damping) / graph.size
-    previous = F.col("previous")
-    measures = {"error": F.max(F.abs(F.col("settled") - previous)), **graph.basket_rates()}
-    # Only an item's own row has these columns, so their sums carry them to the next step.
-    carried = [*graph.nodes.columns[1:], "score", "previous", "rate"]
-    sums = [F.sum(name).alias(name) for name in (*carried, "inflow")]
+    free, previous = (1 - damping) / graph.size, F.col("previous")
+    settled = free + damping * F.col("inflow")
+    error = F.max(F.abs(F.col("settled") - previous))
+    # Only an item's own row has the first of these columns, so their sums carry them along.
+    sums = [F.sum(n).alias(n) for n in (*graph.nodes.columns[1:], "score", "previous", "inflow")]
 
     # On a symmetric graph, a node's share of the weight is already close to its score.
     guess = free + damping * F.col("total_weight") / graph.weight
     scores = graph.nodes.withColumns({"score": guess, "previous": F.lit(0.0), "settled": guess})
-    for overshoot in _chebyshev_weights(damping):
+    for step, overshoot in enumerate(_chebyshev_weights(damping), 1):
+        if step % _STEPS_PER_TABLE == 0:
+            scores = stage_as_table(scores)
         rated = scores.withColumn("rate", F.expr("score / total_weight"))
-        scores, seen = stage_and_measure(rated, **measures)
+        scores, seen = stage_and_measure(rated, error=error)
         if seen["error"] <= tolerance * free:
             return scores.selectExpr("item", "neighbour_count", "settled AS score")
-        settled = free + damping * (F.zeroifnull("inflow") + graph.set_aside_inflow(seen))
         scores = (
-            scores.unionByName(graph.listed_inflows(scores), allowMissingColumns=True)
+            scores.unionByName(graph.inflows(scores), allowMissingColumns=True)
             .groupBy("item")
             .agg(*sums)
             .select(

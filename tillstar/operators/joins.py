@@ -14,6 +14,8 @@ Key = str | tuple[str, ...]
 
 # A key with this share of the rows is salted. Milder skew is left to adaptive execution.
 HOT_SHARE = 0.005
+# Enough to miss no such key, and few enough for one task to merge thousands of sketches.
+_SKETCH_COUNTERS = 1000
 
 
 def _names(key: Key) -> tuple[str, ...]:
@@ -29,8 +31,8 @@ def _hot_hashes(rows: DataFrame, keys: Sequence[Key]) -> dict[Key, list[int]]:
     """For each key, the hashes of its hot values: at most ``1 / HOT_SHARE``, found in one pass."""
     if not keys:
         return {}
-    most = F.lit(int(1 / HOT_SHARE))
-    sketches = [F.call_function("approx_top_k", _key_hash(rows, key), most) for key in keys]
+    limits = F.lit(int(1 / HOT_SHARE)), F.lit(_SKETCH_COUNTERS)
+    sketches = [F.call_function("approx_top_k", _key_hash(rows, key), *limits) for key in keys]
     total, *commonest = in_few_tasks(rows).agg(F.count(F.lit(1)), *sketches).first()
     return {
         key: [value for value, count in counts if count >= HOT_SHARE * total]
