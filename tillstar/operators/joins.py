@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.concurrency import run_together
 from tillstar.operators.frames import in_few_tasks, shuffle_partitions
-from tillstar.operators.sizing import Sized, fits_broadcast, stage_and_size
+from tillstar.operators.sizing import size_up
 
 Key = str | tuple[str, ...]
 
@@ -74,25 +74,22 @@ def lookup(
 
     ``tables`` maps key columns of ``rows`` to a table that holds each key at most once.
 
-    A table is broadcast if it is small by its estimated size, or else by its measured one. For
-    the others, one extra pass over the key columns finds the hot keys, which are salted by the
-    ``spread_by`` columns. Small tables are joined last, so that no shuffle carries their columns;
-    ``small_first`` is for tables whose keys are wider than what they add.
+    A small table is broadcast, and no other. For the others, one extra pass over the key columns
+    finds the hot keys, which are salted by the ``spread_by`` columns. Small tables are joined
+    last, so that no shuffle carries their columns; ``small_first`` is for tables whose keys are
+    wider than what they add.
     """
-    unsure = [key for key, table in tables.items() if not fits_broadcast(table)]
-    measurements = {key: partial(stage_and_size, tables[key]) for key in unsure}
-    sized = {key: Sized(table, is_small=True) for key, table in tables.items()}
-    sized |= run_together(rows.sparkSession, measurements)
+    measurements = {key: partial(size_up, table) for key, table in tables.items()}
+    sized = run_together(rows.sparkSession, measurements)
     hot = _hot_hashes(rows, [key for key in sized if not sized[key].is_small])
 
     joined = rows
     for key in sorted(sized, key=lambda key: sized[key].is_small, reverse=small_first):
-        table, is_small = sized[key]
+        table = sized[key].for_join()
         if hot.get(key):
             joined = _salted_join(joined, table, key, hot[key], spread_by, match_nulls)
         else:
-            side = F.broadcast(table) if is_small else table
-            joined = left_join(joined, side, _names(key), match_nulls)
+            joined = left_join(joined, table, _names(key), match_nulls)
     added = [name for key in tables for name in tables[key].columns if name not in _names(key)]
     return joined.selectExpr(*rows.columns, *added)
 

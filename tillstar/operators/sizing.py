@@ -1,16 +1,19 @@
 """Whether a table is *small*: within ``spark.sql.autoBroadcastJoinThreshold``.
 
-Only a small table is ever broadcast, or worked on by a single task.
+Only a small table is ever broadcast, or worked on by a single task. Spark's own estimate follows
+the size of compressed files, which says nothing about text: a megabyte of Parquet can hold
+gigabytes of one repeated description. A table with text is therefore always measured.
 """
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators.staging import stage_and_measure
 
 _VARIABLE_WIDTH = ("string", "binary", "array", "struct", "map")
+_SCAN_NODES = {"Project", "Filter", "LogicalRelation", "LogicalRDD", "LocalRelation"}
 
 
 class Sized(NamedTuple):
@@ -19,6 +22,10 @@ class Sized(NamedTuple):
     rows: DataFrame
     is_small: bool
 
+    def for_join(self) -> DataFrame:
+        """The table marked for a broadcast if it is small, and against one if it is not."""
+        return self.rows.hint("broadcast" if self.is_small else "merge")
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The size of the largest small table in bytes; negative if broadcasts are turned off."""
@@ -30,27 +37,58 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table is small by Spark's estimate, which takes no job to find out."""
+def _variable_columns(table: DataFrame) -> list[str]:
+    return [name for name, type_ in table.dtypes if type_.startswith(_VARIABLE_WIDTH)]
+
+
+def _bytes_in_memory(table: DataFrame) -> Column:
+    widths = [f"ifnull(octet_length(string({name})), 0)" for name in _variable_columns(table)]
+    row_bytes = " + ".join([f"8L * {len(table.columns) + 1}", *widths])
+    return F.expr(f"ifnull(sum({row_bytes}), 0)")
+
+
+def _looks_small(table: DataFrame) -> bool:
     return estimated_bytes(table) <= broadcast_limit(table.sparkSession)
 
 
+def _measures_small(table: DataFrame) -> bool:
+    limit = broadcast_limit(table.sparkSession)
+    return limit >= 0 and table.agg(_bytes_in_memory(table)).first()[0] <= limit
+
+
+def _is_plain_scan(table: DataFrame) -> bool:
+    node = table._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() in _SCAN_NODES:
+        if node.children().isEmpty():
+            return True
+        node = node.children().head()
+    return False
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table is small. That takes a job only if it looks small and holds text."""
+    return _looks_small(table) and (not _variable_columns(table) or _measures_small(table))
+
+
 def stage_and_size(table: DataFrame) -> Sized:
     """Stage the table, and measure in the same pass whether it is small."""
-    widths = [
-        f"ifnull(octet_length(string({name})), 0)"
-        for name, type_ in table.dtypes
-        if type_.startswith(_VARIABLE_WIDTH)
-    ]
-    row_bytes = " + ".join([f"8L * {len(table.columns) + 1}", *widths])
-    staged, seen = stage_and_measure(table, size=F.expr(f"ifnull(sum({row_bytes}), 0)"))
+    staged, seen = stage_and_measure(table, size=_bytes_in_memory(table))
     return Sized(staged, seen["size"] <= broadcast_limit(table.sparkSession))
 
 
+def size_up(table: DataFrame) -> Sized:
+    """Find out in the cheapest way whether the table is small. It is staged only if measuring
+    it would otherwise compute it twice."""
+    if not _variable_columns(table) and _looks_small(table):
+        return Sized(table, is_small=True)
+    if _is_plain_scan(table):
+        return Sized(table, _measures_small(table))
+    return stage_and_size(table)
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """The table staged, and marked for broadcast if it measures small.
 
     Adaptive execution would come to the same choice, but only after shuffling the other side.
     """
-    staged, is_small = stage_and_size(table)
-    return F.broadcast(staged) if is_small else staged
+    return stage_and_size(table).for_join()
