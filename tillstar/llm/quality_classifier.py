@@ -12,14 +12,16 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.batches import Batches, flattened, lists_of, mixed, record_batch, slices
+from tillstar.llm.batches import Batches, lists_of, mixed, record_batch, slices
+from tillstar.llm.expressions import let
 from tillstar.llm.quality_features import Logistic, features, fit_logistic, plain_words
 from tillstar.llm.shrinkage import mean_rate, prior_strength, shrunk_rate
 from tillstar.llm.tables import texts_of
-from tillstar.operators.frames import union_all
+from tillstar.operators.concurrency import run_together
 from tillstar.operators.joins import lookup
 from tillstar.operators.ranking import top_rows_per_group
 from tillstar.operators.staging import stage, stage_as_table
@@ -36,17 +38,17 @@ _MAX_CERTAINTY = 1 - 1e-6
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The hashes of the telltale words, and a regression for each flaw that the labels show."""
+    """For each flaw that the labels show: the hashes of its telltale words, and a regression."""
 
-    telltales: np.ndarray
-    flaws: Mapping[str, Logistic]
+    telltales: Mapping[str, np.ndarray]
+    regressions: Mapping[str, Logistic]
 
     def evidence(self, text: Column) -> Column:
         """The probability, from the text alone, that it has none of the flaws; 0 without words."""
 
         def of_slice(texts: pa.Array) -> np.ndarray:
-            rows = features(texts, self.telltales)
-            free = (1 - flaw.probability(rows) for flaw in self.flaws.values())
+            rows = zip(self.telltales, features(texts, self.telltales.values()))
+            free = (1 - self.regressions[flaw].probability(values) for flaw, values in rows)
             return np.prod([np.ones(len(texts)), *free], axis=0)
 
         @F.arrow_udf("double")
@@ -57,21 +59,33 @@ class QualityModel:
         return flawless(text) * text.rlike(r"\S").cast("int")
 
 
+def _lowest_phrase_hash(words: Column) -> Column:
+    def phrase(word: Column, place: Column) -> Column:
+        return F.xxhash64(word, F.get(words, place + 1), F.get(words, place + 2))
+
+    return F.array_min(F.transform(words, phrase))
+
+
 def _training_sample(
     docs: DataFrame, labels: DataFrame, flaws: Mapping[str, str], size: int
 ) -> DataFrame:
-    """At most ``size`` labelled texts, those with the lowest hashes of their ids. The labels are
-    broadcast only after that cut."""
-    marks = F.array(*(F.max(F.expr(rule).cast("double")) for rule in flaws.values()))
+    """At most ``size`` texts with their ``marks``, those with the lowest hashes of their ids. The
+    labels are broadcast only after that cut.
+
+    Near copies, which mostly agree in their lowest phrase hash, count once. Otherwise every word
+    of one much copied text would look telltale.
+    """
+    marks = (F.max(F.expr(rule).cast("double")).alias(flaw) for flaw, rule in flaws.items())
     chosen = (
         labels.groupBy(F.col("doc_id").cast("long").alias("doc_id"))
-        .agg(marks.alias("marks"))
+        .agg(F.struct(*marks).alias("marks"))
         .join(docs.select("doc_id"), "doc_id", "left_semi")
         .orderBy(F.xxhash64("doc_id"))
         .limit(size)
     )
-    labelled = texts_of(docs).join(F.broadcast(chosen), "doc_id")
-    return stage_as_table(top_rows_per_group(labelled, ["doc_id"], ["text"], 1, "place"))
+    family = let(F.split("text", " "), _lowest_phrase_hash)
+    labelled = texts_of(docs).join(F.broadcast(chosen), "doc_id").withColumn("family", family)
+    return stage_as_table(top_rows_per_group(labelled, ["family", "marks"], ["text"], 1, "place"))
 
 
 def _distinct_words(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -82,32 +96,38 @@ def _distinct_words(batches: Batches) -> Iterator[pa.RecordBatch]:
         yield record_batch(word=words.hashes[firsts], marks=batch["marks"].take(rows[firsts]))
 
 
-def _telltale_words(sample: DataFrame, flaw_count: int, per_flaw: int) -> np.ndarray:
+def _telltale_words(sample: DataFrame, per_flaw: int) -> dict[str, np.ndarray]:
+    """For each flaw that the sample shows, the words that most surely come with it."""
+    marks = sample.schema["marks"].dataType
     tallies = [
-        F.count_if(F.col("marks")[flaw] == mark).alias(f"{side}_{flaw}")
-        for flaw in range(flaw_count)
-        for mark, side in enumerate(("free", "flawed"))
+        F.array(*(F.count_if(F.col("marks")[flaw] == mark) for mark in (0, 1))).alias(flaw)
+        for flaw in marks.names
     ]
     totals = sample.agg(*tallies).first()
-    occurrences = sample.mapInArrow(_distinct_words, "word long, marks array<double>")
-    words = occurrences.groupBy("word").agg(*tallies)
+    occurrences = sample.mapInArrow(_distinct_words, f"word long, marks {marks.simpleString()}")
+    words = stage(occurrences.groupBy("word").agg(*tallies))
 
-    def best(flaw: int) -> DataFrame:
-        free, flawed = f"free_{flaw}", f"flawed_{flaw}"
-        expected = totals[flawed] * (F.col(free) + 0.5) / (totals[free] + 0.5)
-        lift = F.try_divide(flawed, expected)
-        g = 2 * (F.col(flawed) * F.log(lift) - F.col(flawed) + expected)
-        telltale = words.where((lift >= _MIN_LIFT) & (g >= _MIN_G))
-        return telltale.orderBy(g.desc(), "word").limit(per_flaw).select("word")
+    def best(flaw: str) -> np.ndarray:
+        (all_free, all_flawed), free, flawed = totals[flaw], F.col(flaw)[0], F.col(flaw)[1]
+        expected = all_flawed * (free + 0.5) / (all_free + 0.5)
+        g = 2 * (flawed * F.log(flawed / expected) - flawed + expected)
+        telltale = words.where((flawed >= _MIN_LIFT * expected) & (g >= _MIN_G))
+        return telltale.orderBy(g.desc(), "word").limit(per_flaw).toArrow()["word"].to_numpy()
 
-    return np.unique(union_all(map(best, range(flaw_count))).toArrow()["word"].to_numpy())
+    return {flaw: best(flaw) for flaw in marks.names if totals[flaw][1]}
 
 
 def _feature_rows(telltales: np.ndarray, batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        rows = features(batch["text"], telltales)
-        packed = lists_of(rows.ravel(), np.full(*rows.shape))
-        yield record_batch(doc_id=batch["doc_id"], marks=batch["marks"], features=packed)
+        [rows] = features(batch["text"], [telltales])
+        yield record_batch(mark=batch["mark"], row=lists_of(rows.ravel(), np.full(*rows.shape)))
+
+
+def _regression(sample: DataFrame, flaw: str, telltales: np.ndarray) -> Logistic:
+    marked = sample.select("text", F.col("marks")[flaw].alias("mark")).dropna()
+    table = marked.mapInArrow(partial(_feature_rows, telltales), "mark double, row array<double>")
+    marks, rows = table.toArrow().columns
+    return fit_logistic(pc.list_flatten(rows).to_numpy().reshape(len(marks), -1), marks.to_numpy())
 
 
 def fit_quality_model(
@@ -115,28 +135,17 @@ def fit_quality_model(
     labels: DataFrame,
     flaws: Mapping[str, str] = FLAWS,
     max_training_rows: int = 10_000,
-    words_per_flaw: int = 64,
+    words_per_flaw: int = 128,
 ) -> QualityModel:
     """Learn the flaws from at most ``max_training_rows`` labelled documents.
 
-    A null label leaves a document out for that flaw. An id counts once, as flawed if any of its
-    labels says so. A flaw that no label shows is never found, so without labels all text passes.
+    A null label leaves a document out for that flaw. An id is flawed if any of its labels says
+    so. A flaw that no label shows is never found, so without labels all text passes.
     """
     sample = _training_sample(docs, labels, flaws, max_training_rows)
-    telltales = _telltale_words(sample, len(flaws), words_per_flaw)
-    ddl = "doc_id long, marks array<double>, features array<double>"
-    table = sample.mapInArrow(partial(_feature_rows, telltales), ddl).toArrow().sort_by("doc_id")
-    if not table:
-        return QualityModel(telltales, {})
-    rows, marks = (
-        flattened(table[name])[0].reshape(len(table), -1) for name in ("features", "marks")
-    )
-    fitted = {
-        flaw: fit_logistic(rows[~np.isnan(outcomes)], outcomes[~np.isnan(outcomes)])
-        for flaw, outcomes in zip(flaws, marks.T)
-        if (outcomes == 1).any()
-    }
-    return QualityModel(telltales, fitted)
+    telltales = _telltale_words(sample, words_per_flaw)
+    fits = {flaw: partial(_regression, sample, flaw, words) for flaw, words in telltales.items()}
+    return QualityModel(telltales, run_together(docs.sparkSession, fits))
 
 
 def site_of(url: Column) -> tuple[Column, Column]:

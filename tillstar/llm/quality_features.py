@@ -1,6 +1,7 @@
 """The classifier of single documents: logistic regression on surface shares and telltale words."""
 
 import string
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -47,21 +48,32 @@ def _character_shares(texts: pa.Array) -> np.ndarray:
     return counts[:, 1:] / (sizes[:, None] + 100)
 
 
-def features(texts: pa.Array, telltales: np.ndarray) -> np.ndarray:
-    """A row for each text: shares of characters and of repeated words, its length, and for each
-    hash in ``telltales`` whether that word occurs. All are of the order of 1."""
-    words, count = plain_words(texts), len(texts)
-    rows, total = words.rows(), words.counts + 10
+def _surface(texts: pa.Array, words: Words) -> np.ndarray:
+    rows, count, total = words.rows(), len(texts), words.counts + 10
     in_text = (rows << 32) | (words.hashes & 0xFFFFFFFF)
     stutters = np.bincount(rows[~is_first(in_text)], minlength=count)
     repeats = np.bincount(rows[~is_first(np.sort(in_text))], minlength=count)
     short = np.bincount(rows[words.ends - words.starts <= 3], minlength=count)
     shares = np.column_stack([_character_shares(texts), *([stutters, repeats, short] / total)])
+    return np.column_stack([4 * np.sqrt(shares), np.log10(total) / 2])
 
+
+def _wording(words: Words, telltales: np.ndarray) -> np.ndarray:
     found = pd.Index(telltales).get_indexer(words.hashes)
+    rows, count = words.rows()[found >= 0], len(words.counts)
     occurs = np.zeros((count, len(telltales)))
-    occurs[rows[found >= 0], found[found >= 0]] = 1
-    return np.column_stack([4 * np.sqrt(shares), np.log10(total) / 2, occurs])
+    occurs[rows, found[found >= 0]] = 1
+    # Their common share lends weight to a word that too few examples have to earn its own.
+    share = np.bincount(rows, minlength=count) / (words.counts + 10)
+    return np.column_stack([occurs, 10 * np.sqrt(share)])
+
+
+def features(texts: pa.Array, word_lists: Iterable[np.ndarray]) -> list[np.ndarray]:
+    """For each list of telltale word hashes, a row per text: shares of characters and of repeated
+    words, its length, and which of those words occur. All are of the order of 1."""
+    words = plain_words(texts)
+    surface = _surface(texts, words)
+    return [np.column_stack([surface, _wording(words, telltales)]) for telltales in word_lists]
 
 
 class Logistic(NamedTuple):
