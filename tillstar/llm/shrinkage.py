@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 # A prior counts for at least two documents. One that groups do not depart from at all still
 # yields to thousands.
 _WEAKEST, _STRONGEST = 2.0, 1000.0
+_LARGE_GROUP = 20
 
 
 def mean_rate(groups: DataFrame) -> float:
@@ -21,11 +22,14 @@ def prior_strength(groups: DataFrame, mean: Column) -> float:
     """``alpha + beta`` of the beta prior around ``mean``, by the method of moments.
 
     The variance of a group's rate is ``mean * (1 - mean) * (1 / n + (1 - 1 / n) * rho)``, where
-    ``rho = 1 / (alpha + beta + 1)`` is the part that chance does not explain.
+    ``rho = 1 / (alpha + beta + 1)`` is the part that chance does not explain. Small groups show
+    little but chance, so they weigh less; large ones all weigh about the same.
     """
     rate, chance = F.col("hits") / F.col("n"), 1 / F.col("n")
     spread = F.try_divide((rate - mean) ** 2, mean * (1 - mean))
-    rho = groups.agg(F.try_divide(F.sum(spread - chance), F.sum(1 - chance))).first()[0]
+    weight = (1 - chance) / (chance + 1 / _LARGE_GROUP) ** 2
+    beyond_chance, room = (F.sum(weight * (part - chance)) for part in (spread, 1))
+    rho = groups.agg(F.try_divide(beyond_chance, room)).first()[0]
     if rho is None or rho <= 0:
         return _STRONGEST
     return min(max(1 / rho - 1, _WEAKEST), _STRONGEST)
