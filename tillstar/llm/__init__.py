@@ -4,10 +4,3 @@ Unless it says otherwise, an operator takes a DataFrame of *documents* with an i
 and a ``text``. It reads only the columns it names, so others may be called anything. A null text
 is an empty one, every text is processed whole, and an empty table gives an empty result.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry this package's code with them, so it need not be installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
