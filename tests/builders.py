@@ -118,3 +118,25 @@ def stopped_at(table_name: str, after_writing: bool = False) -> Iterator[None]:
         patch.setattr(Table, "_write", interrupted)
         with pytest.raises(Exception, match="stopped by the test"):
             yield
+
+
+def session_with(spark: SparkSession, **settings: object) -> SparkSession:
+    """A new session with further ``spark.sql`` settings; "_" in a name stands for a dot."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(f"spark.sql.{name.replace('_', '.')}", str(value))
+    return session
+
+
+def operator_rows(rows: DataFrame) -> list[tuple[str, int]]:
+    """Run a query, and tell how many rows each operator of its final plan has put out."""
+    rows.collect()
+    found, pending = [], [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName().endswith("QueryStage"):
+            node = node.plan()
+        pending += [node.children().apply(n) for n in range(node.children().size())]
+        metrics = map(node.metrics().get, ("numOutputRows", "shuffleRecordsWritten"))
+        found += [(node.nodeName(), one.get().value()) for one in metrics if one.isDefined()]
+    return found

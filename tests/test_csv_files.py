@@ -8,6 +8,7 @@ import pytest
 from tests.builders import csv_text, rows_of, write_files
 from tillstar.audits.files import audit_folder
 from tillstar.schema import FIELD_NAMES
+from tillstar.sources import file_tree
 from tillstar.sources.csv_files import CsvFolder, NoCsvFilesError
 from tillstar.star.raw import raw_sales, sales_in_files
 
@@ -97,4 +98,29 @@ def test_the_audit_reports_headers_ragged_records_and_copies(open_folder, tmp_pa
 def test_a_folder_without_csv_files_is_an_error(spark, tmp_path):
     for folder in (write_files(tmp_path, {"notes.txt": "id\n1\n"}), tmp_path / "absent"):
         with pytest.raises(NoCsvFilesError):
-            CsvFolder(spark, folder).paths()
+            CsvFolder(spark, folder).require_files()
+
+
+@pytest.mark.parametrize("folders_per_task", [1, 500])
+def test_each_file_is_loaded_once_whatever_it_is_called(
+    open_folder, tmp_path, monkeypatch, folders_per_task
+):
+    monkeypatch.setattr(file_tree, "_FOLDERS_PER_TASK", folders_per_task)
+    names = [".c.csv", "_day=5.csv", "_in/.x=1/_d.csv", "a.csv/10:30.csv", "sales T10:30.csv"]
+    files = {name: f"id\n{number}\n" for number, name in enumerate([*names, "log 10:30.txt"], 1)}
+    raw = raw_sales(open_folder(write_files(tmp_path, files), 24))
+    assert rows_of(raw, "raw_sale_key", "source_row_id") == [(n, str(n)) for n in range(1, 6)]
+
+
+def test_the_files_are_not_read_again_to_number_their_records(open_folder, tmp_path):
+    raw = raw_sales(open_folder(write_files(tmp_path, {"a.csv": "id\nfirst read\n"}), 24))
+    write_files(tmp_path, {"a.csv": "id\nlater read\n"})
+    assert rows_of(raw, "source_row_id") == [("first read",)]
+
+
+def test_only_files_with_equal_bytes_are_copies(open_folder, tmp_path):
+    text = "id\n" + "12345\n" * 20
+    contents = [text, text.replace("\n", "\r\n"), f"{text}\n", text]
+    files = {f"{name}.csv": content for name, content in zip("abcd", contents)}
+    audit = audit_folder(open_folder(write_files(tmp_path, files), 24))
+    assert [row[1] for row in rows_of(audit, "file_path", "copy_of")] == [None, None, None, "a.csv"]

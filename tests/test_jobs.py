@@ -1,5 +1,8 @@
 """The jobs from end to end, mostly as the command line runs them."""
 
+import shutil
+
+import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import csv_text, records, rows_of, stopped_at, write_files
@@ -98,6 +101,14 @@ def test_a_stopped_nightly_run_resumes_without_redoing_tables(spark, landing, lo
     assert summary["report_product_quality"] == (3, None, None)
 
 
+def test_a_second_run_doubles_no_row_for_a_plain_reader(spark, landing, loaded, tmp_path):
+    root = shutil.copytree(loaded[0].root, tmp_path / "warehouse")
+    run_nightly(CsvFolder(spark, landing), Warehouse(spark, root))
+    for name, count in loaded[1].items():
+        assert sum(len(pq.read_table(f)) for f in root.glob(f"*/{name}/**/*.parquet")) == count
+    assert len(Warehouse(spark, root).retired()) == len(loaded[1])
+
+
 def test_a_new_file_makes_a_new_nightly_run(spark, tmp_path):
     before = listing_id(CsvFolder(spark, write_files(tmp_path, EXPORTS)))
     assert listing_id(CsvFolder(spark, tmp_path)) == before

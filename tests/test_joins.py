@@ -5,8 +5,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame, rows_of
+from tests.builders import frame, rows_of, session_with
 from tillstar.operators.joins import lookup, with_group_totals
+from tillstar.operators.sizing import estimated_bytes, fits_broadcast
 
 SALES = [(id_, [7, 7, 7, 7, None, id_ % 500][id_ % 6]) for id_ in range(3000)]
 NAMES = {None: "nothing", **{key: f"product {key}" for key in range(1, 400)}}
@@ -47,6 +48,15 @@ def test_a_table_is_broadcast_only_within_the_limit(spark, capsys):
     assert "Broadcast" not in plan_of(sales_with_names(tight), capsys)
 
 
+def test_text_that_is_small_only_on_disk_is_salted_instead_of_broadcast(spark, tmp_path, capsys):
+    session, folder = session_with(spark, autoBroadcastJoinThreshold="1m"), str(tmp_path / "names")
+    session.range(400).selectExpr("id AS key", "repeat('x', 30000) AS name").write.parquet(folder)
+    names = session.read.parquet(folder)
+    assert estimated_bytes(names) < 2**20 and not fits_broadcast(names)
+    plan = plan_of(lookup(frame(session, "id int, key int", SALES), {"key": names}, "id"), capsys)
+    assert "Broadcast" not in plan and "_salt" in plan
+
+
 def test_group_totals_treat_null_as_a_group(cluster):
     sales = frame(cluster, "id int, key int", SALES)
     sizes = Counter(key for _, key in SALES)

@@ -5,11 +5,15 @@ from datetime import date
 import pytest
 
 from tests.builders import records, rows_of, small_star, stopped_at
+from tillstar.analytics.returns import matched_returns
+from tillstar.audits.star import repeated_facts
 from tillstar.marts import queries
 from tillstar.marts.catalog import STORE_SALES, SchemaMismatchError
 from tillstar.marts.entities import product_sales, store_sales
 from tillstar.marts.months import RefreshableTimeReport, time_sales
 from tillstar.marts.quality import product_quality
+from tillstar.marts.trends import revenue_bridge
+from tillstar.marts.views import GROUP_VIEWS, TOP_VIEWS
 from tillstar.sources.warehouse import Warehouse
 
 
@@ -99,3 +103,84 @@ def test_no_step_of_a_member_report_runs_in_one_task_or_reads_descriptions(
     assert "FileScan" in plans
     for unwanted in ("SinglePartition", "Broadcast", "product_description"):
         assert unwanted not in plans
+
+
+def test_the_revenue_bridge_goes_from_list_value_to_revenue(spark):
+    lines = [(20230105, 1, 2, 18.0), (20230106, 1, -1, -9.0), (20230107, 2, 3, 4.5)]
+    lines += [(20230108, 1, None, 1.0), (20230109, 1, 5, None), (None, 1, 1, 10.5)]
+    names = ("date_key", "product_key", "sale_quantity", "sale_total_price")
+    facts = [dict(zip(names, line)) for line in lines]
+    assert rows_of(revenue_bridge(small_star(spark, facts, product=[{"product_price": 10.0}]))) == [
+        (None, 10.0, -0.5, 0.0, 10.5),
+        (date(2023, 1, 1), 25.5, 2.0, 9.0, 14.5),
+    ]
+
+
+def test_facts_repeat_only_if_they_agree_in_everything(spark):
+    sale = {"date_key": 20230105, "sale_quantity": 1, "sale_total_price": 1.0025}
+    facts = [sale | {"source_row_id": 2}, sale, {}, sale, sale | {"store_key": 2}, sale, {}]
+    assert rows_of(repeated_facts(small_star(spark, facts))) == [
+        (2, 1, 20230105, 2, 2.01),
+        (3, 1, None, 1, None),
+    ]
+
+
+def test_returns_go_to_the_latest_purchase_up_to_their_day(spark):
+    lines = [(20230101, -1), (20230102, 3), (20230102, 2), (20230102, -1), (20230109, -2)]
+    lines += [(20230201, 1), (20230203, -1), (None, -1), (20230204, 0)]
+    ids = {"sale_customer_id": 1, "sale_product_id": 1}
+    facts = [{"date_key": day, "sale_quantity": units, **ids} for day, units in lines]
+    facts += [facts[1] | {"sale_customer_id": None}, facts[4] | {"sale_customer_id": None}]
+    assert rows_of(matched_returns(small_star(spark, facts)).drop("return_date")) == [
+        (1, 1, None, None, None),
+        (4, 1, 3, 0, True),
+        (5, 2, 3, 7, True),
+        (7, 1, 6, 2, False),
+        (8, 1, None, None, None),
+        (11, 2, None, None, None),
+    ]
+
+
+@pytest.fixture(scope="module")
+def dozen(spark):
+    """Twelve members of each kind. Member n sells n units for n, and lies in "odd" or "even"."""
+    halves = {n: "odd" if n % 2 else "even" for n in range(1, 13)}
+    keys = ("customer_key", "product_key", "store_key", "supplier_key", "sale_quantity")
+    return small_star(
+        spark,
+        [dict.fromkeys(keys, n) | {"sale_total_price": float(n)} for n in halves],
+        customer=[{"customer_country": half} for half in halves.values()],
+        supplier=[{"supplier_country": half} for half in halves.values()],
+        store=[{"store_city": half, "store_country": "all"} for half in halves.values()],
+        product=[
+            {"product_category": half, "product_rating": 5 - n / 4, "product_reviews": 13 - n}
+            for n, half in halves.items()
+        ],
+    )
+
+
+@pytest.mark.parametrize("view", GROUP_VIEWS, ids=lambda view: view.name)
+def test_a_group_view_has_each_total_once(dozen, view):
+    expected = {
+        "product_category_revenue": [("even", 42.0), ("odd", 36.0)],
+        "customer_country_distribution": [("even", 6, 42.0), ("odd", 6, 36.0)],
+        "store_city_country_distribution": [("even", "all", 42, 78), ("odd", "all", 36, 78)],
+        "supplier_country_distribution": [("even", 42.0), ("odd", 36.0)],
+        "quality_rating_sales_correlation": [(pytest.approx(-1),)],
+    }
+    assert rows_of(view.of(view.report.build(dozen))) == expected[view.name]
+
+
+@pytest.mark.parametrize("view", TOP_VIEWS, ids=lambda view: view.name)
+def test_a_top_view_has_the_leaders_in_order(dozen, view):
+    expected = {
+        "product_top10": range(12, 2, -1),
+        "customer_top10": range(12, 2, -1),
+        "store_top5": range(12, 7, -1),
+        "supplier_top5": range(12, 7, -1),
+        "quality_highest_rated_products": range(1, 11),
+        "quality_lowest_rated_products": range(12, 2, -1),
+        "quality_most_reviewed_products": range(1, 11),
+    }
+    leaders = view.of(view.report.build(dozen)).collect()
+    assert [row[0] for row in leaders] == list(expected[view.name])

@@ -2,14 +2,21 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import records, rows_of, small_star, stopped_at
 from tillstar.schema import FACT_TABLE, STAR_LAYER, STAR_TABLES, STORE
 from tillstar.sources.warehouse import Warehouse
 from tillstar.star.dimensions import build_date_dimension, build_dimension
+from tillstar.star.erasure import Erasure, UsedWarehouseError
 from tillstar.star.export import MonthlyExport
-from tillstar.star.history import current_products_table, customer_versions, merge_product_batches
+from tillstar.star.history import (
+    current_products_table,
+    customer_versions,
+    merge_product_batches,
+    price_periods,
+)
 from tillstar.star.incremental import extend_dimension, import_star, load_new_records
 from tillstar.star.model import Star
 
@@ -103,18 +110,63 @@ def test_rewriting_a_month_leaves_the_others_alone(spark, tmp_path):
         facts = [{"date_key": day, "sale_total_price": paid} for day, paid in sales]
         return small_star(spark, facts)
 
-    export = MonthlyExport(spark, str(tmp_path))
+    folder = tmp_path / "export"
+    export = MonthlyExport(spark, str(folder))
     export.write_all(star((None, 1.0), (20230105, 2.0), (20230205, 3.0), (20230305, 4.0)))
-    january = export.month_folders()["2023.1"]
+    january = set(folder.glob("*/month_number=1/*"))
     corrected = star((None, 10.0), (20230105, 20.0), (20230205, 30.0), (20230206, 0.005))
     for month in ((None, None), (2023, 2), (2023, 3)):
         export.rewrite_month(corrected, *month)
 
-    reopened = MonthlyExport(spark, str(tmp_path))
-    assert reopened.month_folders()["2023.1"] == january
+    reopened = MonthlyExport(spark, str(folder))
+    assert january and set(folder.glob("*/month_number=1/*")) == january
+    assert spark.read.parquet(str(folder)).count() == 4
     assert reopened.read_month(2023, 2).count() == 2
     assert rows_of(reopened.totals()) == [
         (None, None, 1, None, 10.0),
         (2023, 1, 1, None, 2.0),
         (2023, 2, 2, None, 30.01),
     ]
+
+
+def test_price_periods_follow_each_day_s_last_readable_price(spark):
+    prices = [("1/1/2023", "9"), ("1/1/2023", "10"), ("1/5/2023", "10.0"), ("2/1/2023", "n/a")]
+    prices += [("3/1/2023", "12.5"), (None, "99"), ("4/1/2023", "0"), ("5/1/2023", "5")]
+    rows = ({"sale_product_id": "1", "sale_date": d, "product_price": p} for d, p in prices)
+    columns = ("valid_from", "valid_to", "product_price", "price_change")
+    assert rows_of(price_periods(records(spark, *rows)), *columns) == [
+        (date(2023, 1, 1), date(2023, 3, 1), 10.0, None),
+        (date(2023, 3, 1), date(2023, 4, 1), 12.5, 0.25),
+        (date(2023, 4, 1), date(2023, 5, 1), 0.0, -1.0),
+        (date(2023, 5, 1), None, 5.0, None),
+    ]
+
+
+def test_a_resumed_erasure_leaves_no_trace_of_inactive_customers(spark, tmp_path):
+    # Made-up customers: a recent one, their earlier member, one on the last day that counts, one a
+    # day too early, one with an undated sale and one without any.
+    names = ["Recent", "Renamed", "Borderline", "GoneEarly", "GoneUndated", "GoneUnused"]
+    sales = [(1, 7, 20230101), (2, 7, 20150101), (3, None, 20210101), (4, 987654, 20201231)]
+    sales += [(5, 987654, None), (9, None, 20150101)]
+    facts = [{"customer_key": k, "sale_customer_id": id_, "date_key": day} for k, id_, day in sales]
+    original = Warehouse(spark, tmp_path / "original")
+    members = [{"customer_first_name": name} for name in names]
+    import_star(small_star(spark, facts, customer=members), original)
+    star = Star.stored_in(original)
+    with pytest.raises(UsedWarehouseError):
+        Erasure(star, original).run()
+
+    erasure = Erasure(star, Warehouse(spark, tmp_path / "copy"))
+    with stopped_at(FACT_TABLE):
+        erasure.run()
+    erasure.run()
+    assert [(*row[:3], *row[-2:]) for row in rows_of(erasure.report())] == [
+        (1, False, "Recent", 1, 1),
+        (2, False, "Renamed", 1, 1),
+        (3, False, "Borderline", 1, 0),
+        *((key, True, None, int(key != 6), 0) for key in (4, 5, 6, 9)),
+    ]
+    stored = str([pq.read_table(file).to_pylist() for file in tmp_path.glob("copy/**/*.parquet")])
+    old_hash = star.table("dim_customer").where("customer_key = 4").first().customer_bk
+    assert "Renamed" in stored
+    assert not any(trace in stored for trace in ("Gone", "987654", old_hash))

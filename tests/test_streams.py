@@ -18,11 +18,13 @@ from tests.builders import (
     write_files,
 )
 from tillstar.schema import RECORD_DDL
+from tillstar.sources.database import ConnectionSettings, Database, DatabaseTable
 from tillstar.sources.dataset import TABLE_DDL
 from tillstar.sources.warehouse import Warehouse
 from tillstar.star.model import Star
+from tillstar.streaming.csv_ingest import CsvIngest
 from tillstar.streaming.job import watch_records
-from tillstar.streaming.loads import CsvIngest, ResentFilter, StarLoad
+from tillstar.streaming.loads import DatabaseAppend, ResentFilter, StarLoad
 from tillstar.streaming.reports import FeedHealth, LiveStoreRevenue, LiveTimeReport, LiveTopProducts
 from tillstar.streaming.spells import CustomerSpells
 
@@ -59,8 +61,7 @@ def sale(day, paid, **fields):
 
 def test_each_csv_file_is_landed_once_however_old(spark, tmp_path):
     def catch_up():
-        job = CsvIngest(Warehouse(spark, tmp_path), landing)
-        return job.catch_up(job.watch(files_per_batch=1))
+        return CsvIngest(Warehouse(spark, tmp_path), files_per_batch=1).catch_up(landing)
 
     landing = write_files(tmp_path / "in [box]", {"a.csv": "id\n1\n\n2\n", "empty.csv": ""})
     catch_up()
@@ -75,6 +76,59 @@ def test_each_csv_file_is_landed_once_however_old(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("stop_after", ["landed_files", "landed_sales"])
+def test_files_with_hidden_names_are_landed_once_across_a_restart(spark, tmp_path, stop_after):
+    def catch_up():
+        return CsvIngest(Warehouse(spark, tmp_path), files_per_batch=3).catch_up(tmp_path / "in")
+
+    assert catch_up().collect() == []
+    names = [".c.csv", "_b.csv", "_in/d.csv", "a.csv"]
+    write_files(tmp_path / "in", dict.fromkeys(names, "id\n1\n"))
+    with stopped_at(stop_after, after_writing=True):
+        catch_up()
+    assert rows_of(catch_up(), "file_path") == [(name,) for name in names]
+
+
+def test_a_running_ingest_picks_up_files_as_they_appear(spark, tmp_path):
+    job = CsvIngest(Warehouse(spark, tmp_path))
+    query = job.start(str(tmp_path / "in"), "1 second")
+    try:
+        for batch in (1, 2):
+            write_files(tmp_path / "in", {"upload.tmp": f"id\n{batch}\n"})
+            (tmp_path / "in/upload.tmp").rename(tmp_path / f"in/{batch}.csv")
+            assert any(
+                query.awaitTermination(0.2) or job.table.holds(f"csv_ingest.{batch}")
+                for _ in range(600)
+            )
+    finally:
+        query.stop()
+    assert rows_of(job.read(), "source_row_id") == [("1",), ("2",)]
+
+
+def test_a_half_written_database_batch_is_completed(spark, tmp_path, monkeypatch):
+    database, feed = Database(spark, ConnectionSettings.from_environment("DB", {})), tmp_path / "in"
+    insert = DatabaseTable._insert
+
+    def catch_up(*record_ids):
+        if record_ids:
+            rows = [{"record_id": id_, "store_name": f" \tshop {id_} "} for id_ in record_ids]
+            pq.write_table(arrow_table(RECORD_DDL, rows), feed / f"{record_ids[-1]}.parquet")
+        job = DatabaseAppend(Warehouse(spark, tmp_path), database)
+        return job.catch_up(watch_records(spark, feed))
+
+    def insert_half(table, rows):
+        insert(table, rows.where("record_id = 2"))
+        raise InterruptedError("stopped by the test")
+
+    feed.mkdir()
+    catch_up(1, 2**62)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(DatabaseTable, "_insert", insert_half)
+        catch_up(1, 2, 3, 3)
+    expected = [(id_, f"\tshop {id_}") for id_ in (1, 2, 3, 2**62)]
+    assert rows_of(catch_up(), "record_id", "store_name") == expected
+
+
 def test_copies_are_dropped_within_and_across_deliveries(play):
     first, second = ([{"store_name": n} for n in names] for names in ("AAB", [" A", "a", "C", "C"]))
     passed_on = play(ResentFilter, first, second)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import frame, rows_of
+from tillstar.filesystem import literal_path
 from tillstar.sources.warehouse import KeyedTable, MissingTableError, Table, Warehouse
 
 
@@ -14,6 +15,11 @@ def table(spark, tmp_path):
     return Warehouse(spark, tmp_path / "ware[house]").table("layer", "numbers")
 
 
+def plainly(table):
+    """The table's folder as a reader sees it that knows nothing of its layout."""
+    return table.spark.read.parquet(literal_path(table.location)).select("id")
+
+
 def test_a_table_can_be_replaced_by_rows_computed_from_it(spark, table):
     table.replace(spark.range(2))
     table.append(spark.range(5, 6), "more")
@@ -21,9 +27,10 @@ def test_a_table_can_be_replaced_by_rows_computed_from_it(spark, table):
     table.replace(before.withColumn("id", F.col("id") * 10), "scaled")
 
     assert rows_of(Table(spark, table.location).read()) == [(0,), (10,), (50,)]
-    assert rows_of(before) == [(0,), (1,), (5,)]
+    assert rows_of(plainly(table)) == [(0,), (10,), (50,)]
+    assert rows_of(spark.read.parquet(*map(literal_path, table.retired()))) == [(0,), (1,), (5,)]
     assert table.holds("scaled") and not table.holds("more")
-    assert [Path(folder).name for folder in table.superseded()] == [
+    assert [Path(folder).name for folder in table.retired()] == [
         "write=00000001-full-load",
         "write=00000002-delta-more",
     ]
@@ -31,13 +38,21 @@ def test_a_table_can_be_replaced_by_rows_computed_from_it(spark, table):
 
 def test_an_unfinished_write_is_not_part_of_the_table(spark, table):
     table.replace(spark.range(1))
-    table.replace(spark.range(7), "cut-short")
+    spark.range(7).write.parquet(f"{table.location}/write=00000002-full-cut-short")
     Path(table.location, "write=00000002-full-cut-short", "_SUCCESS").unlink()
     assert rows_of(table.read()) == [(0,)]
     assert not table.holds("cut-short")
 
     table.replace(spark.range(2), "cut-short")
-    assert rows_of(table.read()) == [(0,), (1,)]
+    assert rows_of(table.read()) == rows_of(plainly(table)) == [(0,), (1,)]
+
+
+def test_a_resumed_job_retires_what_its_finished_write_replaced(spark, table):
+    table.replace(spark.range(5, 6))
+    spark.range(1).write.parquet(f"{table.location}/write=00000002-full-stopped")
+    assert rows_of(table.read()) == [(0,)]
+    assert table.resume("stopped") and not table.resume("another")
+    assert rows_of(plainly(table)) == [(0,)]
 
 
 def test_a_missing_table_and_a_bad_label_are_errors(spark, table):

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.analytics import customers, estimates, identity, products, stores
+from tillstar.analytics import customers, estimates, identity, products, returns, stores
 from tillstar.analytics.golden_records import People
 from tillstar.schema import CUSTOMER
 from tillstar.sources.dataset import read_records
@@ -59,6 +59,11 @@ def customer_golden_links(spark: SparkSession, dataset: str) -> DataFrame:
     return People(Star.at(spark, dataset)).links()
 
 
+def match_returns_to_sales(spark: SparkSession, dataset: str) -> DataFrame:
+    """Each return with the purchase that it undoes, and whether more came back than was bought."""
+    return returns.matched_returns(Star.at(spark, dataset))
+
+
 def store_check_outliers(spark: SparkSession, dataset: str) -> DataFrame:
     """Sales whose amount is far outside the usual range of their store."""
     return stores.check_outliers(Star.at(spark, dataset))

@@ -58,7 +58,8 @@ def audit_folder(folder: CsvFolder) -> DataFrame:
     It counts the file's records, the fields that its header lacks or adds, and the records with
     fewer or more values than the header. ``copy_of`` names the first file with the same content.
     """
-    listed = folder.spark.createDataFrame([(path,) for path in folder.paths()], "file_path string")
+    folder.require_files()
+    listed = folder.files.select("file_path")
     return _audit(listed.join(folder.digests(), "file_path", "left"), folder.records(_header_shape))
 
 

@@ -28,11 +28,13 @@ from tillstar.sources.csv_files import CsvFolder, NoCsvFilesError
 from tillstar.sources.database import ConnectionSettings, Database
 from tillstar.sources.warehouse import MissingTableError, Target, Warehouse
 from tillstar.star import queries as star_queries
-from tillstar.star.export import MonthlyExport
+from tillstar.star.erasure import Erasure, UsedWarehouseError
+from tillstar.star.export import MONTH_COLUMNS, MonthlyExport
 from tillstar.star.incremental import import_star, load_new_records
 from tillstar.star.model import Star, UnfinishedLoadError
+from tillstar.streaming.csv_ingest import CsvIngest
 from tillstar.streaming.job import StreamJob, watch_records
-from tillstar.streaming.loads import CsvIngest, ResentFilter, StarLoad
+from tillstar.streaming.loads import DatabaseAppend, ResentFilter, StarLoad
 from tillstar.streaming.reports import FeedHealth, LiveStoreRevenue, LiveTimeReport, LiveTopProducts
 from tillstar.streaming.spells import CustomerSpells
 
@@ -58,6 +60,7 @@ STREAMS = {
     job.name: job
     for job in (
         CsvIngest,
+        DatabaseAppend,
         StarLoad,
         ResentFilter,
         LiveTimeReport,
@@ -87,6 +90,7 @@ _ARGUMENTS = {
         "help": "write only this month (yyyy-MM) again",
         "type": lambda text: datetime.strptime(text, "%Y-%m"),
     },
+    "--database": {"help": "db:PREFIX, the database that database_append writes to", "default": ""},
     "--every": {"help": 'keep running, with a batch at this interval (such as "1 minute")'},
 }
 
@@ -151,6 +155,13 @@ def _transfer(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return _star_counts(transfer_star(_star(spark, args.star), _target(spark, args.target)))
 
 
+def _erase(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Copy a star to a new warehouse without the personal data of long-inactive customers."""
+    erasure = Erasure(_star(spark, args.star), Warehouse(spark, args.warehouse))
+    erasure.run()
+    return erasure.report().groupBy("erased").count()
+
+
 def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Store the sales with all their attributes, in one folder per month."""
     star, export = _star(spark, args.star), MonthlyExport(spark, args.folder)
@@ -158,7 +169,7 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         export.rewrite_month(star, args.month.year, args.month.month)
     else:
         export.write_all(star)
-    return export.totals().orderBy(*export.partition_by)
+    return export.totals().orderBy(*MONTH_COLUMNS)
 
 
 def _audit_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -177,19 +188,23 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return QUERIES[args.query](spark, args.dataset)
 
 
-def _stream_job(warehouse: Warehouse, name: str, folder: str) -> tuple[StreamJob, DataFrame]:
-    if name == CsvIngest.name:
-        ingest = CsvIngest(warehouse, folder)
-        return ingest, ingest.watch()
-    records = watch_records(warehouse.spark, folder)
-    if name == LiveStoreRevenue.name:
-        return LiveStoreRevenue(warehouse, Star.stored_in(warehouse).dimension(STORE)), records
-    return STREAMS[name](warehouse), records
+def _record_stream(warehouse: Warehouse, args: argparse.Namespace) -> StreamJob:
+    if args.stream == LiveStoreRevenue.name:
+        return LiveStoreRevenue(warehouse, Star.stored_in(warehouse).dimension(STORE))
+    if args.stream == DatabaseAppend.name:
+        if not args.database.startswith(_DATABASE):
+            raise UsageError(f"{args.stream} needs --database {_DATABASE}PREFIX")
+        return DatabaseAppend(warehouse, _target(warehouse.spark, args.database))
+    return STREAMS[args.stream](warehouse)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Bring a warehouse table up to date with the files that have appeared in a folder."""
-    job, source = _stream_job(Warehouse(spark, args.warehouse), args.stream, args.source)
+    """Bring a table up to date with the files that have appeared in a folder."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if args.stream == CsvIngest.name:
+        job, source = CsvIngest(warehouse), args.source
+    else:
+        job, source = _record_stream(warehouse, args), watch_records(spark, args.source)
     if not args.every:
         return job.catch_up(source)
     job.start(source, args.every).awaitTermination()
@@ -203,11 +218,12 @@ _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {
     "import-star": (_import_star, ("star", "warehouse")),
     "append": (_append, ("records", "warehouse")),
     "transfer": (_transfer, ("star", "target")),
+    "erase": (_erase, ("star", "warehouse")),
     "export": (_export, ("star", "folder", "--month")),
     "audit-files": (_audit_files, ("landing",)),
     "sql": (_sql, ("warehouse", "statement")),
     "query": (_query, ("query", "dataset")),
-    "stream": (_stream, ("stream", "source", "warehouse", "--every")),
+    "stream": (_stream, ("stream", "source", "warehouse", "--every", "--database")),
 }
 
 
@@ -234,6 +250,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> int:
         NullViolationError,
         UnfinishedLoadError,
         UsageError,
+        UsedWarehouseError,
     ) as error:
         log.error("%s", error)
         return 1

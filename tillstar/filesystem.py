@@ -2,7 +2,6 @@
 
 import re
 import uuid
-from itertools import count
 
 from pyspark.sql import SparkSession
 
@@ -39,28 +38,18 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in _glob(spark, folder, pattern))
 
 
-def hidden_entries(spark: SparkSession, folder: str) -> tuple[list[str], list[str]]:
-    """The folders and the files, at any depth, whose own name starts with "_" or "."."""
-    folders, files = [], []
-    for depth in count():
-        if not _glob(spark, folder, "*/" * depth + "*"):
-            return folders, files
-        for status in _glob(spark, folder, "*/" * depth + "[._]*"):
-            (folders if status.isDirectory() else files).append(status.getPath().toString())
-
-
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless they exist."""
     filesystem, path = _resolve(spark, folder)
     filesystem.mkdirs(path)
 
 
-def copy_file(spark: SparkSession, source: str, target: str) -> None:
-    """Copy one file to a place that is not taken yet."""
-    utilities = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
-    delete_source = overwrite = False
-    ends = (*_resolve(spark, source), *_resolve(spark, target))
-    utilities.copy(*ends, delete_source, overwrite, spark._jsc.hadoopConfiguration())
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to a place that is not taken yet, creating the parents of that."""
+    filesystem, path = _resolve(spark, target)
+    filesystem.mkdirs(path.getParent())
+    if filesystem.exists(path) or not filesystem.rename(_resolve(spark, source)[1], path):
+        raise OSError(f"Could not move {source} to {target}")
 
 
 class TemporaryFolder:

@@ -38,6 +38,11 @@ class Report:
         first = next(iter(self.columns))
         return first if first.endswith("_key") else None
 
+    @property
+    def never_null(self) -> list[str]:
+        """The columns that are declared to have no nulls."""
+        return [name for name in self.columns if name not in self.nullable]
+
     def checked(self, rows: DataFrame) -> DataFrame:
         """The rows, provided that their column names, order and types are the declared ones."""
         declared = list(self.columns.items())

@@ -17,10 +17,10 @@ from tillstar.star.model import Star
 
 def listing_id(landing: CsvFolder) -> str:
     """A run id that stays the same until a file is added, removed or changed."""
-    landing.paths()
-    listing = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    landing.require_files()
+    listing = F.bit_xor(F.xxhash64(F.lit(landing.folder), *landing.files.columns))
     count, digest = landing.files.agg(F.count(F.lit(1)), F.hex(listing)).first()
-    return f"files{count}.{digest or 0}"
+    return f"files{count}.{digest}"
 
 
 def report_summary(reports: Mapping[Report, DataFrame]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.plans.inspection import describe_reports
 from tillstar.plans.report_marts import publish_reports
 from tillstar.plans.transfer import transfer_star
 from tillstar.schema import MEASURES
@@ -15,6 +16,14 @@ def report_marts_job(spark: SparkSession, dataset: str) -> DataFrame:
     return publish_reports(Star.at(spark, dataset), Warehouse.temporary(spark))
 
 
+def database_reports_job(spark: SparkSession, dataset: str) -> DataFrame:
+    """Publish the six reports to the database that the environment names, and describe each of
+    their columns as it is stored there."""
+    database = Database(spark, ConnectionSettings.from_environment())
+    publish_reports(Star.at(spark, dataset), database)
+    return describe_reports(database)
+
+
 def database_star_transfer(spark: SparkSession, dataset: str) -> DataFrame:
     """Write the star to the database that the environment names, and read it back.
 

@@ -21,10 +21,7 @@ log = logging.getLogger(__name__)
 
 def load_raw(landing: CsvFolder, target: Target, run_id: str | None = None) -> DataFrame:
     """Replace the raw table and return it. Without CSV files, fail before writing anything."""
-    paths = landing.paths()
-    log.info("Found %d CSV files below %s", len(paths), landing.folder)
-    for path in paths:
-        log.info("  %s", path)
+    log.info("Found %d CSV files below %s", landing.require_files(), landing.folder)
     builders = {RAW_TABLE: partial(raw_sales, landing)}
     return write_tables(target, RAW_LAYER, builders, run_id or new_run_id())[RAW_TABLE]
 

@@ -5,12 +5,9 @@ quoted value, so it follows the quotes for both cases. The few block summaries o
 chained to learn which case holds, and that places every line in its record.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillstar.filesystem import literal_path
 from tillstar.functions.csv_text import ends_in_quotes, without_byte_order_mark
 from tillstar.operators.joins import lookup
 from tillstar.operators.staging import stage_as_table
@@ -19,17 +16,10 @@ from tillstar.operators.staging import stage_as_table
 _OUTSIDE, _INSIDE = _STATES = (0, 1)
 
 
-def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """``file_path``, ``block``, ``position`` and ``line``; ordered by block, then position."""
-    text = spark.read.text([literal_path(path) for path in paths], lineSep="\n")
-    # The path is a URI, in which, unlike in a form, "+" stands for itself.
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return text.select(
-        path.alias("file_path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line"),
-    )
+def lines_of(blocks: DataFrame) -> DataFrame:
+    """``file_path``, ``block``, ``position`` and ``line`` from blocks of whole lines."""
+    lines = F.regexp_extract_all(F.col("content").cast("string"), F.lit(r"(?!\z)([^\n]*+)\n?"), 1)
+    return blocks.select("file_path", "block", F.posexplode(lines).alias("position", "line"))
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:
@@ -91,7 +81,7 @@ def _block_starts(lines: DataFrame) -> DataFrame:
 
 
 def place_lines(lines: DataFrame) -> DataFrame:
-    """Add to the rows of ``read_lines`` their ``record_number``, and whether a line ``is_whole``:
+    """Add to the rows of ``lines_of`` their ``record_number``, and whether a line ``is_whole``:
     a record all by itself. Empty lines between records are left out."""
     followed = stage_as_table(_follow_quotes(lines))
     starts = {("file_path", "block"): _block_starts(followed)}

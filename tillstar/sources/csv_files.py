@@ -9,31 +9,21 @@ and ``record``, the text. Ordinary files are cut up whole, each by one task. Lar
 ones are read as blocks of lines by many tasks (see ``csv_blocks``).
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import cached_property
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.filesystem import copy_file, exists, hidden_entries, literal_path, qualified
+from tillstar.filesystem import qualified
 from tillstar.functions.csv_text import header_names, split_records
-from tillstar.operators.frames import in_few_tasks
 from tillstar.operators.joins import lookup
-from tillstar.operators.staging import scratch_location, stage
-from tillstar.sources.csv_blocks import place_lines, read_lines, records_from_lines
-
-# Options of a file source that finds CSV files in any case and at any depth.
-LISTING_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[cC][sS][vV]"}
+from tillstar.sources.csv_blocks import lines_of, place_lines, records_from_lines
+from tillstar.sources.file_tree import list_files, read_blocks
 
 WHOLE_FILE_BYTES = 16 * 2**20
-_TINY_FILE_BYTES = 2**20
-_TASK_BYTES = 128 * 2**20
-
-# Spark's sources pass over names that start with "_" or ".". A folder with such a name is read
-# when it is asked for by name. A file is read from a copy, ``<scratch>/<its path>/copy.csv``.
-_HIDDEN_STARTS = ("_", ".")
-_COPY = "/copy.csv"
+# Opening a file takes about as long as reading this much of it.
+_OPEN_COST_BYTES = 2**16
 
 HeaderSummary = Callable[[Column], Column]
 
@@ -63,133 +53,80 @@ def records_from_texts(texts: DataFrame, summarise_header: HeaderSummary) -> Dat
 class CsvFolder:
     """The CSV files below a folder, as listed when it is first used.
 
-    Files are named by their path below the folder. ``only`` restricts it to some of its files and
-    subfolders, given in full. Files of more than ``whole_file_bytes`` are shared among tasks.
+    Files are named by their path below the folder. ``only`` restricts it to some rows of an
+    earlier listing. Files of more than ``whole_file_bytes`` are shared among tasks.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
-        only: Sequence[str] | None = None,
+        only: DataFrame | None = None,
         whole_file_bytes: int = WHOLE_FILE_BYTES,
     ):
         self.spark = spark
         self.folder = qualified(spark, str(folder)).rstrip("/")
         self._only = only
         self._whole_file_bytes = whole_file_bytes
-        self._copies = qualified(spark, scratch_location(spark, "copies"))
-
-    def hidden_locations(self) -> list[str]:
-        """The subfolders and CSV files that Spark's own listing would pass over."""
-        folders, files = hidden_entries(self.spark, self.folder)
-        return folders + [path for path in files if path.lower().endswith(".csv")]
 
     @cached_property
     def files(self) -> DataFrame:
-        """``file_path``, ``length``, ``modificationTime`` and ``content`` of non-empty files."""
-        wanted = [self.folder, *self.hidden_locations()] if self._only is None else self._only
-        locations = [literal_path(self._readable(path)) for path in wanted]
-        found = self.spark.read.format("binaryFile").options(**LISTING_OPTIONS).load(locations)
-        return found.withColumn("file_path", self._name("path"))
-
-    def paths(self) -> list[str]:
-        """The sorted names of all files, empty ones included. Raises if there are none."""
-        if not self._uris:
+        """``file_path``, ``length`` and ``modified_ns`` of all files, empty ones included."""
+        return list_files(self.spark, self.folder, ".csv") if self._only is None else self._only
+
+    def require_files(self) -> int:
+        """The number of files. Raises if there are none."""
+        if not self._sizes["files"]:
             raise NoCsvFilesError(f"No CSV file below {self.folder}")
-        copies = self._copies.rpartition("/")[2]
-        depth = self.folder.replace("://", ":", 1).count("/")
-        return sorted(
-            path.partition(f"/{copies}/")[2].removesuffix(_COPY) or path.split("/", depth + 1)[-1]
-            for path in (unquote(urlsplit(uri).path) for uri in self._uris)
-        )
+        return self._sizes["files"]
 
     def records(self, summarise_header: HeaderSummary) -> DataFrame:
         """The records of all files, as ``records_from_texts`` describes them."""
-        whole = records_from_texts(self._packed(self._texts), summarise_header)
-        if self._lines is None:
+        texts = self._small_files.select("file_path", F.col("content").cast("string"))
+        whole = records_from_texts(texts, summarise_header)
+        if not self._sizes["large_bytes"]:
             return whole
-        headers = records_from_lines(self._lines.where("record_number = 0")).select(
+        lines = place_lines(lines_of(self._blocks_of_large_files))
+        headers = records_from_lines(lines.where("record_number = 0")).select(
             "file_path", summarise_header(header_names("record")).alias("header")
         )
-        large = lookup(records_from_lines(self._lines), {"file_path": headers}, "record_number")
+        large = lookup(records_from_lines(lines), {"file_path": headers}, "record_number")
         return whole.unionByName(large)
 
-    def record_counts(self) -> DataFrame:
-        """``file_path`` and ``record_count`` of the files that have a header, staged."""
-        count = F.greatest(F.size(split_records(F.col("content"))) - 1, F.lit(0))
-        counts = self._texts.select("file_path", count.cast("long").alias("record_count"))
-        if self._lines is not None:
-            counts = counts.union(self._lines.groupBy("file_path").agg(F.max("record_number")))
-        return stage(counts.hint("rebalance"))
-
     def digests(self) -> DataFrame:
-        """``file_path`` and ``digest`` of non-empty files; files with equal content share it."""
-        digests = self._texts.select("file_path", F.sha2("content", 256).alias("digest"))
-        if self._lines is None:
-            return digests
-        # A sum over numbered records can be taken in any order, and so by many tasks.
-        sums = [
-            F.sum(F.xxhash64(F.lit(seed), "record_number", "record").cast("decimal(20,0)"))
-            for seed in (1, 2)
-        ]
-        by_file = records_from_lines(self._lines).groupBy("file_path")
-        return digests.union(by_file.agg(F.concat_ws(":", *sums)))
+        """``file_path`` and ``digest`` of non-empty files; files with equal bytes share it."""
+        blocks = self._small_files.union(self._blocks_of_large_files)
+        parts = F.sort_array(F.collect_list(F.struct("block", F.sha2("content", 256).alias("sha"))))
+        digest = F.sha2(F.array_join(parts["sha"], ""), 256)
+        return blocks.groupBy("file_path").agg(digest.alias("digest"))
 
-    @cached_property
-    def _uris(self) -> list[str]:
-        return self.files.inputFiles() if exists(self.spark, self.folder) else []
-
-    def _readable(self, location: str) -> str:
-        name = location.rpartition("/")[2]
-        if not (name.startswith(_HIDDEN_STARTS) and name.lower().endswith(".csv")):
-            return location
-        copy = self._copies + location.removeprefix(self.folder) + _COPY
-        copy_file(self.spark, location, copy)
-        return copy
-
-    def _name(self, location: str) -> Column:
-        """The path below the folder of a file that was read from the named location."""
-        in_folder = F.substr(location, F.lit(len(self.folder) + 2))
-        in_copies = F.substr(location, F.lit(len(self._copies) + 2))
-        is_copy = F.startswith(location, F.lit(self._copies))
-        return F.when(is_copy, F.regexp_replace(in_copies, r"/[^/]*\z", "")).otherwise(in_folder)
+    @property
+    def _is_large(self) -> Column:
+        return F.col("length") > self._whole_file_bytes
 
     @cached_property
     def _sizes(self) -> Row:
-        """The ``large_paths``, and the ``count`` and ``bytes`` of the others. No file is opened."""
-        is_large = F.col("length") > self._whole_file_bytes
-        return (
-            in_few_tasks(self.files)
-            .agg(
-                F.collect_list(F.when(is_large, F.col("path"))).alias("large_paths"),
-                F.count_if(~is_large).alias("count"),
-                F.sum(F.when(~is_large, F.col("length"))).alias("bytes"),
-            )
-            .first()
-        )
+        return self.files.agg(
+            F.count(F.lit(1)).alias("files"),
+            F.sum(F.when(~self._is_large, F.col("length") + _OPEN_COST_BYTES)).alias("small_bytes"),
+            F.sum(F.when(self._is_large, F.col("length"))).alias("large_bytes"),
+        ).first()
 
     @property
-    def _texts(self) -> DataFrame:
-        """``file_path`` and ``content`` of the files that are read whole."""
-        small = self.files.where(F.col("length") <= self._whole_file_bytes)
-        return small.select("file_path", F.col("content").cast("string"))
-
-    def _packed(self, texts: DataFrame) -> DataFrame:
-        """Gather tiny files into tasks of a useful size.
-
-        Spark gives a task at most 32 files, and each task leaves a file in the table it writes.
-        """
-        count, size = self._sizes["count"], self._sizes["bytes"] or 0
-        if size >= count * _TINY_FILE_BYTES:
-            return texts
+    def _task_bytes(self) -> int:
+        return self.spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+    def _read(self, files: DataFrame, block_bytes: int, total_bytes: int | None) -> DataFrame:
         cores = self.spark.sparkContext.defaultParallelism
-        return texts.repartition(max(cores, size // _TASK_BYTES), "file_path")
+        tasks = max(cores, (total_bytes or 0) // max(self._task_bytes, WHOLE_FILE_BYTES))
+        return read_blocks(files, self.folder, block_bytes, tasks)
 
-    @cached_property
-    def _lines(self) -> DataFrame | None:
-        """The lines of the large files, each placed in its record; None without such files."""
-        if not self._sizes["large_paths"]:
-            return None
-        lines = read_lines(self.spark, self._sizes["large_paths"])
-        return place_lines(lines.withColumn("file_path", self._name("file_path")))
+    @property
+    def _small_files(self) -> DataFrame:
+        small = self.files.where(~self._is_large)
+        return self._read(small, self._whole_file_bytes, self._sizes["small_bytes"])
+
+    @property
+    def _blocks_of_large_files(self) -> DataFrame:
+        block_bytes = min(self._task_bytes, WHOLE_FILE_BYTES)
+        return self._read(self.files.where(self._is_large), block_bytes, self._sizes["large_bytes"])

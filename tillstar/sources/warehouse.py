@@ -8,8 +8,11 @@ from a plan that reads the same folder. So each write goes to a numbered subfold
 
 A write counts once Spark has left its ``_SUCCESS`` marker, so readers see the old contents until
 the new ones are whole. The label lets a resumed job ask whether its write is already there.
-Nothing is deleted here; ``Table.superseded`` lists what a retention job may remove. A table has
-one writer at a time.
+A table has one writer at a time.
+
+Once a write is whole, those it replaces move to ``fact_sales.retired``, so the table's folder
+holds only current rows and any Parquet reader may use it. They are kept there, to go back to,
+until a retention job removes them.
 """
 
 import re
@@ -20,9 +23,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tillstar.filesystem import literal_path, make_folder, matching_paths
+from tillstar.filesystem import literal_path, make_folder, matching_paths, move
 from tillstar.operators.staging import scratch_location
 
+RETIRED = ".retired"
+
 _LABEL = re.compile(r"[\w.-]+", re.ASCII)
 _WRITE = re.compile(r"(.*/write=(\d+)-(full|delta)-([^/]+))(?:/_SUCCESS)?")
 
@@ -43,14 +48,22 @@ class MissingTableError(LookupError):
 class Table:
     """A table that can be replaced or appended to, either of them all or nothing."""
 
-    def __init__(self, spark: SparkSession, location: str, partition_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self.location = location
-        self.partition_by = list(partition_by)
+        self.location = location.rstrip("/")
         self._schemas: dict[str, StructType] = {}
 
-    def replace(self, rows: DataFrame, label: str = "load", sort_by: str | None = None) -> None:
-        """Make the rows the table's whole contents. They may be computed from the table."""
+    def replace(
+        self,
+        rows: DataFrame,
+        label: str = "load",
+        sort_by: str | None = None,
+        never_null: Sequence[str] = (),
+    ) -> None:
+        """Make the rows the table's whole contents. They may be computed from the table.
+
+        ``never_null`` is for databases; a Parquet folder has no constraints.
+        """
         self._write(rows.orderBy(sort_by) if sort_by else rows, "full", label)
 
     def append(self, rows: DataFrame, label: str) -> None:
@@ -70,8 +83,15 @@ class Table:
         """Whether a write with this label is part of the table."""
         return any(write.label == label for write in self.current_writes())
 
+    def resume(self, label: str) -> bool:
+        """Whether the table ``holds`` the write. If so, do what a stop may have left undone."""
+        if not self.holds(label):
+            return False
+        self.retire_superseded()
+        return True
+
     def read(self) -> DataFrame:
-        """The rows as they are now; later writes don't change the result."""
+        """The rows as they are now. Appends don't change the result; a replace ends its use."""
         return self._read(self.current_writes()).drop("write")
 
     def schema(self) -> StructType:
@@ -86,15 +106,17 @@ class Table:
                 return found[key]
         return None
 
-    def superseded(self) -> list[str]:
-        """Folders that no new reader needs: replaced writes, and those that were abandoned."""
+    def retire_superseded(self) -> None:
+        """Move replaced writes, and those that were abandoned, out of the table's folder."""
         current = self.current_writes()
-        newest = current[-1].number if current else 0
-        return [
-            write.folder
-            for write in self._writes("write=*")
-            if write.number < newest and write not in current
-        ]
+        for write in self._writes("write=*"):
+            if write not in current:
+                name = write.folder.rpartition("/")[2]
+                move(self.spark, write.folder, f"{self.location}{RETIRED}/{name}")
+
+    def retired(self) -> list[str]:
+        """The folders of the table's earlier contents."""
+        return matching_paths(self.spark, self.location + RETIRED, "write=*")
 
     def _writes(self, pattern: str) -> list[Write]:
         matches = map(_WRITE.fullmatch, matching_paths(self.spark, self.location, pattern))
@@ -105,11 +127,12 @@ class Table:
             raise ValueError(f"A label holds only letters, digits, '_', '.' and '-': {label!r}")
         number = max((write.number for write in self._writes("write=*")), default=0) + 1
         name = f"write={number:08d}-{kind}-{label}"
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self.location}/{name}")
+        rows.write.parquet(f"{self.location}/{name}")
         finished = self._writes(f"{name}/_SUCCESS")
         if not finished:
             raise RuntimeError(f"The output committer left no _SUCCESS in {self.location}/{name}")
         self._schemas = {finished[0].folder: rows.schema}
+        self.retire_superseded()
 
     def _schema_of(self, writes: Sequence[Write]) -> StructType:
         if not writes:
@@ -125,7 +148,10 @@ class Table:
 
 
 class KeyedTable(Table):
-    """A table whose rows are replaced by key, at a cost that follows the size of the change."""
+    """A table whose rows are replaced by key, at a cost that follows the size of the change.
+
+    Between compactions its folder holds older rows of a key too, so it is read through ``read``.
+    """
 
     def __init__(
         self, spark: SparkSession, location: str, key: Sequence[str], compact_after: int = 16
@@ -152,9 +178,11 @@ class KeyedTable(Table):
 class ReplaceableTable(Protocol):
     """What the full loads need from a table."""
 
-    def replace(self, rows: DataFrame, label: str = ..., sort_by: str | None = ...) -> None: ...
+    def replace(
+        self, rows: DataFrame, label: str, sort_by: str | None, never_null: Sequence[str]
+    ) -> None: ...
 
-    def holds(self, label: str) -> bool: ...
+    def resume(self, label: str) -> bool: ...
 
     def read(self) -> DataFrame: ...
 
@@ -211,7 +239,6 @@ class Warehouse:
         for name in names:
             self.spark.catalog.dropTempView(name)
 
-    def superseded(self) -> list[str]:
-        """The folders of all tables that no new reader needs."""
-        locations = matching_paths(self.spark, self.root, "*/*")
-        return [old for location in locations for old in Table(self.spark, location).superseded()]
+    def retired(self) -> list[str]:
+        """The folders of all tables' earlier contents, which no reader needs."""
+        return matching_paths(self.spark, self.root, f"*/*{RETIRED}/*")

@@ -1,15 +1,16 @@
 """The wide sales table in one folder per month, so that a month can be read or rewritten alone."""
 
-from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from tillstar.filesystem import literal_path, matching_paths
+from tillstar.filesystem import TemporaryFolder, literal_path, make_folder, matching_paths, move
 from tillstar.functions.money import exact_sum, to_amount
+from tillstar.operators.concurrency import run_together
 from tillstar.operators.sizing import fits_broadcast
-from tillstar.sources.warehouse import Table, Write
+from tillstar.sources.warehouse import RETIRED, MissingTableError
 from tillstar.star.model import DATE_ATTRIBUTES, WIDE_ATTRIBUTES, WIDE_ENTITIES, Star
 
 MONTH_COLUMNS = ("year_number", "month_number")
@@ -29,33 +30,40 @@ def _with_month(dated: DataFrame) -> DataFrame:
 def _widened_by_month(star: Star, dated: DataFrame) -> DataFrame:
     """Add the other dimensions to dated facts, and gather each month into few files.
 
-    Tasks get equal ranges of rows, so a busy month is shared among as many as it needs.
+    Adaptive execution shares a busy month among as many tasks as it needs.
     Dimensions that can be broadcast are joined last: their text is neither shuffled nor sorted.
     """
-    small = [entity for entity in WIDE_ENTITIES if fits_broadcast(star.dimension(entity))]
-    late = [name for entity in small for name in entity.attributes]
+    checks = {entity: partial(fits_broadcast, star.dimension(entity)) for entity in WIDE_ENTITIES}
+    is_small = run_together(star.spark, checks)
+    late = [name for entity in WIDE_ENTITIES if is_small[entity] for name in entity.attributes]
     early = [name for name in WIDE_ATTRIBUTES if name not in (*late, *dated.columns)]
     order = (*MONTH_COLUMNS, "product_key", "fact_sale_key")
     gathered = (
         star.describe(dated, *early, spread_by="fact_sale_key")
-        .repartitionByRange(*order)
+        .hint("rebalance", *MONTH_COLUMNS)
         .sortWithinPartitions(*order)
     )
     return star.describe(gathered, *late).selectExpr(*star.facts.columns, *WIDE_ATTRIBUTES)
 
 
-class MonthlyExport(Table):
-    """Sales in ``year_number=…/month_number=…`` folders. Undated ones have None for both.
+class MonthlyExport:
+    """Sales in one plain tree of ``year_number=…/month_number=…`` folders, for any Parquet reader.
+    Undated ones have None for both.
 
-    A rewritten month gets a new folder, which takes over from the old one once it is whole.
+    Months are written beside the tree and then swapped in one by one; the folders they replace
+    are kept in ``<location>.retired``. No row is ever there twice. A stop within a swap can leave
+    that month missing until it is written again.
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location, MONTH_COLUMNS)
+        self.spark = spark
+        self.location = location.rstrip("/")
+        self._written_schema: StructType | None = None
 
     def write_all(self, star: Star) -> None:
         """Replace all months."""
-        self.replace(_widened_by_month(star, _with_month(star.sales(*DATE_ATTRIBUTES))))
+        sales = _widened_by_month(star, _with_month(star.sales(*DATE_ATTRIBUTES)))
+        self._swap_in(sales, set(self._months_in(self.location)))
 
     def rewrite_month(self, star: Star, year: int | None, month: int | None) -> None:
         """Write one month again from the star. The files of other months are not touched."""
@@ -65,32 +73,14 @@ class MonthlyExport(Table):
             days = _with_month(star.dates).where(_in_month(year, month))
             low, high = days.agg(F.min("date_key"), F.max("date_key")).first()
             sales = sales.where(F.col("date_key").between(low, high))
-        label = ".".join(_NULL_FOLDER if part is None else str(part) for part in (year, month))
-        self.append(_widened_by_month(star, sales), label)
-
-    def month_folders(self) -> dict[str, str]:
-        """The folder that now holds each month, under the name ``<year>.<month>``."""
-        folders = {}
-        for write in self.current_writes():
-            # A rewrite that found no sales has no folder, and still ends the old one.
-            folders.pop(write.label, None)
-            for folder in matching_paths(self.spark, write.folder, "year_number=*/month_number=*"):
-                name = ".".join(part.split("=")[1] for part in folder.split("/")[-2:])
-                folders[name] = folder
-        return folders
+        values = (_NULL_FOLDER if value is None else value for value in (year, month))
+        folder = "/".join(f"{name}={value}" for name, value in zip(MONTH_COLUMNS, values))
+        self._swap_in(_widened_by_month(star, sales), {folder})
 
     def read(self) -> DataFrame:
         """All months. A filter on year and month reads only their folders."""
-        writes = self.current_writes()
-        rows = self._read(writes)
-        rewrites = {write.label: write.number for write in writes if write.kind == "delta"}
-        if rewrites:
-            parts = (F.col(name).cast("string") for name in MONTH_COLUMNS)
-            month = F.concat_ws(".", *(F.coalesce(part, F.lit(_NULL_FOLDER)) for part in parts))
-            latest = F.create_map(*(F.lit(part) for pair in rewrites.items() for part in pair))
-            number = F.substring_index("write", "-", 1).cast("int")
-            rows = rows.where(number >= F.coalesce(F.try_element_at(latest, month), F.lit(0)))
-        return rows.drop("write")
+        schema = self._written_schema or self._stored_schema()
+        return self.spark.read.schema(schema).parquet(literal_path(self.location))
 
     def read_month(self, year: int | None, month: int | None) -> DataFrame:
         """The sales of one month, read from its folder alone."""
@@ -108,10 +98,31 @@ class MonthlyExport(Table):
             )
         )
 
-    def _schema_of(self, writes: Sequence[Write]) -> StructType:
-        """Taken from one month, since the newest write may have no files at all."""
-        folder = next(iter(self.month_folders().values()), None)
-        if folder is None:
-            return super()._schema_of(writes)
-        stored = self.spark.read.parquet(literal_path(folder)).schema
+    def _months_in(self, tree: str) -> list[str]:
+        folders = matching_paths(self.spark, tree, "year_number=*/month_number=*")
+        return ["/".join(folder.split("/")[-2:]) for folder in folders]
+
+    def _swap_in(self, sales: DataFrame, outdated: set[str]) -> None:
+        """Store the sales. An ``outdated`` month goes even if it has no sales any more."""
+        incoming = TemporaryFolder(self.spark, self.location + ".incoming", "write")
+        retired = f"{self.location}{RETIRED}/{incoming.location.rpartition('/')[2]}"
+        try:
+            sales.write.mode("append").partitionBy(*MONTH_COLUMNS).parquet(incoming.location)
+            make_folder(self.spark, self.location)
+            old, new = (set(self._months_in(tree)) for tree in (self.location, incoming.location))
+            for month in sorted(outdated | new):
+                if month in old:
+                    move(self.spark, f"{self.location}/{month}", f"{retired}/{month}")
+                if month in new:
+                    move(self.spark, f"{incoming.location}/{month}", f"{self.location}/{month}")
+        finally:
+            incoming.remove()
+        self._written_schema = sales.schema
+
+    def _stored_schema(self) -> StructType:
+        """Taken from one month, since Spark would find no type for the months of undated sales."""
+        months = self._months_in(self.location)
+        if not months:
+            raise MissingTableError(f"No exported month at {self.location}")
+        stored = self.spark.read.parquet(literal_path(f"{self.location}/{months[0]}")).schema
         return StructType([*stored, *(StructField(name, IntegerType()) for name in MONTH_COLUMNS)])

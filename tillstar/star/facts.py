@@ -46,11 +46,11 @@ def build_facts(
         entity.business_key: _with_short_hashes(dimension.select(entity.business_key, entity.key))
         for entity, dimension in dimensions.items()
     }
-    keyed = lookup(_with_short_hashes(sales), keys, spread_by=id_column, small_first=True)
-    keyed = keyed.drop(*BUSINESS_KEYS)
+    numbered = _with_short_hashes(sales)
     feed_id = [] if id_column == "raw_sale_key" else [id_column]
     if feed_id:
-        keyed = number_rows(keyed, feed_id, "raw_sale_key", after)
+        numbered = number_rows(numbered, feed_id, "raw_sale_key", after)
+    keyed = lookup(numbered, keys, spread_by=id_column, small_first=True)
     return keyed.select(
         F.col("raw_sale_key").alias("fact_sale_key"),
         "raw_sale_key",

@@ -25,6 +25,7 @@ from tillstar.schema import (
 from tillstar.sources.dataset import read_records
 from tillstar.sources.warehouse import Warehouse
 from tillstar.star.dimensions import build_date_dimension, build_dimension, rebuilt_keys
+from tillstar.star.erasure import Erasure
 from tillstar.star.export import MonthlyExport
 from tillstar.star.facts import facts_from_records, hashed_sales
 from tillstar.star.history import customer_versions, price_periods
@@ -111,6 +112,13 @@ def incremental_star_load(spark: SparkSession, dataset: str) -> DataFrame:
     return appended.select("fact_sale_key", "record_id", *MEMBER_KEYS, "date_key", *MEASURES)
 
 
+def erase_inactive_customers(spark: SparkSession, dataset: str) -> DataFrame:
+    """Each customer as a stored copy of the star has them once the long inactive are erased."""
+    erasure = Erasure(Star.at(spark, dataset), Warehouse.temporary(spark))
+    erasure.run()
+    return erasure.report()
+
+
 def customer_history(spark: SparkSession, dataset: str) -> DataFrame:
     """The versions of every source customer in the records, with their periods of validity."""
     return _stored("customer_history", customer_versions(read_records(spark, dataset)))

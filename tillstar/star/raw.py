@@ -9,6 +9,7 @@ from tillstar.functions.csv_text import split_values, undouble_quotes
 from tillstar.functions.text import clean
 from tillstar.operators.joins import lookup
 from tillstar.operators.ranking import running_totals
+from tillstar.operators.staging import stage_as_table
 from tillstar.schema import FIELD_NAMES, HEADER_ALIASES
 from tillstar.sources.csv_files import CsvFolder
 from tillstar.star.records import all_field_names
@@ -56,10 +57,12 @@ def sales_in_files(folder: CsvFolder) -> DataFrame:
 def raw_sales(folder: CsvFolder) -> DataFrame:
     """The raw table: ``raw_sale_key`` numbers the records from 1 by file path, then position.
 
-    Only the record counts of the files are sorted. The records themselves stay where they are
-    read, as long as the list of files can be broadcast.
+    The files are parsed once, into a staged table. Only their record counts are sorted; the
+    records themselves are not shuffled, as long as the list of files can be broadcast.
     """
-    counts = running_totals(folder.record_counts(), ["file_path"], through=F.col("record_count"))
+    sales = stage_as_table(sales_in_files(folder))
+    sizes = sales.groupBy("file_path").agg(F.max("record_number").alias("record_count"))
+    counts = running_totals(sizes, ["file_path"], through=F.col("record_count"))
     offsets = counts.selectExpr("file_path", "through - record_count AS earlier_records")
-    placed = lookup(sales_in_files(folder), {"file_path": offsets}, spread_by="record_number")
+    placed = lookup(sales, {"file_path": offsets}, spread_by="record_number")
     return placed.selectExpr("earlier_records + record_number AS raw_sale_key", *FIELD_NAMES)
