@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tillstar.functions.text import clean
 from tillstar.operators.components import connected_components, edges_of_groups
 from tillstar.operators.frames import shuffle_partitions
+from tillstar.operators.joins import lookup
 from tillstar.operators.similarity import similar_texts
-from tillstar.operators.sizing import broadcast_if_small
 from tillstar.operators.staging import stage
 from tillstar.schema import CUSTOMER
 from tillstar.star.model import Star
@@ -31,22 +31,28 @@ def similar_pairs(customers: DataFrame, tile_size: int = 1000) -> DataFrame:
     matches = similar_texts(named, ADDRESS, "text_b").union(
         repeated.select(*ADDRESS, "text_b", "text_b", F.lit(0))
     )
-    ones = matches.join(named.toDF(*ADDRESS, "text_a", "one"), [*ADDRESS, "text_a"])
-
-    crowded = broadcast_if_small(repeated.where(F.col("count") > tile_size))
+    crowded = repeated.where(F.col("count") > tile_size)
     tiles = F.coalesce(F.ceil(F.col("count") / tile_size), F.lit(1))
 
-    def tiled(rows: DataFrame, tile: Column) -> DataFrame:
-        placed = rows.join(crowded, list(namesakes), "left").withColumn("tile", tile)
-        return placed.repartition(shuffle_partitions(rows.sparkSession), *namesakes, "tile")
+    def with_members(rows: DataFrame, text: str, key: str, spread_by: str) -> DataFrame:
+        """Each row once for every member, under the name ``key``, who bears its ``text``."""
+        on = (*ADDRESS, text)
+
+        def tiled(side: DataFrame, tile: Column, apart_by: str) -> DataFrame:
+            sized = lookup(side, {on: crowded.toDF(*on, "count")}, apart_by)
+            placed = sized.withColumn("tile", tile).drop("count")
+            return placed.repartition(shuffle_partitions(side.sparkSession), *on, "tile")
+
+        copies = tiled(rows, F.explode(F.sequence(F.lit(0), tiles - 1)), spread_by)
+        members = tiled(named.toDF(*on, key), F.pmod(F.xxhash64(key), tiles), key)
+        return copies.join(members, [*on, "tile"]).drop("tile")
 
     return (
-        tiled(ones, F.explode(F.sequence(F.lit(0), tiles - 1)))
-        .join(tiled(named, F.pmod(F.xxhash64("customer_key"), tiles)), [*namesakes, "tile"])
-        .where((F.col("distance") > 0) | (F.col("one") < F.col("customer_key")))
+        with_members(with_members(matches, "text_a", "one", "text_b"), "text_b", "other", "one")
+        .where((F.col("distance") > 0) | (F.col("one") < F.col("other")))
         .select(
-            F.least("one", "customer_key").alias("key_a"),
-            F.greatest("one", "customer_key").alias("key_b"),
+            F.least("one", "other").alias("key_a"),
+            F.greatest("one", "other").alias("key_b"),
             F.col("distance").alias("name_distance"),
         )
     )

@@ -3,6 +3,10 @@
 Texts of a small block are compared directly. In a large one that would be quadratic, so each text
 is cut into five segments there. Two edits leave at least three of them untouched; only texts
 that agree in three segments, at fitting positions, are compared. No pair is missed either way.
+
+Many texts can share those segments, such as the names of one large family. What they leave out
+is then within two edits too, and is cut up in the same way. Any crowd that remains is compared
+in tiles by many tasks.
 """
 
 from collections.abc import Sequence
@@ -11,8 +15,9 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import with_group_totals
-from tillstar.operators.staging import stage, stage_and_measure
+from tillstar.operators.frames import shuffle_partitions
+from tillstar.operators.joins import lookup, with_group_totals
+from tillstar.operators.staging import stage, stage_and_count, stage_and_measure
 
 MAX_DISTANCE = 2
 SMALL_BLOCK = 64
@@ -32,18 +37,42 @@ def _edit_patterns(growths: Sequence[int]) -> Column:
 
 
 def _signatures(texts: DataFrame, growths: Sequence[int]) -> DataFrame:
-    """Hashes of what each text would keep of an original that is shorter by one of ``growths``."""
-    text, one, other, shift = map(F.col, ("text", "one", "other", "shift"))
-    length = F.length(text) - F.col("growth")
+    """For each way in which a text's ``rest`` can stem from an original that is shorter by one of
+    ``growths``: what it has kept is added to its ``signature``, and the remainder is its new rest.
+    """
+    text, one, other, shift, growth = map(F.col, ("rest", "one", "other", "shift", "growth"))
+    length = F.length(text) - growth
 
     def start(segment: Column) -> Column:
         return F.floor(length.cast("long") * segment / _SEGMENTS).cast("int")
 
-    before = F.left(text, start(one))
-    between = F.substr(text, start(one + 1) + shift + 1, start(other) - start(one + 1))
-    after = F.right(text, length - start(other + 1))
-    signature = F.xxhash64(length, one, other, before, between, after)
-    return texts.select("*", F.inline(_edit_patterns(growths))).withColumn("signature", signature)
+    def part(first: Column, end: Column) -> Column:
+        return F.substr(text, first + 1, end - first)
+
+    inner = start(one), start(one + 1) + shift, start(other) + shift, start(other + 1) + growth
+    cuts = [F.lit(0), *inner, F.length(text)]
+    before, edited, between, edited_too, after = map(part, cuts, cuts[1:])
+    changes = {
+        "signature": F.xxhash64("signature", length, one, other, before, between, after),
+        "rest": F.concat(edited, edited_too),
+    }
+    return texts.select("*", F.inline(_edit_patterns(growths))).withColumns(changes)
+
+
+def _refined(originals: DataFrame, edited: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return (
+        _signatures(originals, [0]).where("shift = 0").select(originals.columns),
+        _signatures(edited, range(MAX_DISTANCE + 1)).select(edited.columns),
+    )
+
+
+def _with_tile_counts(
+    originals: DataFrame, edited: DataFrame, tile_size: int
+) -> tuple[DataFrame, DataFrame, int]:
+    """Both sides with the ``tiles`` that a crowded signature needs, and how many are crowded."""
+    tiles = F.ceil(F.count(F.lit(1)) / tile_size).alias("tiles")
+    crowded, count = stage_and_count(originals.groupBy("signature").agg(tiles).where("tiles > 1"))
+    return *(lookup(side, {"signature": crowded}, "text") for side in (originals, edited)), count
 
 
 def _close_pairs(left: DataFrame, right: DataFrame, block: list[str], *on: str) -> DataFrame:
@@ -62,6 +91,27 @@ def _close_pairs(left: DataFrame, right: DataFrame, block: list[str], *on: str)
     )
 
 
+def _pairs_by_signature(texts: DataFrame, block: list[str], tile_size: int) -> DataFrame:
+    whole = texts.select(*block, "text").withColumns(
+        {"signature": F.xxhash64(*block), "rest": F.col("text")}
+    )
+    *sides, crowds = _with_tile_counts(*_refined(whole, whole), tile_size)
+    if crowds:
+        finer = _refined(*(side.where("tiles > 1") for side in sides))
+        mixed = (a.where("tiles IS NULL").union(b).drop("tiles") for a, b in zip(sides, finer))
+        *sides, _ = _with_tile_counts(*mixed, tile_size)
+
+    tiles, key = F.coalesce("tiles", F.lit(1)), ("signature", "tile")
+    places = F.pmod(F.xxhash64("text"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
+    # A fixed number of tasks: adaptive execution sees few bytes here and would use only one.
+    tasks = shuffle_partitions(texts.sparkSession)
+    originals, edited = (
+        side.withColumn("tile", place).repartition(tasks, *block, *key)
+        for side, place in zip(sides, places)
+    )
+    return _close_pairs(originals, edited, block, *key)
+
+
 def similar_texts(
     rows: DataFrame, block: Sequence[str], text: str, small_block: int = SMALL_BLOCK
 ) -> DataFrame:
@@ -76,7 +126,5 @@ def similar_texts(
     pairs = _close_pairs(small, small, block)
     if (blocks["largest"] or 0) > small_block:
         large = shared.where(F.col("size") > small_block)
-        originals = _signatures(large, [0]).where(F.col("shift") == 0)
-        edited = _signatures(large, range(MAX_DISTANCE + 1))
-        pairs = pairs.unionByName(_close_pairs(originals, edited, block, "signature"))
+        pairs = pairs.unionByName(_pairs_by_signature(large, block, small_block))
     return pairs.distinct()
