@@ -1,19 +1,23 @@
 """Connected components, near-equal texts and the customer matching that is built on them."""
 
+from collections import Counter
 from datetime import date
 from itertools import combinations
 from random import Random
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
-from tests.builders import frame, rows_of, small_star
+from tests.builders import frame, rows_of, session_with, small_star
 from tillstar.analytics.golden_records import People
 from tillstar.analytics.identity import similar_pairs
 from tillstar.analytics.queries import customer_identity_groups
+from tillstar.operators import similarity
 from tillstar.operators.components import connected_components
 from tillstar.operators.similarity import similar_texts
 from tillstar.schema import CUSTOMER
+from tillstar.star.model import Star
 
 
 def groups_by_search(nodes, edges):
@@ -54,6 +58,23 @@ def test_similar_texts_misses_no_pair(spark, small_block):
     assert rows_of(found) == [pair for pair in pairs if pair[-1] <= 2]
 
 
+def test_a_crowd_with_one_surname_is_shared_among_tasks(spark):
+    session = session_with(spark, shuffle_partitions=16, adaptive_coalescePartitions_enabled=False)
+    random = Random(1)
+    names = {"".join(random.choices("abcdefgh", k=7)) + " featherstonehaugh" for _ in range(2000)}
+    texts = frame(session, "zip int, text string", [(1, name) for name in names])
+    found = similarity._pairs_by_signature(texts, ["zip"], similarity.SMALL_BLOCK)
+    rows = rows_of(found.withColumn("task", F.spark_partition_id()))
+    expected = duckdb.sql(
+        """WITH names AS (SELECT unnest($1) AS name)
+        SELECT a.name, b.name FROM names a JOIN names b ON a.name < b.name
+        WHERE levenshtein(a.name[:7], b.name[:7]) <= 2""",
+        params=[list(names)],
+    )
+    assert {row[1:3] for row in rows} == set(expected.fetchall())
+    assert max(Counter(row[-1] for row in rows).values()) < len(rows) / 5
+
+
 def test_members_of_a_common_name_are_each_paired_once(spark):
     first_names = ["Ann", "ANN", "ann", "Ann", "Ann", "Anna", "Bartholomew", None]
     home = {"customer_last_name": "Lee", "customer_country": "US", "customer_postal_code": "1"}
@@ -104,6 +125,16 @@ PEOPLE = {
     ],
     "the common name with that breed": [("Sam", "Smith", 20, None, "UK", None, "dog", "Bo", "Pug")],
     "the common name with a cat": [("Sam", "Smith", 20, None, "UK", None, "cat", "Bo", "Manx")],
+    "once misspelt and without an age": [
+        ("Henriette", "Moreau", 30, None, "FR", "500"),
+        ("Henriette", "Morreau", None, None, "FR", "500"),
+    ],
+    "no age and no second clue": [("Mariane", "Duval", None, None, "FR", "100")],
+    "an elder who could be that one too": [("Henriette", "Moreau", 81, None, "FR", "500")],
+    "one of a couple": [("Daniel", "Garcia", 40, "dg@example.com", "ES", "600")],
+    "the other of that couple": [("Daniela", "Garcia", 39, "garcia@example.com", "ES", "600")],
+    "the start of a chain of ages": [("Kim", "Park", age, None, "KR", "700") for age in (20, 23)],
+    "the end of that chain": [("Kim", "Park", age, None, "KR", "700") for age in (26, 27)],
     "nothing known": [(None,) * 6],
     **{name: [(name, "Roe", 40, "none@example.com", "US", name)] for name in "ABCD"},
 }
@@ -130,3 +161,31 @@ def test_a_golden_record_has_the_usual_name_and_the_latest_address(people):
     assert golden[1][:8] == (1, 3, "Marianne", "Duval", 31, "md@example.com", "BE", "200")
     assert golden[1][-4:] == (4, 10.0, date(2020, 1, 1), date(2021, 1, 1))
     assert "none@example.com" not in {row.customer_email for row in golden.values()}
+
+
+def test_members_planted_among_real_ones_are_matched_precisely(spark, data_dir):
+    star = Star.at(spark, str(data_dir / "sf0.1"))
+    complete = star.dimension(CUSTOMER).dropna(subset=CUSTOMER.attributes[:6])
+    typo = F.expr("overlay(customer_last_name PLACING 'x' FROM 2)")
+    own_things = {"customer_email": F.expr("customer_key || '@example.com'")}
+    own_things["customer_pet_name"] = F.lit(None).cast("string")
+    # Made-up changes to real members: three that leave them the same person, and two that don't.
+    changes = [
+        {"customer_last_name": typo},
+        {"customer_postal_code": F.lit("moved"), "customer_age": F.col("customer_age") + 1},
+        {"customer_last_name": typo, "customer_age": F.lit(None).cast("int")},
+        {"customer_age": F.col("customer_age") + 30, **own_things},
+        {"customer_first_name": F.expr("customer_first_name || 'a'"), **own_things},
+    ]
+    members = star.dimension(CUSTOMER)
+    for kind, change in enumerate(changes):
+        chosen = complete.where(f"customer_key % 50 = {kind}").withColumns(change)
+        members = members.union(chosen.withColumn("customer_key", -F.col("customer_key")))
+    planted = Star(spark, lambda name: members if name == CUSTOMER.table else star.table(name))
+
+    person = dict(rows_of(People(planted).links(), "customer_key", "golden_key"))
+    outcomes = Counter((-key % 50 < 3, person[key] == person[-key]) for key in person if key < 0)
+    recall = outcomes[True, True] / (outcomes[True, True] + outcomes[True, False])
+    precision = outcomes[True, True] / (outcomes[True, True] + outcomes[False, True])
+    print(f"{outcomes.total()} planted: precision {precision:.3f}, recall {recall:.3f}")
+    assert precision >= 0.99 and recall >= 0.95

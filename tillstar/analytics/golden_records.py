@@ -7,11 +7,17 @@ account, and strangers share a name. So two members match only if all of these h
 * their ages, where both are known, fit one person over the years of the data;
 * they share a *clue*: an account, an email, an address, or a pet's name and type in one country.
 
+Where the first names differ, one clue other than an account is not enough, since Daniel and Daniela
+may share a home. It takes a second one or equal ages, and one more if their emails differ.
+
 Someone who moves keeps the other clues, and matches chain. An account or email that is used
 under many first names is a placeholder, and no clue. Two cases need less:
 
 * A member whose name is incomplete joins through an account or email that only one person uses.
 * A name is a clue by itself if, in its country, it only ever comes with one age and one breed.
+
+Chains must not join what a direct comparison would keep apart. So members without an age join one
+person only, and a group whose ages have drifted too far apart is divided by age.
 """
 
 from functools import partial
@@ -27,7 +33,6 @@ from tillstar.operators.concurrency import run_together
 from tillstar.operators.frames import on_all_cores, union_all
 from tillstar.operators.joins import lookup, with_group_totals
 from tillstar.operators.similarity import similar_texts
-from tillstar.operators.sizing import broadcast_if_small
 from tillstar.operators.staging import stage, stage_as_table
 from tillstar.schema import CUSTOMER
 from tillstar.star.model import Star
@@ -50,6 +55,10 @@ def _clue(kind: str, *parts: Column) -> Column:
     return F.concat(F.lit(kind), *(piece for part in parts for piece in (F.lit(":"), part)))
 
 
+def _is_a(kind: str) -> Column:
+    return F.col("clue").startswith(f"{kind}:")
+
+
 def _profiles(star: Star) -> DataFrame:
     """What is compared of each member: folded texts, the age, and the ``clues`` among them."""
     country = F.col("country")
@@ -85,7 +94,28 @@ def _clues(star: Star, profiles: DataFrame) -> DataFrame:
         .agg(F.count_distinct("first").alias("users"))
         .where(F.col("users") > HOUSEHOLD_SIZE)
     )
-    return stage(clues.join(broadcast_if_small(placeholders), "clue", "left_anti"))
+    marked = lookup(clues, {"clue": placeholders}, spread_by="customer_key")
+    return stage(marked.where(F.isnull("users")).drop("users"))
+
+
+def _corroborated(pairs: DataFrame, clues: DataFrame) -> DataFrame:
+    """Of pairs whose names differ a little, those that agree in first name or in enough else."""
+    details = stage(
+        clues.groupBy("customer_key", "first").agg(
+            F.collect_set(F.when(~_is_a("account"), F.col("clue"))).alias("clues"),
+            F.max(F.when(_is_a("email"), F.col("clue"))).alias("email"),
+        )
+    )
+    names = ("key", "first", "clues", "email")
+    sides = {f"{end}key": details.toDF(*(end + name for name in names)) for end in ("", "other_")}
+    evidence = (
+        F.size(F.array_intersect("clues", "other_clues"))
+        + 2 * _is_a("account").cast("int")
+        + or_zero((F.col("age") == F.col("other_age")).cast("int"))
+        - or_zero((F.col("email") != F.col("other_email")).cast("int"))
+    )
+    described = lookup(stage(pairs), sides, spread_by=("key", "other_key"))
+    return described.where((F.col("first") == F.col("other_first")) | (evidence >= 2))
 
 
 def _matches(clues: DataFrame) -> DataFrame:
@@ -111,8 +141,8 @@ def _matches(clues: DataFrame) -> DataFrame:
         .where(F.col("distance") * LETTERS_PER_TYPO <= shorter)
         .join(voices.withColumnRenamed("name", "text_a"), ["clue", "text_a"])
         .join(voices.toDF("clue", "text_b", "other_age", "other_key"), ["clue", "text_b"])
-        .select(*aged.columns)
     )
+    misspelt = _corroborated(misspelt, clues).select(*aged.columns)
     ages_fit = or_zero(F.abs(F.col("age") - F.col("other_age"))) <= MAX_AGE_GAP
     return same.union(union_all([aged, misspelt]).where(ages_fit).select("key", "other_key"))
 
@@ -148,6 +178,38 @@ def _rare_name_matches(profiles: DataFrame) -> DataFrame:
     return namesakes.where("is_rare").select("customer_key", "owner")
 
 
+def _people_of(profiles: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each ``customer_key`` with its ``golden_key`` and ``member_count``."""
+    ages = profiles.select("customer_key", "age")
+    ends = {end: ages.toDF(end, f"{end}_age") for end in ("one", "other")}
+    edges = stage(lookup(stage(edges), ends, spread_by=("one", "other")))
+    is_mixed = F.isnull("one_age") != F.isnull("other_age")
+
+    chained = stage(groups_of(ages, edges.where(~is_mixed).select("one", "other")))
+    band = F.floor((F.col("age") - F.col("youngest")) / (MAX_AGE_GAP + 1))
+    groups = stage(
+        with_group_totals(chained, "group_key", "customer_key", youngest=F.min("age")).select(
+            "customer_key", F.struct("group_key", band.alias("band")).alias("group")
+        )
+    )
+
+    # A group without ages joins the group that most of its matches lead to.
+    ends = {end: groups.toDF(end, f"{end}_group") for end in ("one", "other")}
+    both = F.array("one_group", "other_group")
+    ageless_first = F.when(F.isnull("one_age"), both).otherwise(F.reverse(both))
+    choices = (
+        lookup(edges.where(is_mixed), ends, spread_by=("one", "other"))
+        .groupBy(ageless_first[0].alias("group"), ageless_first[1].alias("joins"))
+        .count()
+        .groupBy("group")
+        .agg(F.min_by("joins", F.struct(-F.col("count"), "joins")).alias("joins"))
+    )
+    joined = lookup(groups, {"group": choices}, spread_by="customer_key")
+    people = stage(joined.select("customer_key", F.coalesce("joins", "group").alias("person")))
+    totals = {"golden_key": F.min("customer_key"), "member_count": F.count(F.lit(1))}
+    return with_group_totals(people, "person", "customer_key", **totals).drop("person")
+
+
 class People:
     """The customer members of a star, matched into people."""
 
@@ -162,9 +224,7 @@ class People:
         }
         matches = run_together(star.spark, rules).values()
         edges = union_all(found.toDF("one", "other") for found in matches)
-        self._members = groups_of(star.dimension(CUSTOMER), edges).withColumnsRenamed(
-            {"group_key": "golden_key", "group_size": "member_count"}
-        )
+        self._members = star.dimension(CUSTOMER).join(_people_of(profiles, edges), "customer_key")
 
     def links(self) -> DataFrame:
         """Each ``customer_key`` with the ``golden_key`` of its person: their lowest key."""
@@ -187,7 +247,7 @@ class People:
                 F.max("sale_date").alias("last_date"),
             )
         )
-        trusted = self._clues.where(F.col("clue").startswith("email:"))
+        trusted = self._clues.where(_is_a("email"))
         members = (
             self._members.join(purchases, "customer_key", "left")
             .join(trusted.select("customer_key", "clue"), "customer_key", "left")
