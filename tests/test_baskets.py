@@ -7,7 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from tests.builders import frame, rows_of, small_star
+from tests.builders import frame, operator_rows, rows_of, small_star
 from tillstar.analytics.products import centrality
 from tillstar.operators.baskets import Baskets
 from tillstar.operators.centrality import basket_pagerank
@@ -60,6 +60,16 @@ def test_frequent_pairs(baskets, min_count):
     assert rows_of(baskets.frequent_pairs(min_count)) == expected
 
 
+def test_large_baskets_shuffle_no_more_rows_than_go_in_and_come_out(cluster):
+    contents = [sorted(Random(visit).sample(range(3000), 400)) for visit in range(12)]
+    lines = [(visit, item) for visit, items in enumerate(contents) for item in items]
+    pairs = Baskets(frame(cluster, "visit int, product int", lines), ["visit"], "product")
+    found = pairs.frequent_pairs(3)
+    expected = sorted((*pair, n) for pair, n in count_sets(contents, [2]).items() if n >= 3)
+    assert max(count for _, count in operator_rows(found)) <= len(lines) + len(expected)
+    assert rows_of(found) == expected
+
+
 def test_frequent_sets_of_any_size(baskets):
     expected = {some: n for some, n in count_sets(CONTENTS, range(2, 10)).items() if n >= 3}
     assert max(map(len, expected)) >= 4

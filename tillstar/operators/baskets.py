@@ -3,28 +3,27 @@
 A basket of n items holds n^2 / 2 pairs, so baskets are treated by size, and always exactly:
 
 * A *small* one is an array of at most 64 items, whose pairs are combined before the shuffle.
-* The very largest are *set aside* and never expanded. Each item carries a bit mask of those it
-  is in, from which their share of any pair's count can be read.
-* Other *large* ones are cut into tiles, and pairs of tiles are dealt out to different tasks.
+* A *large* one is never expanded into rows. Its pairs are counted in tiles of the item by item
+  matrix, and only those that are asked for leave their task (see ``pair_matrix``).
 
 Spark's FP-growth is not used because it needs every basket whole in one row.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.frames import shuffle_partitions, union_all
+from tillstar.operators.frames import union_all
 from tillstar.operators.joins import lookup
-from tillstar.operators.ranking import top_rows
-from tillstar.operators.sizing import broadcast_if_small, stage_and_size
+from tillstar.operators.pair_matrix import PairMatrix
+from tillstar.operators.sizing import stage_and_size
 from tillstar.operators.staging import stage, stage_and_count
 
 SMALL_BASKET = 64
 TILE_SIZE = 512
-_MASK_BITS = 62
 
 
 def _each_with_later_items(rows: DataFrame, items: str, *keep: str) -> DataFrame:
@@ -37,11 +36,6 @@ def _each_with_later_items(rows: DataFrame, items: str, *keep: str) -> DataFrame
     )
 
 
-def shared_bits(one: str, other: str) -> Column:
-    """The number of set-aside baskets that two masks have in common."""
-    return F.coalesce(F.bit_count(F.col(one).bitwiseAND(F.col(other))), F.lit(0))
-
-
 class Baskets:
     """The sets of distinct ``item`` values of the lines that share the ``basket`` columns.
 
@@ -86,46 +80,17 @@ class Baskets:
         firsts = _each_with_later_items(self._small, "items")
         return firsts.select(F.col("item").alias("a"), F.explode("later").alias("b"))
 
-    def pairs_and_masks(
-        self, set_aside: int, min_item_count: int = 1
-    ) -> tuple[DataFrame, DataFrame]:
-        """Set aside up to that many of the largest baskets, and return two tables.
-
-        * Items ``a`` below ``b`` with the number of other ``baskets`` that hold both, and their
-          ``mask_a`` and ``mask_b``. Counts are whole for items in ``min_item_count`` baskets.
-        * Each ``item`` of a set-aside basket with its ``mask``.
-        """
-        large, small_pairs = self.large, self.small_pairs()
-        if min_item_count > 1:
-            often = self.item_counts.where(F.col("baskets") >= min_item_count)
-            common, are_few = stage_and_size(often.select("item"))
-            large = large.join(common, "item", "left_semi")
-            # Rare items are cut from small baskets only where that takes no shuffle.
-            for end in ("a", "b") if are_few else ():
-                small_pairs = small_pairs.join(F.broadcast(common.toDF(end)), end, "left_semi")
-
-        members = self._with_size_and_place(large, set_aside)
-        masks = (
-            members.dropna(subset="place")
-            .groupBy("item")
-            .agg(F.bit_or(F.expr("shiftleft(1L, int(place) - 1)")).alias("mask"))
-        )
-        counts = (
-            small_pairs.unionByName(self._tiled_pairs(members.where(F.isnull("place"))))
-            .groupBy("a", "b")
-            .agg(F.count(F.lit(1)).alias("baskets"))
-        )
-        ends = {end: masks.toDF(end, f"mask_{end}") for end in ("a", "b")}
-        return lookup(counts, ends, spread_by=("a", "b")), masks
-
     def frequent_pairs(self, min_count: int) -> DataFrame:
-        """Items ``a`` below ``b`` that share at least ``min_count`` ``baskets``.
+        """Items ``a`` below ``b`` that share at least ``min_count`` ``baskets``."""
+        listed, matrix = self._pair_counts(min_count)
+        pairs = listed.where(F.col("baskets") >= min_count)
+        return pairs.union(matrix.pairs(min_count)) if matrix else pairs
 
-        Such a pair still occurs somewhere when one basket fewer than that is set aside.
-        """
-        pairs, _ = self.pairs_and_masks(min_count - 1, min_count)
-        baskets = F.col("baskets") + shared_bits("mask_a", "mask_b")
-        return pairs.where(baskets >= min_count).select("a", "b", baskets.alias("baskets"))
+    def partner_counts(self) -> DataFrame:
+        """Rows of ``item`` and ``partners`` that add up to the items it shares a basket with."""
+        listed, matrix = self._pair_counts(1)
+        counts = listed.selectExpr("explode(array(a, b)) AS item", "1L AS partners")
+        return counts.union(matrix.partner_counts()) if matrix else counts
 
     def frequent_sets(self, min_count: int) -> DataFrame:
         """Sorted arrays of two or more ``items`` that share at least ``min_count`` ``baskets``."""
@@ -137,16 +102,17 @@ class Baskets:
         pairs = stage(self.frequent_pairs(min_count))
         yield pairs.select(F.array("a", "b").alias("items"), "baskets")
         # No list here is longer than the number of frequent items: all lines over min_count.
-        partners = broadcast_if_small(
+        partners = stage(
             pairs.groupBy(F.col("a").alias("item")).agg(
                 F.sort_array(F.collect_list("b")).alias("partners")
             )
         )
 
         def grown(growing: DataFrame) -> DataFrame:
+            firsts = _each_with_later_items(growing, "next", "prefix")
             return (
-                _each_with_later_items(growing, "next", "prefix")
-                .join(partners, "item")
+                lookup(firsts, {"item": partners}, spread_by=("prefix", "later"))
+                .dropna(subset="partners")
                 .select(
                     F.array_append("prefix", F.col("item")).alias("prefix"),
                     F.array_intersect("partners", "later").alias("next"),
@@ -155,7 +121,8 @@ class Baskets:
 
         nothing = F.array().cast("array<bigint>").alias("prefix")
         growing = grown(self._small.select(nothing, F.col("items").alias("next")))
-        growing = growing.unionByName(self._partners_in_large_baskets(pairs))
+        if self.large_count:
+            growing = growing.unionByName(self._partners_in_large_baskets(partners))
         while True:
             growing = stage(grown(growing).where(F.size("next") > 0))
             frequent, found = stage_and_count(
@@ -168,48 +135,39 @@ class Baskets:
             if found < 2:
                 return
             prefixes = frequent.select(F.slice("items", 1, F.size("items") - 1).alias("prefix"))
-            growing = growing.join(broadcast_if_small(prefixes), "prefix", "left_semi")
+            alive = {"prefix": prefixes.groupBy("prefix").count()}
+            growing = lookup(growing, alive, spread_by="next").where("count > 1").drop("count")
 
-    def _with_size_and_place(self, large: DataFrame, set_aside: int) -> DataFrame:
-        """Add each basket's ``size`` and, if it is among the very largest, its ``place``."""
-        sizes = large.groupBy("basket").agg(F.count(F.lit(1)).alias("size"))
-        places = top_rows(sizes, [F.desc("size"), "basket"], min(set_aside, _MASK_BITS), "place")
-        described = sizes.join(places.drop("size"), "basket", "left")
-        members = lookup(large, {"basket": described}, spread_by="item")
-        return stage(members) if self.large_count else members
-
-    def _partners_in_large_baskets(self, pairs: DataFrame) -> DataFrame:
+    def _pair_counts(self, min_item_count: int) -> tuple[DataFrame, PairMatrix | None]:
+        """Every pair's number of ``baskets``, in one of two places: the matrix if both its items
+        are in large baskets, else the list. Items in fewer than ``min_item_count`` may be missing.
+        """
+        often = self.item_counts.where(F.col("baskets") >= min_item_count)
+        common, are_few = stage_and_size(often)
+        pairs = self.small_pairs()
+        # Rare items are cut from small baskets only where that takes no shuffle.
+        for end in ("a", "b") if are_few else ():
+            pairs = pairs.join(F.broadcast(common.withColumnRenamed("item", end)), end, "left_semi")
+        counts = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("baskets"))
+        if not self.large_count:
+            return counts, None
+
+        members = stage(lookup(self.large, {"item": common}, spread_by="basket").dropna())
+        items, item_count = stage_and_count(members.groupBy("item").count())
+        ends = {end: items.toDF(end, f"large_{end}") for end in ("a", "b")}
+        marked = stage(lookup(stage(counts), ends, spread_by=("a", "b")))
+        in_matrix = F.isnotnull("large_a") & F.isnotnull("large_b")
+        tiles = max(1, math.ceil(item_count / self._tile_size))
+        matrix = PairMatrix(members, marked.where(in_matrix), tiles)
+        return marked.where(~in_matrix).select(counts.columns), matrix
+
+    def _partners_in_large_baskets(self, partners: DataFrame) -> DataFrame:
         """Goes from the frequent pairs to the baskets, so that these are not expanded."""
         return (
-            pairs.join(self.large.withColumnRenamed("item", "a"), "a")
-            .join(self.large.withColumnRenamed("item", "b"), ["basket", "b"], "left_semi")
-            .groupBy("basket", F.array("a").alias("prefix"))
-            .agg(F.sort_array(F.collect_list("b")).alias("next"))
+            lookup(self.large, {"item": partners}, spread_by="basket")
+            .select("basket", F.array("item").alias("prefix"), F.explode("partners").alias("item"))
+            .join(self.large, ["basket", "item"], "left_semi")
+            .groupBy("basket", "prefix")
+            .agg(F.sort_array(F.collect_list("item")).alias("next"))
             .drop("basket")
         )
-
-    def _tiled_pairs(self, members: DataFrame) -> DataFrame:
-        tile_count = F.ceil(F.col("size") / self._tile_size)
-        tiles = members.groupBy(
-            "basket", "size", F.pmod(F.xxhash64("item"), tile_count).alias("tile")
-        ).agg(F.collect_list("item").alias("items"))
-        copies = tiles.withColumn("other", F.explode(F.sequence(F.lit(0), tile_count - 1))).select(
-            "basket",
-            F.least("tile", "other").alias("low"),
-            F.greatest("tile", "other").alias("high"),
-            "items",
-        )
-        meeting, within_tile = ("basket", "low", "high"), F.col("low") == F.col("high")
-        # A fixed number of tasks: adaptive execution sees few bytes here and would use only one.
-        meetings = (
-            copies.repartition(shuffle_partitions(members.sparkSession), *meeting)
-            .groupBy(*meeting)
-            .agg(F.collect_list("items").alias("tiles"))
-            .where(within_tile | (F.size("tiles") == 2))
-        )
-        return (
-            meetings.withColumn("x", F.explode(F.element_at("tiles", 1)))
-            .withColumn("y", F.explode(F.element_at("tiles", -1)))
-            .where(~within_tile | (F.col("x") < F.col("y")))
-            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-        )

@@ -11,14 +11,12 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.baskets import Baskets, shared_bits
+from tillstar.operators.baskets import Baskets
 from tillstar.operators.frames import shuffle_partitions
 from tillstar.operators.joins import lookup, with_group_totals
 from tillstar.operators.sizing import broadcast_limit
 from tillstar.operators.staging import stage_and_measure, stage_as_table
 
-# So few that there are at most 255 different masks.
-_SET_ASIDE = 8
 # An item's links are kept in rows of about this many, so that a hub is shared among tasks.
 _LINKS_PER_ROW = 4096
 # The size of an item or basket with its rate.
@@ -28,22 +26,6 @@ _MAX_STEPS = 100
 _STEPS_PER_TABLE = 5
 
 
-def _neighbours(baskets: Baskets) -> DataFrame:
-    """Rows of ``item`` and ``neighbours`` that add up to the number of items it is linked to."""
-    pairs, masks = baskets.pairs_and_masks(_SET_ASIDE)
-    items_by_mask = dict(masks.groupBy("mask").count().collect())
-    by_mask = [
-        sum(items for other, items in items_by_mask.items() if mask & other) - 1
-        for mask in range(max(items_by_mask, default=0) + 1)
-    ]
-    in_set_aside = masks.select("item", F.get(F.lit(by_mask), F.col("mask").cast("int")))
-    return (
-        pairs.where(shared_bits("mask_a", "mask_b") == 0)
-        .select(F.explode(F.array("a", "b")).alias("item"), F.lit(1).alias("neighbours"))
-        .union(in_set_aside)
-    )
-
-
 def _part_count() -> Column:
     return F.ceil(F.col("neighbour_count") / _LINKS_PER_ROW)
 
@@ -77,7 +59,8 @@ class _Graph:
                 self._baskets.large, "basket", "item", weight=F.count(F.lit(1)) - 1
             )
             shares = shares.union(members.select("item", "weight"))
-            shares = shares.unionByName(_neighbours(self._baskets), allowMissingColumns=True)
+            neighbours = self._baskets.partner_counts().toDF("item", "neighbours")
+            shares = shares.unionByName(neighbours, allowMissingColumns=True)
         else:
             shares = shares.withColumn("neighbours", F.lit(1))
         sums = F.sum("weight").alias("total_weight"), F.sum("neighbours").alias("neighbour_count")
