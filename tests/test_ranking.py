@@ -7,7 +7,7 @@ from random import Random
 
 from pyspark.sql import functions as F
 
-from tests.builders import frame, rows_of
+from tests.builders import frame, operator_rows, rows_of, session_with
 from tillstar.operators.order_statistics import quartiles, stratified_sample
 from tillstar.operators.ranking import (
     number_hashes,
@@ -96,3 +96,10 @@ def test_the_sample_takes_the_lowest_hashes_of_every_group(cluster):
         chosen = sorted(ids, key=sha256)[: math.ceil(len(ids) / 10)]
         expected += [(id_, shop, len(ids) / len(chosen)) for id_ in chosen]
     assert rows_of(stratified_sample(rows, "shop", "id", one_in=10)) == sorted(expected)
+
+
+def test_little_more_than_the_sample_reaches_the_join_with_its_quotas(spark):
+    session = session_with(spark, autoBroadcastJoinThreshold="64k")
+    rows = session.range(300_000).selectExpr("id", "id % 1000 AS shop")
+    counts = operator_rows(stratified_sample(rows, "shop", "id", one_in=100))
+    assert 3000 <= max(count for _, count in counts) < 3300

@@ -5,8 +5,9 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import lookup, with_group_totals
+from tillstar.operators.joins import left_join, lookup, with_group_totals
 from tillstar.operators.ranking import running_totals
+from tillstar.operators.staging import stage
 
 _PREFIX_DIGITS = 4
 
@@ -33,28 +34,31 @@ def stratified_sample(rows: DataFrame, group: str, key: str, one_in: int) -> Dat
     """Of each group's n rows, the ceil(n / one_in) with the lowest SHA-256 of their unique key,
     each with the ``weight`` that scales the sample back up to n.
 
-    A histogram of hash prefixes tells which prefixes a group's quota reaches, and only rows with
-    those are shuffled and sorted. Prefixes far beyond the sampling rate share one bucket, which,
-    hashes being uniform, only small groups ever need.
+    A histogram of hash prefixes gives each group one cut-off, the last prefix that its quota
+    reaches. Only rows up to it are shuffled and sorted. Prefixes far beyond the sampling rate
+    share one bucket, which, hashes being uniform, only small groups ever need.
     """
     prefixes = 16**_PREFIX_DIGITS
-    last_bucket = format(min(math.ceil(2 * prefixes / one_in), prefixes - 1), f"0{_PREFIX_DIGITS}x")
+    last_bucket = format(min(math.ceil(4 * prefixes / one_in), prefixes - 1), f"0{_PREFIX_DIGITS}x")
     hashed = rows.withColumn("_hash", F.sha2(F.col(key).cast("string"), 256)).withColumn(
         "_bucket", F.least(F.substring("_hash", 1, _PREFIX_DIGITS), F.lit(last_bucket))
     )
     cell, in_group = (group, "_bucket"), Window.partitionBy(group)
     size = F.sum("count").over(in_group)
     buckets = hashed.groupBy(*cell).count()
-    reached = buckets.select(
+    cells = buckets.select(
         *cell,
         size.alias("_size"),
         F.ceil(size / one_in).alias("_quota"),
         (F.sum("count").over(in_group.orderBy("_bucket")) - F.col("count")).alias("_before"),
-    ).where(F.col("_before") < F.col("_quota"))
+    )
+    reached = stage(cells.where(F.col("_before") < F.col("_quota")))
+    cut_offs = reached.groupBy(group).agg(F.max("_bucket").alias("_cut_off"))
+    marked = lookup(hashed, {group: cut_offs}, spread_by=key, match_nulls=True)
+    chosen = stage(marked.where(F.col("_bucket") <= F.col("_cut_off")))
     place = F.col("_before") + F.row_number().over(Window.partitionBy(*cell).orderBy("_hash"))
     return (
-        lookup(hashed, {cell: reached}, spread_by=key, match_nulls=True)
-        .where(F.isnotnull("_quota"))
+        left_join(chosen, reached, cell, match_nulls=True)
         .withColumn("_place", place)
         .where(F.col("_place") <= F.col("_quota"))
         .select(*rows.columns, (F.col("_size") / F.col("_quota")).alias("weight"))
