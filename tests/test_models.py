@@ -3,6 +3,7 @@
 from datetime import date, timedelta
 from random import Random
 
+import duckdb
 import numpy as np
 import pytest
 
@@ -15,7 +16,8 @@ from tillstar.models.forecast import forecast_total, revenue_forecast
 from tillstar.models.recommendations import recommend
 from tillstar.models.repeat_purchase import repeat_purchase
 from tillstar.models.segments import customer_segments
-from tillstar.schema import PRODUCT
+from tillstar.schema import FACT_TABLE, PRODUCT
+from tillstar.star.model import Star
 
 
 @pytest.fixture(scope="module")
@@ -170,6 +172,56 @@ def test_faulty_exports_are_flagged_and_closed_sundays_are_not(spark):
     assert rows_of(alerts, "store_key", "sale_date", "alert") == [(2, *f) for f in faults.items()]
 
 
+def test_faults_planted_in_real_sales_are_found(spark, dataset):
+    star = Star.at(spark, dataset)
+    sizes = star.facts.groupBy("store_key").count().orderBy("count", ascending=False)
+    largest, second, third = (store for store, _ in sizes.take(3))
+    faults = {
+        "silent": f"store_key = {largest} AND date_key >= 20220901",
+        "missing": f"store_key = {second} AND date_key BETWEEN 20210601 AND 20210614",
+        "doubled": f"store_key = {third} AND date_key BETWEEN 20211201 AND 20211220",
+    }
+    facts = star.facts.where(f"NOT ({faults['silent']} OR {faults['missing']})")
+    facts = facts.union(facts.where(faults["doubled"]))
+    planted = Star(spark, lambda name: facts if name == FACT_TABLE else star.table(name))
+    with duckdb.connect() as tables:
+        tables.register("found", store_alerts(planted).toArrow())
+        alerts = tables.sql("SELECT *, strftime(sale_date, '%Y%m%d')::INT AS date_key FROM found")
+
+        def count(condition):
+            return len(alerts.filter(condition))
+
+        found = {kind: count(f"{days} AND alert = '{kind}'") for kind, days in faults.items()}
+        april = count("alert = 'outage' AND date_key // 100 = 202004")
+        others = count("alert NOT IN ('outage', 'silent')") - found["missing"] - found["doubled"]
+    print(f"{found} of 122, 14 and 20 days; {others} other alerts")
+    assert found["silent"] == 122 and found["missing"] == 14 and found["doubled"] >= 10
+    assert april == 30 * facts.where("date_key < 20200401").select("store_key").distinct().count()
+    assert others < 300 * 1461 / 1000
+
+
+def test_a_category_is_learned_from_a_word_however_rare(spark):
+    filler = " ".join(f"w{number}" for number in range(70_000))
+    texts = [("a", filler, "Toy"), ("b", filler, "Toy"), ("e", "kibble", "Food"), ("f", "kibble")]
+    names = ("product_name", "product_description", "product_category")
+    products = small_star(spark, [], product=[dict(zip(names, row)) for row in texts])
+    found = rows_of(suggest_categories(products.dimension(PRODUCT)))
+    assert found[2:] == [(3, "Food", "train", "Food"), (4, None, "missing", "Food")]
+
+
+def test_a_few_customers_get_what_their_like_bought_and_a_hot_account_the_rest(spark):
+    owned = {customer: [1, 2] for customer in range(3)} | {3: [1], 99: range(2, 2500)}
+    owned |= {customer: [3, 2**32 + 3] for customer in range(10, 14)}
+    facts = [
+        {"sale_customer_id": customer, "sale_product_id": product, "date_key": 20220105}
+        for customer, products in owned.items()
+        for product in products
+    ]
+    offers = rows_of(recommend(small_star(spark, facts), holdout_days=0).drop("score"))
+    assert [product for customer, _, product in offers if customer == 3][:2] == [2, 3]
+    assert {product for customer, _, product in offers if customer == 99} == {1, 2**32 + 3}
+
+
 def test_models_cope_with_a_handful_of_sales(tiny_star):
     assert rows_of(customer_segments(tiny_star)) == [(1, 0, 2, 10.0, 1), (2, 365, 1, 5.0, 0)]
     assert rows_of(repeat_purchase(tiny_star)) == [(1, 185, True, 0.25), (2, 185, False, 0.25)]

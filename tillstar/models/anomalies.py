@@ -8,8 +8,6 @@ days that the first found odd, so that a long outage does not pass for a quiet s
 The facts are reduced to one row per store and day, so the calendar bounds every later group.
 """
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -29,15 +27,15 @@ PRIOR_ORDERS = 200
 # A day on which nearly every line comes twice, and at least this many do, was exported twice.
 DOUBLED_SHARE = 0.45
 DOUBLED_LINES = 3
-# A store that stays silent for longer than this after its last sale has closed.
-CLOSED_AFTER_DAYS = 28
+# A store that has sent nothing for longer than this has closed, or has lost its exports.
+SILENT_AFTER_DAYS = 28
 
 SEASONS = ("dayofweek", "month", "year")
 
 
 def _sold_days(star: Star) -> tuple[DataFrame, DataFrame]:
-    """The totals of each store's days with sales; and all days while it is open, with its mean
-    orders per day as ``level``."""
+    """The totals of each store's days with sales; and all days from its first sale to the last of
+    any store, with its mean orders per day as ``level``, or none once it ``is_silent``."""
     line = ["sale_customer_id", "customer_key", "seller_key", "product_key", *MEASURES]
     sold, seen = stage_and_measure(
         star.dated_sales()
@@ -49,83 +47,110 @@ def _sold_days(star: Star) -> tuple[DataFrame, DataFrame]:
         ),
         today=F.max("sale_date"),
     )
-    end = F.least(F.date_add(F.max("sale_date"), CLOSED_AFTER_DAYS), F.lit(seen["today"]))
-    open_days = F.sequence(F.min("sale_date"), end)
+    first, last, today = F.min("sale_date"), F.max("sale_date"), F.lit(seen["today"]).cast("date")
     calendar = sold.groupBy("store_key").agg(
-        F.explode(open_days).alias("sale_date"),
-        (F.sum("order_count") / F.size(open_days)).alias("level"),
+        F.explode(F.sequence(first, today)).alias("sale_date"),
+        (F.sum("order_count") / (F.datediff(last, first) + SILENT_AFTER_DAYS)).alias("level"),
+        F.when(F.datediff(today, last) > SILENT_AFTER_DAYS, last).alias("fell_silent"),
+    )
+    is_silent = F.col("sale_date") > F.coalesce("fell_silent", today)
+    marks = {"is_silent": is_silent, "level": F.when(~is_silent, F.col("level"))}
+    return sold, calendar.withColumns(marks).drop("fell_silent")
+
+
+def _with_outages(chain: DataFrame, alert_score: float) -> DataFrame:
+    """Mark the runs of days on which no store sold anything, though the chain surely should."""
+    expected = F.col("open_level") * F.col("pattern")
+    every_day = Window.partitionBy()
+    misfit = F.sum((F.col("orders") - expected) ** 2).over(every_day)
+    dispersion = F.greatest(misfit / (F.sum(expected).over(every_day) + 1), F.lit(1.0))
+    missed = F.sum(F.when(F.isnull("orders"), expected)).over(Window.partitionBy("run"))
+    runs = chain.withColumn("run", F.count("orders").over(every_day.orderBy("sale_date")))
+    return runs.withColumn(
+        "is_outage", F.isnull("orders") & (2 * or_zero(missed) / dispersion >= alert_score**2)
     )
-    return sold, calendar
 
 
-def _chain_pattern(sold: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Per day: its ``SEASONS``, and the ``pattern`` by which they raise or lower all trade."""
+def _chain_pattern(sold: DataFrame, calendar: DataFrame, alert_score: float) -> DataFrame:
+    """Per day: its ``SEASONS``, the ``pattern`` by which they raise or lower all trade, and whether
+    it ``is_outage``."""
     all_orders = sold.groupBy("sale_date").agg(F.sum("order_count").alias("orders"))
     chain = (
         calendar.groupBy("sale_date")
-        .agg(F.sum("level").alias("level"))
+        .agg(F.sum("level").alias("open_level"))
         .join(all_orders, "sale_date", "left")
         .withColumns({season: F.expr(f"{season}(sale_date)") for season in SEASONS})
         .withColumn("pattern", F.lit(1.0))
     )
     # A week without any sale is an outage. A weekday on which all stores close is a pattern.
     in_week = Window.partitionBy(F.trunc("sale_date", "week"))
-    chain = chain.withColumn("level", F.when(F.sum("orders").over(in_week) > 0, F.col("level")))
+    has_sales = F.sum("orders").over(in_week) > 0
+    chain = chain.withColumn("level", F.when(has_sales, F.col("open_level")))
     for season in SEASONS:
         orders, expected = (
             or_zero(F.sum(value).over(Window.partitionBy(season))) + 1
             for value in (F.col("orders"), F.col("level") * F.col("pattern"))
         )
         chain = chain.withColumn("pattern", F.col("pattern") * orders / expected)
-    return chain.select("sale_date", *SEASONS, "pattern")
-
-
-def _odd_days(alert_score: float) -> Callable[[pa.Table], pa.Table]:
-    """The function that fits one store and keeps its odd days. As a closure it is sent to the
-    executors whole, so these need not have the library installed."""
-
-    def fit(days: dict[str, np.ndarray], trusted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        orders, pattern = days["order_count"], days["pattern"]
-        expected = pattern * (orders[trusted].sum() + 1) / (pattern[trusted].sum() + 1)
-        for season in (days[name] for name in SEASONS):
-            sold = np.bincount(season, orders * trusted) + PRIOR_ORDERS
-            foreseen = np.bincount(season, expected * trusted) + PRIOR_ORDERS
-            expected = expected * (sold / foreseen)[season]
-        # Orders come in visits of several lines, so they vary more than a Poisson count.
-        misfit = ((orders - expected) ** 2)[trusted].sum()
-        dispersion = max(misfit / (expected[trusted].sum() + 1), 1.0)
-        # One empty day means little in a small store, so a run of them is judged as a whole.
-        run = np.cumsum(orders > 0)
-        missed = np.bincount(run, expected * (orders == 0))[run]
-        surprise = orders * np.log(np.maximum(orders, 1) / expected) - (orders - expected)
-        deviance = 2 * np.abs(np.where(orders == 0, missed, surprise))
-        return expected, np.sign(orders - expected) * np.sqrt(deviance / dispersion)
-
-    def odd_days(store: pa.Table) -> pa.Table:
-        store = store.sort_by("sale_date")
-        days = {name: store[name].to_numpy() for name in store.column_names}
-        orders, repeated = days["order_count"], days["repeated_orders"]
-        doubled = (repeated >= DOUBLED_LINES) & (repeated >= DOUBLED_SHARE * orders)
-        _, score = fit(days, ~doubled)
-        expected, score = fit(days, ~doubled & (np.abs(score) < alert_score))
-        kinds = {"doubled": doubled, "spike": score > 0, "missing": orders == 0}
-        alert = np.select(list(kinds.values()), list(kinds), "drop")
-        for name, values in {"alert": alert, "expected": expected, "score": score}.items():
-            store = store.append_column(name, pa.array(values))
-        return store.filter(doubled | (np.abs(score) >= alert_score))
-
-    return odd_days
+    return _with_outages(chain, alert_score).select("sale_date", *SEASONS, "pattern", "is_outage")
+
+
+def _fit(days: dict[str, np.ndarray], trusted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One store's expected orders, as learned from the trusted days, and each day's score."""
+    orders, pattern = days["order_count"], days["pattern"]
+    expected = pattern * (orders[trusted].sum() + 1) / (pattern[trusted].sum() + 1)
+    for season in (days[name] for name in SEASONS):
+        sold = np.bincount(season, orders * trusted) + PRIOR_ORDERS
+        foreseen = np.bincount(season, expected * trusted) + PRIOR_ORDERS
+        expected = expected * (sold / foreseen)[season]
+    # Orders come in visits of several lines, so they vary more than a Poisson count.
+    misfit = ((orders - expected) ** 2)[trusted].sum()
+    dispersion = max(misfit / (expected[trusted].sum() + 1), 1.0)
+    # One empty day means little in a small store, so a run of them is judged as a whole.
+    run = np.cumsum((orders > 0) | np.diff(days["is_outage"], prepend=False))
+    missed = np.bincount(run, expected * (orders == 0))[run]
+    surprise = orders * np.log(np.maximum(orders, 1) / expected) - (orders - expected)
+    deviance = 2 * np.abs(np.where(orders == 0, missed, surprise))
+    return expected, np.sign(orders - expected) * np.sqrt(deviance / dispersion)
+
+
+def _odd_days(store: pa.Table, alert_score: float) -> pa.Table:
+    store = store.sort_by("sale_date")
+    days = {name: store[name].to_numpy() for name in store.column_names}
+    orders, repeated = days["order_count"], days["repeated_orders"]
+    faults = {
+        "silent": days["is_silent"],
+        "outage": days["is_outage"],
+        "doubled": (repeated >= DOUBLED_LINES) & (repeated >= DOUBLED_SHARE * orders),
+    }
+    is_faulty = np.any(list(faults.values()), axis=0)
+    _, score = _fit(days, ~is_faulty)
+    expected, score = _fit(days, ~is_faulty & (np.abs(score) < alert_score))
+    kinds = {**faults, "spike": score > 0, "missing": orders == 0}
+    alert = np.select(list(kinds.values()), list(kinds), "drop")
+    for name, values in {"alert": alert, "expected": expected, "score": score}.items():
+        store = store.append_column(name, pa.array(values))
+    return store.filter(is_faulty | (np.abs(score) >= alert_score))
 
 
 def store_alerts(star: Star, alert_score: float = ALERT_SCORE) -> DataFrame:
-    """The odd days, each with its ``alert``: 'missing' (no sales), 'drop', 'spike' or 'doubled'
-    (the lines come twice), and a ``score`` of how far it is from what was expected."""
+    """The odd days, each with a ``score`` of how far it is from the expected, and an ``alert``:
+
+    * 'outage': no store sold anything;
+    * 'silent': the store has sold nothing since, for more than four weeks;
+    * 'doubled': the lines come twice;
+    * 'missing' (no sales), 'drop' or 'spike'.
+
+    A gap is told from chance only once about ten visits, some 25 orders, are missing. In a store
+    with fewer a day, a single lost export goes unnoticed.
+    """
     sold, calendar = _sold_days(star)
-    shaped = lookup(calendar, {"sale_date": _chain_pattern(sold, calendar)}, spread_by="store_key")
+    pattern = _chain_pattern(sold, calendar, alert_score)
+    shaped = lookup(calendar, {"sale_date": pattern}, spread_by="store_key")
     days = shaped.join(sold, ["store_key", "sale_date"], "left").fillna(0)
     added = StructType.fromDDL("alert string, expected double, score double")
     alerts = days.groupBy("store_key").applyInArrow(
-        _odd_days(alert_score), StructType([*days.schema.toNullable(), *added])
+        lambda store: _odd_days(store, alert_score), StructType([*days.schema.toNullable(), *added])
     )
     store = ("store_name", "store_city", "store_country")
     return star.describe(alerts, *store).select(

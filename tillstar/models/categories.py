@@ -1,16 +1,16 @@
 """Suggesting a category for products that lack one, from their names and descriptions."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.operators.staging import stage_and_count
+from tillstar.operators.joins import lookup
+from tillstar.operators.staging import stage, stage_and_count
 
 # Three of the sixteen first digits of a name's hash put a product in the test split.
 _TEST_DIGITS = ("0", "1", "2")
-VOCABULARY_SIZE = 2**16
+SMOOTHING = 0.5
+# Every product has this term. Its count is that of the examples, and it meets every category.
+_ANY = "any:"
 
 
 def _split() -> Column:
@@ -29,10 +29,46 @@ def _words(column: str) -> Column:
 
 
 def _terms() -> Column:
-    """Each word once, so a long description cannot drown the name, whose words count apart. The
-    constant term keeps the vocabulary from being empty."""
+    """Each word once, so a long description cannot drown the name, whose words count apart."""
     name_words = F.transform(_words("product_name"), lambda word: F.concat(F.lit("name:"), word))
-    return F.concat(F.array(F.lit("any:")), name_words, _words("product_description"))
+    return F.concat(F.array(F.lit(_ANY)), name_words, _words("product_description"))
+
+
+def _log(value: Column) -> Column:
+    """In whole billionths, whose sum is the same in any order, so equal texts score equally."""
+    return F.round(F.log(value) * 1e9).cast("long")
+
+
+def _predictions(texts: DataFrame, examples: DataFrame) -> DataFrame:
+    """Multinomial naive Bayes. The counts stay in tables, so every term takes part.
+
+    A term's smoothed probability is that of one which the category has never seen, times a
+    ``gain``. Only the pairs of term and category that do occur need a row.
+    """
+    terms = F.explode("terms").alias("term")
+    counts = stage(examples.select("category", terms).groupBy("category", "term").count())
+    gain = F.struct("category", _log(1 + F.col("count") / SMOOTHING).alias("gain"))
+    gains, term_count = stage_and_count(
+        counts.groupBy("term").agg(F.collect_list(gain).alias("gains"))
+    )
+    categories = counts.groupBy("category").agg(
+        _log(F.sum(F.when(F.col("term") == _ANY, F.col("count")))).alias("prior"),
+        _log(SMOOTHING / (F.sum("count") + SMOOTHING * term_count)).alias("unseen"),
+    )
+    sums = (
+        lookup(texts.select("product_key", terms), {"term": gains}, spread_by="product_key")
+        .select("product_key", F.posexplode("gains").alias("place", "found"))
+        .groupBy("product_key", "found.category")
+        .agg(F.sum("found.gain").alias("gain"), F.count_if(F.col("place") == 0).alias("firsts"))
+    )
+    # Each known term of a product is counted once, under the first of its categories.
+    known_terms = F.sum("firsts").over(Window.partitionBy("product_key"))
+    return (
+        lookup(sums, {"category": categories}, spread_by="product_key")
+        .withColumn("score", F.col("prior") + F.col("gain") + known_terms * F.col("unseen"))
+        .groupBy("product_key")
+        .agg(F.max_by("category", F.struct("score", "category")).alias("predicted_category"))
+    )
 
 
 def suggest_categories(products: DataFrame) -> DataFrame:
@@ -41,24 +77,12 @@ def suggest_categories(products: DataFrame) -> DataFrame:
     A naive Bayes model learns from the 'train' rows. The 'test' rows show how far to trust what
     it suggests for the 'missing' ones.
     """
-    texts = products.select(
-        "product_key", "product_category", _split().alias("split"), _terms().alias("terms")
+    texts = stage(
+        products.select(
+            "product_key", "product_category", _split().alias("split"), _terms().alias("terms")
+        )
     )
     # A product that changes its price daily has many members but should count once.
-    examples, count = stage_and_count(
-        texts.where(F.col("split") == "train").select("product_category", "terms").distinct()
-    )
-    shown = texts.columns[:-1]
-    if not count:
-        return texts.select(*shown, F.lit(None).cast("string").alias("predicted_category"))
-    steps = [
-        StringIndexer(inputCol="product_category", outputCol="label"),
-        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE),
-        NaiveBayes(smoothing=0.5),
-    ]
-    indexer, vectorizer, classifier = Pipeline(stages=steps).fit(examples).stages
-    names = IndexToString(
-        inputCol="prediction", outputCol="predicted_category", labels=indexer.labels
-    )
-    predicted = names.transform(classifier.transform(vectorizer.transform(texts)))
-    return predicted.select(*shown, "predicted_category")
+    examples = texts.where(F.col("split") == "train").select("product_category", "terms").distinct()
+    predicted = _predictions(texts, examples.toDF("category", "terms"))
+    return texts.drop("terms").join(predicted, "product_key", "left")

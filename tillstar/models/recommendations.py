@@ -1,33 +1,30 @@
 """Products that a customer has not bought yet and is likely to want.
 
-Scoring every product for every customer is a cross join. Instead, matrix factorisation places
-customers by what they buy, k-means gathers them into a few groups of like taste, and each group
-ranks the catalogue once. A customer gets the best of their group's list that they don't have.
+The model is which products people buy around the time they buy another. Every product that a
+customer has votes for its neighbours by that share. What it leaves open, which is most for a
+product with few buyers, goes to the best sellers. Neither all pairs of one customer's products nor
+all products for every customer are ever listed, so the walk-in account is no special case.
 """
 
-from pyspark.ml.feature import Normalizer
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.analytics.customers import identified_sales
-from tillstar.models import SEED
-from tillstar.models.clustering import with_clusters
 from tillstar.operators.frames import shuffle_partitions
 from tillstar.operators.joins import lookup
 from tillstar.operators.ranking import number_rows, top_rows_per_group
-from tillstar.operators.staging import stage, stage_and_count, stage_and_measure
+from tillstar.operators.staging import stage, stage_and_measure
 from tillstar.star.model import Star
 
 CUSTOMER_ID, PRODUCT_ID = PURCHASE = ("sale_customer_id", "sale_product_id")
 
-FACTORS = 10
-MAX_GROUPS = 32
-# Fewer customers than this say little about a group's taste.
-CUSTOMERS_PER_GROUP = 150
-# Each group is blended with this many average customers, who settle what it has no view on.
-PRIOR_CUSTOMERS = 20
+# How many of a customer's purchases in a row count as made around the same time.
+RUN_LENGTH = 12
+# The best sellers weigh as much as this many of a product's observed neighbours.
+PRIOR_NEIGHBOURS = 100
+# A smaller share of a product's neighbours is noise. So no product has more than 200.
+MIN_SHARE = 0.005
+_PLACES_PER_ROW = 1000
 
 
 def _history(star: Star, holdout_days: int) -> DataFrame:
@@ -40,45 +37,63 @@ def _history(star: Star, holdout_days: int) -> DataFrame:
         today=F.max("last_date"),
     )
     age = F.datediff(F.lit(seen["today"]), "first_date")
-    return purchases.where(age >= holdout_days).select(*PURCHASE)
-
-
-def _with_taste_groups(customers: DataFrame, history: DataFrame, groups: int) -> DataFrame:
-    if groups < 2:
-        return customers.withColumn("taste_group", F.lit(0))
-    # ALS takes 32-bit ids. Two customers whose hashes collide merely share a taste.
-    ratings = history.select(F.hash(CUSTOMER_ID), F.hash(PRODUCT_ID), F.lit(1.0))
-    blocks = shuffle_partitions(history.sparkSession)
-    als = ALS(rank=FACTORS, maxIter=5, implicitPrefs=True, alpha=10.0, seed=SEED)
-    factors = als.setNumBlocks(blocks).fit(ratings.toDF("user", "item", "rating")).userFactors
-    tastes = Normalizer(inputCol="vector", outputCol="taste").transform(
-        factors.select("id", array_to_vector("features").alias("vector"))
+    return purchases.where(age >= holdout_days).drop("last_date")
+
+
+def _neighbour_counts(history: DataFrame) -> DataFrame:
+    """How often each product and ``neighbour`` lie in one run of a customer's purchases."""
+    in_order = number_rows(history, [CUSTOMER_ID, "first_date", PRODUCT_ID], "row")
+    return (
+        in_order.groupBy(CUSTOMER_ID, F.floor(F.col("row") / RUN_LENGTH))
+        .agg(F.collect_list(PRODUCT_ID).alias("run"))
+        .select(F.explode("run").alias(PRODUCT_ID), "run")
+        .select(PRODUCT_ID, F.explode(F.array_remove("run", F.col(PRODUCT_ID))).alias("neighbour"))
+        .groupBy(PRODUCT_ID, "neighbour")
+        .count()
+    )
+
+
+def _catalogue(history: DataFrame) -> DataFrame:
+    """Each product's ``place`` and ``popularity`` among the best sellers, the ``votes`` that it
+    casts for its neighbours, and the share that it leaves ``open``."""
+    pairs = stage(_neighbour_counts(history))
+    total = (F.sum("count") + PRIOR_NEIGHBOURS).alias("total")
+    totals = stage(pairs.groupBy(PRODUCT_ID).agg(total))
+    vote = F.struct(F.col("neighbour").alias(PRODUCT_ID), F.expr("count / total").alias("vote"))
+    votes = (
+        lookup(pairs, {PRODUCT_ID: totals}, spread_by="neighbour")
+        .where(vote["vote"] >= MIN_SHARE)
+        .groupBy(PRODUCT_ID)
+        .agg(F.collect_list(vote).alias("votes"))
     )
-    grouped = with_clusters(tastes, "taste", "taste_group", groups, steps=10)
-    joined = customers.join(grouped, F.hash(CUSTOMER_ID) == F.col("id"))
-    return stage(joined.select(*customers.columns, "taste_group"))
-
-
-def _group_lists(customers: DataFrame, count: int, history: DataFrame, groups: int) -> DataFrame:
-    """Every product's ``place`` in every group. Its ``score`` is the share of the group who
-    bought it."""
-    bought = lookup(history, {CUSTOMER_ID: customers}, spread_by=PRODUCT_ID)
-    buyers = stage(bought.groupBy("taste_group", PRODUCT_ID).agg(F.count(F.lit(1)).alias("buyers")))
-    catalogue, products = stage_and_count(
-        buyers.groupBy(PRODUCT_ID).agg((F.sum("buyers") / count).alias("overall"))
+    products, seen = stage_and_measure(
+        history.groupBy(PRODUCT_ID)
+        .count()
+        .join(totals, PRODUCT_ID, "left")
+        .join(votes, PRODUCT_ID, "left"),
+        purchases=F.sum("count"),
     )
-    sizes = customers.groupBy("taste_group").agg(F.count(F.lit(1)).alias("size"))
-    blended = F.coalesce("buyers", F.lit(0)) + PRIOR_CUSTOMERS * F.col("overall")
-    score = blended / (F.col("size") + PRIOR_CUSTOMERS)
-    scored = (
-        catalogue.withColumn("taste_group", F.explode(F.lit(list(range(groups)))))
-        .join(buyers, ["taste_group", PRODUCT_ID], "left")
-        .join(F.broadcast(sizes), "taste_group")
-        .select("taste_group", PRODUCT_ID, score.alias("score"))
+    return number_rows(products, [F.desc("count"), PRODUCT_ID], "place").select(
+        PRODUCT_ID,
+        "place",
+        (F.col("count") / seen["purchases"]).alias("popularity"),
+        "votes",
+        F.coalesce(PRIOR_NEIGHBOURS / F.col("total"), F.lit(1.0)).alias("open"),
     )
-    # Every group lists all products, so a place follows from the row number.
-    numbered = number_rows(scored, ["taste_group", F.desc("score"), PRODUCT_ID], "row")
-    return numbered.withColumn("place", (F.col("row") - 1) % products + 1).drop("row")
+
+
+def _best_sellers(customers: DataFrame, catalogue: DataFrame, count: int) -> DataFrame:
+    """For each customer, so many of the best sellers that ``count`` of them must be new. The
+    places of an account that owns much of the catalogue are dealt out over all tasks."""
+    first, last = F.col("first"), F.col("owned") + count
+    places = (
+        customers.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_PER_ROW))))
+        .repartition(shuffle_partitions(customers.sparkSession), CUSTOMER_ID, "first")
+        .withColumn("places", F.sequence(first, F.least(first + _PLACES_PER_ROW - 1, last)))
+        .select(CUSTOMER_ID, F.explode("places").alias("place"))
+    )
+    listed = {"place": catalogue.select("place", PRODUCT_ID)}
+    return lookup(places, listed, spread_by=CUSTOMER_ID).select(*PURCHASE).dropna()
 
 
 def recommend(star: Star, count: int = 10, holdout_days: int = 180) -> DataFrame:
@@ -87,18 +102,23 @@ def recommend(star: Star, count: int = 10, holdout_days: int = 180) -> DataFrame
     The last ``holdout_days`` are kept from the model, so that it can be judged on them.
     """
     history = _history(star, holdout_days)
-    customers, customer_count = stage_and_count(
-        history.groupBy(CUSTOMER_ID).agg(F.count(F.lit(1)).alias("owned"))
+    catalogue = _catalogue(history)
+    voters = lookup(history, {PRODUCT_ID: catalogue}, spread_by=CUSTOMER_ID)
+    customers = stage(
+        voters.groupBy(CUSTOMER_ID).agg(F.count("*").alias("owned"), F.sum("open").alias("open"))
+    )
+    offers = (
+        voters.select(CUSTOMER_ID, F.inline("votes"))
+        .union(_best_sellers(customers, catalogue, count).withColumn("vote", F.lit(0.0)))
+        .groupBy(*PURCHASE)
+        .agg(F.sum("vote").alias("votes"))
+        .join(history, list(PURCHASE), "left_anti")
+    )
+    figures = {CUSTOMER_ID: customers, PRODUCT_ID: catalogue.select(PRODUCT_ID, "popularity")}
+    scored = lookup(stage(offers), figures, spread_by=PURCHASE).withColumn(
+        "score", F.expr("round((votes + open * popularity) / owned, 12)")
     )
-    groups = max(1, min(MAX_GROUPS, customer_count // CUSTOMERS_PER_GROUP))
-    customers = _with_taste_groups(customers, history, groups)
-    lists = _group_lists(customers, customer_count, history, groups)
-
-    # Whatever a customer owns, their best new products lie within this many places.
-    places = F.explode(F.sequence(F.lit(1), F.col("owned") + count))
-    wanted = customers.withColumn("place", places)
-    offers = lookup(wanted, {("taste_group", "place"): lists}, spread_by=CUSTOMER_ID)
-    new = offers.dropna(subset=PRODUCT_ID).join(history, list(PURCHASE), "left_anti")
-    return top_rows_per_group(new, [CUSTOMER_ID], ["place"], count, "position").select(
+    best_first = [F.desc("score"), PRODUCT_ID]
+    return top_rows_per_group(scored, [CUSTOMER_ID], best_first, count, "position").select(
         CUSTOMER_ID, F.col("position").cast("int"), PRODUCT_ID, "score"
     )
