@@ -3,6 +3,10 @@
 Each stage takes the session, the documents that the stage before it kept, and the dataset's
 folder. Its result is stored as Parquet before the next one starts, so the loss of an executor
 costs at most a part of one stage.
+
+All stages but the last keep the columns they are given, extra ones included. The first drops null
+and empty texts; a later stage that is given one lets it pass, and it has no tokens. Repeated rows
+are copies, of which the second stage keeps one. No documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
