@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillstar.llm.batches import (
@@ -44,7 +44,7 @@ _MEMBER_DDL = (
     "doc_id long, set_id long, n_shingles long, n_probes long, "
     "frequent array<struct<shingle: long, sets: long>>"
 )
-_PARCEL_DDL = "bucket int, set_ids array<long>, sizes array<int>, shingles array<long>"
+_PARCEL_DDL = "bucket int, set_ids array<long>, sizes array<int>, values array<long>"
 
 
 class _Sets(NamedTuple):
@@ -89,14 +89,34 @@ def _members(width: int, probe_share: float, batches: Batches) -> Iterator[pa.Re
         )
 
 
-def _parcels(
+def _packed(values: np.ndarray, owners: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
+    """Values that are grouped by the sets that own them, as one *parcel* for each bucket. A row
+    per value would be several times as large."""
+    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+    values, owners, buckets = values[order], owners[order], buckets[order]
+    runs = np.flatnonzero(is_first(buckets) | is_first(owners))
+    filled, sizes = np.unique(buckets, return_counts=True)
+    run_counts = np.unique(buckets[runs], return_counts=True)[1]
+    return record_batch(
+        bucket=filled.astype(np.int32),
+        set_ids=lists_of(owners[runs], run_counts),
+        sizes=lists_of(np.diff(runs, append=len(owners)).astype(np.int32), run_counts),
+        values=lists_of(values, sizes),
+    )
+
+
+def _unpacked(parcels: pa.Table) -> Iterator[np.ndarray]:
+    return (flattened(parcels[name])[0] for name in ("set_ids", "sizes", "values"))
+
+
+def _sent_to_be_counted(
     width: int,
     is_wanted: Callable[[_Sets], np.ndarray],
     hot: Broadcast,
     buckets: int,
     batches: Batches,
 ) -> Iterator[pa.RecordBatch]:
-    """One row for each slice and bucket: a row per shingle would be several times as large."""
+    """Parcels of shingles. A task sends a set once, however many copies of it it reads."""
     sent = pd.Index([], dtype=np.int64)
     for batch in slices(batches):
         sets = _sets_of(batch["text"], width)
@@ -105,24 +125,13 @@ def _parcels(
         sent = sent.append(ids[is_new])[:_BUCKET_SHINGLES]
         chosen = is_new[sets.rows] & is_wanted(sets)
         shingles, owners = sets.shingles[chosen], sets.ids[sets.rows[chosen]]
-        targets = np.where(hot.value.get_indexer(shingles) < 0, shingles, owners) % buckets
-        order = np.argsort(targets.astype(np.min_scalar_type(buckets)), kind="stable")
-        shingles, owners, targets = shingles[order], owners[order], targets[order]
-        runs = np.flatnonzero(is_first(targets) | is_first(owners))
-        filled, sizes = np.unique(targets, return_counts=True)
-        run_counts = np.unique(targets[runs], return_counts=True)[1]
-        yield record_batch(
-            bucket=filled.astype(np.int32),
-            set_ids=lists_of(owners[runs], run_counts),
-            sizes=lists_of(np.diff(runs, append=len(owners)).astype(np.int32), run_counts),
-            shingles=lists_of(shingles, sizes),
-        )
+        routes = np.where(hot.value.get_indexer(shingles) < 0, shingles, owners)
+        yield _packed(shingles, owners, routes % buckets)
 
 
-def _shared_in_bucket(hot: Broadcast, buckets: int, parcels: pa.Table) -> pa.Table:
-    ids, sizes, shingles = (
-        flattened(parcels[name])[0] for name in ("set_ids", "sizes", "shingles")
-    )
+def _sent_back(hot: Broadcast, buckets: int, parcels: pa.Table) -> pa.Table:
+    """Parcels of the tokens for the shared shingles of one bucket, addressed to their sets."""
+    ids, sizes, shingles = _unpacked(parcels)
     is_new = np.repeat(~pd.Index(ids).duplicated(), sizes)
     shingles, owners = shingles[is_new], np.repeat(ids, sizes)[is_new]
     _, codes, counts = np.unique(shingles, return_inverse=True, return_counts=True)
@@ -130,10 +139,14 @@ def _shared_in_bucket(hot: Broadcast, buckets: int, parcels: pa.Table) -> pa.Tab
     ranks = np.where(heat < 0, np.minimum(holders, _HOT_RANK - 1), _HOT_RANK)
     numbers = np.where(heat < 0, codes * buckets + parcels["bucket"][0].as_py(), heat)
     tokens, owners = (ranks << _ID_BITS | numbers)[ranks > 1], owners[ranks > 1]
-    runs = np.flatnonzero(is_first(owners))
-    return pa.table(
-        {"set_id": owners[runs], "tokens": lists_of(tokens, np.diff(runs, append=len(owners)))}
-    )
+    return pa.table(_packed(tokens, owners, owners % buckets))
+
+
+def _tokens_by_set(parcels: pa.Table) -> pa.Table:
+    ids, sizes, tokens = _unpacked(parcels)
+    owners = np.repeat(ids, sizes)
+    ids, sizes = np.unique(owners, return_counts=True)
+    return pa.table({"set_id": ids, "tokens": lists_of(tokens[np.argsort(owners)], sizes)})
 
 
 class ShingleSets:
@@ -172,7 +185,7 @@ class ShingleSets:
         share = self._probe_share
         total = self.distinct.agg(F.sum("n_probes")).first()[0]
         shared = self._shared(lambda sets: _is_probe(sets.shingles, share), total)
-        return shared.groupBy("set_id").agg(F.sum(F.size("tokens")).alias("n_shared"))
+        return shared.select("set_id", F.size("tokens").alias("n_shared"))
 
     def shared_tokens(self, among: DataFrame) -> DataFrame:
         """For some of the ``distinct`` sets, their ``tokens``: a number for each shingle that
@@ -180,19 +193,17 @@ class ShingleSets:
         listed = KeyFilter(among.select("set_id"))
         total = self.distinct.where(listed.lets_through(F.col("set_id"))).agg(F.sum("n_shingles"))
         shared = self._shared(lambda sets: listed.may_hold(sets.ids)[sets.rows], total.first()[0])
-        tokens = F.sort_array(F.flatten(F.collect_list("tokens")))
-        return shared.repartition("set_id").groupBy("set_id").agg(tokens.alias("tokens"))
+        return shared.withColumn("tokens", F.sort_array("tokens"))
 
     def _shared(self, is_wanted: Callable[[_Sets], np.ndarray], total: int | None) -> DataFrame:
-        hot, least = self._hot, shuffle_partitions(self._texts.sparkSession)
-        buckets = least * math.ceil((total or 1) / (least * _BUCKET_SHINGLES))
-        packed = partial(_parcels, self._width, is_wanted, hot, buckets)
-        return (
-            self._texts.mapInArrow(packed, _PARCEL_DDL)
-            .repartitionById(least, "bucket")
-            .groupBy("bucket")
-            .applyInArrow(
-                lambda parcels: _shared_in_bucket(hot, buckets, parcels),
-                "set_id long, tokens array<long>",
-            )
+        hot, tasks = self._hot, shuffle_partitions(self._texts.sparkSession)
+        buckets = tasks * math.ceil((total or 1) / (tasks * _BUCKET_SHINGLES))
+
+        def by_bucket(parcels: DataFrame) -> GroupedData:
+            return parcels.repartitionById(tasks, "bucket").groupBy("bucket")
+
+        outward = partial(_sent_to_be_counted, self._width, is_wanted, hot, buckets)
+        answers = by_bucket(self._texts.mapInArrow(outward, _PARCEL_DDL)).applyInArrow(
+            lambda parcels: _sent_back(hot, buckets, parcels), _PARCEL_DDL
         )
+        return by_bucket(answers).applyInArrow(_tokens_by_set, "set_id long, tokens array<long>")
