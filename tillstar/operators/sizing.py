@@ -2,7 +2,8 @@
 
 Only a small table is ever broadcast, or worked on by a single task. Spark's own estimate follows
 the size of compressed files, which says nothing about text: a megabyte of Parquet can hold
-gigabytes of one repeated description. A table with text is therefore always measured.
+gigabytes of one repeated description. Nor does the estimate grow when rows are exploded. So it is
+trusted only for numbers that come straight from stored files; all else is measured.
 """
 
 from typing import NamedTuple
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tillstar.operators.staging import stage_and_measure
 
 _VARIABLE_WIDTH = ("string", "binary", "array", "struct", "map")
-_SCAN_NODES = {"Project", "Filter", "LogicalRelation", "LogicalRDD", "LocalRelation"}
+_FILE_SCAN = ("Project", "Filter", "LogicalRelation", "LocalRelation")
 
 
 class Sized(NamedTuple):
@@ -56,18 +57,22 @@ def _measures_small(table: DataFrame) -> bool:
     return limit >= 0 and table.agg(_bytes_in_memory(table)).first()[0] <= limit
 
 
-def _is_plain_scan(table: DataFrame) -> bool:
+def _is_made_of(table: DataFrame, *node_names: str) -> bool:
     node = table._jdf.queryExecution().optimizedPlan()
-    while node.nodeName() in _SCAN_NODES:
+    while node.nodeName() in node_names:
         if node.children().isEmpty():
             return True
         node = node.children().head()
     return False
 
 
+def _has_fair_estimate(table: DataFrame) -> bool:
+    return not _variable_columns(table) and _is_made_of(table, *_FILE_SCAN, "Aggregate")
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a stored table is small. That takes a job only if it looks small and holds text."""
-    return _looks_small(table) and (not _variable_columns(table) or _measures_small(table))
+    return _looks_small(table) and (_has_fair_estimate(table) or _measures_small(table))
 
 
 def stage_and_size(table: DataFrame) -> Sized:
@@ -79,9 +84,9 @@ def stage_and_size(table: DataFrame) -> Sized:
 def size_up(table: DataFrame) -> Sized:
     """Find out in the cheapest way whether the table is small. It is staged only if measuring
     it would otherwise compute it twice."""
-    if not _variable_columns(table) and _looks_small(table):
+    if _has_fair_estimate(table) and _looks_small(table):
         return Sized(table, is_small=True)
-    if _is_plain_scan(table):
+    if _is_made_of(table, *_FILE_SCAN, "LogicalRDD"):
         return Sized(table, _measures_small(table))
     return stage_and_size(table)
 

@@ -11,11 +11,11 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators.frames import shuffle_partitions, union_all
-from tillstar.operators.staging import stage_and_measure
+from tillstar.operators.staging import stage_as_table
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -70,13 +70,13 @@ def list_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     walk, steps = partial(_walked, folder, suffix, _FOLDERS_PER_TASK), []
     pending = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path"))
     while True:
-        entries, seen = stage_and_measure(
-            pending.mapInArrow(walk, _ENTRY_DDL), folders=F.count_if("is_folder")
-        )
+        left, found = Observation(), pending.mapInArrow(walk, _ENTRY_DDL)
+        # A checkpoint would make Spark take a listing of any length for a single row.
+        entries = stage_as_table(found.observe(left, F.count_if("is_folder").alias("folders")))
         steps.append(entries.where("NOT is_folder").drop("is_folder"))
-        if not seen["folders"]:
+        if not left.get["folders"]:
             return union_all(steps)
-        tasks = min(seen["folders"], shuffle_partitions(spark))
+        tasks = min(left.get["folders"], shuffle_partitions(spark))
         pending = entries.where("is_folder").repartition(tasks, "file_path")
 
 
