@@ -94,6 +94,7 @@ def test_the_traversal_finds_every_pair_and_prunes_most_others(monkeypatch):
     assert expected and pairs(every, every) == expected
     assert sum(tested) < 0.1 * len(sets) ** 2 / 2
     assert pairs(every[:5], every[5:]) == [(a, b) for a, b in expected if a < 5 <= b]
+    assert pairs(every[:0], every) == []
 
 
 def test_no_documents_give_no_components(spark, empty_corpus):

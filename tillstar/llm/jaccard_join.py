@@ -6,7 +6,7 @@ would be full. So two filters that lose no link first decide which sets can meet
 1. A set that has a partner shares most of its shingles. Counting a part of all shingles, the
    probes, already shows for most sets that too many are theirs alone.
 2. Two partners share one of their rarest shingles. Each such shingle has a *hub*, the lowest set
-   that holds it, and the sets around one hub are a *neighbourhood*.
+   of about their size that holds it, and the sets around one hub are a *neighbourhood*.
 
 Neighbourhoods are cut into parts of bounded size. Each pair of parts, a *tile*, is one dual
 traversal of their signature trees. It reports a count and a group for each set, never the pairs.
@@ -52,15 +52,19 @@ def _candidates(sets: ShingleSets, percent: int) -> DataFrame:
 def _with_hubs(candidates: DataFrame, percent: int) -> DataFrame:
     """Add the ``hubs`` of each set's rarest tokens: so many that a partner cannot lack them all."""
     rarest = F.slice("tokens", 1, (F.size("tokens") - _least_overlap(percent) + 1).cast("int"))
-    entries = candidates.select("set_id", F.explode(rarest).alias("token"))
+    # Partners lie in the same band of sizes or in adjacent ones, so each set enters two.
+    band = F.floor(F.log(101 / percent, "n_shingles"))
+    entries = candidates.select(
+        "set_id", F.explode(F.array(band, band + 1)).alias("band"), F.explode(rarest).alias("token")
+    )
     hubs = (
-        entries.groupBy("token")
+        entries.groupBy("token", "band")
         .agg(F.min("set_id").alias("hub"), F.count(F.lit(1)).alias("holders"))
         .where("holders > 1")
         .drop("holders")
     )
     reached = (
-        lookup(entries, {"token": hubs}, spread_by="set_id")
+        lookup(entries, {("token", "band"): hubs}, spread_by="set_id")
         .where(F.isnotnull("hub"))
         .groupBy("set_id")
         .agg(F.collect_set("hub").alias("hubs"))
