@@ -7,11 +7,12 @@ chunk is encoded once, its ids are joined back, and the joins between the pieces
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby
+from itertools import accumulate, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import zstandard
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.batches import Batches, offsets_of, record_batch, slices
@@ -52,37 +53,39 @@ def _taken_apart(shared: KeyFilter, batches: Batches) -> Iterator[pa.RecordBatch
 
 
 def _encoded_chunks(tokenizer: SharedTokenizer, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """The ids are compressed once here, since they travel to every use of their chunk."""
+    compress = zstandard.ZstdCompressor(level=1).compress
     for batch in slices(batches):
-        ids = pa.array(map(tokenizer.encode, batch["text"].to_pylist()), pa.binary())
-        yield record_batch(digest=batch["digest"], shared_text=batch["text"], ids=ids)
+        ids = (compress(one.values.to_numpy()) for one in tokenizer.encode_all(batch["text"]))
+        yield record_batch(digest=batch["digest"], ids=pa.array(ids, pa.binary()))
 
 
 def _encoded_in_place(
     tokenizer: SharedTokenizer, shared: KeyFilter, batches: Batches
 ) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        texts = batch["text"].to_pylist()
-        rows = np.flatnonzero([not pieces for pieces in _pieces(texts, shared)])
-        ids = unpacked([tokenizer.encode(texts[row]) for row in rows])
-        yield record_batch(doc_id=batch["doc_id"].take(rows), ids=ids)
+        alone = batch.filter([not pieces for pieces in _pieces(batch["text"].to_pylist(), shared)])
+        yield record_batch(doc_id=alone["doc_id"], ids=tokenizer.encode_all(alone["text"]))
 
 
 def _put_together(tokenizer: SharedTokenizer, batches: Batches) -> Iterator[pa.RecordBatch]:
-    def whole(text: str, sizes: list[int], known: list[bytes | None]) -> bytes:
-        starts = offsets_of(sizes).tolist()
-        texts = (text[start : start + size] for start, size in zip(starts, sizes))
-        pieces = ((one, ids or tokenizer.encode(one)) for one, ids in zip(texts, known))
-        return joined_ids(pieces, tokenizer.encode)
+    decompress = zstandard.ZstdDecompressor().decompress
+
+    def pieces(text: str, sizes: list[int], ids: list[dict]) -> Iterator[tuple[str, bytes]]:
+        known = {shared["place"]: shared["ids"] for shared in ids}
+        for place, (start, end) in enumerate(pairwise(accumulate(sizes, initial=0))):
+            piece = text[start:end]
+            yield piece, decompress(known[place]) if place in known else tokenizer.encode(piece)
 
     for batch in slices(batches):
-        columns = (batch[name].to_pylist() for name in ("text", "sizes", "ids"))
-        ids = unpacked([*map(whole, *columns)])
+        rows = (pieces(**row) for row in batch.select(["text", "sizes", "ids"]).to_pylist())
+        ids = unpacked([joined_ids(row, tokenizer.encode) for row in rows])
         yield record_batch(doc_id=batch["doc_id"], copies=batch["copies"], ids=ids)
 
 
 def _with_shared_ids(texts: DataFrame, shared: KeyFilter, tokenizer: SharedTokenizer) -> DataFrame:
     """The documents that share a chunk: the ``sizes`` of their pieces, the ``ids`` of the shared
-    ones, and the number of ``copies`` of the whole row."""
+    ones by their places, and the number of ``copies`` of the whole row."""
     # The checksum tells apart rows that share an id.
     pieces = stage_as_table(
         texts.mapInArrow(partial(_taken_apart, shared), _PIECES_DDL)
@@ -100,28 +103,22 @@ def _with_shared_ids(texts: DataFrame, shared: KeyFilter, tokenizer: SharedToken
     encoded = stage_as_table(
         uses.select("digest", "text")
         .distinct()
-        .mapInArrow(
-            partial(_encoded_chunks, tokenizer), "digest binary, shared_text string, ids binary"
-        )
+        .mapInArrow(partial(_encoded_chunks, tokenizer), "digest binary, ids binary")
     )
-    answered = lookup(uses.drop("text"), {"digest": encoded}, spread_by=("doc_id", "place"))
+    answers = lookup(uses.drop("text"), {"digest": encoded}, spread_by=("doc_id", "place"))
+
+    def by_place(name: str) -> Column:
+        return F.sort_array(F.collect_set(F.when(F.isnotnull(name), F.struct("place", name))))
+
     return (
-        answered.withColumnRenamed("shared_text", "text")
-        .unionByName(pieces.where(F.isnull("digest")), allowMissingColumns=True)
+        pieces.unionByName(answers, allowMissingColumns=True)
         .repartition("doc_id", "checksum")
-        .groupBy("doc_id", "checksum", "place", "text", "ids")
-        .count()
         .groupBy("doc_id", "checksum")
         .agg(
-            F.max("count").cast("int").alias("copies"),
-            F.sort_array(F.collect_list(F.struct("place", "text", "ids"))).alias("pieces"),
-        )
-        .select(
-            "doc_id",
-            "copies",
-            F.array_join("pieces.text", "").alias("text"),
-            F.transform("pieces.text", F.length).alias("sizes"),
-            "pieces.ids",
+            F.count(F.when(F.col("place") == 0, F.col("text"))).cast("int").alias("copies"),
+            F.array_join(by_place("text")["text"], "").alias("text"),
+            F.transform(by_place("text")["text"], F.length).alias("sizes"),
+            by_place("ids").alias("ids"),
         )
     )
 

@@ -2,6 +2,7 @@
 
 import os
 import re
+import string
 from array import array
 from collections.abc import Sequence
 from itertools import islice
@@ -13,12 +14,15 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tillstar.llm.batches import lists_of
+from tillstar.llm.batches import byte_class, lists_of, offsets_of
 from tillstar.llm.chunks import ID_BYTES
 
-# A word with the space before it and any other white space after it.
-_WORD = re.compile(r"(?s).[^ ]*+(?: (?!\S)[^ ]*+)*+")
-_PROBE = "It's  a Test:\n  12 345, déjà vu \t<|endoftext|> don 't "
+# A word starts at the last space before it, and so does punctuation that follows a letter.
+_LETTER, _PUNCTUATION = byte_class(string.ascii_letters), byte_class(".,;:!?")
+_WORD_START = re.compile(r"(?= \S)|(?<=[A-Za-z])(?=[.,;:!?])")
+# The bytes that a white space character may start with in UTF-8.
+_MAY_BE_SPACE = np.isin(np.arange(256), [*range(33), 0xC2, 0xE1, 0xE2, 0xE3])
+_PROBE = "It's  a Test:\n  12 345, déjà vu \t<|endoftext|> don 't go, ok?! "
 # About 80 MB in each Python worker.
 _CACHED_WORDS, _LONGEST_CACHED = 500_000, 64
 
@@ -28,6 +32,21 @@ def tokenizer_file(name: str) -> str:
     return str(Path(os.environ["TOKENIZER_DIR"]) / name)
 
 
+def _split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all texts, and the number of each text's first word."""
+    offsets = offsets_of(pc.binary_length(texts).to_numpy())
+    joined = b"".join(texts.cast(pa.binary()).to_pylist())
+    data, is_start = np.frombuffer(joined, np.uint8), np.zeros(len(joined) + 1, bool)
+    is_start[:-2] = (data[:-1] == ord(" ")) & ~_MAY_BE_SPACE[data[1:]]
+    is_start[offsets - 1] = False
+    is_start[1:-1] |= _LETTER[data[:-1]] & _PUNCTUATION[data[1:]]
+    is_start[offsets] = True
+    starts = np.flatnonzero(is_start)
+    buffers = [None, pa.py_buffer(starts), pa.py_buffer(joined)]
+    words = pa.Array.from_buffers(pa.large_string(), len(starts) - 1, buffers)
+    return words.dictionary_encode(), np.searchsorted(starts, offsets)
+
+
 class SharedTokenizer:
     """A tokenizer that is read where the job is submitted and broadcast to the executors.
 
@@ -39,34 +58,22 @@ class SharedTokenizer:
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        whole, *words = (
-            tokenizer.encode(text, add_special_tokens=False).ids
-            for text in (_PROBE, *_WORD.findall(_PROBE))
-        )
-        if whole != [id_ for word in words for id_ in word]:
-            raise ValueError(f"The tokenizer in {path} does not encode words independently")
         tokens = pa.array(map(tokenizer.id_to_token, range(tokenizer.get_vocab_size())))
         # A worker unpacks a broadcast once, so its copy of the cache lasts from task to task.
         self._shared = spark.sparkContext.broadcast((tokenizer, tokens, {}))
+        expected = tokenizer.encode(_PROBE, add_special_tokens=False).ids
+        if array("i", self.encode(_PROBE)).tolist() != expected:
+            raise ValueError(f"The tokenizer in {path} does not encode words independently")
 
     def encode(self, text: str) -> bytes:
-        """The ids of a text, packed as 32-bit integers."""
-        tokenizer, _, cache = self._shared.value
-        if len(cache) > _CACHED_WORDS:
-            # The words that were met first are mostly the frequent ones.
-            for word in list(islice(cache, _CACHED_WORDS * 3 // 4, None)):
-                del cache[word]
-        words = _WORD.findall(text)
-        packed = list(map(cache.get, words))
-        for place in [place for place, ids in enumerate(packed) if ids is None]:
-            word = words[place]
-            ids = cache.get(word)
-            if ids is None:
-                ids = array("i", tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-                if len(word) <= _LONGEST_CACHED:
-                    cache[word] = ids
-            packed[place] = ids
-        return b"".join(packed)
+        """The ids of one text, packed as 32-bit integers."""
+        return b"".join(self._packed_ids(_WORD_START.split(text)))
+
+    def encode_all(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text in a column."""
+        words, firsts = _split_words(texts)
+        ids = unpacked(self._packed_ids(words.dictionary.to_numpy(False))).take(words.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(firsts), ids.values)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids, special tokens included."""
@@ -78,6 +85,21 @@ class SharedTokenizer:
         sizes = pc.list_value_length(ids).to_numpy()
         return pc.binary_join(lists_of(tokens.take(ids.flatten()), sizes), " ")
 
+    def _packed_ids(self, words: Sequence[str]) -> list[bytes]:
+        tokenizer, _, cache = self._shared.value
+        if len(cache) > _CACHED_WORDS:
+            # The words that were met first are mostly the frequent ones.
+            for word in list(islice(cache, _CACHED_WORDS * 3 // 4, None)):
+                del cache[word]
+
+        def encoded(word: str) -> bytes:
+            packed = array("i", tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+            if len(word) <= _LONGEST_CACHED:
+                cache[word] = packed
+            return packed
+
+        return [cache.get(word) or encoded(word) for word in words]
+
 
 def unpacked(encodings: Sequence[bytes]) -> pa.ListArray:
     """Packed ids as a column of lists."""
