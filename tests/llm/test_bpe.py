@@ -4,6 +4,7 @@ from array import array
 from itertools import pairwise
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
@@ -63,11 +64,20 @@ def test_joins_are_repaired_wherever_a_text_is_cut(spark, name):
         assert array("i", found).tolist() == round_trip(tokenizer, text)[0], pieces
 
 
-def test_repair_encodes_only_a_little_around_each_join(spark):
+@pytest.mark.parametrize("name", FILES)
+def test_a_column_of_texts_is_encoded_word_by_word_exactly(spark, name):
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    texts = [jumble(n, n % 30) for n in range(3000)]
+    found = SharedTokenizer(spark, tokenizer_file(name)).encode_all(pa.array(texts)[1:])
+    assert found.to_pylist() == [round_trip(tokenizer, text)[0] for text in texts[1:]]
+
+
+@pytest.mark.parametrize("text", [LONG_TEXT, LONG_TEXT.replace(" ", "")], ids=["prose", "blob"])
+def test_repair_encodes_only_a_little_around_each_join(spark, text):
     encode, asked = SharedTokenizer(spark, tokenizer_file(TOKENIZER)).encode, []
-    pieces = [(chunk, encode(chunk)) for chunk in chunks_of(LONG_TEXT)]
-    assert joined_ids(pieces, lambda text: asked.append(text) or encode(text)) == encode(LONG_TEXT)
-    assert sum(map(len, asked)) < 0.15 * len(LONG_TEXT)
+    pieces = [(chunk, encode(chunk)) for chunk in chunks_of(text)]
+    assert joined_ids(pieces, lambda part: asked.append(part) or encode(part)) == encode(text)
+    assert sum(map(len, asked)) < 0.15 * len(text)
 
 
 def test_a_passage_is_cut_alike_wherever_it_stands():

@@ -1,5 +1,6 @@
 """Content-defined chunks of a text, and the repair of the joins between their encodings."""
 
+import re
 from collections.abc import Callable, Iterable
 from itertools import pairwise
 
@@ -7,7 +8,9 @@ import numpy as np
 import xxhash
 
 # A chunk ends where the hash of the last characters is low, so a passage is cut at the same
-# places wherever it stands. A cut close behind another is left out.
+# places wherever it stands. A cut close behind another is left out. So is one deep within a
+# word, whose repair would encode all of that word again.
+_WORD_START = re.compile(r" \S")
 _WINDOW_CHARS, _MEAN_CHARS, _MIN_CHARS = 32, 512, 64
 _CHAR_HASHES = np.array([xxhash.xxh32_intdigest(bytes([code])) for code in range(256)], np.uint32)
 
@@ -20,7 +23,11 @@ def chunks_of(text: str) -> list[str]:
     sums = _CHAR_HASHES.take(low_bytes).cumsum(dtype=np.uint32)
     rolling = sums[_WINDOW_CHARS:] - sums[:-_WINDOW_CHARS]
     marks = (np.flatnonzero(rolling < 2**32 // _MEAN_CHARS) + _WINDOW_CHARS).tolist()
-    cuts = [mark for before, mark in pairwise([0, *marks]) if mark - before >= _MIN_CHARS]
+    cuts = [
+        mark
+        for before, mark in pairwise([0, *marks])
+        if mark - before >= _MIN_CHARS and _WORD_START.search(text, mark - _WINDOW_CHARS, mark)
+    ]
     return [text[start:end] for start, end in pairwise([0, *cuts, len(text)])]
 
 
