@@ -193,7 +193,7 @@ def test_faults_planted_in_real_sales_are_found(spark, dataset):
 
         found = {kind: count(f"{days} AND alert = '{kind}'") for kind, days in faults.items()}
         april = count("alert = 'outage' AND date_key // 100 = 202004")
-        others = count("alert NOT IN ('outage', 'silent')") - found["missing"] - found["doubled"]
+        others = count("date_key // 100 != 202004") - sum(found.values())
     print(f"{found} of 122, 14 and 20 days; {others} other alerts")
     assert found["silent"] == 122 and found["missing"] == 14 and found["doubled"] >= 10
     assert april == 30 * facts.where("date_key < 20200401").select("store_key").distinct().count()

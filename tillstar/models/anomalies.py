@@ -107,7 +107,7 @@ def _fit(days: dict[str, np.ndarray], trusted: np.ndarray) -> tuple[np.ndarray,
     misfit = ((orders - expected) ** 2)[trusted].sum()
     dispersion = max(misfit / (expected[trusted].sum() + 1), 1.0)
     # One empty day means little in a small store, so a run of them is judged as a whole.
-    run = np.cumsum((orders > 0) | np.diff(days["is_outage"], prepend=False))
+    run = np.cumsum((orders > 0) | np.diff(days["is_outage"] & ~days["is_silent"], prepend=False))
     missed = np.bincount(run, expected * (orders == 0))[run]
     surprise = orders * np.log(np.maximum(orders, 1) / expected) - (orders - expected)
     deviance = 2 * np.abs(np.where(orders == 0, missed, surprise))
@@ -119,25 +119,25 @@ def _odd_days(store: pa.Table, alert_score: float) -> pa.Table:
     days = {name: store[name].to_numpy() for name in store.column_names}
     orders, repeated = days["order_count"], days["repeated_orders"]
     faults = {
-        "silent": days["is_silent"],
         "outage": days["is_outage"],
         "doubled": (repeated >= DOUBLED_LINES) & (repeated >= DOUBLED_SHARE * orders),
     }
     is_faulty = np.any(list(faults.values()), axis=0)
     _, score = _fit(days, ~is_faulty)
     expected, score = _fit(days, ~is_faulty & (np.abs(score) < alert_score))
-    kinds = {**faults, "spike": score > 0, "missing": orders == 0}
+    is_odd = np.abs(score) >= alert_score
+    kinds = {"silent": is_odd & days["is_silent"], **faults, "spike": score > 0, "missing": orders == 0}
     alert = np.select(list(kinds.values()), list(kinds), "drop")
     for name, values in {"alert": alert, "expected": expected, "score": score}.items():
         store = store.append_column(name, pa.array(values))
-    return store.filter(is_faulty | (np.abs(score) >= alert_score))
+    return store.filter(is_faulty | is_odd)
 
 
 def store_alerts(star: Star, alert_score: float = ALERT_SCORE) -> DataFrame:
     """The odd days, each with a ``score`` of how far it is from the expected, and an ``alert``:
 
     * 'outage': no store sold anything;
-    * 'silent': the store has sold nothing since, for more than four weeks;
+    * 'silent': the store has sold nothing since, for more than four weeks and beyond chance;
     * 'doubled': the lines come twice;
     * 'missing' (no sales), 'drop' or 'spike'.
 
