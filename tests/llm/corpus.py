@@ -47,7 +47,7 @@ ODD_ROWS = [
     (902, " \t\n\x0b\x0c\r ", "en", "odd"),
     (903, "One", None, "odd"),
     (904, "ONE", "en", None),
-    (905, "ÉCOLE İß ΟΔΟΣ é 猫\U0001f431 no-break line \x00 \x1c\x85 it's", "", ""),
+    (905, "ÉCOLE İß ΟΔΟΣ e\u0301 猫\U0001f431\u00a0no-break\u2028line \x00 \x1c\x85 it's", "", ""),
     (906, LONG_TEXT, "en", "odd"),
     (907, "x" * 30_000 + "y", "en", "odd"),
     (908, prose("repeated row"), "en", "odd"),

@@ -18,8 +18,9 @@ from tillstar.llm.tokenizer import SharedTokenizer, tokenizer_file
 
 FILES = [TOKENIZER, "byte_bpe_50k.json"]
 # Deliberately awkward pieces of text, made up for the test.
-PIECES = [" ", " ", "  ", "\n", " ", "　", "\x1c", "'s", "'", "The", "ing", "tion", "1", "?!"]
-PIECES += ["<|endoftext|>", "<|", "e", "́", "Σ", "İ", "ᄀ", "ᅡ", "\U0001f431"]
+PIECES = [" ", " ", "  ", "\n", "\u00a0", "\u3000", "\x1c", "'s", "'", "The"]
+PIECES += ["ing", "tion", "1", "?!"]
+PIECES += ["<|endoftext|>", "<|", "e", "\u0301", "Σ", "İ", "\u1100", "\u1161", "\U0001f431"]
 
 
 def jumble(seed, count):

@@ -43,7 +43,7 @@ def test_the_query_measures_every_row(spark, corpus, corpus_texts):
 
 def test_repeats_are_counted_in_any_jumble(spark):
     random = Random(1)
-    pieces = ["a ", "A ", "b\n", "a\n", " \n", "\r\n", "#| ", " ", "\U0001f431\t"]
+    pieces = ["a ", "A ", "b\n", "a\n", " \n", "\r\n", "#| ", "\u00a0", "\U0001f431\t"]
     texts = list(enumerate("".join(random.choices(pieces, k=n % 130)) for n in range(400)))
     assert_measured(apply_quality_rules(documents(spark, texts), F.col("source")), texts)
 
