@@ -126,7 +126,8 @@ def _odd_days(store: pa.Table, alert_score: float) -> pa.Table:
     _, score = _fit(days, ~is_faulty)
     expected, score = _fit(days, ~is_faulty & (np.abs(score) < alert_score))
     is_odd = np.abs(score) >= alert_score
-    kinds = {"silent": is_odd & days["is_silent"], **faults, "spike": score > 0, "missing": orders == 0}
+    kinds = {"silent": is_odd & days["is_silent"], **faults}
+    kinds |= {"spike": score > 0, "missing": orders == 0}
     alert = np.select(list(kinds.values()), list(kinds), "drop")
     for name, values in {"alert": alert, "expected": expected, "score": score}.items():
         store = store.append_column(name, pa.array(values))
