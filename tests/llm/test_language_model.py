@@ -82,6 +82,33 @@ def test_scores_come_from_the_longest_retained_context(cluster):
     )
 
 
+def test_broadcast_and_joined_weights_give_the_same_scores(spark):
+    texts = [(n, phrases(n)) for n in range(300)]
+    docs = documents(spark, texts)
+    model = fit_language_model(docs)
+    probability, is_retained = plain_tree([text for _, text in texts], 3, 5, 10.0)
+
+    def expected(doc_id, text):
+        pairs = histories(text, 3)
+        in_context = sum(any(is_retained(past[n:]) for n in range(len(past))) for past, _ in pairs)
+        score = sum(math.log10(probability(*pair)) for pair in pairs)
+        return doc_id, pytest.approx(score), in_context
+
+    for common_share in (0.0, 0.03, 1.0):
+        scores = score_documents(docs, model, common_share)
+        found = rows_of(scores, "doc_id", "score", "n_in_context")
+        assert found == [expected(*row) for row in texts]
+
+
+def test_a_rare_phrase_is_learned_however_large_the_corpus(spark):
+    filler = spark.range(10, 610).selectExpr("id AS doc_id", "repeat('a ', 10000) AS text")
+    phrase = spark.range(5).selectExpr("id AS doc_id", "'red fox' AS text")
+    model = fit_language_model(filler.union(phrase), max_context=1)
+    assert model.n_tokens > 6_000_000
+    for scored in score_documents(phrase, model).collect():
+        assert scored.n_in_context == 3 and scored.score > scored.base_score + 10
+
+
 def test_the_query_has_the_add_one_scores_of_all_training_words(spark, corpus, corpus_texts):
     by_id = defaultdict(list)
     for doc_id, text in corpus_texts:

@@ -20,18 +20,24 @@ _WORD_SHIFT = 24
 
 
 class KeyFilter:
-    """The filter of a one-column table of 64-bit hashes, broadcast to the executors."""
+    """The filter of a one-column table of 64-bit hashes, broadcast to the executors.
 
-    def __init__(self, keys: DataFrame):
-        key = keys[0]
+    By default it is as sparse as its bound allows. With ``keys_per_word`` the table is counted
+    first, and the filter is made only large enough for that density.
+    """
+
+    def __init__(self, keys: DataFrame, keys_per_word: int | None = None):
+        key, size = keys[0], MAX_WORDS
+        if keys_per_word:
+            size = min(size, 1 << (keys.count() // keys_per_word).bit_length())
         bits = (F.shiftright(key, shift).bitwiseAND(63).cast("int") for shift in _BIT_SHIFTS)
         masks = (F.call_function("shiftleft", F.lit(1).cast("long"), bit) for bit in bits)
         filled = (
-            keys.groupBy(F.shiftright(key, _WORD_SHIFT).bitwiseAND(MAX_WORDS - 1).alias("word"))
+            keys.groupBy(F.shiftright(key, _WORD_SHIFT).bitwiseAND(size - 1).alias("word"))
             .agg(F.bit_or(reduce(lambda one, other: one.bitwiseOR(other), masks)).alias("bits"))
             .toArrow()
         )
-        words = np.zeros(min(MAX_WORDS, 2 << len(filled).bit_length()), np.int64)
+        words = np.zeros(min(size, 2 << len(filled).bit_length()), np.int64)
         np.bitwise_or.at(words, filled["word"].to_numpy() % len(words), filled["bits"].to_numpy())
         self._words = keys.sparkSession.sparkContext.broadcast(words)
 

@@ -1,12 +1,13 @@
 """Scoring texts with a probabilistic suffix tree over words, learned from the corpus.
 
-The root of the tree is the add-one distribution of all words. It grows with the corpus and stays
-a table, which texts are joined with. The contexts below it must hold a minimum share of all
-tokens, which bounds their number, so they are broadcast and walked where the text is read.
+The root of the tree is the add-one distribution of all words. The root and every level below it
+are tables that grow with the corpus. Texts are scored by joining their n-grams with the tree's
+weights; only the commonest n-grams, whose number is bounded, are looked up where the text is read.
 """
 
 import math
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,151 +18,158 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm.batches import (
-    Batches,
-    lists_of,
-    lower_case_words,
-    offsets_of,
-    record_batch,
-    slices,
-)
-from tillstar.llm.suffix_tree import Level, next_level, walk
+from tillstar.filesystem import literal_path
+from tillstar.llm.batches import Batches, lists_of, record_batch, slices
+from tillstar.llm.key_filter import KeyFilter
+from tillstar.llm.ngrams import count_longer_grams, count_words, possible_grams, tokens_of
+from tillstar.llm.suffix_tree import next_level, root_entries
 from tillstar.llm.tables import texts_of
 from tillstar.operators.joins import lookup
-from tillstar.operators.staging import stage_as_table
+from tillstar.operators.staging import scratch_location, scratch_scope, stage_as_table
 
-# The hash of the token that ends each text.
-_END = 0
-_WALKED_DDL = (
-    "doc_id long, n_tokens long, n_known long, base_score double, gain double, "
-    "n_in_context long, rare_words array<long>"
-)
+# N-grams with this share of the tokens are broadcast: at most a million of each length, at about
+# 40 bytes. All others are joined, so the share bears on the cost and never on a score.
+_COMMON_SHARE = 1e-6
+# What an occurrence of an n-gram adds to its text, and the type of each sum.
+_SUMS = {"n_known": "long", "log_count": "double", "gain": "double", "n_in_context": "long"}
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Filters this dense let about one other key in 200 through, and stay within a processor's cache.
+_KEYS_PER_WORD = 4
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The ``count`` of every word by its hash ``key``, their sum and number, and the tree."""
+    """The ``weights`` of words and longer n-grams by their hash ``key``, and the numbers of tokens
+    and of distinct words learned from. Filters tell which n-grams of each length may be ``listed``
+    in the tree, and which of the longer ones may be ``weighted``."""
 
-    vocabulary: DataFrame
+    weights: DataFrame
     n_tokens: int
     n_words: int
-    levels: Sequence[Level]
+    listed: Sequence[KeyFilter]
+    weighted: KeyFilter
 
-    @property
-    def denominator(self) -> int:
-        """Of the root's probabilities, in which all unknown words are one more word."""
-        return self.n_tokens + self.n_words + 1
 
+def _denominator(n_tokens: int, n_words: int) -> int:
+    """Of the root's probabilities, in which all unknown words are one more word."""
+    return n_tokens + n_words + 1
 
-def _broadcast(spark: SparkSession, levels: Sequence[Level]) -> Broadcast:
-    return spark.sparkContext.broadcast([tuple(level) for level in levels])
 
-
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all tokens, and how many each text has."""
-    words = lower_case_words(texts)
-    return np.insert(words.hashes, np.cumsum(words.counts), _END), words.counts + 1
-
-
-def _next_level_counts(tree: Broadcast, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """The counts, within each slice, of the entries that the next level might have."""
-    levels = [Level(*level) for level in tree.value]
-    for batch in slices(batches):
-        keys, sizes = _tokens(batch["text"])
-        if levels:
-            *_, deepest = walk(levels, levels[0].keys.get_indexer(keys), offsets_of(sizes)[:-1])
-            keys = deepest.possible_keys
-        keys, counts = np.unique(keys, return_counts=True)
-        yield record_batch(key=keys, count=counts)
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees a query's shuffle files as soon as its result is stored.
+    Otherwise those of all levels would lie on the disks together."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def fit_language_model(
-    docs: DataFrame,
-    max_context: int = 3,
-    min_share: float = 1e-6,
-    min_count: int = 5,
-    smoothing: float = 10.0,
+    docs: DataFrame, max_context: int = 3, min_count: int = 5, smoothing: float = 10.0
 ) -> LanguageModel:
     """Learn a model from every row of ``docs``, in one pass over the texts for each level.
 
-    Tokens are the words between ASCII white space, with A to Z lowered, and one end per text.
-    Every word is in the vocabulary. A context, or a context with its next word, is put to the
-    divergence test if it occurs ``min_count`` times and makes up ``min_share`` of the tokens, so
-    a level has at most ``1 / min_share`` entries. Without texts, all tokens have probability 1.
+    Tokens are the words between ASCII white space, with A to Z lowered, and one end per text; a
+    null text is empty, and repeated rows count each time. Every word is in the vocabulary. Every
+    context that some word follows ``min_count`` times is put to the divergence test, whatever the
+    size of the corpus. Without texts, all tokens have probability 1.
     """
-    texts, levels = texts_of(docs).select("text"), []
-
-    def counted() -> DataFrame:
-        in_slices = partial(_next_level_counts, _broadcast(docs.sparkSession, levels))
-        counts = texts.mapInArrow(in_slices, "key long, count long")
-        return counts.groupBy("key").agg(F.sum("count").alias("count"))
-
-    vocabulary = stage_as_table(counted())
-    totals = vocabulary.selectExpr("ifnull(sum(count), 0)", "count(*)").first()
-    model = LanguageModel(vocabulary, *totals, levels)
-    least = max(min_count, math.ceil(min_share * model.n_tokens))
-
-    def frequent(counts: DataFrame) -> list[np.ndarray]:
-        table = counts.where(F.col("count") >= least).toArrow().sort_by("key")
-        return [column.to_numpy() for column in table.columns]
-
-    keys, counts = frequent(vocabulary)
-    levels.append(Level(pd.Index(keys), counts, (counts + 1) / model.denominator))
-    while len(levels) <= max_context and len(levels[-1].keys):
+    spark, texts = docs.sparkSession, texts_of(docs).select("text")
+    location = scratch_location(spark, "language-model")
+    with scratch_scope(spark), _shuffles_released(spark):
+        vocabulary = stage_as_table(count_words(texts))
+        n_tokens, n_words = vocabulary.selectExpr("ifnull(sum(count), 0)", "count(*)").first()
         # The penalty is that of the Bayesian information criterion.
-        levels.append(next_level(levels, *frequent(counted()), math.log(model.n_tokens), smoothing))
-    return model
-
-
-def _walked(tree: Broadcast, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """All that the tree knows of each text, and the words that must be looked up."""
-    levels = [Level(*level) for level in tree.value]
+        penalty = math.log(max(n_tokens, 1))
+
+        recurring = vocabulary.where(F.col("count") >= min_count)
+        entries, listed = root_entries(recurring, _denominator(n_tokens, n_words)), []
+        parts = vocabulary.selectExpr("*", "0d AS gain", "0 AS n_in_context", "1 AS n_known")
+        for _ in range(max_context):
+            occurrences = entries.agg(F.sum("count")).first()[0]
+            if not occurrences:
+                break
+            listed.append(KeyFilter(entries.select("key"), _KEYS_PER_WORD))
+            counts = stage_as_table(count_longer_grams(texts, listed, occurrences, min_count))
+            entries, weights = next_level(entries, counts, penalty, smoothing)
+            parts = parts.unionByName(weights.withColumn("n_known", F.lit(0)))
+
+        sums = (F.sum(name).alias(name) for name in ("n_known", "gain", "n_in_context"))
+        parts.groupBy("key").agg(F.max("count").alias("count"), *sums).write.parquet(location)
+
+    weights = spark.read.parquet(literal_path(location))
+    weighted = KeyFilter(weights.where("n_known = 0").select("key"), _KEYS_PER_WORD)
+    return LanguageModel(weights, n_tokens, n_words, listed, weighted)
+
+
+def _scored_in_place(
+    common: Broadcast, listed: Sequence[KeyFilter], weighted: KeyFilter, batches: Batches
+) -> Iterator[pa.RecordBatch]:
+    """Each text's sums over its common n-grams, and the ``others`` that must be looked up."""
+    known: pd.DataFrame = common.value
     for batch in slices(batches):
-        hashes, sizes = _tokens(batch["text"])
-        symbols, firsts = levels[0].keys.get_indexer(hashes), offsets_of(sizes)[:-1]
-        gains, in_context = np.zeros(len(symbols)), np.zeros(len(symbols), bool)
-        # The factors along a path multiply up to the prediction of its longest retained context.
-        # What is appended to an array answers for the place -1.
-        for level, step in zip(levels[1:], walk(levels, symbols, firsts)):
-            unlisted = np.append(level.backoffs, 0)[step.contexts]
-            gains += np.where(step.entries < 0, unlisted, np.append(level.gains, 0)[step.entries])
-            in_context |= np.append(level.retained, False)[step.contexts]
-        at_root = np.append(np.log10(levels[0].probabilities), 0)[symbols]
-        n_frequent = np.add.reduceat(symbols >= 0, firsts, dtype=np.int64)
+        tokens, sizes = tokens_of(batch["text"])
+        places, keys = possible_grams(tokens, sizes, listed)
+        matters = np.ones(len(keys), bool)
+        matters[len(tokens.keys) :] = weighted.may_hold(keys[len(tokens.keys) :])
+        keys, rows = keys[matters], np.repeat(np.arange(len(batch)), sizes)[places[matters]]
+        found = known.index.get_indexer(keys)
+        hits, hit_rows, other_rows = found[found >= 0], rows[found >= 0], rows[found < 0]
+        others = keys[found < 0][np.argsort(other_rows, kind="stable")]
         yield record_batch(
             doc_id=batch["doc_id"],
             n_tokens=sizes,
-            n_known=n_frequent,
-            base_score=np.add.reduceat(at_root, firsts),
-            gain=np.add.reduceat(gains, firsts),
-            n_in_context=np.add.reduceat(in_context, firsts, dtype=np.int64),
-            rare_words=lists_of(hashes[symbols < 0], sizes - n_frequent),
+            others=lists_of(others, np.bincount(other_rows, minlength=len(batch))),
+            **{
+                name: np.bincount(hit_rows, values.to_numpy()[hits], len(batch)).astype(values.dtype)
+                for name, values in known.items()
+            },
         )
 
 
-def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def score_documents(
+    docs: DataFrame, model: LanguageModel, common_share: float = _COMMON_SHARE
+) -> DataFrame:
     """For each ``doc_id``: ``n_tokens``, ``n_known`` of them in the vocabulary, the log10
     probability of the text at the root (``base_score``) and by the longest retained context of
     each token (``score``), and ``n_in_context``, the tokens that had one.
 
-    An empty text is the end token alone. Rows that share an id, null included, are added up.
-    Frequent words are scored in place, so only rare ones are shuffled to the vocabulary.
+    An empty or null text is the end token alone. Rows that share an id, null included, are added
+    up. N-grams with ``common_share`` of the training tokens are scored in place, and the rest by
+    a join that salts whatever is hot in ``docs``; the scores are the same for any share.
     """
-    in_slices = partial(_walked, _broadcast(docs.sparkSession, model.levels))
-    walked = stage_as_table(texts_of(docs).mapInArrow(in_slices, _WALKED_DDL))
-    rare_words = walked.select("doc_id", F.explode("rare_words").alias("key"))
-    looked_up = lookup(rare_words, {"key": model.vocabulary}, spread_by="doc_id").select(
-        "doc_id",
-        F.isnotnull("count").cast("long").alias("n_known"),
-        F.log10((F.coalesce("count", F.lit(0)) + 1) / model.denominator).alias("base_score"),
+    log_count = F.col("n_known") * F.log10(F.col("count") + 1)
+    weights = model.weights.withColumn("log_count", log_count)
+    is_common = F.col("count") >= common_share * model.n_tokens
+    common = weights.where(is_common).select("key", *_SUMS).toArrow().to_pandas().set_index("key")
+    in_slices = partial(
+        _scored_in_place,
+        docs.sparkSession.sparkContext.broadcast(common),
+        model.listed,
+        model.weighted,
     )
-    return (
-        walked.drop("rare_words")
-        .unionByName(looked_up, allowMissingColumns=True)
+    sums_ddl = ", ".join(f"{name} {type_}" for name, type_ in _SUMS.items())
+    ddl = f"doc_id long, n_tokens long, others array<long>, {sums_ddl}"
+    in_place = stage_as_table(texts_of(docs).mapInArrow(in_slices, ddl))
+
+    others = in_place.select("doc_id", F.explode("others").alias("key"))
+    joined = lookup(others, {"key": model.weights.where(~is_common)}, spread_by="doc_id")
+    totals = (
+        in_place.drop("others")
+        .unionByName(joined.withColumn("log_count", log_count), allowMissingColumns=True)
         .groupBy("doc_id")
-        .agg(
-            *(F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score")),
-            (F.sum("base_score") + F.sum("gain")).alias("score"),
-            F.sum("n_in_context").alias("n_in_context"),
-        )
+        .agg(*(F.sum(name).alias(name) for name in ("n_tokens", *_SUMS)))
+    )
+    log_denominator = math.log10(_denominator(model.n_tokens, model.n_words))
+    base_score = F.col("log_count") - F.col("n_tokens") * log_denominator
+    return totals.select(
+        "doc_id",
+        "n_tokens",
+        "n_known",
+        base_score.alias("base_score"),
+        (base_score + F.col("gain")).alias("score"),
+        "n_in_context",
     )

@@ -1,93 +1,91 @@
-"""A probabilistic suffix tree as arrays: how it grows by one level, and how it is walked.
+"""A probabilistic suffix tree as tables, and how it grows by one level.
 
-Level 0 lists the frequent words. An entry of level ``k`` is a context of ``k`` words, itself an
-entry of level ``k - 1``, with a word that often follows it. A context's *parent* is the same
-context without its oldest word. Words that a context does not list share what is left of its
-probability, in the proportions of its parent.
+An entry of level ``k`` is a context of ``k`` words, itself an entry of level ``k - 1``, with a
+word that recurs after it. Words that a context does not list share what is left of its
+probability, in the proportions that the context without its oldest word gives them.
+
+So a retained context multiplies the prediction of its suffix by a factor: one for each word that
+it lists, and one for all others. The factors along a path multiply up to the prediction of the
+longest retained context, which makes a text's log probability a sum over its n-grams.
 """
 
-from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
-
-
-class Level(NamedTuple):
-    """The entries of one level. ``gains`` and ``backoffs`` are log10 factors on the parent's
-    probability: one per entry, and one per context for its other words. Both are 0 where the
-    context is not ``retained``, so that it predicts like its longest suffix that is."""
-
-    keys: pd.Index
-    counts: np.ndarray
-    probabilities: np.ndarray
-    parents: np.ndarray | None = None
-    retained: np.ndarray | None = None
-    gains: np.ndarray | None = None
-    backoffs: np.ndarray | None = None
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillstar.operators.joins import lookup
+from tillstar.operators.staging import stage_as_table
 
-def entry_keys(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-    """The keys of entries, from the places of their contexts and of their words in level 0."""
-    return contexts << 32 | symbols
 
+class Level(NamedTuple):
+    """``entries`` has the ``key``, ``count`` and ``probability`` of each entry, and whether it is
+    predicted ``in_context``, by any context but the empty one.
 
-def next_level(
-    levels: Sequence[Level], keys: np.ndarray, counts: np.ndarray, penalty: float, smoothing: float
-) -> Level:
-    """The level below ``levels``, from the counts of its entries.
-
-    A context is retained if it predicts unlike its parent: if its G statistic, twice its count
-    times the Kullback-Leibler divergence between them, exceeds ``penalty`` for each word listed.
-    Its counts are then smoothed with ``smoothing`` observations spread as the parent predicts.
+    ``weights`` has what the level adds for each occurrence of an n-gram: the log10 factor ``gain``,
+    and 1 to ``n_in_context`` if it is the shortest retained context of the token after it.
     """
-    above = levels[-1]
-    contexts, symbols = keys >> 32, keys & 0xFFFFFFFF
-    parents = symbols
-    if above.parents is not None:
-        parents = above.keys.get_indexer(entry_keys(above.parents[contexts], symbols))
-    expected, totals = above.probabilities[parents], above.counts
-
-    def by_context(values: np.ndarray | None) -> np.ndarray:
-        return np.bincount(contexts, values, minlength=len(totals))
 
-    rest, rest_expected = totals - by_context(counts), np.maximum(1 - by_context(expected), 1e-15)
-    listed_part = by_context(counts * np.log(counts / (totals[contexts] * expected)))
-    rest_part = rest * np.log(np.maximum(rest, 1) / (totals * rest_expected))
-    listed = by_context(None)
-    retained = (listed > 0) & (2 * (listed_part + rest_part) > penalty * listed)
-
-    smoothed = (counts + smoothing * expected) / (totals[contexts] + smoothing)
-    rest_smoothed = (rest + smoothing * rest_expected) / (totals + smoothing)
-    probabilities = np.where(retained[contexts], smoothed, expected)
-    gains = np.log10(probabilities / expected)
-    backoffs = np.where(retained, np.log10(rest_smoothed / rest_expected), 0)
-    return Level(pd.Index(keys), counts, probabilities, parents, retained, gains, backoffs)
-
-
-class Step(NamedTuple):
-    """For each token, its context and entry at one level, or -1; and the keys of the entries that
-    could exist there, because both their context and their parent's entry do."""
-
-    contexts: np.ndarray
-    entries: np.ndarray
-    possible_keys: np.ndarray
-
-
-def walk(levels: Sequence[Level], symbols: np.ndarray, firsts: np.ndarray) -> Iterator[Step]:
-    """Follow every token's context back through the levels from 1, and one level beyond them.
-
-    ``symbols`` are the tokens' places in level 0, text after text, and ``firsts`` where the texts
-    start. Each text closes with the end token, which is also all the context of a first word.
+    entries: DataFrame
+    weights: DataFrame
+
+
+def root_entries(vocabulary: DataFrame, denominator: int) -> DataFrame:
+    """Words as entries of the empty context, with their add-one probabilities."""
+    probability = (F.col("count") + 1) / denominator
+    return vocabulary.withColumns({"probability": probability, "in_context": F.lit(False)})
+
+
+def _retained_contexts(
+    entries: DataFrame, above: DataFrame, penalty: float, smoothing: float
+) -> DataFrame:
+    """Each retained ``context``, its ``total`` count, and the ``backoff`` of unlisted words."""
+    count, total, listed = F.col("count"), F.col("total"), F.col("listed")
+    contexts = (
+        entries.groupBy("context")
+        .agg(
+            F.count(F.lit(1)).alias("n_words"),
+            F.sum(count).alias("listed"),
+            F.sum("expected").alias("expected"),
+            F.sum(count * F.log(count / F.col("expected"))).alias("surprise"),
+            F.bool_or("in_context").alias("has_retained_suffix"),
+        )
+        .join(above.select(F.col("key").alias("context"), count.alias("total")), "context")
+    )
+    rest, rest_expected = total - listed, F.greatest(1 - F.col("expected"), F.lit(1e-15))
+    listed_part = F.col("surprise") - listed * F.log(total)
+    rest_part = rest * F.log(F.greatest(rest, F.lit(1)) / (total * rest_expected))
+    backoff = F.log10((rest / rest_expected + smoothing) / (total + smoothing))
+    return contexts.where(2 * (listed_part + rest_part) > penalty * F.col("n_words")).select(
+        "context", "total", "has_retained_suffix", backoff.alias("backoff")
+    )
+
+
+def next_level(above: DataFrame, counts: DataFrame, penalty: float, smoothing: float) -> Level:
+    """The level below the entries ``above``, from the stored ``counts`` of its n-grams.
+
+    A context is retained if it predicts unlike its suffix: if its G statistic, twice its count
+    times the Kullback-Leibler divergence between them, exceeds ``penalty`` for each word listed.
+    Its counts are then smoothed with ``smoothing`` observations spread as the suffix predicts.
+    Contexts and parents with very many entries are summed in parts and joined with a salt.
     """
-    entries = symbols
-    for depth in range(1, len(levels) + 1):
-        contexts = np.roll(entries, 1)
-        if depth > 1:
-            contexts[firsts] = -1
-        possible = np.flatnonzero((contexts >= 0) & (entries >= 0))
-        keys = entry_keys(contexts[possible], symbols[possible])
-        entries = np.full(len(symbols), -1)
-        if depth < len(levels):
-            entries[possible] = levels[depth].keys.get_indexer(keys)
-        yield Step(contexts, entries, keys)
+    parents = above.selectExpr("key AS parent", "probability AS expected", "in_context")
+    inherited = stage_as_table(lookup(counts, {"parent": parents}, spread_by="key").drop("parent"))
+    retained = stage_as_table(_retained_contexts(inherited, above, penalty, smoothing))
+
+    expected, total = F.col("expected"), F.col("total")
+    smoothed = (F.col("count") + smoothing * expected) / (total + smoothing)
+    entries = stage_as_table(
+        lookup(inherited, {"context": retained}, spread_by="key").select(
+            "key",
+            "count",
+            F.coalesce(smoothed, expected).alias("probability"),
+            (F.col("in_context") | F.isnotnull(total)).alias("in_context"),
+            # Every occurrence of a context is charged its backoff, which a listed word takes back.
+            (F.log10(smoothed / expected) - F.col("backoff")).alias("gain"),
+        )
+    )
+    of_entries = entries.where(F.isnotnull("gain")).select("key", "count", "gain", F.lit(0))
+    of_contexts = retained.selectExpr("context", "total", "backoff", "int(NOT has_retained_suffix)")
+    weights = of_entries.union(of_contexts).toDF("key", "count", "gain", "n_in_context")
+    return Level(entries.drop("gain"), weights)
