@@ -24,6 +24,7 @@ from tillstar.llm.key_filter import KeyFilter
 from tillstar.llm.ngrams import count_longer_grams, count_words, possible_grams, tokens_of
 from tillstar.llm.suffix_tree import next_level, root_entries
 from tillstar.llm.tables import texts_of
+from tillstar.operators.frames import shuffle_partitions, union_all
 from tillstar.operators.joins import lookup
 from tillstar.operators.staging import scratch_location, scratch_scope, stage_as_table
 
@@ -124,14 +125,39 @@ def _scored_in_place(
             n_tokens=sizes,
             others=lists_of(others, np.bincount(other_rows, minlength=len(batch))),
             **{
-                name: np.bincount(hit_rows, values.to_numpy()[hits], len(batch)).astype(values.dtype)
-                for name, values in known.items()
+                name: np.bincount(hit_rows, added.to_numpy()[hits], len(batch)).astype(added.dtype)
+                for name, added in known.items()
             },
         )
 
 
+def _with_log_count(weights: DataFrame) -> DataFrame:
+    return weights.withColumn("log_count", F.col("n_known") * F.log10(F.col("count") + 1))
+
+
+def _summed(rows: DataFrame, *names: str) -> DataFrame:
+    return rows.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in names))
+
+
+def _scored_by_join(in_place: DataFrame, weights: DataFrame, waves: int) -> DataFrame:
+    """Each document's sums over its ``others``. The documents take turns, in ``waves`` of equal
+    size, so that the disks hold only one wave's n-grams. Each wave shuffles the weights again."""
+    spark = in_place.sparkSession
+    # A document leaves one partial sum in every task, so a wave gets only its share of tasks.
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark) // waves)
+
+    def of_wave(wave: int) -> DataFrame:
+        in_turn = in_place.where(F.pmod(F.xxhash64("doc_id"), F.lit(waves)) == wave)
+        others = in_turn.select("doc_id", F.explode("others").alias("key"))
+        joined = lookup(others, {"key": weights}, spread_by="doc_id").coalesce(tasks)
+        return stage_as_table(_summed(_with_log_count(joined), *_SUMS))
+
+    with _shuffles_released(spark):
+        return union_all(map(of_wave, range(waves)))
+
+
 def score_documents(
-    docs: DataFrame, model: LanguageModel, common_share: float = _COMMON_SHARE
+    docs: DataFrame, model: LanguageModel, common_share: float = _COMMON_SHARE, waves: int = 4
 ) -> DataFrame:
     """For each ``doc_id``: ``n_tokens``, ``n_known`` of them in the vocabulary, the log10
     probability of the text at the root (``base_score``) and by the longest retained context of
@@ -139,10 +165,10 @@ def score_documents(
 
     An empty or null text is the end token alone. Rows that share an id, null included, are added
     up. N-grams with ``common_share`` of the training tokens are scored in place, and the rest by
-    a join that salts whatever is hot in ``docs``; the scores are the same for any share.
+    a join that salts whatever is hot in ``docs``. More ``waves`` lower that join's peak of disk.
+    The scores are the same for any share and any number of waves.
     """
-    log_count = F.col("n_known") * F.log10(F.col("count") + 1)
-    weights = model.weights.withColumn("log_count", log_count)
+    weights = _with_log_count(model.weights)
     is_common = F.col("count") >= common_share * model.n_tokens
     common = weights.where(is_common).select("key", *_SUMS).toArrow().to_pandas().set_index("key")
     in_slices = partial(
@@ -155,14 +181,9 @@ def score_documents(
     ddl = f"doc_id long, n_tokens long, others array<long>, {sums_ddl}"
     in_place = stage_as_table(texts_of(docs).mapInArrow(in_slices, ddl))
 
-    others = in_place.select("doc_id", F.explode("others").alias("key"))
-    joined = lookup(others, {"key": model.weights.where(~is_common)}, spread_by="doc_id")
-    totals = (
-        in_place.drop("others")
-        .unionByName(joined.withColumn("log_count", log_count), allowMissingColumns=True)
-        .groupBy("doc_id")
-        .agg(*(F.sum(name).alias(name) for name in ("n_tokens", *_SUMS)))
-    )
+    by_join = _scored_by_join(in_place, model.weights.where(~is_common), waves)
+    parts = in_place.drop("others").unionByName(by_join, allowMissingColumns=True)
+    totals = _summed(parts, "n_tokens", *_SUMS)
     log_denominator = math.log10(_denominator(model.n_tokens, model.n_words))
     base_score = F.col("log_count") - F.col("n_tokens") * log_denominator
     return totals.select(
