@@ -135,6 +135,19 @@ def test_copies_are_dropped_within_and_across_deliveries(play):
     assert rows_of(passed_on, "store_name") == [("A",), ("B",), ("C",), ("a",)]
 
 
+def test_a_record_resent_in_a_loop_is_thinned_out_before_the_one_state(spark, tmp_path):
+    rows = [sale("1/1/2023", "1", store_name="A")] * 3000 + [sale("1/1/2023", "1", store_name="B")]
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    pq.write_table(arrow_table(RECORD_DDL, numbered_records(rows, 1)), feed / "loop.parquet")
+    job = ResentFilter(Warehouse(spark, tmp_path))
+    query = job.start(watch_records(spark, feed))
+    query.awaitTermination()
+    [state] = query.recentProgress[0].stateOperators
+    assert (state.numRowsTotal, state.customMetrics["numDroppedDuplicateRows"]) == (2, 0)
+    assert rows_of(job.read(), "store_name") == [("A",), ("B",)]
+
+
 def test_members_keep_their_keys_when_the_star_load_is_stopped_before_its_facts(
     spark, play, tmp_path
 ):
