@@ -21,7 +21,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # The tests run the same plans again and again, in several sessions.
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.artifact.isolation.enabled": "false",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.checkpoint.dir": str(tmp_path_factory.getbasetemp() / "checkpoints"),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.shuffle.partitions": "3",
         "spark.ui.showConsoleProgress": "false",
