@@ -1,10 +1,13 @@
 """Removal of repeated sentence spans, against going through the corpus in order."""
 
 import re
+from itertools import accumulate
 from random import Random
 
+import pytest
+
 from tests.builders import rows_of
-from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, split_words
+from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, split_words, words
 from tillstar.llm.queries import deduplicated_texts
 from tillstar.llm.sentence_dedup import SpanRule, remove_repeated_passages
 
@@ -32,16 +35,27 @@ def spans_of(sentences, rule):
     return sorted({shortest(n, step) for n in range(len(sentences)) for step in (1, -1)} - {()})
 
 
+def word_ranges(text, rule):
+    sentences, sizes = sentences_of(text), [len(word.encode()) for word in split_words(text)]
+    bounds = [0, *accumulate(map(len, sentences))]
+    whole = {(bounds[run[0]], bounds[run[-1] + 1]) for run in spans_of(sentences, rule)}
+    run_on = {
+        max(range(n, n + rule.passage_words - rule.enough_words + 1), key=sizes.__getitem__)
+        for n in range(len(sizes) - rule.passage_words + 1)
+        if not any(n < start and end < n + rule.passage_words for start, end in whole)
+    }
+    return sorted(whole | {(start, start + rule.enough_words) for start in run_on})
+
+
 def words_left(texts, rule):
     """For texts with different ids, in rising order."""
     seen = set()
     for doc_id, text in texts:
-        sentences, removed = sentences_of(text), set()
-        for run in spans_of(sentences, rule):
-            words = tuple(word for number in run for word in sentences[number])
-            removed.update(run if words in seen else ())
-            seen.add(words)
-        yield doc_id, [word for n, one in enumerate(sentences) if n not in removed for word in one]
+        all_words, removed = tuple(split_words(text)), set()
+        for start, end in word_ranges(text, rule):
+            removed.update(range(start, end) if all_words[start:end] in seen else ())
+            seen.add(all_words[start:end])
+        yield doc_id, [word for n, word in enumerate(all_words) if n not in removed]
 
 
 def words_of(result):
@@ -54,8 +68,9 @@ def test_the_query_equals_one_pass_in_id_order(spark, corpus, corpus_texts):
     assert words_of(result) == list(words_left(sample, SpanRule()))
 
 
-def test_spans_of_short_and_long_sentences_are_all_found(cluster):
-    random, rule = Random(1), SpanRule(sentences=3, min_words=5, enough_words=8)
+@pytest.mark.parametrize("passage_words", [8, 12, 1000])
+def test_spans_of_short_and_long_sentences_are_all_found(cluster, passage_words):
+    random, rule = Random(1), SpanRule(min_words=5, enough_words=8, passage_words=passage_words)
     pieces = ["A. ", "b! ", 'c d?" ', "e f g\n", "\n", "h i j k l m n. ", "é \t", "3.5 "]
     texts = list(enumerate("".join(random.choices(pieces, k=n % 25)) for n in range(300)))
     result = remove_repeated_passages(documents(cluster, texts[::-1]), rule)
@@ -72,6 +87,32 @@ def test_a_passage_in_a_third_of_the_documents_stays_only_in_the_first(cluster):
     assert rows_of(remove_repeated_passages(documents(cluster, rows))) == expected
 
 
+def test_a_long_passage_is_cut_wherever_its_sentences_end(spark):
+    rows, passages = [], {}
+    for n in range(120):
+        stops = Random(n).sample(range(51), n % 6)
+        passage = " ".join(word + "." * (i in stops) for i, word in enumerate(words(n, 51)))
+        for doc_id in (n, 1000 + n):
+            before, after = (" ".join(words((doc_id, side), 40)) for side in "ab")
+            rows.append((doc_id, f"{before} {passage} {after}"))
+            passages[doc_id] = before, passage, after
+
+    for doc_id, text, _ in rows_of(remove_repeated_passages(documents(spark, rows))):
+        before, passage, after = passages.pop(doc_id)
+        assert text.startswith(before) and text.endswith(after)
+        n_removed = 40 + 51 + 40 - len(split_words(text))
+        if doc_id < 1000:
+            assert passage in text and n_removed == 0
+        else:
+            assert n_removed >= SpanRule().min_words
+    assert not passages
+
+
+def test_a_span_must_fit_in_a_passage():
+    with pytest.raises(ValueError, match="fit"):
+        SpanRule(enough_words=60)
+
+
 def test_odd_rows_stay_and_copies_of_them_become_empty(spark):
     copies = [(950, ODD_ROWS[6][1]), (None, ODD_ROWS[8][1])]
     expected = [(doc_id, text or "", 0) for doc_id, text, *_ in ODD_ROWS]

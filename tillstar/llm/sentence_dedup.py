@@ -15,6 +15,7 @@ from tillstar.llm.batches import (
     TextBytes,
     Words,
     byte_class,
+    is_first,
     mixed,
     record_batch,
     run_hashes,
@@ -38,11 +39,20 @@ _SPAN_DDL = "doc_id long, checksum int, start int, end int, hash long, is_echo b
 class SpanRule:
     """A span is a run of ``sentences`` sentences. It takes in more while it has fewer than
     ``min_words``, since short ones repeat by chance, and makes do with fewer once it has
-    ``enough_words``."""
+    ``enough_words``.
+
+    In tables and run-on text, a passage of ``passage_words`` may enclose no such run. It then gets
+    a span of ``enough_words`` within its sentences, so no repeat of that length goes unnoticed.
+    """
 
     sentences: int = 3
     min_words: int = 20
     enough_words: int = 30
+    passage_words: int = 51
+
+    def __post_init__(self):
+        if self.sentences < 1 or not 0 < self.enough_words <= self.passage_words:
+            raise ValueError("A span needs a sentence and a word, and must fit in a passage")
 
 
 def _sentence_bounds(text: TextBytes, words: Words) -> np.ndarray:
@@ -62,17 +72,44 @@ def _span_ends(bounds: np.ndarray, rule: SpanRule) -> np.ndarray:
     return np.minimum(np.maximum(np.arange(len(bounds)) + rule.sentences, least), enough)
 
 
-def _word_spans(bounds: np.ndarray, rule: SpanRule) -> tuple[np.ndarray, np.ndarray]:
-    """In order, the word ranges of the shortest span from each sentence and of the shortest up to
-    each. Without the latter, the last sentences of a repeated passage might lie in none."""
+def _sentence_spans(bounds: np.ndarray, rule: SpanRule) -> tuple[np.ndarray, np.ndarray]:
+    """The word ranges of the shortest span from each sentence and of the shortest up to each.
+    Without the latter, the last sentences of a repeated passage might lie in none."""
     count = len(bounds)
     every, ends = np.arange(count), _span_ends(bounds, rule)
     starts = count - 1 - _span_ends(-bounds[::-1], rule)[::-1]
     is_new = (starts >= 0) & (ends[starts] != every)
     firsts = np.concatenate([every[ends < count], starts[is_new]])
     lasts = np.concatenate([ends[ends < count], every[is_new]])
-    order = np.argsort(firsts, kind="stable")
-    return bounds[firsts[order]], bounds[lasts[order]]
+    return bounds[firsts], bounds[lasts]
+
+
+def _run_on_starts(
+    words: Words, starts: np.ndarray, ends: np.ndarray, rule: SpanRule
+) -> np.ndarray:
+    """Where a span starts for each passage that encloses none of the given ones: at the first of
+    the longest words that leave room for it. All copies of a passage choose the same word."""
+    count = len(words.hashes)
+    earliest_end = np.full(count + 1, count)
+    np.minimum.at(earliest_end, starts, ends)
+    earliest_end = np.minimum.accumulate(earliest_end[::-1])[::-1]
+    # A sentence bound at the very edge of a passage may be missing in its copies.
+    passages = np.flatnonzero(words.remaining() >= rule.passage_words)
+    passages = passages[earliest_end[passages + 1] >= passages + rule.passage_words]
+
+    sizes, chosen = words.ends - words.starts, passages
+    for offset in range(1, rule.passage_words - rule.enough_words + 1):
+        chosen = np.where(sizes[passages + offset] > sizes[chosen], passages + offset, chosen)
+    return np.unique(chosen)
+
+
+def _word_spans(text: TextBytes, words: Words, rule: SpanRule) -> tuple[np.ndarray, np.ndarray]:
+    """The word ranges of all spans, in order. Each comes once, or it would repeat itself."""
+    starts, ends = _sentence_spans(_sentence_bounds(text, words), rule)
+    run_on = _run_on_starts(words, starts, ends, rule)
+    starts, ends = np.append(starts, run_on), np.append(ends, run_on + rule.enough_words)
+    ranges = np.sort(starts << 32 | ends)
+    return np.divmod(ranges[is_first(ranges)], 1 << 32)
 
 
 def _hashed_spans(rule: SpanRule, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -80,7 +117,7 @@ def _hashed_spans(rule: SpanRule, batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         text = text_bytes(batch["text"])
         words = words_in(text, NOT_SPACE[text.data])
-        starts, ends = _word_spans(_sentence_bounds(text, words), rule)
+        starts, ends = _word_spans(text, words, rule)
         row_of = words.rows()
         in_one_text = row_of[starts] == row_of[ends - 1]
         starts, ends = starts[in_one_text], ends[in_one_text]
@@ -129,6 +166,7 @@ def remove_repeated_passages(docs: DataFrame, rule: SpanRule = SpanRule()) -> Da
     A sentence ends at a line feed, or with a word that ends in ``.``, ``!`` or ``?``. Spans are
     equal if their words are, however spaced. White space beside a removed passage stays unless
     nothing else is left there, so a full copy becomes empty. A text too short for a span stays.
+    No later copy of ``rule.passage_words`` words stays whole, wherever its sentences end.
     Rows that share an id remove nothing from each other, and a null id ranks last.
 
     Only hashes and offsets are shuffled to find the repeats; the text moves once, to meet them.
