@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame, rows_of
 from tillstar.functions import dates, money
-from tillstar.functions.hashing import business_key, fingerprint
+from tillstar.functions.hashing import business_key, fingerprint, length_prefixed_key
 from tillstar.functions.parsing import parse_date, parse_double, parse_int
 from tillstar.functions.statistics import correlation
 from tillstar.functions.text import clean, fold, full_name
@@ -69,6 +69,12 @@ def test_business_key_spells_typed_values(spark):
     assert key == hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_a_length_prefixed_key_spells_lengths_and_nulls(spark):
+    values = frame(spark, "a string, b int, c string, d double", [("Zoë", None, "", 3.0)])
+    key = values.select(length_prefixed_key(values.columns)).first()[0]
+    assert key == hashlib.sha256("3:Zoë-0:3:3.0".encode()).hexdigest()
+
+
 def test_fingerprint_tells_apart_what_shares_a_business_key(spark):
     rows = [("a||b", "c"), ("a", "b||c"), ("__NULL__", "x"), (None, "x"), ("x", None)]
     counts = frame(spark, "a string, b string", rows).agg(

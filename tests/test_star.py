@@ -6,11 +6,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import records, rows_of, small_star, stopped_at
-from tillstar.schema import FACT_TABLE, STAR_LAYER, STAR_TABLES, STORE
+from tillstar.schema import ENTITIES, FACT_TABLE, STAR_LAYER, STAR_TABLES, STORE, Entity
 from tillstar.sources.warehouse import Warehouse
 from tillstar.star.dimensions import build_date_dimension, build_dimension
 from tillstar.star.erasure import Erasure, UsedWarehouseError
 from tillstar.star.export import MonthlyExport
+from tillstar.star.facts import build_facts, hashed_sales
 from tillstar.star.history import (
     current_products_table,
     customer_versions,
@@ -29,6 +30,20 @@ def test_padding_makes_no_new_member_but_case_and_tabs_do(spark):
     assert {member.store_name for member in members} == {"Paws", "paws", "\tPaws", None}
 
 
+def test_length_prefixed_keys_keep_apart_members_that_the_usual_ones_merge(spark):
+    stores = [("a||b", "c"), ("a", "b||c"), ("__NULL__", "x"), (None, "x"), ("-", "x")]
+    sales = records(spark, *({"store_name": name, "store_location": at} for name, at in stores))
+    assert build_dimension(sales, STORE).count() == 3
+
+    entities = [Entity(entity.name, length_prefixed=True) for entity in ENTITIES]
+    dimensions = {entity: build_dimension(sales, entity) for entity in entities}
+    facts = build_facts(hashed_sales(sales, entities=entities), dimensions)
+    sold_at = facts.join(dimensions[Entity("store", length_prefixed=True)], "store_key")
+    assert rows_of(sold_at, "record_id", "store_name", "store_location") == [
+        (record_id, *store) for record_id, store in enumerate(stores, 1)
+    ]
+
+
 def test_the_date_dimension_has_each_readable_day_once(spark):
     days = ({"sale_date": text} for text in ("1/3/2021", " 01/03/2021", "2/30/2021", None))
     assert rows_of(build_date_dimension(records(spark, *days))) == [

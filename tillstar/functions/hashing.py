@@ -20,11 +20,21 @@ def business_key(names: Iterable[str]) -> Column:
     """Hex SHA-256 of ``business_key_text``.
 
     Values that contain the separator or the marker can make two different lists share a key.
-    ``audits.feed.key_collisions`` finds them; ``fingerprint`` is free of the problem.
+    ``audits.feed.key_collisions`` finds them; ``length_prefixed_key`` is free of the problem.
     """
     return F.sha2(business_key_text(names), 256)
 
 
+def length_prefixed_key(names: Iterable[str]) -> Column:
+    """Hex SHA-256 of the named columns, each written ``<code points>:<text>``, or ``-`` if null.
+
+    No value can pass for a separator or for null, so different lists have different keys.
+    """
+    texts = (F.col(name).cast("string") for name in names)
+    parts = (F.coalesce(F.concat(F.length(text), F.lit(":"), text), F.lit("-")) for text in texts)
+    return F.sha2(F.concat(*parts), 256)
+
+
 def fingerprint(values: Iterable[Column | str]) -> Column:
     """32 bytes that are equal for two lists only if all their values are, null equal to null."""
     return F.unhex(F.sha2(F.to_json(F.struct(*values), {"ignoreNullFields": "true"}), 256))

@@ -87,9 +87,13 @@ class Entity:
 
     A *member* of the dimension is one distinct list of attribute values, whatever id the source
     system gave it: a product whose price changes becomes a new member.
+
+    With ``length_prefixed`` business keys, values that hold ``||`` or ``__NULL__`` cannot merge two
+    members. All such keys differ from the usual ones, so a dimension must keep to one kind.
     """
 
     name: str
+    length_prefixed: bool = False
 
     @property
     def attributes(self) -> list[str]:

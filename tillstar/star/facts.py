@@ -1,6 +1,6 @@
 """The sales fact: one row per record, with surrogate keys in place of all attributes."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 from functools import partial
 
@@ -17,9 +17,11 @@ from tillstar.schema import BUSINESS_KEYS, ENTITIES, MEASURES, MEMBER_KEYS, SOUR
 from tillstar.star.records import type_records, with_business_keys
 
 
-def hashed_sales(records: DataFrame, id_column: str = "record_id") -> DataFrame:
+def hashed_sales(
+    records: DataFrame, id_column: str = "record_id", entities: Sequence[Entity] = ENTITIES
+) -> DataFrame:
     """What a fact needs of each record. Five hashes stand for its 43 attributes in the joins."""
-    return with_business_keys(type_records(on_all_cores(records)), *ENTITIES).select(
+    return with_business_keys(type_records(on_all_cores(records)), *entities).select(
         id_column, *SOURCE_IDS, *BUSINESS_KEYS, date_key("sale_date").alias("date_key"), *MEASURES
     )
 

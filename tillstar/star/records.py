@@ -6,7 +6,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.hashing import business_key, fingerprint
+from tillstar.functions.hashing import business_key, fingerprint, length_prefixed_key
 from tillstar.functions.parsing import PARSERS
 from tillstar.functions.text import clean
 from tillstar.schema import FIELD_NAMES, FIELD_TYPES, PARSED_FIELDS, Entity
@@ -55,7 +55,8 @@ def unreadable_fields() -> Column:
 @cache
 def entity_hash(entity: Entity) -> Column:
     """The business key of an entity, from attributes that are already typed."""
-    return business_key(entity.attributes)
+    key_of = length_prefixed_key if entity.length_prefixed else business_key
+    return key_of(entity.attributes)
 
 
 @cache
