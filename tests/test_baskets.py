@@ -10,7 +10,7 @@ import pytest
 from tests.builders import frame, operator_rows, rows_of, small_star
 from tillstar.analytics.products import centrality
 from tillstar.operators.baskets import Baskets
-from tillstar.operators.centrality import basket_pagerank
+from tillstar.operators.centrality import _Graph, basket_pagerank
 
 random = Random(1)
 SIZES = [1] * 10 + [2, 3, 4] * 20 + [6, 7, 9] * 4 + [14]
@@ -81,6 +81,32 @@ def test_pagerank_solves_its_equations(request, session):
     assert_is_pagerank(basket_pagerank(baskets_of(request.getfixturevalue(session))), CONTENTS)
 
 
+def test_a_pagerank_step_shuffles_rates_but_no_links(cluster, monkeypatch):
+    shuffles, inflows = [], _Graph.inflows
+
+    def watched(graph, scores):
+        steps = operator_rows(inflows(graph, scores))
+        shuffles.append([count for name, count in steps if name == "Exchange"])
+        return inflows(graph, scores)
+
+    monkeypatch.setattr(_Graph, "inflows", watched)
+    lines = frame(cluster, "visit int, product int", [(1, item) for item in range(30)])
+    scores = basket_pagerank(Baskets(lines, ["visit"], "product"))
+    assert shuffles and all(counts == [30] for counts in shuffles)
+    assert_is_pagerank(scores, [range(30)])
+
+
+def test_a_hub_whose_links_are_cut_into_parts_keeps_its_score(cluster, monkeypatch):
+    monkeypatch.setattr("tillstar.operators.centrality._LINKS_PER_PART", 4)
+    contents = [[0, item, item + 1] for item in range(1, 20)]
+    lines = [(visit, item) for visit, items in enumerate(contents) for item in items]
+    baskets = Baskets(frame(cluster, "visit int, product int", lines), ["visit"], "product")
+    cached = cluster.sparkContext._jsc.getPersistentRDDs
+    before = set(cached())
+    assert_is_pagerank(basket_pagerank(baskets), contents)
+    assert set(cached()) <= before
+
+
 def test_centrality_of_a_star_with_only_small_baskets(spark):
     facts = [
         {"sale_customer_id": customer, "date_key": 20230101, "sale_product_id": product}

@@ -3,22 +3,27 @@
 In a step, each item sends its *rate*, the score per unit of weight, along all its links. Only the
 links of small baskets are listed. In a large basket an item gets the sum of all rates but its own,
 so a step costs as much as the basket has items, not pairs.
+
+Links far outnumber items, so they stay where they are from step to step. Only the rates and each
+task's sums are moved.
 """
 
+import math
 from collections.abc import Iterator
-from functools import cached_property
+from contextlib import closing
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.baskets import Baskets
-from tillstar.operators.frames import shuffle_partitions
 from tillstar.operators.joins import lookup, with_group_totals
 from tillstar.operators.sizing import broadcast_limit
 from tillstar.operators.staging import stage_and_measure, stage_as_table
 
-# An item's links are kept in rows of about this many, so that a hub is shared among tasks.
-_LINKS_PER_ROW = 4096
+# An item's links are cut into parts of about this many, so that a hub is shared among tasks.
+_LINKS_PER_PART = 4096
+# A task sends one sum to each item that it reaches, so few large tasks shuffle the least.
+_LINKS_PER_TASK = 16_000_000
 # The size of an item or basket with its rate.
 _RATE_ROW_BYTES = 64
 _MAX_STEPS = 100
@@ -27,7 +32,7 @@ _STEPS_PER_TABLE = 5
 
 
 def _part_count() -> Column:
-    return F.ceil(F.col("neighbour_count") / _LINKS_PER_ROW)
+    return F.ceil(F.col("neighbour_count") / _LINKS_PER_PART)
 
 
 class _Graph:
@@ -46,6 +51,13 @@ class _Graph:
             self._linked_items(), size=F.count(F.lit(1)), weight=F.sum("total_weight")
         )
         self.size, self.weight = totals["size"], totals["weight"]
+        cores = self._spark.sparkContext.defaultParallelism
+        self._tasks = max(cores, math.ceil(self._links.count() / _LINKS_PER_TASK))
+        self._placed_links = self._place_links()
+
+    def close(self) -> None:
+        """Free the links that the executors hold."""
+        self._placed_links.unpersist()
 
     def inflows(self, scores: DataFrame) -> DataFrame:
         """Rows of ``item`` and ``inflow`` that add up to what the nodes' rates bring it."""
@@ -70,15 +82,9 @@ class _Graph:
         return rows * _RATE_ROW_BYTES <= broadcast_limit(self._spark)
 
     def _along_links(self, scores: DataFrame) -> DataFrame:
-        if self._are_few(self.size):
-            sent = self._links.join(F.broadcast(scores.select("item", "rate")), "item")
-        else:
-            parts = F.explode(F.sequence(F.lit(0), _part_count() - 1)).alias("part")
-            sent = (
-                self._link_lists.repartition(shuffle_partitions(self._spark), "item", "part")
-                .join(scores.select("item", "rate", parts), ["item", "part"])
-                .select("rate", F.inline("links"))
-            )
+        parts = F.explode(F.sequence(F.lit(0), _part_count() - 1)).alias("part")
+        rates = scores.select("item", "rate", parts).repartition(self._tasks, "item", "part")
+        sent = self._placed_links.join(rates.hint("merge"), ["item", "part"])
         return sent.selectExpr("target AS item", "rate * weight AS inflow")
 
     def _in_large_baskets(self, scores: DataFrame) -> DataFrame:
@@ -92,15 +98,23 @@ class _Graph:
         summed = joined(rated, "basket", sums, self._baskets.large_count)
         return summed.selectExpr("item", "all_rates - rate AS inflow")
 
-    @cached_property
-    def _link_lists(self) -> DataFrame:
-        """Rows of an ``item`` and some of its ``links``. No item has enough rows to be hot."""
-        counts = self.nodes.select("item", "neighbour_count")
-        return stage_as_table(
-            lookup(self._links, {"item": counts}, spread_by="target")
-            .groupBy("item", F.pmod(F.xxhash64("target"), _part_count()).alias("part"))
-            .agg(F.collect_list(F.struct("target", "weight")).alias("links"))
+    def _place_links(self) -> DataFrame:
+        """The links, cached in the partitions and order in which the rates are joined to them.
+
+        A staged table would forget both. What a lost executor held is made anew from the table.
+        """
+        counts = self.nodes.select("item", _part_count().alias("parts"))
+        part = F.pmod(F.xxhash64("target"), F.coalesce("parts", F.lit(1)))
+        placed = (
+            lookup(self._links, {"item": counts.where("parts > 1")}, spread_by="target")
+            .select("item", part.alias("part"), "target", "weight")
+            .repartition(self._tasks, "item", "part")
+            .sortWithinPartitions("item", "part")
+            .persist()
         )
+        # Spark plans with the layout of a cache only once it is filled.
+        placed.count()
+        return placed
 
 
 def _chebyshev_weights(damping: float) -> Iterator[float]:
@@ -118,7 +132,11 @@ def basket_pagerank(baskets: Baskets, damping: float = 0.85, tolerance: float =
     The iteration ends when no equation is off by more than ``tolerance`` times the share that
     every item gets for free. That proves each score to be within ``tolerance`` of its true value.
     """
-    graph = _Graph(baskets)
+    with closing(_Graph(baskets)) as graph:
+        return _settled_scores(graph, damping, tolerance)
+
+
+def _settled_scores(graph: _Graph, damping: float, tolerance: float) -> DataFrame:
     if not graph.size:
         return graph.nodes.select("item", "neighbour_count", F.lit(0.0).alias("score"))
 
