@@ -1,5 +1,6 @@
 """The rules of the reports, on cases small enough to work out by hand, and their plans."""
 
+import re
 from datetime import date
 
 import pytest
@@ -12,7 +13,7 @@ from tillstar.marts.catalog import STORE_SALES, SchemaMismatchError
 from tillstar.marts.entities import product_sales, store_sales
 from tillstar.marts.months import RefreshableTimeReport, time_sales
 from tillstar.marts.quality import product_quality
-from tillstar.marts.trends import revenue_bridge
+from tillstar.marts.trends import revenue_bridge, revenue_cube
 from tillstar.marts.views import GROUP_VIEWS, TOP_VIEWS
 from tillstar.sources.warehouse import Warehouse
 
@@ -184,3 +185,17 @@ def test_a_top_view_has_the_leaders_in_order(dozen, view):
     }
     leaders = view.of(view.report.build(dozen)).collect()
     assert [row[0] for row in leaders] == list(expected[view.name])
+
+
+@pytest.mark.parametrize("fact_count", [60, 120])
+def test_the_cube_counts_customers_in_more_tasks_as_facts_grow(
+    spark, monkeypatch, capsys, fact_count
+):
+    monkeypatch.setattr("tillstar.marts.trends._FACTS_PER_TASK", 10, raising=False)
+    facts = [{"customer_key": number % 25} for number in range(fact_count)]
+    cube = revenue_cube(small_star(spark, facts))
+    cube.explain()
+    fixed_tasks = r"hashpartitioning\(customer_key#\w+, (\d+)\), REPARTITION_BY_NUM"
+    assert re.findall(fixed_tasks, capsys.readouterr().out) == [str(fact_count // 10)]
+    counts = rows_of(cube, "rolled_up", "order_count", "customer_count")
+    assert counts == [(rolled_up, fact_count, 25) for rolled_up in range(8)]

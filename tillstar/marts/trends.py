@@ -1,5 +1,7 @@
 """Revenue across several dimensions at once, and over time."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from tillstar.star.model import Star
 # What each axis adds to ``rolled_up`` where it is summed over. This tells a subtotal's nulls from
 # real ones.
 CUBE_AXES = {"year_number": 4, "store_country": 2, "product_category": 1}
+# A task that counts customers holds up to eight copies of each of its rows in memory.
+_FACTS_PER_TASK = 250_000
 
 
 def _once_per_subtotal(rows: DataFrame) -> DataFrame:
@@ -32,7 +36,11 @@ def revenue_cube(star: Star) -> DataFrame:
 
     For the distinct count, ``DataFrame.cube`` would shuffle all eight copies of every row. Here a
     customer's rows, at most one per cell, are brought together first and copied afterwards.
+    Adaptive execution would size those tasks by the few bytes that they read, so their number
+    follows that of the facts instead.
     """
+    cores = star.spark.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(star.facts.count() / _FACTS_PER_TASK))
     cell = ("rolled_up", *CUBE_AXES)
     sales = star.sales("sale_date", "store_country").withColumn("year_number", F.year("sale_date"))
     finest = category_totals(star, sales, "year_number", "store_country")
@@ -41,7 +49,7 @@ def revenue_cube(star: Star) -> DataFrame:
         star.describe(sales, "product_category", spread_by="fact_sale_key")
         .select("customer_key", *CUBE_AXES)
         .distinct()
-        .repartition("customer_key")
+        .repartition(tasks, "customer_key")
     )
     buyers = _once_per_subtotal(by_customer).distinct().groupBy(*cell).count()
     return left_join(totals, buyers, cell, match_nulls=True).select(
