@@ -5,7 +5,7 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import records, rows_of, small_star, stopped_at
+from tests.builders import operator_rows, records, rows_of, session_with, small_star, stopped_at
 from tillstar.schema import ENTITIES, FACT_TABLE, STAR_LAYER, STAR_TABLES, STORE, Entity
 from tillstar.sources.warehouse import Warehouse
 from tillstar.star.dimensions import build_date_dimension, build_dimension
@@ -144,6 +144,40 @@ def test_rewriting_a_month_leaves_the_others_alone(spark, tmp_path):
     ]
 
 
+def star_of_busy_months(spark):
+    """Half of the sales are of one product, and some keys find no member."""
+    days = [20230105] * 200 + [20230205] * 30 + [None] * 10
+    facts = [
+        {"date_key": day, "customer_key": number % 7, "product_key": number % 2 or number % 22}
+        for number, day in enumerate(days)
+    ]
+    customers = [{"customer_last_name": f"customer {number}"} for number in range(5)]
+    products = [{"product_description": f"product {number}"} for number in range(15)]
+    return small_star(spark, facts, customer=customers, product=products)
+
+
+def test_an_export_shuffles_its_sales_only_once(spark, tmp_path, monkeypatch):
+    # The calendar fits this limit; customers and products do not.
+    session = session_with(spark, autoBroadcastJoinThreshold=300)
+    export, written = MonthlyExport(session, str(tmp_path)), []
+    monkeypatch.setattr(export, "_swap_in", lambda sales, outdated: written.append(sales))
+    export.write_all(star_of_busy_months(session))
+    export.rewrite_month(star_of_busy_months(session), 2023, 1)
+    for sales, count in zip(written, (240, 200), strict=True):
+        assert operator_rows(sales).count(("Exchange", count)) == 1
+
+
+def test_only_a_busy_month_is_split_into_files(cluster, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillstar.star.export._SALES_PER_FILE", 50)
+    star, folder = star_of_busy_months(cluster), tmp_path / "export"
+    export = MonthlyExport(cluster, str(folder))
+    export.write_all(star)
+    sizes = [pq.read_metadata(file).num_rows for file in folder.glob("*/*/*.parquet")]
+    assert len(sizes) == 4 + 1 + 1 and max(sizes) < 100
+    expected = star.wide_sales()
+    assert rows_of(export.read(), *expected.columns) == rows_of(expected)
+
+
 def test_price_periods_follow_each_day_s_last_readable_price(spark):
     prices = [("1/1/2023", "9"), ("1/1/2023", "10"), ("1/5/2023", "10.0"), ("2/1/2023", "n/a")]
     prices += [("3/1/2023", "12.5"), (None, "99"), ("4/1/2023", "0"), ("5/1/2023", "5")]

@@ -94,6 +94,41 @@ def lookup(
     return joined.selectExpr(*rows.columns, *added)
 
 
+def balanced_hash(rows: DataFrame, key: Key, spread_by: Key) -> Column:
+    """A hash that rows with equal keys share, unless the key is hot: those go by ``spread_by``."""
+    by_key = _key_hash(rows, key)
+    is_hot = by_key.isin(_hot_hashes(rows, [key])[key])
+    return F.when(is_hot, F.xxhash64(*_names(spread_by))).otherwise(by_key)
+
+
+def lookup_in_parts(
+    rows: DataFrame, tables: Mapping[Key, DataFrame], part: Column, part_count: int
+) -> DataFrame:
+    """Like ``lookup``, for several wide tables: the rows are shuffled once, before they widen.
+
+    ``part`` gives each row's task, from 0 to below ``part_count``, and must follow from the row's
+    values alone. A large table sends each task the rows that it asks for, once however many
+    match them, so no key is hot. ``rows`` is read more than once, so it should be stored or staged.
+    """
+    measurements = {key: partial(size_up, table) for key, table in tables.items()}
+    sized = run_together(rows.sparkSession, measurements)
+
+    # Spark would shuffle a single partition again before it joins it.
+    tasks = max(part_count, 2)
+    dealt = rows.withColumn("_part", part.cast("int"))
+    joined = dealt.repartitionById(tasks, "_part")
+    for key in sorted(sized, key=lambda key: sized[key].is_small):
+        table, names = sized[key].for_join(), list(_names(key))
+        if sized[key].is_small:
+            joined = left_join(joined, table, names)
+        else:
+            asked_for = dealt.select("_part", *names).distinct().join(table, names)
+            delivered = asked_for.repartitionById(tasks, "_part").hint("merge")
+            joined = left_join(joined, delivered, ["_part", *names])
+    added = [name for key in tables for name in tables[key].columns if name not in _names(key)]
+    return joined.selectExpr(*rows.columns, *added)
+
+
 def with_group_totals(
     rows: DataFrame, group_by: Key, spread_by: Key, **totals: Column
 ) -> DataFrame:

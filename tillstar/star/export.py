@@ -1,15 +1,13 @@
 """The wide sales table in one folder per month, so that a month can be read or rewritten alone."""
 
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tillstar.filesystem import TemporaryFolder, literal_path, make_folder, matching_paths, move
 from tillstar.functions.money import exact_sum, to_amount
-from tillstar.operators.concurrency import run_together
-from tillstar.operators.sizing import fits_broadcast
+from tillstar.operators.joins import balanced_hash, left_join, lookup_in_parts
+from tillstar.operators.staging import stage_and_measure
 from tillstar.sources.warehouse import RETIRED, MissingTableError
 from tillstar.star.model import DATE_ATTRIBUTES, WIDE_ATTRIBUTES, WIDE_ENTITIES, Star
 
@@ -17,6 +15,8 @@ MONTH_COLUMNS = ("year_number", "month_number")
 
 # Spark's name for the partition folder of null values, here that of the undated sales.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# Few enough for a task to sort them in memory once they have all their attributes.
+_SALES_PER_FILE = 400_000
 
 
 def _in_month(year: int | None, month: int | None) -> Column:
@@ -30,20 +30,23 @@ def _with_month(dated: DataFrame) -> DataFrame:
 def _widened_by_month(star: Star, dated: DataFrame) -> DataFrame:
     """Add the other dimensions to dated facts, and gather each month into few files.
 
-    Adaptive execution shares a busy month among as many tasks as it needs.
-    Dimensions that can be broadcast are joined last: their text is neither shuffled nor sorted.
+    The facts go to the task that writes their file while they are still narrow, and are joined
+    there. A busy month is split by product, so that a product's text is sent to it only once.
     """
-    checks = {entity: partial(fits_broadcast, star.dimension(entity)) for entity in WIDE_ENTITIES}
-    is_small = run_together(star.spark, checks)
-    late = [name for entity in WIDE_ENTITIES if is_small[entity] for name in entity.attributes]
-    early = [name for name in WIDE_ATTRIBUTES if name not in (*late, *dated.columns)]
-    order = (*MONTH_COLUMNS, "product_key", "fact_sale_key")
-    gathered = (
-        star.describe(dated, *early, spread_by="fact_sale_key")
-        .hint("rebalance", *MONTH_COLUMNS)
-        .sortWithinPartitions(*order)
+    # One row per month, with the numbers of its files.
+    months, seen = stage_and_measure(
+        dated.groupBy(*MONTH_COLUMNS)
+        .agg(F.ceil(F.count(F.lit(1)) / _SALES_PER_FILE).alias("files"))
+        .withColumn("last_file", F.sum("files").over(Window.orderBy(*MONTH_COLUMNS)) - 1),
+        files=F.sum("files"),
     )
-    return star.describe(gathered, *late).selectExpr(*star.facts.columns, *WIDE_ATTRIBUTES)
+    in_month = F.pmod(balanced_hash(dated, "product_key", "fact_sale_key"), F.col("files"))
+    return lookup_in_parts(
+        left_join(dated, F.broadcast(months), MONTH_COLUMNS, match_nulls=True),
+        {e.key: star.dimension(e).select(e.key, *e.attributes) for e in WIDE_ENTITIES},
+        part=F.col("last_file") - in_month,
+        part_count=seen["files"] or 1,
+    ).selectExpr(*star.facts.columns, *WIDE_ATTRIBUTES)
 
 
 class MonthlyExport:
