@@ -13,14 +13,17 @@ from tests.builders import (
     arrow_table,
     frame,
     numbered_records,
+    operator_rows,
+    records,
     rows_of,
     stopped_at,
     write_files,
 )
-from tillstar.schema import RECORD_DDL
+from tillstar.schema import PRODUCT, RECORD_DDL, STORE
 from tillstar.sources.database import ConnectionSettings, Database, DatabaseTable
 from tillstar.sources.dataset import TABLE_DDL
 from tillstar.sources.warehouse import Warehouse
+from tillstar.star.facts import abbreviate_hashes
 from tillstar.star.model import Star
 from tillstar.streaming.csv_ingest import CsvIngest
 from tillstar.streaming.job import watch_records
@@ -165,6 +168,35 @@ def test_members_keep_their_keys_when_the_star_load_is_stopped_before_its_facts(
     assert star.dates.count() == 1
 
 
+def test_streamed_facts_are_shuffled_once_to_get_their_business_keys(cluster, tmp_path):
+    job = StarLoad(Warehouse(cluster, tmp_path))
+    job.store(records(cluster, *({"store_name": f"store {n % 3}"} for n in range(50))), "first")
+    assert operator_rows(job.read()).count(("Exchange", 50)) == 1
+
+
+def test_only_hashes_that_begin_differently_are_abbreviated(spark):
+    # The hashes are made up for the test.
+    low, alike, high = "0" * 64, "0" * 63 + "1", "f" * 64
+    dimensions = {
+        PRODUCT: frame(spark, "product_bk string, product_key bigint", [(low, 1), (high, 2)]),
+        STORE: frame(spark, "store_bk string, store_key bigint", [(low, 1), (alike, 2)]),
+    }
+    sales = frame(spark, "product_bk string, store_bk string", [(high, alike)])
+    sales, keys = abbreviate_hashes(sales, dimensions)
+    assert rows_of(sales) == [(2**60 - 1, alike)]
+    assert rows_of(keys[PRODUCT]) == [(0, 1), (2**60 - 1, 2)]
+    assert rows_of(keys[STORE]) == [(low, 1), (alike, 2)]
+
+
+def test_members_whose_hashes_begin_alike_keep_their_own_facts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillstar.star.facts._PREFIX_DIGITS", 1)
+    names = [f"store {number}" for number in range(20)]
+    batch = records(spark, *({"store_name": name} for name in names))
+    StarLoad(Warehouse(spark, tmp_path)).store(batch, "first")
+    sales = Star.at(spark, tmp_path).sales("store_name")
+    assert rows_of(sales, "record_id", "store_name") == list(enumerate(names, 1))
+
+
 def test_a_late_sale_restates_the_time_report(play):
     first = [sale("1/1/2023", "1.004"), sale("3/1/2023", "4")]
     report = play(LiveTimeReport, first, [sale("1/9/2023", "0.001"), sale(None, "7")])

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import date_key
@@ -12,10 +12,13 @@ from tillstar.operators.concurrency import run_together
 from tillstar.operators.frames import on_all_cores
 from tillstar.operators.joins import lookup
 from tillstar.operators.ranking import number_hashes, number_rows
-from tillstar.operators.staging import stage_as_table
+from tillstar.operators.staging import stage_and_measure, stage_as_table
 from tillstar.schema import BUSINESS_KEYS, ENTITIES, MEASURES, MEMBER_KEYS, SOURCE_IDS, Entity
 from tillstar.star.records import type_records, with_business_keys
 
+# As many hex digits as fit a positive 64-bit number.
+_PREFIX_DIGITS = 15
+
 
 def hashed_sales(
     records: DataFrame, id_column: str = "record_id", entities: Sequence[Entity] = ENTITIES
@@ -28,7 +31,36 @@ def hashed_sales(
 
 def _with_short_hashes(rows: DataFrame) -> DataFrame:
     """Business keys as 32 bytes instead of 64 digits. They are most of what the joins shuffle."""
-    return rows.withColumns({name: F.unhex(name) for name in BUSINESS_KEYS if name in rows.columns})
+    written_out = [name for name in BUSINESS_KEYS if (name, "string") in rows.dtypes]
+    return rows.withColumns({name: F.unhex(name) for name in written_out})
+
+
+def _prefix(business_key: str) -> Column:
+    return F.conv(F.substring(business_key, 1, _PREFIX_DIGITS), 16, 10).cast("long")
+
+
+def abbreviate_hashes(
+    sales: DataFrame, dimensions: Mapping[Entity, DataFrame]
+) -> tuple[DataFrame, dict[Entity, DataFrame]]:
+    """The inputs of ``build_facts``, with each business key cut to a number of eight bytes.
+
+    The dimensions must hold the members of all the sales. Then a prefix that no two members share
+    finds the same one as the whole hash. An entity in which two do share one keeps whole hashes.
+    """
+
+    def by_prefix(entity: Entity) -> DataFrame | None:
+        prefix = _prefix(entity.business_key).alias(entity.business_key)
+        members = F.min(entity.key).alias(entity.key), F.count(F.lit(1)).alias("members")
+        keys, seen = stage_and_measure(
+            dimensions[entity].groupBy(prefix).agg(*members),
+            shared=F.count_if(F.col("members") > 1),
+        )
+        return None if seen["shared"] else keys.drop("members")
+
+    found = run_together(sales.sparkSession, {e: partial(by_prefix, e) for e in dimensions})
+    short = {entity: keys for entity, keys in found.items() if keys is not None}
+    prefixes = {entity.business_key: _prefix(entity.business_key) for entity in short}
+    return sales.withColumns(prefixes), {**dimensions, **short}
 
 
 def build_facts(

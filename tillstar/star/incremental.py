@@ -26,7 +26,7 @@ from tillstar.schema import (
 )
 from tillstar.sources.warehouse import Table, Warehouse
 from tillstar.star.dimensions import build_date_dimension, members_of, spellings
-from tillstar.star.facts import build_facts, hashed_sales
+from tillstar.star.facts import abbreviate_hashes, build_facts, hashed_sales
 from tillstar.star.model import Star, require_finished_load
 from tillstar.star.records import with_business_keys
 
@@ -111,7 +111,6 @@ def append_to_star(warehouse: Warehouse, records: DataFrame, label: str) -> None
     table = partial(warehouse.table, STAR_LAYER)
     reserved = _reserved_keys(warehouse)
     steps = {
-        "sales": lambda: stage(hashed_sales(records)),
         "last_fact": partial(table(FACT_TABLE).highest, "fact_sale_key"),
         "dates": partial(extend_dates, table(DATE_TABLE), records, label),
     }
@@ -120,8 +119,9 @@ def append_to_star(warehouse: Warehouse, records: DataFrame, label: str) -> None
         steps[entity] = partial(extend_dimension, dimension, entity, records, label, floor)
     with scratch_scope(warehouse.spark):
         done = run_together(warehouse.spark, steps)
-        keys = {entity: done[entity] for entity in ENTITIES}
-        facts = build_facts(done["sales"], keys, after=done["last_fact"] or 0)
+        members = {entity: done[entity] for entity in ENTITIES}
+        sales, keys = abbreviate_hashes(hashed_sales(records), members)
+        facts = build_facts(stage_as_table(sales), keys, after=done["last_fact"] or 0)
         _append(table(FACT_TABLE), facts, label)
 
 
