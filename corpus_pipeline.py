@@ -7,11 +7,15 @@ costs at most a part of one stage.
 All stages but the last keep the columns they are given, extra ones included. The first drops null
 and empty texts; a later stage that is given one lets it pass, and it has no tokens. Repeated rows
 are copies, of which the second stage keeps one. No documents give no rows.
+
+The stages share executors, which keep much of the memory that an earlier stage took. So those that
+run Python first make the session send it texts in small batches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.llm.batches import use_small_batches
 from tillstar.llm.bpe import encode_documents
 from tillstar.llm.decontamination import drop_contaminated
 from tillstar.llm.jaccard_join import drop_near_duplicates
@@ -25,6 +29,7 @@ from tillstar.operators.staging import stage_as_table
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop junk, toxic and empty documents, as learned from the dataset's labelled ones."""
+    use_small_batches(spark)
     labelled, labels = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
     model = fit_quality_model(labelled, labels)
     return drop_low_quality(docs, model, host=F.col("source"), path=F.col("lang"))
@@ -32,11 +37,13 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by 80% of their five-word shingles, keep that with the lowest id."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=5, min_percent=80)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the dataset's benchmark."""
+    use_small_batches(spark)
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
@@ -47,6 +54,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ``ids``, the text ``decoded`` from them, and ``n_tokens``."""
+    use_small_batches(spark)
     encoded = encode_documents(docs, tokenizer_file(TOKENIZER), decode=True)
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 

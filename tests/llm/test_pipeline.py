@@ -1,6 +1,8 @@
 """The pipeline from documents to tokens. The planted texts and the credential are made up."""
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -56,5 +58,32 @@ def test_tokens_are_those_of_the_redacted_texts(stages):
     assert rows_of(stages[-1], "doc_id", "ids") == in_order(expected)
 
 
+def largest_batch(session):
+    """The most bytes that Python is handed at once, of 12 MB of text in one task."""
+
+    @F.arrow_udf("long")
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.array([texts.nbytes] * len(texts))
+
+    texts = session.range(3000, numPartitions=1).selectExpr("rpad(id, 4000, 'x') AS text")
+    return texts.select(F.max(batch_bytes("text"))).first()[0]
+
+
+@pytest.mark.parametrize(
+    "name", ["quality_classifier", "near_duplicates", "decontamination", "bpe_encoding"]
+)
+def test_texts_reach_python_a_few_megabytes_at_a_time(spark, empty_corpus, name):
+    session = spark.newSession()
+    dict(corpus_pipeline.STAGES)[name](session, documents(session, []), empty_corpus)
+    assert largest_batch(session) < 3 * 2**20
+
+
+def test_a_batch_size_chosen_for_the_session_stays(spark, empty_corpus):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "256k")
+    corpus_pipeline.tokenize(session, documents(session, []), empty_corpus)
+    assert largest_batch(session) < 300 * 2**10
+
+
 def test_no_documents_give_no_tokens(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
